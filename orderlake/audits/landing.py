@@ -5,7 +5,7 @@ The loader is lenient: it turns what it cannot read into nulls. These reports sh
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from orderlake.functions.binding import let
 from orderlake.functions.json_lines import parse_object
@@ -16,8 +16,11 @@ from orderlake.sources.landing import has_content
 # Any JSON value can be read as text, so only the other fields can be mistyped.
 _TYPED_FIELDS = StructType([field for field in ORDER_SCHEMA if field.dataType != StringType()])
 _TYPED_FIELDS_AS_TEXT = StructType([StructField(name, StringType()) for name in _TYPED_FIELDS.names])
-# JSON's names for Spark's variant types. All remaining types are numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+# A JSON string. Group 1 is set if it is a name, and groups 2 and 3 are its quotes if it is a value.
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NAME_OR_VALUE = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")'
+# A value's JSON type by its first character, once strings are emptied. Any other character starts a number.
+_TYPE_BY_INITIAL = {"": "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
 def problem_lines(lines: DataFrame) -> DataFrame:
@@ -42,20 +45,26 @@ def problem_lines(lines: DataFrame) -> DataFrame:
 
 
 def sent_fields(lines: DataFrame) -> DataFrame:
-    """Each top-level field and JSON type that producers send, and whether the schema declares the field."""
-    entries = F.map_entries(parse_object("raw_line", MapType(StringType(), VariantType())))
-    objects = lines.select("file_name", "landed_at", F.explode(F.array(F.reverse(entries))).alias("last_first"))
-    fields = objects.withColumn("names", F.col("last_first.key")).select("*", F.posexplode("last_first"))
-    last_of_its_name = F.array_position("names", F.col("col.key")) == F.col("pos") + 1
-    variant_type = F.substring_index(F.schema_of_variant("col.value"), "<", 1)
-    json_names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    typed = fields.where(last_of_its_name).withColumns(
-        {"field_name": F.col("col.key"), "json_type": F.coalesce(json_names[variant_type], F.lit("number"))}
-    )
-    return typed.groupBy("field_name", "json_type").agg(
-        F.count("*").alias("line_count"),
+    """Each top-level field and JSON type that producers send, and whether the schema declares the field.
+
+    Lines are counted by their shape, the list of their names and types, and only the few distinct shapes
+    are taken apart. Of a name that an object repeats, the last value counts.
+    """
+    # Spark reads any value as text. With the strings emptied first, "7" and 7 no longer look alike.
+    emptied = F.regexp_replace("raw_line", _NAME_OR_VALUE, "$1$2$3")
+    objects = lines.withColumn("body", parse_object(emptied, MapType(StringType(), StringType())))
+    initials = F.transform(F.map_values("body"), lambda value: F.substring(F.coalesce(value, F.lit("null")), 1, 1))
+    shapes = objects.groupBy(
+        "file_name", F.reverse(F.map_keys("body")).alias("names"), F.reverse(initials).alias("initials")
+    ).agg(F.count("*").alias("lines"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+
+    initial = F.col("initials")[F.array_position("names", F.col("field_name")) - 1]
+    json_type = F.coalesce(*(F.when(initial == mark, name) for mark, name in _TYPE_BY_INITIAL.items()), F.lit("number"))
+    fields = shapes.withColumn("field_name", F.explode(F.array_distinct("names"))).withColumn("json_type", json_type)
+    return fields.groupBy("field_name", "json_type").agg(
+        F.sum("lines").alias("line_count"),
         F.count_distinct("file_name").alias("file_count"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
+        F.min("first").alias("first_landed"),
+        F.max("last").alias("last_landed"),
         F.col("field_name").isin(*ORDER_FIELDS).alias("is_declared"),
     )

@@ -45,8 +45,12 @@ def text_profile(bronze: DataFrame) -> DataFrame:
 
 
 def repeated_events(events: DataFrame) -> DataFrame:
-    """The valid events that arrived more than once, and whether their copies are ``conflicting``."""
-    content = F.struct(*_MATERIAL_FIELDS)
+    """The valid events that arrived more than once, and whether their copies are ``conflicting``.
+
+    Copies are compared by a 64-bit fingerprint, so that their text need not be shuffled or sorted.
+    """
+    # The hash skips a null, so each value is preceded by whether it is one.
+    content = F.xxhash64(*(part for field in _MATERIAL_FIELDS for part in (F.isnull(field), field)))
     copies = events.groupBy(*EVENT_KEY).agg(
         F.count("*").alias("copies"),
         F.count_distinct("source_file").alias("file_count"),

@@ -21,7 +21,7 @@ from orderlake.operators.ranking import first_row
 from orderlake.sources.scratch import checkpointed
 from orderlake.sources.tables import Table
 
-_CATEGORICAL = ("category", "channel", "currency", "country")
+_FEATURES = ("category", "channel", "currency", "country", "log_quantity", "log_price")
 _HASHED_FEATURES = 2**13
 # The precision of the prior on a customer's offset. It weighs about as much as twenty of their orders.
 _OFFSET_PRECISION = 3.0
@@ -40,13 +40,16 @@ class LossModel:
 
     @classmethod
     def fit(cls, orders: DataFrame) -> LossModel:
-        """Learn from labelled placements."""
-        examples = checkpointed(_with_features(orders).select("customer_id", "features", F.col("lost").cast("double")))
+        """Learn from labelled placements.
+
+        Orders with equal features are counted first, so the solver's passes do not grow with the history.
+        """
+        examples = checkpointed(_with_numeric(orders).select("customer_id", *_FEATURES, F.col("lost").cast("double")))
         # One featureless order of each outcome is Laplace's prior. It defines the fit for any history.
-        prior = orders.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("lost"))
-        prior = _with_features(prior.unionByName(orders.limit(0), allowMissingColumns=True))
-        training = examples.unionByName(prior.select("customer_id", "features", F.col("lost").cast("double")))
-        regression = LogisticRegression(labelCol="lost", regParam=0.003, maxIter=30, tol=1e-4).fit(training)
+        prior = orders.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("lost"))
+        cells = examples.unionByName(prior, allowMissingColumns=True).groupBy(*_FEATURES, "lost").count()
+        solver = LogisticRegression(labelCol="lost", weightCol="count", regParam=0.003, tol=1e-4)
+        regression = solver.fit(_hashed(checkpointed(cells)))
 
         chance = _chance(F.col("log_odds"))
         offset = F.sum(F.col("lost") - chance) / (F.sum(chance * (1 - chance)) + _OFFSET_PRECISION)
@@ -54,7 +57,7 @@ class LossModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``loss_score`` to placements. Values and customers that training never saw have no effect on it."""
-        rated = _with_log_odds(self.regression, _with_features(orders))
+        rated = _with_log_odds(self.regression, _with_numeric(orders))
         adjusted = join_groups(rated, self.customer_offsets, ["customer_id"], "left")
         return adjusted.select(*orders.columns, _chance(F.col("log_odds") + F.zeroifnull("offset")).alias("loss_score"))
 
@@ -68,17 +71,19 @@ class LossModel:
         return cls(LogisticRegressionModel.load(f"{folder}/regression"), Table(spark, f"{folder}/customer_offsets").read())
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
-    numeric = {
-        "log_quantity": F.log("quantity"),
-        "log_price": F.when(money.is_finite("unit_price"), F.log1p("unit_price")),
-    }
-    hasher = FeatureHasher(inputCols=[*_CATEGORICAL, *numeric], outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(orders.withColumns(numeric))
+def _with_numeric(orders: DataFrame) -> DataFrame:
+    """Quantity and price on a log scale, in steps of about 10%."""
+    log_price = F.when(money.is_finite("unit_price"), F.round(F.log1p("unit_price"), 1))
+    return orders.withColumns({"log_quantity": F.round(F.log("quantity"), 1), "log_price": log_price})
+
+
+def _hashed(examples: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(examples)
 
 
 def _with_log_odds(regression: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    return regression.transform(examples).withColumn("log_odds", vector_to_array("rawPrediction")[1])
+    return regression.transform(_hashed(examples)).withColumn("log_odds", vector_to_array("rawPrediction")[1])
 
 
 def _chance(log_odds: Column) -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.binding import let
-from orderlake.operators.joins import join_groups
 from orderlake.reports.lifecycle import order_steps
 from orderlake.schemas import LIFECYCLE, OPEN_STATUSES
 
@@ -20,9 +19,9 @@ def outcome_probabilities(events: DataFrame) -> DataFrame:
     events = events.where(F.col("status").isin(*LIFECYCLE))
     ending = F.when(F.col("status").isin(*OPEN_STATUSES), "stalled").otherwise(F.col("status"))
     target = F.coalesce("next_status", F.concat(F.lit("ends_"), ending))
-    steps = order_steps(events).select("order_id", F.concat_ws(">", "status", target).alias("move"))
+    by_order = order_steps(events).groupBy("order_id", F.concat_ws(">", "status", target).alias("move")).count()
     products = events.groupBy("order_id").agg(F.min("product_id").alias("product_id"))
-    moves = join_groups(steps, products, ["order_id"]).groupBy("product_id", "move").count()
+    moves = by_order.join(products, "order_id").groupBy("product_id", "move").agg(F.sum("count").alias("count"))
     tallies = moves.groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct("move", "count"))).alias("tally"))
 
     targets = [*LIFECYCLE, *(f"ends_{ending}" for ending in ENDINGS)]

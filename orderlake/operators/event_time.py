@@ -5,8 +5,10 @@ event from a clock that was reset would be late before any other had arrived. Th
 just after that instant, and report them at their own time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,29 @@ def first_arrivals(judged: DataFrame, delay_minutes: int) -> DataFrame:
     never displaces a valid one. An appended row cannot be revised, so ``is_current`` is true on all.
     """
     clock = F.when(F.isnotnull("event_time"), F.greatest("event_time", F.timestamp_millis(F.lit(1))))
-    timed = judged.withColumn("_clock", clock).withWatermark("_clock", f"{delay_minutes} minutes")
+    thinned = thin_repeats(judged, [*EVENT_KEY, "is_valid"])
+    timed = thinned.withColumn("_clock", clock).withWatermark("_clock", f"{delay_minutes} minutes")
     # Spark moves a filter ahead of the watermark unless it is one expression that mentions the clock.
     valid = timed.where(F.when(F.col("is_valid"), F.col("_clock")).isNotNull())
     return valid.dropDuplicates([*EVENT_KEY, "_clock"]).withColumn("is_current", F.lit(True)).select(*SILVER_COLUMNS)
 
 
+def thin_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the first row of each key within every batch of a few thousand rows, without a shuffle.
+
+    Spark's streaming deduplication has no step before its shuffle, so all the copies from a stuck producer
+    would queue up in one task. This leaves it about one copy in several thousand.
+    """
+
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(np.sort(firsts["_row_min"]))
+
+    return rows.mapInArrow(keep_first, rows.schema)
+
+
 def aggregate_windows(
     events: DataFrame,
     keys: Sequence[str],

@@ -3,9 +3,12 @@
 Every choice follows a total order, so results do not depend on row order, partitioning or retries.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import line_amount
 from orderlake.operators.ranking import first_row
 from orderlake.schemas import EVENT_KEY, LOST_STATUSES, ORDER_FIELDS, QUALITY_COLUMNS, SILVER_COLUMNS
 
@@ -46,8 +49,7 @@ def current_events(events: DataFrame, *within: str) -> DataFrame:
 
     This equals the current rows of :func:`order_history`, in one shuffle and without building the history.
     """
-    events = business_columns(events)
-    return first_row(events, ("order_id", *within), latest_first() + best_copy_first(events))
+    return _one_per(("order_id", *within), events, latest_first())
 
 
 def live_orders(events: DataFrame) -> DataFrame:
@@ -57,8 +59,7 @@ def live_orders(events: DataFrame) -> DataFrame:
 
 def placements(events: DataFrame) -> DataFrame:
     """Each order's earliest ``placed`` event."""
-    placed = business_columns(events).where(F.col("status") == "placed")
-    return first_row(placed, ["order_id"], [F.asc("event_time"), *best_copy_first(placed)])
+    return _one_per(["order_id"], events.where(F.col("status") == "placed"), [F.asc("event_time")])
 
 
 def order_history(events: DataFrame) -> DataFrame:
@@ -74,3 +75,10 @@ def mark_current(rows: DataFrame, among: DataFrame) -> DataFrame:
     """
     latest = first_row(among.select(*EVENT_KEY), ["order_id"], latest_first()).withColumn("_latest", F.lit(True))
     return rows.join(latest, list(EVENT_KEY), "left").withColumn("is_current", F.isnotnull("_latest")).drop("_latest")
+
+
+def _one_per(keys: Sequence[str], events: DataFrame, order: list[Column]) -> DataFrame:
+    """Only the winners are priced. The shuffle then has the same columns for every reader, and Spark can reuse it."""
+    candidates = business_columns(events)
+    winners = first_row(candidates, keys, order + best_copy_first(candidates))
+    return winners.withColumn("gross_amount", line_amount())

@@ -13,6 +13,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.cleaning import valid_events, with_event_date
+from orderlake.sources.tables import ANY_FILE_AGE
 
 
 def read(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -30,8 +31,14 @@ def read_valid(spark: SparkSession, archive: str, name: str = "order_events", ti
     return valid_events(read_bronze(spark, archive, name, time_zone))
 
 
-def stream_bronze(spark: SparkSession, archive: str, name: str = "stream_events") -> DataFrame:
-    """A table of bronze rows as a stream that delivers it as one backlog."""
+def stream(spark: SparkSession, archive: str, *names: str) -> DataFrame:
+    """Successive tables of one feed as a stream, with the columns of the last. What is new comes as one backlog."""
     # A file stream takes a folder or a pattern, and the braces match a single file as well as a folder.
-    stream = spark.readStream.schema(read(spark, archive, name).schema).parquet(f"{archive}/{{{name}.parquet}}")
-    return with_event_date(stream)
+    tables = ",".join(f"{name}.parquet" for name in names)
+    reader = spark.readStream.schema(read(spark, archive, names[-1]).schema).options(**ANY_FILE_AGE)
+    return reader.parquet(f"{archive}/{{{tables}}}")
+
+
+def stream_bronze(spark: SparkSession, archive: str) -> DataFrame:
+    """The live feed's bronze rows as a stream."""
+    return with_event_date(stream(spark, archive, "stream_events"))

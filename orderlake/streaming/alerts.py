@@ -7,14 +7,13 @@ which are kept in the stage's checkpoint folder, and judged by an aggregation th
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.dates import MICROS_PER_MINUTE, MINUTE, period_number
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.cleaning import valid_events
 from orderlake.operators.joins import join_groups
 from orderlake.schemas import EVENT_KEY
-from orderlake.streaming.sinks import for_each_batch
+from orderlake.streaming.sinks import Stage, for_each_batch
 
 SETTLING_STATUSES = ("paid", "cancelled")
 _STAGE = "unpaid_alerts"
@@ -45,7 +44,7 @@ def unsettled_placements(events: DataFrame, minutes: int) -> DataFrame:
     return judged.where(~settled.eqNullSafe(True)).select("order_id", "placed_ts", "deadline")
 
 
-def alert_unpaid_orders(lake: Lakehouse, bronze: DataFrame, minutes: int = 30) -> StreamingQuery:
+def alert_unpaid_orders(lake: Lakehouse, bronze: DataFrame, minutes: int = 30) -> Stage:
     """Append one alert per unsettled placement, once the feed is the allowed delay past its deadline.
 
     Events that can no longer bear on an open deadline are released, and ignored if they arrive later.

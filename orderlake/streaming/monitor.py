@@ -7,21 +7,20 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.audits.rejects import reject_counts, rejects_exceed
 from orderlake.functions.dates import MINUTE, period_start
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.cleaning import rejected_rows
-from orderlake.streaming.sinks import append_to, keep_complete
+from orderlake.streaming.sinks import Stage, append_to, keep_complete
 
 
-def quarantine_rejects(lake: Lakehouse, bronze: DataFrame) -> StreamingQuery:
+def quarantine_rejects(lake: Lakehouse, bronze: DataFrame) -> Stage:
     """Append the rejected rows, as received and with their reason, to the stream's quarantine."""
     return append_to(lake, "quarantine", rejected_rows(bronze, lake.settings.allowed), lake.stream_quarantine)
 
 
-def count_rejects(lake: Lakehouse, bronze: DataFrame, alert_above: Fraction = Fraction(1, 10)) -> StreamingQuery:
+def count_rejects(lake: Lakehouse, bronze: DataFrame, alert_above: Fraction = Fraction(1, 10)) -> Stage:
     """Keep the counts by reason for each window, with an ``alert`` where too large a share is rejected.
 
     Windows follow ``ingest_ts``, because a rejected row may have no usable event time.
@@ -31,7 +30,7 @@ def count_rejects(lake: Lakehouse, bronze: DataFrame, alert_above: Fraction = Fr
     return keep_complete(lake, "quality", counts.withColumn("alert", rejects_exceed(alert_above)), lake.stream_quality)
 
 
-def count_intake(lake: Lakehouse, bronze: DataFrame) -> StreamingQuery:
+def count_intake(lake: Lakehouse, bronze: DataFrame) -> Stage:
     """Keep the number of rows received per ``event_date``. It exceeds the stored rows where files came again."""
     received = bronze.groupBy("event_date").agg(F.count("*").alias("rows_read"))
     return keep_complete(lake, "intake", received, lake.stream_intake)

@@ -10,7 +10,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.dates import HOUR, is_before, period_start
 from orderlake.lakehouse import Lakehouse
@@ -18,12 +17,12 @@ from orderlake.operators.history import order_history, unique_events
 from orderlake.schemas import BY_EVENT_DATE, EVENT_KEY
 from orderlake.settings import Settings, StreamSettings
 from orderlake.sources import landing
-from orderlake.sources.archive import read, read_bronze, read_valid, stream_bronze
+from orderlake.sources.archive import read, read_bronze, read_valid, stream, stream_bronze
 from orderlake.sources.replay import Replay
 from orderlake.streaming import medallion, monitor, windows
 from orderlake.streaming.alerts import alert_unpaid_orders
 from orderlake.streaming.order_state import track_orders
-from orderlake.streaming.sinks import append_to
+from orderlake.streaming.sinks import Stage, append_to
 from orderlake.streaming.supervisor import drain
 
 WHOLE_BACKLOG = Settings(streaming=StreamSettings(trigger_seconds=None, files_per_trigger=None))
@@ -150,14 +149,9 @@ def unpaid_order_alerts(spark: SparkSession, archive: str) -> DataFrame:
 def sink_new_columns(spark: SparkSession, archive: str) -> DataFrame:
     """A streaming append that is restarted after its feed gained columns. Summarises the widened table by file."""
     lake = Lakehouse.scratch(spark, WHOLE_BACKLOG)
-    feed = lake.table("bronze/feed")
-    for name in ("order_events", "order_updates"):
-        delivery = read(spark, archive, name)
-        feed.create_if_absent(delivery.schema)
-        feed.append(delivery, widen=True)
-        drain(append_to(lake, "bronze", feed.read_stream(), lake.stream_bronze))
-    stored = lake.stream_bronze.read()
-    return stored.groupBy("source_file").agg(
+    for arrived in (["order_events"], ["order_events", "order_updates"]):
+        drain(append_to(lake, "bronze", stream(spark, archive, *arrived), lake.stream_bronze))
+    return lake.stream_bronze.read().groupBy("source_file").agg(
         F.count("*").alias("row_count"),
         F.count("coupon_code").alias("coupon_rows"),
         F.sum("shipping_fee").alias("shipping_fees"),
@@ -175,12 +169,10 @@ def _with_stored_silver(spark: SparkSession, archive: str) -> Lakehouse:
     return lake
 
 
-def _run_hourly(feed: DataFrame, start: Callable[[Lakehouse, DataFrame], StreamingQuery]) -> Lakehouse:
+def _run_hourly(feed: DataFrame, define: Callable[[Lakehouse, DataFrame], Stage]) -> Lakehouse:
     lake = Lakehouse.scratch(feed.sparkSession, WHOLE_BACKLOG)
     replay = Replay(feed)
-    stream = replay.stream()
-    # The first start finds no delivery yet and only creates the job's tables.
-    drain(start(lake, stream))
+    stage = define(lake, replay.stream())
     for _ in replay:
-        drain(start(lake, stream))
+        drain(stage)
     return lake

@@ -1,4 +1,8 @@
-"""Starting a stage: a named streaming query with its own checkpoint and the lakehouse's trigger."""
+"""Defining a stage: a named stream writer with its own checkpoint and the lakehouse's trigger.
+
+Defining a stage creates its table if that is absent. The stage can then be started, and started again after
+a stop, with ``start()`` or through a supervisor.
+"""
 
 import zlib
 from collections.abc import Callable, Sequence
@@ -9,36 +13,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderlake.lakehouse import Lakehouse
 from orderlake.sources.tables import Table
 
+Stage = DataStreamWriter
+
 
-def append_to(
-    lake: Lakehouse, stage: str, stream: DataFrame, table: Table, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append each row exactly once. The table is created if absent, and widened if the stream has new columns."""
+def append_to(lake: Lakehouse, name: str, stream: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> Stage:
+    """Append each row exactly once. The table is widened if the stream has new columns."""
     table.create_if_absent(stream.schema, partition_by)
-    return _start(lake, stage, table.stream_appender(stream))
+    return _stage(lake, name, table.stream_appender(stream))
 
 
-def keep_complete(lake: Lakehouse, stage: str, aggregate: DataFrame, table: Table) -> StreamingQuery:
+def keep_complete(lake: Lakehouse, name: str, aggregate: DataFrame, table: Table) -> Stage:
     """Replace the table with the whole result so far after each micro-batch. For aggregates with few groups."""
     table.create_if_absent(aggregate.schema)
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda result, _: table.overwrite(result))
-    return _start(lake, stage, writer)
+    return for_each_batch(lake, name, aggregate, lambda result, _: table.overwrite(result)).outputMode("complete")
 
 
-def for_each_batch(
-    lake: Lakehouse, stage: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]
-) -> StreamingQuery:
+def for_each_batch(lake: Lakehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> Stage:
     """Hand each micro-batch and its number to ``handle``, which may get the last one again after a stop."""
-    return _start(lake, stage, stream.writeStream.foreachBatch(handle))
+    return _stage(lake, name, stream.writeStream.foreachBatch(handle))
 
 
 def stage_name(query: StreamingQuery) -> str:
     return (query.name or query.id).partition("@")[0]
 
 
-def _start(lake: Lakehouse, stage: str, writer: DataStreamWriter) -> StreamingQuery:
+def _stage(lake: Lakehouse, name: str, writer: DataStreamWriter) -> Stage:
     seconds = lake.settings.streaming.trigger_seconds
     trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{int(seconds * 1000)} milliseconds"}
-    # Names must be unique in a session, which may serve several lakehouses.
-    name = f"{stage}@{zlib.crc32(lake.paths.checkpoints.encode()):08x}"
-    return writer.trigger(**trigger).start(queryName=name, checkpointLocation=lake.checkpoint(stage))
+    # Query names must be unique in a session, which may serve several lakehouses.
+    unique_name = f"{name}@{zlib.crc32(lake.paths.checkpoints.encode()):08x}"
+    return writer.trigger(**trigger).options(queryName=unique_name, checkpointLocation=lake.checkpoint(name))

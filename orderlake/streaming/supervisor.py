@@ -8,7 +8,7 @@ from contextlib import ExitStack
 
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.streaming.sinks import stage_name
+from orderlake.streaming.sinks import Stage, stage_name
 
 
 class StageFailed(RuntimeError):
@@ -26,7 +26,7 @@ class Supervisor:
     """
 
     def __init__(self) -> None:
-        self.stages: dict[str, StreamingQuery] = {}
+        self.queries: dict[str, StreamingQuery] = {}
         self._stops = ExitStack()
 
     def __enter__(self) -> Supervisor:
@@ -34,23 +34,25 @@ class Supervisor:
 
     def __exit__(self, *_: object) -> None:
         # Read the failures first: stopping interrupts a stage's batch, which can look like one.
-        failures = {stage: error for stage, query in self.stages.items() if (error := query.exception())}
+        failures = {stage: error for stage, query in self.queries.items() if (error := query.exception())}
         self._stops.close()
         if failures:
             raise StageFailed(failures) from next(iter(failures.values()))
 
-    def watch(self, query: StreamingQuery) -> None:
-        self._stops.callback(query.stop)
-        self.stages[stage_name(query)] = query
+    def start(self, *stages: Stage) -> None:
+        for stage in stages:
+            query = stage.start()
+            self._stops.callback(query.stop)
+            self.queries[stage_name(query)] = query
 
     def wait_for_any(self, seconds: float | None = None) -> bool:
         """Block until a stage ends, for whatever reason. False if ``seconds`` passed first."""
-        return _first_to_return([query.awaitTermination for query in self.stages.values()], seconds)
+        return _first_to_return([query.awaitTermination for query in self.queries.values()], seconds)
 
     def wait_for_all(self) -> None:
         """Block until every stage has worked off its backlog and ended, or until one has failed."""
-        while running := [query for query in self.stages.values() if query.isActive]:
-            if any(query.exception() for query in self.stages.values()):
+        while running := [query for query in self.queries.values() if query.isActive]:
+            if any(query.exception() for query in self.queries.values()):
                 return
             _first_to_return([query.awaitTermination for query in running], None)
 
@@ -58,19 +60,18 @@ class Supervisor:
         """Block until each stage in turn has caught up, or one ends. False if ``seconds`` passed first."""
 
         def catch_up() -> None:
-            for query in self.stages.values():
+            for query in self.queries.values():
                 # The first call may return on a look at the source that predates the last upstream commit.
                 query.processAllAvailable()
                 query.processAllAvailable()
 
-        return _first_to_return([catch_up, *(query.awaitTermination for query in self.stages.values())], seconds)
+        return _first_to_return([catch_up, *(query.awaitTermination for query in self.queries.values())], seconds)
 
 
-def drain(*queries: StreamingQuery) -> None:
-    """Wait for stages that were started without a trigger interval, and so end when their input does."""
+def drain(*stages: Stage) -> None:
+    """Run stages that have no trigger interval side by side, until each has worked off its backlog."""
     with Supervisor() as supervisor:
-        for query in queries:
-            supervisor.watch(query)
+        supervisor.start(*stages)
         supervisor.wait_for_all()
 
 
