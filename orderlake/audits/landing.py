@@ -28,8 +28,8 @@ def problem_lines(lines: DataFrame) -> DataFrame:
 
     def diagnose(typed: Column) -> Column:
         def unreadable(sent: Column) -> Column:
-            names = (F.when(typed[name].isNull() & sent[name].isNotNull(), name) for name in sorted(_TYPED_FIELDS.names))
-            return F.concat_ws(",", *names)
+            names = sorted(_TYPED_FIELDS.names)
+            return F.concat_ws(",", *(F.when(typed[name].isNull() & sent[name].isNotNull(), name) for name in names))
 
         # Only a line with a null in a typed field is parsed again, to see whether a value was sent.
         suspect = any_of(typed[name].isNull() for name in _TYPED_FIELDS.names)

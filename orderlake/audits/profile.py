@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import FIELD_CASE, cleaned
+from orderlake.functions.text import FIELD_CASE, canonical, cleaned
 from orderlake.schemas import EVENT_KEY
 
 # Copies of an event that differ in one of these lead to different gold figures.
@@ -21,9 +21,10 @@ def text_profile(bronze: DataFrame) -> DataFrame:
     Rows are first counted per raw value, so each spelling is cleaned once, however often it occurs.
     """
     name, raw, clean, rows = F.col("column_name"), F.col("raw"), F.col("clean"), F.col("rows")
-    spellings = bronze.unpivot([], list(FIELD_CASE), "column_name", "raw").groupBy(name, raw).agg(F.count("*").alias("rows"))
-    canonical = F.coalesce(*(F.when(name == field, cleaned(field, raw)) for field in FIELD_CASE))
-    values = spellings.withColumn("clean", canonical).groupBy(name, clean).agg(
+    cells = bronze.unpivot([], list(FIELD_CASE), "column_name", "raw")
+    spellings = cells.groupBy(name, raw).agg(F.count("*").alias("rows"))
+    tidied = F.coalesce(*(F.when(name == field, canonical(field, raw)) for field in FIELD_CASE))
+    values = spellings.withColumn("clean", tidied).groupBy(name, clean).agg(
         F.sum(rows).alias("rows"),
         F.sum(F.when(raw != clean, rows)).alias("changed"),
         F.count(raw).alias("spellings"),
@@ -72,7 +73,8 @@ def heavy_keys(
     ``share``, so every such value is reported, and none that is on under half of ``share``.
     """
     tracked, candidates = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
-    values = bronze.select(*(cleaned(field).alias(field) for field in fields)).unpivot([], list(fields), "field_name", "value")
+    keys = bronze.select(*(cleaned(field).alias(field) for field in fields))
+    values = keys.unpivot([], list(fields), "field_name", "value")
     merger = (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")
     partial = values.select("*", merger).groupBy("field_name", "merger").agg(
         F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),

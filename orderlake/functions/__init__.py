@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions, so rows never leave the JVM."""
+"""Column expressions. All are built from Spark's own functions, so rows never leave the JVM.
+
+Building an expression takes many calls from Python to the JVM. Those that a stream needs anew in every
+micro-batch are cached, which is safe because a column is immutable and belongs to no session.
+"""

@@ -4,15 +4,19 @@ Amounts are added as whole cents held in doubles. Such sums are exact up to 2**5
 units) per group, cannot overflow, and carry a NaN or infinite amount into the total instead of hiding it.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@cache
 def line_amount() -> Column:
     """Quantity times unit price, half up to cents. Null if either is null."""
     return F.round(F.col("quantity") * F.col("unit_price"), 2)
 
 
+@cache
 def cents(amount: str = "gross_amount") -> Column:
     return F.rint(F.col(amount) * 100)
 
@@ -23,6 +27,7 @@ def total(amount: str = "gross_amount", where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0.0)) / 100
 
 
+@cache
 def mean(amount: str = "gross_amount") -> Column:
     """Aggregate: the exact mean of the amounts, half up to cents."""
     return F.round(F.try_divide(F.sum(cents(amount)), F.count(amount))) / 100

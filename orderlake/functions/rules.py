@@ -4,8 +4,8 @@ They give the same answer for a row before and after cleaning, so a row can be j
 """
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ def is_listed(field: str, values: Iterable[str]) -> Column:
     return F.lower(F.trim(field)).isin(sorted({value.lower() for value in values}))
 
 
-def requirements(allowed: AllowedValues) -> dict[str, Column]:
+@cache
+def requirements(allowed: AllowedValues) -> Mapping[str, Column]:
     """What a valid event must meet, in order of precedence, by the reason for which it fails otherwise."""
     return {
         "missing_keys": has_keys(),
@@ -49,6 +50,7 @@ def requirements(allowed: AllowedValues) -> dict[str, Column]:
     }
 
 
+@cache
 def verdict_columns(allowed: AllowedValues) -> dict[str, Column]:
     """One ``dq_`` flag per requirement, ``is_valid`` and the first failure as ``dq_reason``.
 
@@ -63,6 +65,7 @@ def verdict_columns(allowed: AllowedValues) -> dict[str, Column]:
     }
 
 
+@cache
 def reject_reason(allowed: AllowedValues) -> Column:
     """One of ``REJECT_REASONS`` for a row that silver discards, and null for a row that it accepts."""
     required = requirements(allowed)
@@ -78,5 +81,5 @@ def reason_counts(reason: str = "reject_reason") -> list[Column]:
     ]
 
 
-def _first_failure(required: dict[str, Column]) -> Column:
+def _first_failure(required: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(~met, reason) for reason, met in required.items()))

@@ -1,5 +1,7 @@
 """The canonical spelling of text fields."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,15 @@ FIELD_CASE = {
 }
 
 
-def cleaned(field: str, value: Column | str | None = None) -> Column:
-    """``field`` (or another ``value`` of that field) without outer spaces and in the field's case.
+def canonical(field: str, value: Column | str) -> Column:
+    """A value of ``field`` without outer spaces and in the field's case.
 
     Only plain spaces are trimmed. Tabs and no-break spaces stay, so the quality rules expose them.
     """
-    return FIELD_CASE[field](F.trim(field if value is None else value))
+    return FIELD_CASE[field](F.trim(value))
+
+
+@cache
+def cleaned(field: str) -> Column:
+    """The column ``field`` in its canonical spelling."""
+    return canonical(field, field)

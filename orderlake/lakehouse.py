@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from orderlake.settings import Paths, Settings
@@ -49,6 +51,10 @@ class Lakehouse:
         """An empty lakehouse in the cluster's shared checkpoint folder, kept until the application ends."""
         return cls(spark, Paths.under(new_work_folder(spark)), settings)
 
+    def with_settings(self, **changes: object) -> Lakehouse:
+        """The same tables under other settings, as in ``with_settings(time_zone="Europe/Berlin")``."""
+        return Lakehouse(self.spark, self.paths, replace(self.settings, **changes))
+
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.paths.tables}/{name}")
 

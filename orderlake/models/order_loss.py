@@ -68,7 +68,8 @@ class LossModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LossModel:
-        return cls(LogisticRegressionModel.load(f"{folder}/regression"), Table(spark, f"{folder}/customer_offsets").read())
+        regression = LogisticRegressionModel.load(f"{folder}/regression")
+        return cls(regression, Table(spark, f"{folder}/customer_offsets").read())
 
 
 def _with_numeric(orders: DataFrame) -> DataFrame:

@@ -22,11 +22,15 @@ def outcome_probabilities(events: DataFrame) -> DataFrame:
     by_order = order_steps(events).groupBy("order_id", F.concat_ws(">", "status", target).alias("move")).count()
     products = events.groupBy("order_id").agg(F.min("product_id").alias("product_id"))
     moves = by_order.join(products, "order_id").groupBy("product_id", "move").agg(F.sum("count").alias("count"))
-    tallies = moves.groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct("move", "count"))).alias("tally"))
+    # A tally has sixty entries at most: six statuses, each with six successors and four endings.
+    tally = F.map_from_entries(F.collect_list(F.struct("move", "count")))
+    tallies = moves.groupBy("product_id").agg(tally.alias("tally"))
 
     targets = [*LIFECYCLE, *(f"ends_{ending}" for ending in ENDINGS)]
     cells = F.lit([[f"{status}>{target}" for target in targets] for status in LIFECYCLE])
-    counts = F.transform(cells, lambda row: F.transform(row, lambda move: F.zeroifnull(F.col("tally")[move]).cast("double")))
+    counts = F.transform(
+        cells, lambda row: F.transform(row, lambda move: F.zeroifnull(F.col("tally")[move]).cast("double"))
+    )
     solved = tallies.withColumn("counts", counts).withColumn(
         "chances", F.aggregate(F.sequence(F.lit(0), F.lit(len(LIFECYCLE) - 1)), "counts", _bypass)
     )
@@ -60,9 +64,11 @@ def _bypass(matrix: Column, state: Column) -> Column:
             ),
         )
 
-    leaving = without_state(matrix[state])
-    exits = let(_total(leaving), lambda total: F.transform(leaving, lambda weight: F.zeroifnull(F.try_divide(weight, total))))
-    return let(exits, redirect)
+    return let(_shares(without_state(matrix[state])), redirect)
+
+
+def _shares(weights: Column) -> Column:
+    return let(_total(weights), lambda total: F.transform(weights, lambda w: F.zeroifnull(F.try_divide(w, total))))
 
 
 def _total(weights: Column) -> Column:

@@ -45,7 +45,10 @@ def customer_value_forecast(spark: SparkSession, archive: str, cutoff: dt.date =
 
 
 def daily_demand_forecast(
-    spark: SparkSession, archive: str, first_day: dt.date = dt.date(2025, 1, 1), last_day: dt.date = dt.date(2025, 4, 16)
+    spark: SparkSession,
+    archive: str,
+    first_day: dt.date = dt.date(2025, 1, 1),
+    last_day: dt.date = dt.date(2025, 4, 16),
 ) -> DataFrame:
     """Forecast and actual placements per channel in the two weeks after the learning period."""
     return forecast_orders(placements(read_valid(spark, archive)), first_day, last_day)

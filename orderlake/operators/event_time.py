@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import money, sketches
-from orderlake.functions.dates import MICROS_PER_SECOND, MINUTE, period_number
+from orderlake.functions.dates import MICROS_PER_MINUTE, MINUTE, period_number
 from orderlake.schemas import EVENT_KEY, SILVER_COLUMNS
 
 
@@ -61,14 +61,20 @@ def aggregate_windows(
     With ``delay_minutes``, a stream closes a window once an event is that far past its end, then forgets
     it and ignores its stragglers. Without, every window stays open.
     """
-    slide = (slide_minutes or minutes) * MINUTE
-    lag = F.least(period_number("event_time", slide), F.lit(0)) * slide * MICROS_PER_SECOND
-    timed = events.withColumns({"_lag": lag, "_clock": _plus("event_time", -lag)})
+    slide = slide_minutes or minutes
+    if minutes % slide:
+        raise ValueError(f"a window of {minutes} minutes cannot slide by {slide}")
+    # A window is tracked by its last slide, into which the events of its earlier slides are copied forward.
+    forward = F.explode(F.lit(list(range(0, minutes, slide)))) if slide < minutes else F.lit(0)
+    copies = events.withColumn("_forward", forward).withColumn("_clock", _plus("event_time", F.col("_forward")))
+    before_1970 = F.least(period_number("_clock", slide * MINUTE), F.lit(0)) * slide
+    timed = copies.withColumns({"_lag": before_1970, "_clock": _plus("_clock", -before_1970)})
     if delay_minutes is not None:
-        timed = timed.withWatermark("_clock", f"{delay_minutes} minutes")
-    windows = timed.groupBy(F.window("_clock", f"{minutes} minutes", f"{slide} seconds"), "_lag", *keys)
+        timed = timed.withWatermark("_clock", f"{delay_minutes + minutes - slide} minutes")
+    windows = timed.groupBy(F.window("_clock", f"{slide} minutes"), "_lag", *keys)
     return windows.agg(*(measure.alias(name) for name, measure in measures.items())).select(
-        *(_plus(f"window.{bound}", F.col("_lag")).alias(f"window_{bound}") for bound in ("start", "end")),
+        _plus("window.end", F.col("_lag") - minutes).alias("window_start"),
+        _plus("window.end", F.col("_lag")).alias("window_end"),
         *keys,
         *measures,
     )
@@ -108,5 +114,5 @@ def window_reach(events: DataFrame, minutes: int = 5, delay_minutes: int | None
     return aggregate_windows(events, ["channel"], measures, minutes, delay_minutes=delay_minutes)
 
 
-def _plus(instant: str, micros: Column) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + micros)
+def _plus(instant: str, minutes: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + minutes.cast("long") * MICROS_PER_MINUTE)

@@ -4,6 +4,7 @@ Every choice follows a total order, so results do not depend on row order, parti
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +23,15 @@ _COPY_PRECEDENCE = (
 
 def best_copy_first(events: DataFrame) -> list[Column]:
     """Among copies of one event the first one sent wins, and the other columns settle a tie."""
-    return [F.asc_nulls_last(name) for name in _COPY_PRECEDENCE if name in events.columns]
+    return [_ascending(name) for name in _COPY_PRECEDENCE if name in events.columns]
 
 
 def latest_first() -> list[Column]:
     """Of two statuses reached at one instant, the alphabetically first counts as the later."""
-    return [F.desc("event_time"), F.asc_nulls_last("status")]
+    return [F.desc("event_time"), _ascending("status")]
 
 
+@cache
 def is_lost() -> Column:
     return F.col("status").isin(*LOST_STATUSES)
 
@@ -82,3 +84,8 @@ def _one_per(keys: Sequence[str], events: DataFrame, order: list[Column]) -> Dat
     candidates = business_columns(events)
     winners = first_row(candidates, keys, order + best_copy_first(candidates))
     return winners.withColumn("gross_amount", line_amount())
+
+
+@cache
+def _ascending(name: str) -> Column:
+    return F.asc_nulls_last(name)

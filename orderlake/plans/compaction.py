@@ -32,8 +32,8 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     )
 
     def confirm_row_counts(rewritten: DataFrame) -> None:
-        signed = [side.select(partition, F.lit(sign).alias("sign")) for side, sign in ((table.read(), 1), (rewritten, -1))]
-        balance = signed[0].union(signed[1]).groupBy("_partition").agg(F.sum("sign").alias("missing_rows"))
+        signed = table.read().select(partition, F.lit(1).alias("sign")).union(rewritten.select(partition, F.lit(-1)))
+        balance = signed.groupBy("_partition").agg(F.sum("sign").alias("missing_rows"))
         unequal = balance.where(F.col("missing_rows") != 0).first()
         if unequal:
             raise RowCountMismatch(f"{table.path}: {unequal}")

@@ -19,7 +19,7 @@ from orderlake.sources import landing
 from orderlake.sources.archive import read, read_bronze, read_valid
 from orderlake.sources.replay import Replay
 from orderlake.sources.synthetic import generate_events
-from orderlake.streaming.medallion import load_new_files
+from orderlake.streaming.scheduled import load_new_files, refresh_incrementally
 
 WIDER_LISTS = AllowedValues().widened(status=["on_hold"], channel=["phone", "kiosk"], currency=["GBP", "CAD"])
 
@@ -143,11 +143,26 @@ def bronze_incremental_load(
     for earlier_runs in range(len(run_dates) + 1):
         new_files = files.where(runs_missed == earlier_runs)
         landing.restore_lines(join_groups(lines, new_files, ["file_name"], "left_semi"), lake.batch_landing)
-        load_new_files(lake, lake.batch_landing, lake.bronze, load_no=earlier_runs + 1)
-    load_new_files(lake, lake.batch_landing, lake.bronze, load_no=len(run_dates) + 2)
+        load_new_files(lake, load_no=earlier_runs + 1)
+    load_new_files(lake, load_no=len(run_dates) + 2)
     return lake.bronze.read().groupBy("source_file", "load_no").agg(F.count("*").alias("row_count"))
 
 
+def incremental_medallion_run(
+    spark: SparkSession, archive: str, first_run: dt.date = dt.date(2025, 6, 22)
+) -> DataFrame:
+    """Two scheduled runs from landing files to gold, the second of which takes only the files that are new.
+
+    Returns daily sales, which equal those of a full refresh.
+    """
+    lake = Lakehouse.scratch(spark)
+    lines = read(spark, archive, "landing_lines")
+    for landed in (is_before("landed_at", first_run), ~is_before("landed_at", first_run)):
+        landing.restore_lines(lines.where(landed), lake.batch_landing)
+        refresh_incrementally(lake)
+    return lake.daily_sales.read().drop("load_ts")
+
+
 def silver_incremental_merge(spark: SparkSession, archive: str) -> DataFrame:
     """Silver after the next deliveries were merged into it. It equals a rebuild from both feeds."""
     lake = Lakehouse.scratch(spark)
@@ -202,7 +217,7 @@ def quarantine_replay(spark: SparkSession, archive: str, wider: AllowedValues =
     bronze = read_bronze(spark, archive)
     refresh.store_silver(lake, bronze)
     quarantine.store_quarantine(lake, bronze)
-    recovered = quarantine.replay_quarantine(Lakehouse(spark, lake.paths, Settings(allowed=wider)))
+    recovered = quarantine.replay_quarantine(lake.with_settings(allowed=wider))
     return recovered.select(*EVENT_KEY, "customer_id", "channel", "currency", "gross_amount", "is_current")
 
 

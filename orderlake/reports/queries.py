@@ -76,7 +76,10 @@ def fulfilment_lead_times(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def open_order_backlog(
-    spark: SparkSession, archive: str, first_day: dt.date = dt.date(2025, 1, 1), last_day: dt.date = dt.date(2025, 4, 30)
+    spark: SparkSession,
+    archive: str,
+    first_day: dt.date = dt.date(2025, 1, 1),
+    last_day: dt.date = dt.date(2025, 4, 30),
 ) -> DataFrame:
     """For every day, the orders waiting in each open status, their value, and how many for a week or more."""
     return lifecycle.open_backlog(read_valid(spark, archive), first_day, last_day)

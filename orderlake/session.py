@@ -1,21 +1,24 @@
-"""A Spark session for the command line. The library itself works with any session that it is handed."""
+"""Spark options that suit these jobs. They only fill gaps: whatever a deployment sets itself stays as it is."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_EVERYWHERE = {
     # Unlike Spark's legacy timestamp encoding, this one has statistics by which scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot key of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-_CLUSTER_DEFAULTS = {
+_ON_A_CLUSTER = {
     # Keep the duplicate memory of a busy feed off the heap, and upload only what a micro-batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_SINGLE_MACHINE_DEFAULTS = {
+_ON_ONE_MACHINE = {
     # Listing a local disk is faster than starting a job that lists it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # On a local disk the default manager starts several processes for each checkpoint file it renames.
@@ -30,12 +33,32 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def open_session(builder: SparkSession.Builder | None = None) -> SparkSession:
-    """Get or create a session, and fill in suitable values for the options that the deployment leaves unset."""
+    """Get or create the session of an application that runs only these jobs, and fill in its options for good."""
     spark = (builder or SparkSession.builder.appName("orderlake")).getOrCreate()
-    defaults = _CLUSTER_DEFAULTS
+    options = _suitable_options(spark)
     if runs_on_one_machine(spark):
-        defaults = {**_SINGLE_MACHINE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    for option, value in {**_DEFAULTS, **defaults}.items():
-        if spark.conf.get(option, None) is None:
-            spark.conf.set(option, value)
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    _fill_in(spark, options)
     return spark
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Fill in the options for one read, write or stream start, and hand the session back as it was."""
+    filled = _fill_in(spark, _suitable_options(spark))
+    try:
+        yield
+    finally:
+        for option in filled:
+            spark.conf.unset(option)
+
+
+def _suitable_options(spark: SparkSession) -> dict[str, str]:
+    return _EVERYWHERE | (_ON_ONE_MACHINE if runs_on_one_machine(spark) else _ON_A_CLUSTER)
+
+
+def _fill_in(spark: SparkSession, options: dict[str, str]) -> list[str]:
+    unset = [option for option in options if spark.conf.get(option, None) is None]
+    for option in unset:
+        spark.conf.set(option, options[option])
+    return unset

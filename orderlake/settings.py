@@ -6,6 +6,7 @@ import tomllib
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from pathlib import Path
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from orderlake.schemas import LIFECYCLE
 
@@ -19,6 +20,12 @@ class AllowedValues:
     channel: tuple[str, ...] = ("web", "mobile", "store", "marketplace")
     currency: tuple[str, ...] = ("USD", "EUR", "MXN")
 
+    def __post_init__(self) -> None:
+        for name, values in self.by_field().items():
+            if isinstance(values, str):
+                raise ValueError(f"{name} must be a list of values, not the text {values!r}")
+            object.__setattr__(self, name, tuple(values))
+
     def by_field(self) -> dict[str, tuple[str, ...]]:
         return asdict(self)
 
@@ -62,6 +69,12 @@ class Settings:
     time_zone: str = "UTC"
     streaming: StreamSettings = StreamSettings()
 
+    def __post_init__(self) -> None:
+        try:
+            ZoneInfo(self.time_zone)
+        except ZoneInfoNotFoundError as error:
+            raise ValueError(f"{self.time_zone!r} is not the name of a time zone") from error
+
 
 @dataclass(frozen=True)
 class Paths:
@@ -81,7 +94,7 @@ def read_settings(file: str | Path) -> tuple[Paths, Settings]:
     document = tomllib.loads(Path(file).read_text(encoding="utf-8"))
     try:
         paths = Paths(**document.pop("paths", {}))
-        allowed = AllowedValues(**{name: tuple(values) for name, values in document.pop("allowed", {}).items()})
+        allowed = AllowedValues(**document.pop("allowed", {}))
         streaming = StreamSettings(**document.pop("streaming", {}))
         return paths, Settings(allowed=allowed, streaming=streaming, **document)
     except TypeError as error:

@@ -13,11 +13,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
+from orderlake.session import tuned
 from orderlake.sources.files import Folder
 
 # Spark's file stream ignores files a week older than the newest one unless it is told otherwise.
@@ -97,8 +98,7 @@ class Table:
         Turn ``rebalance`` off for rows that are already arranged as their files should be.
         """
         layout = self._next_layout(rows.schema, partition_by)
-        writer = _writer(rows, layout, rebalance).option("partitionOverwriteMode", "static")
-        writer.parquet(self._location(layout), mode="overwrite")
+        self._write(_rebalanced(rows, layout) if rebalance else rows, layout, "overwrite")
         if check:
             check(self._scan(layout))
         self._publish(layout)
@@ -106,7 +106,7 @@ class Table:
     def append(self, rows: DataFrame, *, widen: bool = False) -> None:
         """Add rows. Columns that they lack are null, and new columns are refused unless ``widen`` is set."""
         layout = self._admit(self._batch_layout(), rows.schema, widen)
-        _writer(_conform(rows, layout.schema), layout).parquet(self._location(layout), mode="append")
+        self._write(_rebalanced(_conform(rows, layout.schema), layout), layout, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has rows, and leave all others unwritten.
@@ -116,8 +116,7 @@ class Table:
         layout = self._admit(self._batch_layout(), rows.schema, widen=False)
         if not layout.partition_by:
             raise WriteRefused(f"{self.path} has no partitions")
-        writer = _writer(_conform(rows, layout.schema), layout).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._location(layout), mode="overwrite")
+        self._write(_rebalanced(_conform(rows, layout.schema), layout), layout, "overwrite", partitions="dynamic")
 
     def stream_appender(self, stream: DataFrame, *, widen: bool = True) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once, through Spark's file sink."""
@@ -175,7 +174,14 @@ class Table:
         return f"{self.path}/{layout.colour}"
 
     def _scan(self, layout: Layout) -> DataFrame:
-        return self.spark.read.schema(layout.schema).parquet(self._location(layout)).select(layout.schema.names)
+        with tuned(self.spark):
+            rows = self.spark.read.schema(layout.schema).parquet(self._location(layout))
+        return _conform(rows, layout.schema)
+
+    def _write(self, rows: DataFrame, layout: Layout, mode: str, partitions: str = "static") -> None:
+        writer = rows.write.partitionBy(*layout.partition_by).option("partitionOverwriteMode", partitions)
+        with tuned(rows.sparkSession):
+            writer.parquet(self._location(layout), mode=mode)
 
 
 def _declared(fields: Sequence[StructField]) -> StructType:
@@ -191,8 +197,6 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(missing).select(schema.names)
 
 
-def _writer(rows: DataFrame, layout: Layout, rebalance: bool = True) -> DataFrameWriter:
+def _rebalanced(rows: DataFrame, layout: Layout) -> DataFrame:
     """A rebalance gathers each partition into few files, yet splits a large partition over many tasks."""
-    if rebalance and layout.partition_by:
-        rows = rows.hint("rebalance", *layout.partition_by)
-    return rows.write.partitionBy(*layout.partition_by)
+    return rows.hint("rebalance", *layout.partition_by) if layout.partition_by else rows

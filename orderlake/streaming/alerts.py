@@ -5,8 +5,9 @@ task that holds the order. Here each micro-batch is instead combined with the ev
 which are kept in the stage's checkpoint folder, and judged by an aggregation that a busy order cannot skew.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions.dates import MICROS_PER_MINUTE, MINUTE, period_number
 from orderlake.lakehouse import Lakehouse
@@ -17,6 +18,13 @@ from orderlake.streaming.sinks import Stage, for_each_batch
 
 SETTLING_STATUSES = ("paid", "cancelled")
 _STAGE = "unpaid_alerts"
+_ALERT_SCHEMA = (
+    StructType()
+    .add("order_id", "string")
+    .add("placed_ts", "timestamp")
+    .add("deadline", "timestamp")
+    .add("batch_id", "long")
+)
 
 
 def unsettled_placements(events: DataFrame, minutes: int) -> DataFrame:
@@ -56,7 +64,7 @@ def alert_unpaid_orders(lake: Lakehouse, bronze: DataFrame, minutes: int = 30) -
         # A batch that is run again finds its predecessor's folder untouched.
         return f"{lake.checkpoint(_STAGE)}/pending/{batch_id % 2}"
 
-    def oldest_open_time(rows: DataFrame) -> F.Column:
+    def oldest_open_time(rows: DataFrame) -> Column:
         newest = rows.agg(F.max(F.unix_micros("event_time"))).first()[0]
         return F.timestamp_micros(F.lit(newest).cast("long") - kept_for)
 
@@ -72,5 +80,5 @@ def alert_unpaid_orders(lake: Lakehouse, bronze: DataFrame, minutes: int = 30) -
         still_open = known.where(F.col("event_time") >= open_from).distinct()
         still_open.write.parquet(pending_folder(batch_id), mode="overwrite")
 
-    lake.unpaid_alerts.create_if_absent(unsettled_placements(events, minutes).schema.add("batch_id", "long"), ["batch_id"])
+    lake.unpaid_alerts.create_if_absent(_ALERT_SCHEMA, ["batch_id"])
     return for_each_batch(lake, _STAGE, events, judge)

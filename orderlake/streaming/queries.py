@@ -59,7 +59,9 @@ def supervised_stop(spark: SparkSession, archive: str, deadline_seconds: float |
     reason = medallion.run_stages(lake, deadline_seconds, until_idle=True)
     tables = {"bronze": lake.stream_bronze, "silver": lake.stream_silver, "gold": lake.stream_kpis}
     reports = [
-        table.read().agg(F.lit(stage).alias("stage"), F.lit(reason).alias("stop_reason"), F.count("*").alias("rows_stored"))
+        table.read().agg(
+            F.lit(stage).alias("stage"), F.lit(reason).alias("stop_reason"), F.count("*").alias("rows_stored")
+        )
         for stage, table in tables.items()
     ]
     return reduce(DataFrame.union, reports)
@@ -120,9 +122,8 @@ def approx_customers(spark: SparkSession, archive: str) -> DataFrame:
 def current_orders(spark: SparkSession, archive: str) -> DataFrame:
     """Each order's latest state, upserted from hourly deliveries. It equals the batch result."""
     orders = _run_hourly(read_bronze(spark, archive, "stream_events"), track_orders).current_orders.read()
-    return orders.select(
-        "order_id", "customer_id", "product_id", "channel", "country", "status", "event_time", "quantity", "gross_amount"
-    )
+    ids = ("order_id", "customer_id", "product_id")
+    return orders.select(*ids, "channel", "country", "status", "event_time", "quantity", "gross_amount")
 
 
 def daily_sales(spark: SparkSession, archive: str) -> DataFrame:

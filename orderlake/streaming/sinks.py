@@ -1,45 +1,51 @@
 """Defining a stage: a named stream writer with its own checkpoint and the lakehouse's trigger.
 
 Defining a stage creates its table if that is absent. The stage can then be started, and started again after
-a stop, with ``start()`` or through a supervisor.
+a stop, by itself or through a supervisor.
 """
 
 import zlib
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.lakehouse import Lakehouse
+from orderlake.session import tuned
 from orderlake.sources.tables import Table
 
-Stage = DataStreamWriter
+
+@dataclass(frozen=True)
+class Stage:
+    lake: Lakehouse
+    name: str
+    writer: DataStreamWriter
+
+    def start(self) -> StreamingQuery:
+        """Start from the stage's checkpoint. Without a trigger interval it ends once its backlog is done."""
+        seconds = self.lake.settings.streaming.trigger_seconds
+        trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
+        checkpoint = self.lake.checkpoint(self.name)
+        # Query names must be unique in a session, which may serve several lakehouses.
+        query_name = f"{self.name}@{zlib.crc32(checkpoint.encode()):08x}"
+        with tuned(self.lake.spark):
+            return self.writer.trigger(**trigger).start(queryName=query_name, checkpointLocation=checkpoint)
 
 
 def append_to(lake: Lakehouse, name: str, stream: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> Stage:
     """Append each row exactly once. The table is widened if the stream has new columns."""
     table.create_if_absent(stream.schema, partition_by)
-    return _stage(lake, name, table.stream_appender(stream))
+    return Stage(lake, name, table.stream_appender(stream))
 
 
 def keep_complete(lake: Lakehouse, name: str, aggregate: DataFrame, table: Table) -> Stage:
     """Replace the table with the whole result so far after each micro-batch. For aggregates with few groups."""
     table.create_if_absent(aggregate.schema)
-    return for_each_batch(lake, name, aggregate, lambda result, _: table.overwrite(result)).outputMode("complete")
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda result, _: table.overwrite(result))
+    return Stage(lake, name, writer)
 
 
 def for_each_batch(lake: Lakehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> Stage:
     """Hand each micro-batch and its number to ``handle``, which may get the last one again after a stop."""
-    return _stage(lake, name, stream.writeStream.foreachBatch(handle))
-
-
-def stage_name(query: StreamingQuery) -> str:
-    return (query.name or query.id).partition("@")[0]
-
-
-def _stage(lake: Lakehouse, name: str, writer: DataStreamWriter) -> Stage:
-    seconds = lake.settings.streaming.trigger_seconds
-    trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{int(seconds * 1000)} milliseconds"}
-    # Query names must be unique in a session, which may serve several lakehouses.
-    unique_name = f"{name}@{zlib.crc32(lake.paths.checkpoints.encode()):08x}"
-    return writer.trigger(**trigger).options(queryName=unique_name, checkpointLocation=lake.checkpoint(name))
+    return Stage(lake, name, stream.writeStream.foreachBatch(handle))

@@ -8,7 +8,7 @@ from contextlib import ExitStack
 
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.streaming.sinks import Stage, stage_name
+from orderlake.streaming.sinks import Stage
 
 
 class StageFailed(RuntimeError):
@@ -43,7 +43,7 @@ class Supervisor:
         for stage in stages:
             query = stage.start()
             self._stops.callback(query.stop)
-            self.queries[stage_name(query)] = query
+            self.queries[stage.name] = query
 
     def wait_for_any(self, seconds: float | None = None) -> bool:
         """Block until a stage ends, for whatever reason. False if ``seconds`` passed first."""
