@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import FIELD_CASE, canonical, cleaned
-from orderlake.schemas import EVENT_KEY
+from orderlake.schemas import EVENT_KEY, MATERIAL_FIELDS
 
-# Copies of an event that differ in one of these lead to different gold figures.
-_MATERIAL_FIELDS = ("customer_id", "product_id", "category", "channel", "currency", "country", "quantity", "unit_price")
 # How many tasks share the merging of the sketches that the input tasks make.
 _SKETCH_MERGERS = 1024
 
@@ -51,7 +49,7 @@ def repeated_events(events: DataFrame) -> DataFrame:
     Copies are compared by a 64-bit fingerprint, so that their text need not be shuffled or sorted.
     """
     # The hash skips a null, so each value is preceded by whether it is one.
-    content = F.xxhash64(*(part for field in _MATERIAL_FIELDS for part in (F.isnull(field), field)))
+    content = F.xxhash64(*(part for field in MATERIAL_FIELDS for part in (F.isnull(field), field)))
     copies = events.groupBy(*EVENT_KEY).agg(
         F.count("*").alias("copies"),
         F.count_distinct("source_file").alias("file_count"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.audits import landing, lateness, profile, reconciliation, rejects
+from orderlake.audits import landing, lateness, loads, profile, reconciliation, rejects
 from orderlake.functions.text import FIELD_CASE
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.cleaning import judge_events
@@ -81,3 +81,18 @@ def watermark_delay_sizing(spark: SparkSession, archive: str) -> DataFrame:
 def batch_stream_unified_orders(spark: SparkSession, archive: str) -> DataFrame:
     """One latest state per order from the batch and the live feed together, showing where they overlap."""
     return reconciliation.unify_feeds(read_valid(spark, archive), read_valid(spark, archive, "stream_events"))
+
+
+def order_attribute_changes(spark: SparkSession, archive: str) -> DataFrame:
+    """How many live orders changed customer, product, destination, quantity or price after they were placed."""
+    return reconciliation.changes_since_placement(read_valid(spark, archive))
+
+
+def load_volume_anomalies(spark: SparkSession, archive: str) -> DataFrame:
+    """Each day's loaded rows against the usual for its weekday, to catch missing, partial and doubled loads."""
+    return loads.load_volumes(read_bronze(spark, archive))
+
+
+def day_close_sizing(spark: SparkSession, archive: str) -> DataFrame:
+    """How many events are still to come some days after their date, to choose when a day's figures are final."""
+    return loads.gaps_by_wait(read_valid(spark, archive))

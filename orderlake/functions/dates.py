@@ -27,9 +27,14 @@ def calendar_date(instant: Column | str, time_zone: str = "UTC") -> Column:
     return F.date_from_unix_date(period_number(wall_clock, DAY).cast("int"))
 
 
+def start_of(day: dt.date) -> Column:
+    """The instant at which ``day`` begins in UTC."""
+    return F.lit(dt.datetime.combine(day, dt.time(), dt.UTC))
+
+
 def is_before(instant: str, day: dt.date) -> Column:
     """Whether ``instant`` lies before the start of ``day`` in UTC. Parquet scans can apply this filter."""
-    return F.col(instant) < F.lit(dt.datetime.combine(day, dt.time(), dt.UTC))
+    return F.col(instant) < start_of(day)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -43,6 +43,7 @@ class Lakehouse:
         self.complete_kpis = self.table("gold/complete_kpis")
         self.rolling_activity = self.table("gold/rolling_activity")
         self.window_reach = self.table("gold/window_reach")
+        self.order_bursts = self.table("gold/order_bursts")
         self.stream_quality = self.table("gold/stream_quality")
         self.unpaid_alerts = self.table("gold/unpaid_alerts")
 

@@ -62,6 +62,15 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     return upserts.unionByName(stored.join(upserts.select(*key), list(key), "left_anti"))
 
 
+def on_changed_dates(rows: DataFrame, changes: DataFrame, date_column: str) -> DataFrame:
+    """The rows that share their date with a change. This runs a job to list the dates, so that scans can skip files.
+
+    The calendar bounds the list, whatever the number of changes.
+    """
+    dates = [row[0] for row in changes.select(date_column).distinct().collect()]
+    return rows.where(F.col(date_column).isin(dates))
+
+
 def _contest(stored: DataFrame, arrivals: DataFrame, key: Sequence[str], ranking: Sequence[Column]) -> DataFrame:
     """Rank each arrival against the stored row of its key, which wins a tie. A window holds two rows at most."""
     both = stored.withColumn("_stored", F.lit(True)).unionByName(

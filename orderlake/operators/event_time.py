@@ -105,6 +105,21 @@ def rolling_activity(
     )
 
 
+def order_bursts(
+    events: DataFrame, least_orders: int, minutes: int = 15, slide_minutes: int = 5, delay_minutes: int | None = None
+) -> DataFrame:
+    """The overlapping windows in which a customer has at least ``least_orders`` placements, and their amount.
+
+    Only placements are tracked, so it is a later placement that closes a window.
+    """
+    placed = events.where(F.col("status") == "placed")
+    measures = {"placements": F.count("*"), "placed_amount": money.total()}
+    counts = aggregate_windows(
+        placed, ["customer_id"], measures, minutes, slide_minutes=slide_minutes, delay_minutes=delay_minutes
+    )
+    return counts.where(F.col("placements") >= least_orders)
+
+
 def window_reach(events: DataFrame, minutes: int = 5, delay_minutes: int | None = None) -> DataFrame:
     """Estimated distinct customers and orders per window and channel. Repeats need not be removed first."""
     measures = {

@@ -13,6 +13,7 @@ from orderlake.operators.history import business_columns, current_events, unique
 from orderlake.operators.joins import join_groups
 from orderlake.plans import merge, quarantine, refresh
 from orderlake.plans.compaction import compact
+from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from orderlake.schemas import BY_EVENT_DATE, EVENT_KEY, QUALITY_COLUMNS
 from orderlake.settings import AllowedValues, Settings
 from orderlake.sources import landing
@@ -50,7 +51,7 @@ def silver_rebuild(spark: SparkSession, archive: str, allowed: AllowedValues = A
 def daily_sales_rebuild(spark: SparkSession, archive: str, time_zone: str = "UTC") -> DataFrame:
     """Daily sales by country, category and channel, without the orders that are now cancelled or returned."""
     lake = Lakehouse.scratch(spark, Settings(time_zone=time_zone))
-    refresh.store_daily_sales(lake, current_events(read_valid(spark, archive, time_zone=time_zone)))
+    DAILY_SALES.store(lake, current_events(read_valid(spark, archive, time_zone=time_zone)))
     return lake.daily_sales.read().drop("load_ts")
 
 
@@ -62,7 +63,7 @@ def daily_sales_local_zone(spark: SparkSession, archive: str, time_zone: str = "
 def customer_ltv_rebuild(spark: SparkSession, archive: str) -> DataFrame:
     """Lifetime orders and revenue per customer and country, without cancelled and returned orders."""
     lake = Lakehouse.scratch(spark)
-    refresh.store_customer_ltv(lake, current_events(read_valid(spark, archive)))
+    CUSTOMER_LTV.store(lake, current_events(read_valid(spark, archive)))
     return lake.customer_ltv.read().drop("load_ts")
 
 
@@ -189,9 +190,9 @@ def daily_sales_restatement(spark: SparkSession, archive: str) -> DataFrame:
     """The daily sales figures that the next deliveries restate, before and after."""
     lake = Lakehouse.scratch(spark)
     merge.store_current_orders(lake, read_bronze(spark, archive))
-    refresh.store_daily_sales(lake, lake.current_orders.read())
+    DAILY_SALES.store(lake, lake.current_orders.read())
     before = lake.daily_sales.read()
-    merge.merge_into_current_orders(lake, read_bronze(spark, archive, "order_updates"), [merge.restate_daily_sales])
+    merge.merge_into_current_orders(lake, read_bronze(spark, archive, "order_updates"), [DAILY_SALES])
     return restatements(before, lake.daily_sales.read())
 
 
@@ -199,8 +200,8 @@ def customer_ltv_incremental(spark: SparkSession, archive: str) -> DataFrame:
     """Lifetime values after recomputing only the customers whom the next deliveries affect."""
     lake = Lakehouse.scratch(spark)
     merge.store_current_orders(lake, read_bronze(spark, archive))
-    refresh.store_customer_ltv(lake, lake.current_orders.read())
-    merge.merge_into_current_orders(lake, read_bronze(spark, archive, "order_updates"), [merge.restate_customer_ltv])
+    CUSTOMER_LTV.store(lake, lake.current_orders.read())
+    merge.merge_into_current_orders(lake, read_bronze(spark, archive, "order_updates"), [CUSTOMER_LTV])
     return lake.customer_ltv.read().drop("load_ts")
 
 

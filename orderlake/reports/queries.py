@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.lakehouse import Lakehouse
-from orderlake.operators.history import live_orders
-from orderlake.reports import customers, estimates, lifecycle, sales
+from orderlake.operators.history import current_events, live_orders, placements
+from orderlake.reports import customers, estimates, ledger, lifecycle, products, sales
 from orderlake.sources.archive import read_valid
 
 MONTH_CLOSES = tuple(dt.date(2025, month, 1) for month in (2, 3, 4, 5))
@@ -43,6 +43,26 @@ def price_outliers(spark: SparkSession, archive: str) -> DataFrame:
     return sales.price_outliers(live_orders(read_valid(spark, archive)))
 
 
+def revenue_ledger(spark: SparkSession, archive: str) -> DataFrame:
+    """Revenue booked, adjusted and reversed per day and currency, each on the day on which it happened."""
+    return ledger.revenue_ledger(read_valid(spark, archive))
+
+
+def product_catalogue(spark: SparkSession, archive: str) -> DataFrame:
+    """The product table that the feed lacks: each product's prevailing name and category, and how disputed."""
+    return products.catalogue(current_events(read_valid(spark, archive)))
+
+
+def product_abc_classes(spark: SparkSession, archive: str) -> DataFrame:
+    """Every product classed by its part in each currency's revenue, to decide which to keep in stock."""
+    return products.abc_classes(live_orders(read_valid(spark, archive)))
+
+
+def repeat_purchase_gaps(spark: SparkSession, archive: str) -> DataFrame:
+    """How often and how soon a customer orders again after an order of each category, to time reminders."""
+    return customers.repeat_gaps(placements(read_valid(spark, archive)))
+
+
 def customer_cohort_value(spark: SparkSession, archive: str) -> DataFrame:
     """Retention and growing lifetime value of customers, by the month of their first order."""
     return customers.cohort_value(live_orders(read_valid(spark, archive)))
@@ -75,6 +95,11 @@ def fulfilment_lead_times(spark: SparkSession, archive: str) -> DataFrame:
     return lifecycle.lead_times(read_valid(spark, archive))
 
 
+def delivery_time_curve(spark: SparkSession, archive: str, as_of: dt.date = dt.date(2025, 5, 1)) -> DataFrame:
+    """The chance of delivery within each number of days per channel, allowing for the orders that are still open."""
+    return lifecycle.delivery_curve(read_valid(spark, archive), as_of)
+
+
 def open_order_backlog(
     spark: SparkSession,
     archive: str,

@@ -34,6 +34,9 @@ SILVER_COLUMNS = (*BRONZE_COLUMNS, "gross_amount", *QUALITY_COLUMNS, "is_current
 
 # Rows that agree on these columns are copies of one event.
 EVENT_KEY = ("order_id", "event_time", "status")
+# Events that differ in one of these lead to different figures.
+MATERIAL_FIELDS = ("customer_id", "product_id", "category", "channel", "currency", "country", "quantity", "unit_price")
+
 DAILY_SALES_KEY = ("event_date", "country", "category", "channel")
 CUSTOMER_VALUE_KEY = ("customer_id", "country")
 

@@ -11,9 +11,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.audits.reconciliation import kpi_shortfalls
 from orderlake.functions.dates import HOUR, is_before, period_start
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.history import order_history, unique_events
+from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from orderlake.schemas import BY_EVENT_DATE, EVENT_KEY
 from orderlake.settings import Settings, StreamSettings
 from orderlake.sources import landing
@@ -100,6 +102,13 @@ def kpis_late_windows(spark: SparkSession, archive: str) -> DataFrame:
     return _run_hourly(_silver_events(spark, archive), medallion.publish_kpis).stream_kpis.read().drop("load_ts")
 
 
+def kpi_corrections(spark: SparkSession, archive: str) -> DataFrame:
+    """The closed windows that hourly deliveries left too low, because some of their events came too late."""
+    silver = _silver_events(spark, archive)
+    lake = _run_hourly(silver, medallion.publish_kpis)
+    return kpi_shortfalls(lake.stream_kpis.read(), silver, lake.settings.streaming)
+
+
 def kpis_complete(spark: SparkSession, archive: str) -> DataFrame:
     """The KPIs of all windows, the open ones too, as corrected by every hourly delivery."""
     return _run_hourly(_silver_events(spark, archive), windows.keep_complete_kpis).complete_kpis.read().drop("load_ts")
@@ -112,6 +121,13 @@ def sliding_kpis(spark: SparkSession, archive: str) -> DataFrame:
     return lake.rolling_activity.read().drop("load_ts")
 
 
+def order_burst_alerts(spark: SparkSession, archive: str) -> DataFrame:
+    """The customers who placed three or more orders within fifteen minutes, as bots and card testers do."""
+    lake = _with_stored_silver(spark, archive)
+    drain(windows.publish_order_bursts(lake, lake.stream_silver.read_stream()))
+    return lake.order_bursts.read().drop("load_ts")
+
+
 def approx_customers(spark: SparkSession, archive: str) -> DataFrame:
     """Estimated distinct customers and orders per closed five-minute window and channel."""
     lake = Lakehouse.scratch(spark, WHOLE_BACKLOG)
@@ -128,10 +144,16 @@ def current_orders(spark: SparkSession, archive: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, archive: str) -> DataFrame:
     """Daily sales maintained over hourly deliveries, with orders withdrawn as their state changes."""
-    lake = _run_hourly(read_bronze(spark, archive, "stream_events"), partial(track_orders, daily_sales=True))
+    lake = _run_hourly(read_bronze(spark, archive, "stream_events"), partial(track_orders, gold=[DAILY_SALES]))
     return lake.daily_sales.read().drop("load_ts")
 
 
+def customer_ltv(spark: SparkSession, archive: str) -> DataFrame:
+    """Customer lifetime value maintained over hourly deliveries, for just the customers that each one affects."""
+    lake = _run_hourly(read_bronze(spark, archive, "stream_events"), partial(track_orders, gold=[CUSTOMER_LTV]))
+    return lake.customer_ltv.read().drop("load_ts")
+
+
 def quality_monitor(spark: SparkSession, archive: str) -> DataFrame:
     """The live feed's rejects by reason for every five minutes of arrival. The rejected rows are quarantined."""
     lake = Lakehouse.scratch(spark, WHOLE_BACKLOG)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.lakehouse import Lakehouse
 from orderlake.plans import merge, refresh
+from orderlake.plans.gold import ALL_MARTS
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.streaming.medallion import landed_events
 from orderlake.streaming.sinks import append_to, for_each_batch
@@ -40,7 +41,7 @@ def refresh_incrementally(lake: Lakehouse) -> None:
         if batch_id == 0:
             rebuild_from(new_rows)
         else:
-            merge.merge_into_silver(lake, new_rows, merge.ALL_GOLD)
+            merge.merge_into_silver(lake, new_rows, ALL_MARTS)
 
     load_new_files(lake)
     drain(for_each_batch(_in_one_batch(lake), "scheduled_merge", lake.bronze.read_stream(), apply))

@@ -5,6 +5,7 @@ from orderlake.operators import marts
 from orderlake.operators.cleaning import valid_events
 from orderlake.operators.history import order_history
 from orderlake.plans import merge, quarantine, refresh
+from orderlake.plans.gold import ALL_MARTS
 from orderlake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from orderlake.sources.archive import read_bronze
 from orderlake.sources.landing import write_events
@@ -85,7 +86,7 @@ def test_a_merge_equals_a_rebuild_and_merging_again_changes_nothing(spark, lake,
     events, updates = read_bronze(spark, odd_archive), read_bronze(spark, odd_archive, "order_updates")
     refresh.store_silver(lake, events)
     refresh.rebuild_gold(lake)
-    merge.merge_into_silver(lake, updates, merge.ALL_GOLD)
+    merge.merge_into_silver(lake, updates, ALL_MARTS)
     assert contents(lake) == rebuilt_from(events.union(updates.select(events.columns)))
 
     before = data_files(lake.silver.location())
@@ -111,14 +112,14 @@ def test_a_merge_that_stopped_halfway_can_be_run_again(stocked, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "replace_partitions", stop_halfway)
-        merge.merge_into_silver(stocked, updates, merge.ALL_GOLD)
-    merge.merge_into_silver(stocked, updates, merge.ALL_GOLD)
+        merge.merge_into_silver(stocked, updates, ALL_MARTS)
+    merge.merge_into_silver(stocked, updates, ALL_MARTS)
     assert contents(stocked) == rebuilt_from(stocked.spark.createDataFrame(history).union(updates))
 
 
 def test_gold_rows_that_a_merge_does_not_affect_keep_their_load_time(stocked):
     before = values(stocked.daily_sales.read(), "event_date", "load_ts")
-    merge.merge_into_silver(stocked, bronze(stocked.spark, [event("A", "cancelled", "2025-03-04")]), merge.ALL_GOLD)
+    merge.merge_into_silver(stocked, bronze(stocked.spark, [event("A", "cancelled", "2025-03-04")]), ALL_MARTS)
     assert values(stocked.daily_sales.read(), "event_date", "load_ts") == before[1:]
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake import StreamSettings
 from orderlake.operators.event_time import rolling_activity, thin_repeats, window_kpis
+from orderlake.plans.gold import DAILY_SALES
 from orderlake.schemas import BRONZE_COLUMNS, BY_EVENT_DATE, SILVER_COLUMNS
 from orderlake.streaming import medallion, monitor, windows
 from orderlake.streaming.alerts import alert_unpaid_orders
@@ -131,7 +132,7 @@ def test_a_stream_widens_its_table_without_reloading(lake, feed):
 
 
 def test_daily_sales_take_an_order_back_out(lake, feed):
-    stage = track_orders(lake, feed.stream, daily_sales=True)
+    stage = track_orders(lake, feed.stream, [DAILY_SALES])
     feed.deliver(event("A"), event("B", country="DE"))
     drain(stage)
     assert values(lake.daily_sales.read(), "country", "orders") == [("DE", 1), ("US", 1)]
