@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import money
-from orderlake.functions.dates import HOUR, MICROS_PER_MINUTE, micros_between, period_number
+from orderlake.functions.dates import MICROS_PER_MINUTE, micros_between
 from orderlake.operators.cleaning import valid_events
 from orderlake.operators.joins import join_groups
 from orderlake.operators.sequences import along_sequence, running_max
@@ -24,9 +24,8 @@ def losses_by_delay(
     not, of all earlier arrivals.
     """
     arrivals = bronze.groupBy("ingest_ts").agg(F.max("event_time").alias("newest"))
-    clocks = along_sequence(
-        arrivals, [], ["ingest_ts"], period_number("ingest_ts", HOUR), preceding={"clock": running_max(F.col("newest"))}
-    )
+    newest_so_far = {"clock": running_max(F.col("newest"))}
+    clocks = along_sequence(arrivals, [], ["ingest_ts"], crowded=True, preceding=newest_so_far)
     events = join_groups(valid_events(bronze, allowed), clocks, ["ingest_ts"])
 
     outcomes = []

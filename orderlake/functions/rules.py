@@ -10,6 +10,7 @@ from functools import cache, reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.schemas import QUALITY_COLUMNS
 from orderlake.settings import AllowedValues
 
 REJECT_REASONS = ("missing_keys", "invalid_measures", "invalid_enums", "null_enum")
@@ -37,7 +38,9 @@ def has_measures() -> Column:
 
 def is_listed(field: str, values: Iterable[str]) -> Column:
     """Whether ``field`` is one of ``values``, ignoring case and outer spaces. Null if the field is null."""
-    return F.lower(F.trim(field)).isin(sorted({value.lower() for value in values}))
+    spellings = sorted(set(values))
+    # Most rows use the listed spelling, and the first test spares them the second.
+    return F.col(field).isin(spellings) | F.lower(F.trim(field)).isin([value.lower() for value in spellings])
 
 
 @cache
@@ -65,6 +68,13 @@ def verdict_columns(allowed: AllowedValues) -> dict[str, Column]:
     }
 
 
+@cache
+def passing_verdict() -> dict[str, Column]:
+    """What :func:`verdict_columns` gives for any valid row. Being constants, these stay out of shuffles."""
+    flags = dict.fromkeys(QUALITY_COLUMNS, F.lit(False))
+    return {**flags, "is_valid": F.lit(True), "dq_reason": F.lit(None).cast("string")}
+
+
 @cache
 def reject_reason(allowed: AllowedValues) -> Column:
     """One of ``REJECT_REASONS`` for a row that silver discards, and null for a row that it accepts."""

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import money
-from orderlake.operators.history import is_lost, latest_first, placements
+from orderlake.operators.history import BY_ORDER, is_lost, latest_steps, placements
 from orderlake.operators.joins import join_groups
-from orderlake.operators.ranking import first_row
 from orderlake.sources.scratch import checkpointed
 from orderlake.sources.tables import Table
 
@@ -29,8 +28,8 @@ _OFFSET_PRECISION = 3.0
 
 def labelled_placements(events: DataFrame) -> DataFrame:
     """Each order's placement, and whether the order is ``lost`` by now."""
-    outcomes = first_row(events, ["order_id"], latest_first()).select("order_id", is_lost().alias("lost"))
-    return placements(events).join(outcomes, "order_id")
+    outcomes = latest_steps(events).select(*BY_ORDER, is_lost().alias("lost"))
+    return placements(events).join(outcomes, BY_ORDER)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.binding import let
+from orderlake.operators.history import BY_ORDER, with_order_hash
 from orderlake.reports.lifecycle import order_steps
 from orderlake.schemas import LIFECYCLE, OPEN_STATUSES
 
@@ -19,9 +20,9 @@ def outcome_probabilities(events: DataFrame) -> DataFrame:
     events = events.where(F.col("status").isin(*LIFECYCLE))
     ending = F.when(F.col("status").isin(*OPEN_STATUSES), "stalled").otherwise(F.col("status"))
     target = F.coalesce("next_status", F.concat(F.lit("ends_"), ending))
-    by_order = order_steps(events).groupBy("order_id", F.concat_ws(">", "status", target).alias("move")).count()
-    products = events.groupBy("order_id").agg(F.min("product_id").alias("product_id"))
-    moves = by_order.join(products, "order_id").groupBy("product_id", "move").agg(F.sum("count").alias("count"))
+    by_order = order_steps(events).groupBy(*BY_ORDER, F.concat_ws(">", "status", target).alias("move")).count()
+    products = with_order_hash(events).groupBy(BY_ORDER).agg(F.min("product_id").alias("product_id"))
+    moves = by_order.join(products, BY_ORDER).groupBy("product_id", "move").agg(F.sum("count").alias("count"))
     # A tally has sixty entries at most: six statuses, each with six successors and four endings.
     tally = F.map_from_entries(F.collect_list(F.struct("move", "count")))
     tallies = moves.groupBy("product_id").agg(tally.alias("tally"))

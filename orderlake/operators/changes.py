@@ -10,7 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.history import best_copy_first, current_events, latest_first, mark_current, unique_events
+from orderlake.operators.history import (
+    ORDER_HASH,
+    best_copy_first,
+    current_events,
+    latest_first,
+    mark_current,
+    unique_events,
+)
 from orderlake.operators.joins import join_groups
 from orderlake.schemas import EVENT_KEY
 
@@ -27,7 +34,8 @@ def history_changes(silver: DataFrame, events: DataFrame, *, replace_copies: boo
     rivals = join_groups(stored, wanted, ["order_id", "_instant"], "left_semi")
 
     ranking = best_copy_first(events) if replace_copies else []
-    ranked = _contest(rivals.withColumnRenamed("is_current", "_was_current"), unique_events(events), EVENT_KEY, ranking)
+    arrivals = unique_events(events).drop(ORDER_HASH)
+    ranked = _contest(rivals.withColumnRenamed("is_current", "_was_current"), arrivals, EVENT_KEY, ranking)
     flag_moved = F.when(F.col("is_current") != F.col("_was_current"), "update")
     marked = mark_current(ranked, among=ranked).withColumn("change_type", F.coalesce("change_type", flag_moved))
     return _feed(marked, silver)
@@ -39,7 +47,8 @@ def order_states(events: DataFrame) -> DataFrame:
     Partitioning by that week means that no row ever moves between partitions, and that the orders which
     still change sit together in the newest few.
     """
-    return current_events(events).withColumn("opened_week", F.trunc("event_date", "week"))
+    orders = current_events(events).drop(ORDER_HASH)
+    return orders.withColumns({"is_current": F.lit(True), "opened_week": F.trunc("event_date", "week")})
 
 
 def order_state_changes(orders: DataFrame, events: DataFrame, *, replace_copies: bool = True) -> DataFrame:
@@ -56,18 +65,18 @@ def order_state_changes(orders: DataFrame, events: DataFrame, *, replace_copies:
     return _feed(ranked.withColumn("opened_week", F.coalesce(stored_week, "opened_week")), orders)
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of ``stored`` as they are once the change feed has been applied."""
     upserts = changes.where(F.col("change_type") != "retract").select(stored.columns)
-    return upserts.unionByName(stored.join(upserts.select(*key), list(key), "left_anti"))
+    return upserts.unionByName(stored.join(changes.select(*EVENT_KEY), list(EVENT_KEY), "left_anti"))
 
 
-def on_changed_dates(rows: DataFrame, changes: DataFrame, date_column: str) -> DataFrame:
-    """The rows that share their date with a change. This runs a job to list the dates, so that scans can skip files.
+def on_dates_of(rows: DataFrame, others: DataFrame, date_column: str) -> DataFrame:
+    """The rows whose date occurs in ``others``. This runs a job to list the dates, so that scans can skip files.
 
-    The calendar bounds the list, whatever the number of changes.
+    The calendar bounds the list, whatever the number of rows.
     """
-    dates = [row[0] for row in changes.select(date_column).distinct().collect()]
+    dates = [row[0] for row in others.select(date_column).distinct().collect()]
     return rows.where(F.col(date_column).isin(dates))
 
 

@@ -32,16 +32,16 @@ def clean_events(bronze: DataFrame) -> DataFrame:
 
 
 def judge_events(bronze: DataFrame, allowed: AllowedValues = AllowedValues()) -> DataFrame:
-    """Every row, cleaned, with its quality flags and first failure reason.
-
-    The rules look at the columns as stored, which lets a filter on ``is_valid`` reach the Parquet scan.
-    """
+    """Every row, cleaned, with its quality flags and first failure reason."""
     return clean_events(bronze.withColumns(rules.verdict_columns(allowed)))
 
 
 def valid_events(bronze: DataFrame, allowed: AllowedValues = AllowedValues()) -> DataFrame:
-    """The cleaned rows that pass every quality rule, repeats included."""
-    return judge_events(bronze, allowed).where("is_valid")
+    """The cleaned rows that pass every quality rule, repeats included.
+
+    The rules look at the columns as stored, which lets them reach the Parquet scan.
+    """
+    return clean_events(accepted_rows(bronze, allowed).withColumns(rules.passing_verdict()))
 
 
 def with_reject_reason(bronze: DataFrame, allowed: AllowedValues = AllowedValues()) -> DataFrame:

@@ -1,6 +1,10 @@
 """From valid events to an order's history: which copy counts, and which event is the latest.
 
 Every choice follows a total order, so results do not depend on row order, partitioning or retries.
+
+Spark sorts by the first eight bytes of the first key and compares whole rows only where those tie, but order ids
+all begin alike. Rows are therefore grouped by ``BY_ORDER``, which puts a hash ahead of the id. Results keep that
+hash, and two of them that are joined on ``BY_ORDER`` need no further shuffle.
 """
 
 from collections.abc import Sequence
@@ -13,6 +17,10 @@ from orderlake.functions.money import line_amount
 from orderlake.operators.ranking import first_row
 from orderlake.schemas import EVENT_KEY, LOST_STATUSES, ORDER_FIELDS, QUALITY_COLUMNS, SILVER_COLUMNS
 
+ORDER_HASH = "order_hash"
+BY_ORDER = [ORDER_HASH, "order_id"]
+BY_EVENT = [ORDER_HASH, *EVENT_KEY]
+
 _LINEAGE = ("ingest_ts", "source_file")
 _COPY_PRECEDENCE = (
     "ingest_batch",
@@ -36,6 +44,11 @@ def is_lost() -> Column:
     return F.col("status").isin(*LOST_STATUSES)
 
 
+def with_order_hash(events: DataFrame) -> DataFrame:
+    """Add the hash that ``BY_ORDER`` and ``BY_EVENT`` begin with, unless the events have it already."""
+    return events if ORDER_HASH in events.columns else events.withColumn(ORDER_HASH, F.xxhash64("order_id"))
+
+
 def business_columns(events: DataFrame) -> DataFrame:
     """Drop lineage and quality flags. A ranking would otherwise shuffle them just to break ties."""
     return events.drop(*_LINEAGE, *QUALITY_COLUMNS)
@@ -43,7 +56,7 @@ def business_columns(events: DataFrame) -> DataFrame:
 
 def unique_events(events: DataFrame) -> DataFrame:
     """The best copy of each event."""
-    return first_row(events, EVENT_KEY, best_copy_first(events))
+    return _one_per(BY_EVENT, events)
 
 
 def current_events(events: DataFrame, *within: str) -> DataFrame:
@@ -51,7 +64,12 @@ def current_events(events: DataFrame, *within: str) -> DataFrame:
 
     This equals the current rows of :func:`order_history`, in one shuffle and without building the history.
     """
-    return _one_per(("order_id", *within), events, latest_first())
+    return _one_per([*BY_ORDER, *within], business_columns(events), latest_first())
+
+
+def latest_steps(events: DataFrame, *columns: str) -> DataFrame:
+    """Just the key of each order's latest event, and any further ``columns`` on which all its copies agree."""
+    return first_row(with_order_hash(events).select(*BY_EVENT, *columns), BY_ORDER, latest_first())
 
 
 def live_orders(events: DataFrame) -> DataFrame:
@@ -61,7 +79,7 @@ def live_orders(events: DataFrame) -> DataFrame:
 
 def placements(events: DataFrame) -> DataFrame:
     """Each order's earliest ``placed`` event."""
-    return _one_per(["order_id"], events.where(F.col("status") == "placed"), [F.asc("event_time")])
+    return _one_per(BY_ORDER, business_columns(events).where(F.col("status") == "placed"), [F.asc("event_time")])
 
 
 def order_history(events: DataFrame) -> DataFrame:
@@ -75,14 +93,14 @@ def mark_current(rows: DataFrame, among: DataFrame) -> DataFrame:
     A window over each order would put the whole history of a runaway order in one task. This join is on
     the full event key, which spreads evenly and is how deduplicated rows are partitioned already.
     """
-    latest = first_row(among.select(*EVENT_KEY), ["order_id"], latest_first()).withColumn("_latest", F.lit(True))
-    return rows.join(latest, list(EVENT_KEY), "left").withColumn("is_current", F.isnotnull("_latest")).drop("_latest")
+    latest = latest_steps(among).withColumn("_latest", F.lit(True))
+    marked = with_order_hash(rows).join(latest, BY_EVENT, "left")
+    return marked.withColumn("is_current", F.isnotnull("_latest")).drop("_latest")
 
 
-def _one_per(keys: Sequence[str], events: DataFrame, order: list[Column]) -> DataFrame:
+def _one_per(keys: Sequence[str], events: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
     """Only the winners are priced. The shuffle then has the same columns for every reader, and Spark can reuse it."""
-    candidates = business_columns(events)
-    winners = first_row(candidates, keys, order + best_copy_first(candidates))
+    winners = first_row(with_order_hash(events), keys, [*order, *best_copy_first(events)])
     return winners.withColumn("gross_amount", line_amount())
 
 

@@ -1,16 +1,24 @@
 """Looking backwards and forwards along ordered groups that may be too large for one task.
 
-A plain window sorts each group in one task. Here a group is cut into segments, such as hours, and every
+A plain window sorts each group in one task, which suits nearly all orders and customers. The few crowded groups
+go another way. A range shuffle cuts them into segments of even size, however their rows bunch in time, and every
 segment is a window of its own. The last row of each segment then meets the last rows of the group's other
-segments, to pass on what crosses the cuts. No window holds more than one segment, or one row per segment.
+segments, to pass on what crosses the cuts. Both ways give the same result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+CROWDED_ROWS = 50_000
+# Any group that is not among this many largest holds less than a 4,096th of the rows.
+_MOST_CROWDED_GROUPS = 4096
+
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+
 
 class Running(NamedTuple):
     """An aggregate of ``value`` whose partial results, which may be null, can be combined."""
@@ -28,11 +36,22 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def crowded_groups(rows: DataFrame, keys: Sequence[str], most_rows: int = CROWDED_ROWS) -> Column | bool:
+    """A condition that holds in the largest groups with over ``most_rows`` rows, or False if there are none.
+
+    This runs a job that shuffles only hashes and counts. Rows that still have their repeats will do for it.
+    """
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > most_rows)
+    largest = sizes.orderBy(F.desc("count")).take(_MOST_CROWDED_GROUPS)
+    return group.isin([row.group for row in largest]) if largest else False
+
+
 def along_sequence(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    segment: Column,
+    crowded: Column | bool,
     *,
     following: Mapping[str, Column] | None = None,
     preceding: Mapping[str, Running] | None = None,
@@ -42,29 +61,61 @@ def along_sequence(
     Args:
         keys: The grouping columns. Without any, all rows form one sequence.
         order: A total order within a group.
-        segment: A non-null value that never decreases along ``order``.
+        crowded: Which groups to cut into segments: all, none, or those from :func:`crowded_groups`.
         following: New columns that hold a value of the next row, and null in the last row.
         preceding: New columns that hold an aggregate of all earlier rows.
     """
-    following, preceding = following or {}, preceding or {}
+    wanted = (keys, order, following or {}, preceding or {})
+    if isinstance(crowded, bool):
+        return _in_segments(rows, *wanted) if crowded else _whole(rows, *wanted)
+    return _whole(rows.where(~crowded), *wanted).union(_in_segments(rows.where(crowded), *wanted))
+
+
+def _whole(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    following: Mapping[str, Column],
+    preceding: Mapping[str, Running],
+) -> DataFrame:
+    looked = rows.withColumns(_look_around(Window.partitionBy(*keys).orderBy(*order), following, preceding))
+    return looked.withColumns({name: running.combine(F.col(name), F.lit(None)) for name, running in preceding.items()})
+
+
+def _in_segments(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    following: Mapping[str, Column],
+    preceding: Mapping[str, Running],
+) -> DataFrame:
+    # Spark fixes the bounds of the ranges before the shuffle, so a task that is run again gets the same segment.
+    segmented = rows.repartitionByRange(*keys, *order).withColumn("_segment", F.spark_partition_id())
     is_last = F.col("_is_last")
     segments = Window.partitionBy(*keys, "_segment")
     within = segments.orderBy(*order)
     across = Window.partitionBy(*keys, F.when(~is_last, F.col("_segment"))).orderBy("_segment")
-    so_far, before = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
 
-    inside = {"_is_last": F.lead("_segment").over(within).isNull()}
+    inside = {"_is_last": F.lead("_segment").over(within).isNull(), **_look_around(within, following, preceding)}
     passed_on, spread = {}, {}
     for name, value in following.items():
-        inside[name] = F.lead(value).over(within)
-        inside[f"_first_{name}"] = F.first(value).over(within.rowsBetween(*so_far))
+        inside[f"_first_{name}"] = F.first(value).over(within.rowsBetween(*_SO_FAR))
         passed_on[name] = F.when(is_last, F.lead(f"_first_{name}").over(across)).otherwise(F.col(name))
     for name, (value, aggregate, combine) in preceding.items():
-        inside[name] = aggregate(value).over(within.rowsBetween(*before))
-        inside[f"_whole_{name}"] = aggregate(value).over(within.rowsBetween(*so_far))
-        earlier_segments = aggregate(F.col(f"_whole_{name}")).over(across.rowsBetween(*before))
+        inside[f"_whole_{name}"] = aggregate(value).over(within.rowsBetween(*_SO_FAR))
+        earlier_segments = aggregate(F.col(f"_whole_{name}")).over(across.rowsBetween(*_BEFORE))
         passed_on[f"_earlier_{name}"] = F.when(is_last, earlier_segments)
         spread[name] = combine(F.col(name), F.max(f"_earlier_{name}").over(segments))
 
-    result = rows.withColumn("_segment", segment).withColumns(inside).withColumns(passed_on).withColumns(spread)
+    result = segmented.withColumns(inside).withColumns(passed_on).withColumns(spread)
     return result.select(*rows.columns, *following, *preceding)
+
+
+def _look_around(
+    window: WindowSpec, following: Mapping[str, Column], preceding: Mapping[str, Running]
+) -> dict[str, Column]:
+    earlier = window.rowsBetween(*_BEFORE)
+    return {
+        **{name: F.lead(value).over(window) for name, value in following.items()},
+        **{name: running.aggregate(running.value).over(earlier) for name, running in preceding.items()},
+    }

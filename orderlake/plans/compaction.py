@@ -1,10 +1,13 @@
 """Rewriting the many small files that frequent appends leave behind."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import join_groups
-from orderlake.sources.tables import Table
+from orderlake.sources.tables import Table, file_time
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -16,28 +19,39 @@ class RowCountMismatch(RuntimeError):
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition into files of about the target size, and never into more files than it had.
 
-    A large partition is rewritten by as many tasks as it gets files. The new files take over only once
-    every partition has the same number of rows as the live table, so neither a stop midway nor an append
-    that slipped in loses rows. Stop the table's writer first.
+    A large partition is rewritten by as many tasks as it gets files. The new files take over only once every
+    partition has as many rows as before, so neither a stop midway nor an append that slipped in loses rows.
+
+    A table that a stream appends to is compacted while the stream runs, and only where it has grown since the
+    last time. Any other table is rewritten whole, so pause its writer first.
     """
     partition_by = table.layout().partition_by
-    rows = table.read()
-    partition = F.struct(*partition_by).alias("_partition")
+    if not table.is_streamed():
+        with _arranged(table.read(), partition_by, target_file_bytes) as rows:
+            table.overwrite(
+                rows, partition_by, rebalance=False, check=lambda new: _confirm_counts(table.read(), new, partition_by)
+            )
+        return
+
+    # The next micro-batch may write files as old as the newest one, but no older. That one waits for next time.
+    loose = table.read_uncompacted()
+    oldest, newest = loose.select(F.min(file_time()), F.max(file_time())).first()
+    if oldest != newest:
+        settled = loose.where(file_time() < newest)
+        with _arranged(settled, partition_by, target_file_bytes) as rows:
+            table.add_compaction(rows, newest, check=lambda new: _confirm_counts(settled, new, partition_by))
+
+
+@contextmanager
+def _arranged(rows: DataFrame, partition_by: Sequence[str], target_file_bytes: int) -> Iterator[DataFrame]:
+    """The rows of a file scan, shuffled so that writing them gives each partition the files that it should have."""
     located = rows.select(
         "*",
-        partition,
+        F.struct(*partition_by).alias("_partition"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_size").alias("_bytes"),
         F.col("_metadata.row_index").alias("_row"),
     )
-
-    def confirm_row_counts(rewritten: DataFrame) -> None:
-        signed = table.read().select(partition, F.lit(1).alias("sign")).union(rewritten.select(partition, F.lit(-1)))
-        balance = signed.groupBy("_partition").agg(F.sum("sign").alias("missing_rows"))
-        unequal = balance.where(F.col("missing_rows") != 0).first()
-        if unequal:
-            raise RowCountMismatch(f"{table.path}: {unequal}")
-
     files = located.select("_partition", "_file", "_bytes").distinct()
     wanted = F.least(F.count("*"), F.ceil(F.sum("_bytes") / target_file_bytes))
     # Caching gives Spark the true size of this frame, one row per partition, to choose the join by.
@@ -45,7 +59,16 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     try:
         total_files = quotas.agg(F.sum("_files")).first()[0] or 1
         new_file = F.pmod(F.xxhash64("_file", "_row"), "_files")
-        arranged = join_groups(located, quotas, ["_partition"]).repartition(total_files, "_partition", new_file)
-        table.overwrite(arranged.select(rows.columns), partition_by, rebalance=False, check=confirm_row_counts)
+        shuffled = join_groups(located, quotas, ["_partition"]).repartition(total_files, "_partition", new_file)
+        yield shuffled.select(rows.columns)
     finally:
         quotas.unpersist()
+
+
+def _confirm_counts(old: DataFrame, new: DataFrame, partition_by: Sequence[str]) -> None:
+    partition = F.struct(*partition_by).alias("partition")
+    signed = old.select(partition, F.lit(1).alias("sign")).union(new.select(partition, F.lit(-1)))
+    balance = signed.groupBy("partition").agg(F.sum("sign").alias("missing_rows"))
+    unequal = balance.where(F.col("missing_rows") != 0).first()
+    if unequal:
+        raise RowCountMismatch(str(unequal))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators import marts
-from orderlake.operators.changes import on_changed_dates
+from orderlake.operators.changes import apply_changes, on_dates_of
 from orderlake.operators.cleaning import with_load_time
 from orderlake.operators.joins import join_groups
 from orderlake.schemas import CUSTOMER_VALUE_KEY, DAILY_SALES_KEY
@@ -26,17 +26,19 @@ class Mart:
     def store(self, lake: Lakehouse, current: DataFrame) -> None:
         self.table(lake).overwrite(with_load_time(self.compute(current)))
 
-    def restate(self, lake: Lakehouse, current: DataFrame, changes: DataFrame) -> None:
+    def restate(self, lake: Lakehouse, events: DataFrame, changes: DataFrame) -> None:
         """Recompute the groups that a changed order entered or left, and delete those left without orders.
 
-        A distinct count or a first order time cannot be adjusted by a difference, so these groups are
-        computed anew. All other rows stay as they are, ``load_ts`` included.
+        ``events`` is the table of events as it was before ``changes``. A distinct count or a first order time
+        cannot be adjusted by a difference, so these groups are computed anew. All other rows stay as they are,
+        ``load_ts`` included.
         """
         if "event_date" in self.key:
-            current = on_changed_dates(current, changes, "event_date")
+            events = on_dates_of(events, changes, "event_date")
         table = self.table(lake)
         touched = changes.select(*self.key).distinct()
-        fresh = with_load_time(self.compute(join_groups(current, touched, self.key, "left_semi")))
+        members = apply_changes(join_groups(events, touched, self.key, "left_semi"), changes)
+        fresh = with_load_time(self.compute(members.where("is_current")))
         table.overwrite(join_groups(table.read(), touched, self.key, "left_anti").unionByName(fresh))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import money
-from orderlake.operators.history import current_events, is_lost
+from orderlake.operators.history import BY_ORDER, current_events, is_lost
 
 
 def revenue_ledger(events: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def revenue_ledger(events: DataFrame) -> DataFrame:
     # One row per order and day, so the calendar bounds the window.
     day_ends = current_events(events, "event_date")
     held = F.when(~is_lost() & money.is_finite("gross_amount"), F.struct("currency", money.cents().alias("cents")))
-    the_days_before = F.lag(held).over(Window.partitionBy("order_id").orderBy("event_date"))
+    the_days_before = F.lag(held).over(Window.partitionBy(BY_ORDER).orderBy("event_date"))
     steps = day_ends.select(F.col("event_date").alias("posting_date"), held.alias("now"), the_days_before.alias("was"))
 
     now, was = F.col("now"), F.col("was")

@@ -1,8 +1,10 @@
 """Spark options that suit these jobs. They only fill gaps: whatever a deployment sets itself stays as it is."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _EVERYWHERE = {
@@ -17,8 +19,12 @@ _ON_A_CLUSTER = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A shuffle partition becomes a Parquet file of about a third of its size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 _ON_ONE_MACHINE = {
+    # Opening a local file costs little, so even a small input is worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Listing a local disk is faster than starting a job that lists it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # On a local disk the default manager starts several processes for each checkpoint file it renames.
@@ -53,6 +59,17 @@ def tuned(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(option)
 
 
+def run_side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+    """Run independent jobs at once, so that one uses the cores that another leaves idle.
+
+    All run to their end, and then the first failure is raised.
+    """
+    with tuned(spark), ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()
+
+
 def _suitable_options(spark: SparkSession) -> dict[str, str]:
     return _EVERYWHERE | (_ON_ONE_MACHINE if runs_on_one_machine(spark) else _ON_A_CLUSTER)
 

@@ -32,6 +32,9 @@ class Folder:
         matches = self._fs.globStatus(self._resolve(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
+    def count(self, pattern: str) -> int:
+        return len(self._fs.globStatus(self._resolve(pattern)) or [])
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

@@ -4,16 +4,20 @@ A table has two plain Parquet folders, ``blue`` and ``green``. An overwrite fill
 are not using and then publishes it by adding a numbered schema file, so a job that stops midway leaves
 the table as it was, and a job may read the table that it overwrites. Spark's own writers produce and
 replace all data files. A table takes one writer at a time.
+
+A stream appends through Spark's file sink, whose log has to go on listing the original files. Their compacted
+copies are therefore kept beside them, and batch readers take those in place of the files that they cover.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
@@ -26,6 +30,9 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _STANDBY = {"blue": "green", "green": "blue"}
 _STREAM_LOG = "_spark_metadata"
+_COMPACTED = "_compacted"
+
+_log = logging.getLogger(__name__)
 
 
 class TableNotFound(LookupError):
@@ -38,12 +45,21 @@ class WriteRefused(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """What a schema file says: the live folder, its columns and its partitioning."""
+    """What a schema file says: the live folder, its columns and its partitioning.
+
+    Each of the ``compactions`` is a :func:`file_time`, and covers the files from the one before it until then.
+    """
 
     number: int
     colour: str
     schema: StructType
     partition_by: tuple[str, ...]
+    compactions: tuple[int, ...] = ()
+
+
+def file_time() -> Column:
+    """When the file that a row is read from was written, in milliseconds since 1970."""
+    return F.unix_millis("_metadata.file_modification_time")
 
 
 @dataclass(frozen=True)
@@ -64,8 +80,22 @@ class Table:
         """The live Parquet folder, for tools that read the files themselves."""
         return self._location(self.layout())
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to the table, or did so last."""
+        return Folder(self.spark, self.location()).contains(_STREAM_LOG)
+
+    def partition_count(self) -> int:
+        """The number of values that the first partition column has."""
+        return Folder(self.spark, self.location()).count("*=*")
+
     def read(self) -> DataFrame:
         """The table's rows, with its declared columns in their declared order."""
+        layout = self.layout()
+        rows = self._scan(layout)
+        return self._scan_compacted(layout, layout.compactions).union(rows) if layout.compactions else rows
+
+    def read_uncompacted(self) -> DataFrame:
+        """The rows of the files that no compaction covers."""
         return self._scan(self.layout())
 
     def read_stream(self) -> DataFrame:
@@ -128,6 +158,17 @@ class Table:
         writer = _conform(stream, layout.schema).writeStream.format("parquet").outputMode("append")
         return writer.partitionBy(*layout.partition_by).option("path", folder.path)
 
+    def add_compaction(self, rows: DataFrame, until: int, check: Callable[[DataFrame], None]) -> None:
+        """Have batch readers take ``rows`` in place of a stream's uncompacted files from before ``until``.
+
+        Streams that write or read the table go on undisturbed. ``check`` is as for :meth:`overwrite`.
+        """
+        layout = self.layout()
+        self._write(rows, layout, "overwrite", subfolder=f"/{_COMPACTED}/until={until}")
+        check(self._scan_compacted(layout, [until]))
+        live = self.layout()
+        self._publish(replace(live, number=live.number + 1, compactions=(*layout.compactions, until)))
+
     def _batch_layout(self) -> Layout:
         layout = self.layout()
         if Folder(self.spark, self._location(layout)).contains(_STREAM_LOG):
@@ -157,8 +198,13 @@ class Table:
         return Layout(number, colour, _declared(schema.fields), tuple(partition_by))
 
     def _publish(self, layout: Layout) -> None:
-        text = json.dumps({"schema": layout.schema.jsonValue(), "partition_by": layout.partition_by})
-        Folder(self.spark, self.path).add_text(f"{layout.colour}/_schema/{layout.number}.json", text)
+        stored = {
+            "schema": layout.schema.jsonValue(),
+            "partition_by": layout.partition_by,
+            "compactions": layout.compactions,
+        }
+        Folder(self.spark, self.path).add_text(f"{layout.colour}/_schema/{layout.number}.json", json.dumps(stored))
+        _log.info("published version %d of %s", layout.number, self.path)
 
     def _published(self) -> Layout | None:
         folder = Folder(self.spark, self.path)
@@ -168,7 +214,8 @@ class Table:
         newest = max(files, key=lambda file: int(file.stem))
         stored = json.loads(folder.read_text(str(newest)))
         schema = StructType.fromJson(stored["schema"])
-        return Layout(int(newest.stem), newest.parts[0], schema, tuple(stored["partition_by"]))
+        partition_by, compactions = tuple(stored["partition_by"]), tuple(stored.get("compactions", ()))
+        return Layout(int(newest.stem), newest.parts[0], schema, partition_by, compactions)
 
     def _location(self, layout: Layout) -> str:
         return f"{self.path}/{layout.colour}"
@@ -176,12 +223,22 @@ class Table:
     def _scan(self, layout: Layout) -> DataFrame:
         with tuned(self.spark):
             rows = self.spark.read.schema(layout.schema).parquet(self._location(layout))
+        if layout.compactions:
+            rows = rows.where(file_time() >= layout.compactions[-1])
         return _conform(rows, layout.schema)
 
-    def _write(self, rows: DataFrame, layout: Layout, mode: str, partitions: str = "static") -> None:
+    def _scan_compacted(self, layout: Layout, compactions: Sequence[int]) -> DataFrame:
+        base = f"{self._location(layout)}/{_COMPACTED}"
+        reader = self.spark.read.schema(layout.schema).option("basePath", base)
+        with tuned(self.spark):
+            return _conform(reader.parquet(*(f"{base}/until={until}" for until in compactions)), layout.schema)
+
+    def _write(
+        self, rows: DataFrame, layout: Layout, mode: str, *, partitions: str = "static", subfolder: str = ""
+    ) -> None:
         writer = rows.write.partitionBy(*layout.partition_by).option("partitionOverwriteMode", partitions)
         with tuned(rows.sparkSession):
-            writer.parquet(self._location(layout), mode=mode)
+            writer.parquet(self._location(layout) + subfolder, mode=mode)
 
 
 def _declared(fields: Sequence[StructField]) -> StructType:
