@@ -1,4 +1,4 @@
-"""Choosing the allowed delay of the streams from a recorded feed."""
+"""What the streams lose to lateness, and how another allowed delay would change that."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from orderlake.functions import money
 from orderlake.functions.dates import MICROS_PER_MINUTE, micros_between
 from orderlake.operators.cleaning import valid_events
+from orderlake.operators.history import BY_EVENT, ORDER_HASH, unique_events, with_order_hash
 from orderlake.operators.joins import join_groups
 from orderlake.operators.sequences import along_sequence, running_max
+from orderlake.schemas import EVENT_KEY
 from orderlake.settings import AllowedValues
+from orderlake.sources.scratch import checkpointed
 
 CANDIDATE_DELAYS = (0, 1, 2, 5, 10, 15, 30, 60, 120)
 
@@ -25,7 +28,7 @@ def losses_by_delay(
     """
     arrivals = bronze.groupBy("ingest_ts").agg(F.max("event_time").alias("newest"))
     newest_so_far = {"clock": running_max(F.col("newest"))}
-    clocks = along_sequence(arrivals, [], ["ingest_ts"], crowded=True, preceding=newest_so_far)
+    clocks = checkpointed(along_sequence(arrivals, [], ["ingest_ts"], crowded=True, preceding=newest_so_far))
     events = join_groups(valid_events(bronze, allowed), clocks, ["ingest_ts"])
 
     outcomes = []
@@ -40,3 +43,12 @@ def losses_by_delay(
         )
         outcomes.append(outcome)
     return events.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def dropped_events(bronze: DataFrame, silver: DataFrame, allowed: AllowedValues = AllowedValues()) -> DataFrame:
+    """The best copy of each valid event that bronze has and silver lacks.
+
+    A stream drops late events without a trace. These rows can be merged into the batch tables like a delivery.
+    """
+    kept = with_order_hash(silver.select(*EVENT_KEY))
+    return unique_events(valid_events(bronze, allowed)).join(kept, BY_EVENT, "left_anti").drop(ORDER_HASH)

@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from importlib import import_module
 
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from orderlake.lakehouse import Lakehouse
 from orderlake.plans.compaction import TARGET_FILE_BYTES, compact
-from orderlake.plans.refresh import LAYERS
+from orderlake.plans.refresh import LAYERS, verify
 from orderlake.session import open_session
 from orderlake.settings import read_settings
 from orderlake.sources.landing import write_events
@@ -22,6 +23,8 @@ _MIB = 2**20
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("orderlake").setLevel(logging.INFO)
     options.run(open_session(), options)
 
 
@@ -43,6 +46,14 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh_incrementally(_lakehouse(spark, options))
 
 
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    checks = verify(_lakehouse(spark, options)).collect()
+    for check in checks:
+        print(f"{check.check_name}: {check.violations} of {check.checked} wrong")
+    if any(check.violations for check in checks):
+        raise SystemExit("the layers disagree")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     reason = run_stages(_lakehouse(spark, options), options.seconds, until_idle=options.until_idle)
     print(f"stopped: {reason}")
@@ -90,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--layers", nargs="+", choices=list(LAYERS), default=list(LAYERS))
 
     command("update", _update, "bring the batch tables up to date with the files that are new")
+    command("verify", _verify, "check the batch tables against one another, and fail if they disagree")
 
     stream = command("stream", _stream, "run the three streaming stages")
     stream.add_argument("--seconds", type=float, help="stop after this long (default: never)")

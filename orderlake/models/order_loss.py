@@ -39,11 +39,11 @@ class LossModel:
 
     @classmethod
     def fit(cls, orders: DataFrame) -> LossModel:
-        """Learn from labelled placements.
+        """Learn from labelled placements, which are read twice and so are best stored first.
 
         Orders with equal features are counted first, so the solver's passes do not grow with the history.
         """
-        examples = checkpointed(_with_numeric(orders).select("customer_id", *_FEATURES, F.col("lost").cast("double")))
+        examples = _with_numeric(orders).select("customer_id", *_FEATURES, F.col("lost").cast("double"))
         # One featureless order of each outcome is Laplace's prior. It defines the fit for any history.
         prior = orders.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("lost"))
         cells = examples.unionByName(prior, allowMissingColumns=True).groupBy(*_FEATURES, "lost").count()

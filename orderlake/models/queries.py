@@ -33,7 +33,7 @@ def customer_segments(spark: SparkSession, archive: str, as_of: dt.date = dt.dat
 def order_loss_prediction(spark: SparkSession, archive: str, cutoff: dt.date = dt.date(2025, 3, 15)) -> DataFrame:
     """The orders placed from ``cutoff`` on, scored by a stored model that learned from the earlier ones."""
     folder = Lakehouse.scratch(spark).model_folder(f"order_loss/{cutoff}")
-    orders = labelled_placements(read_valid(spark, archive))
+    orders = checkpointed(labelled_placements(read_valid(spark, archive)))
     LossModel.fit(orders.where(is_before("event_time", cutoff))).save(folder)
     scored = LossModel.load(spark, folder).score(orders.where(~is_before("event_time", cutoff)))
     return scored.select("order_id", F.col("event_time").alias("placed_ts"), "lost", "loss_score")

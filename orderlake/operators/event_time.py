@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import money, sketches
-from orderlake.functions.dates import MICROS_PER_MINUTE, MINUTE, period_number
+from orderlake.functions.dates import MICROS_PER_MINUTE, MINUTE, micros_between, period_number
 from orderlake.schemas import EVENT_KEY, SILVER_COLUMNS
 
 
+def without_fast_clocks(bronze: DataFrame, lead_minutes: int) -> DataFrame:
+    """The rows that are not timed over ``lead_minutes`` after their own load. Rows without a time stay."""
+    lead = micros_between("ingest_ts", "event_time")
+    return bronze.where(lead.isNull() | (lead <= lead_minutes * MICROS_PER_MINUTE))
+
+
 def first_arrivals(judged: DataFrame, delay_minutes: int) -> DataFrame:
     """Streaming silver: the first valid copy of each event that is not late.
 

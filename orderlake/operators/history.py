@@ -17,7 +17,7 @@ from orderlake.functions.money import line_amount
 from orderlake.operators.ranking import first_row
 from orderlake.schemas import EVENT_KEY, LOST_STATUSES, ORDER_FIELDS, QUALITY_COLUMNS, SILVER_COLUMNS
 
-ORDER_HASH = "order_hash"
+ORDER_HASH = "_order_hash"
 BY_ORDER = [ORDER_HASH, "order_id"]
 BY_EVENT = [ORDER_HASH, *EVENT_KEY]
 

@@ -1,12 +1,12 @@
 """Rewriting the many small files that frequent appends leave behind."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import join_groups
+from orderlake.sources.scratch import checkpointed
 from orderlake.sources.tables import Table, file_time
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -27,10 +27,10 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """
     partition_by = table.layout().partition_by
     if not table.is_streamed():
-        with _arranged(table.read(), partition_by, target_file_bytes) as rows:
-            table.overwrite(
-                rows, partition_by, rebalance=False, check=lambda new: _confirm_counts(table.read(), new, partition_by)
-            )
+        rows = _arranged(table.read(), target_file_bytes)
+        table.overwrite(
+            rows, partition_by, rebalance=False, check=lambda new: _confirm_counts(table.read(), new, partition_by)
+        )
         return
 
     # The next micro-batch may write files as old as the newest one, but no older. That one waits for next time.
@@ -38,31 +38,27 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     oldest, newest = loose.select(F.min(file_time()), F.max(file_time())).first()
     if oldest != newest:
         settled = loose.where(file_time() < newest)
-        with _arranged(settled, partition_by, target_file_bytes) as rows:
-            table.add_compaction(rows, newest, check=lambda new: _confirm_counts(settled, new, partition_by))
+        rows = _arranged(settled, target_file_bytes)
+        table.add_compaction(rows, newest, check=lambda new: _confirm_counts(settled, new, partition_by))
 
 
-@contextmanager
-def _arranged(rows: DataFrame, partition_by: Sequence[str], target_file_bytes: int) -> Iterator[DataFrame]:
+def _arranged(rows: DataFrame, target_file_bytes: int) -> DataFrame:
     """The rows of a file scan, shuffled so that writing them gives each partition the files that it should have."""
+    name_length = F.length(F.substring_index("_metadata.file_path", "/", -1))
     located = rows.select(
         "*",
-        F.struct(*partition_by).alias("_partition"),
+        F.left("_metadata.file_path", F.length("_metadata.file_path") - name_length).alias("_partition"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_size").alias("_bytes"),
         F.col("_metadata.row_index").alias("_row"),
     )
     files = located.select("_partition", "_file", "_bytes").distinct()
     wanted = F.least(F.count("*"), F.ceil(F.sum("_bytes") / target_file_bytes))
-    # Caching gives Spark the true size of this frame, one row per partition, to choose the join by.
-    quotas = files.groupBy("_partition").agg(wanted.alias("_files")).cache()
-    try:
-        total_files = quotas.agg(F.sum("_files")).first()[0] or 1
-        new_file = F.pmod(F.xxhash64("_file", "_row"), "_files")
-        shuffled = join_groups(located, quotas, ["_partition"]).repartition(total_files, "_partition", new_file)
-        yield shuffled.select(rows.columns)
-    finally:
-        quotas.unpersist()
+    quotas = checkpointed(files.groupBy("_partition").agg(wanted.alias("_files")))
+    total_files = quotas.agg(F.sum("_files")).first()[0] or 1
+    new_file = F.pmod(F.xxhash64("_file", "_row"), "_files")
+    shuffled = join_groups(located, quotas, ["_partition"]).repartition(total_files, "_partition", new_file)
+    return shuffled.select(rows.columns)
 
 
 def _confirm_counts(old: DataFrame, new: DataFrame, partition_by: Sequence[str]) -> None:

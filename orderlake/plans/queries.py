@@ -94,6 +94,21 @@ def batch_rerun_after_stop(spark: SparkSession, archive: str, first_run: dt.date
     return reduce(DataFrame.union, counts)
 
 
+def layer_consistency_check(spark: SparkSession, archive: str, first_run: dt.date = dt.date(2025, 6, 22)) -> DataFrame:
+    """What the check of the stored layers finds when a second run has stopped just before gold.
+
+    Silver passes, and the gold groups that the newer files would change count as violations.
+    """
+    lake = Lakehouse.scratch(spark)
+    lines = read(spark, archive, "landing_lines")
+    landing.restore_lines(lines.where(is_before("landed_at", first_run)), lake.batch_landing)
+    refresh.refresh(lake)
+    landing.restore_lines(lines.where(~is_before("landed_at", first_run)), lake.batch_landing)
+    refresh.rebuild_bronze(lake)
+    refresh.rebuild_silver(lake)
+    return refresh.verify(lake)
+
+
 def window_kpis_backfill(spark: SparkSession, archive: str) -> DataFrame:
     """The five-minute KPIs of the stored history, for the time that the stream never saw."""
     lake = Lakehouse.scratch(spark)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.history import current_events, live_orders, placements
-from orderlake.reports import customers, estimates, ledger, lifecycle, products, sales
+from orderlake.reports import currencies, customers, estimates, ledger, lifecycle, products, sales
 from orderlake.sources.archive import read_valid
+from orderlake.sources.scratch import checkpointed
 
 MONTH_CLOSES = tuple(dt.date(2025, month, 1) for month in (2, 3, 4, 5))
 
@@ -18,6 +19,23 @@ def daily_sales_by_currency(spark: SparkSession, archive: str) -> DataFrame:
     return sales.revenue_by_currency(live_orders(read_valid(spark, archive)))
 
 
+def implied_exchange_rates(spark: SparkSession, archive: str, base: str = "USD") -> DataFrame:
+    """The exchange rates that the shop's prices imply, from the products that it sells in several currencies."""
+    return currencies.implied_rates(live_orders(read_valid(spark, archive)), base)
+
+
+def daily_sales_converted(spark: SparkSession, archive: str, base: str = "USD") -> DataFrame:
+    """Daily revenue per country in one currency, at the implied rates, so that countries can be compared."""
+    columns = ("event_date", "country", "product_id", "currency", "unit_price", "gross_amount")
+    live = checkpointed(live_orders(read_valid(spark, archive)).select(*columns))
+    return currencies.converted_sales(live, currencies.implied_rates(live, base))
+
+
+def revenue_bridge(spark: SparkSession, archive: str) -> DataFrame:
+    """Why each month's revenue differs from the last: units sold, prices, or products gained and lost."""
+    return sales.revenue_bridge(live_orders(read_valid(spark, archive)))
+
+
 def monthly_sales_subtotals(spark: SparkSession, archive: str) -> DataFrame:
     """Monthly sales with every subtotal over country, category and channel."""
     return sales.monthly_subtotals(live_orders(read_valid(spark, archive)))
@@ -63,6 +81,16 @@ def repeat_purchase_gaps(spark: SparkSession, archive: str) -> DataFrame:
     return customers.repeat_gaps(placements(read_valid(spark, archive)))
 
 
+def suspected_double_orders(spark: SparkSession, archive: str) -> DataFrame:
+    """The orders that repeat a customer's order for the same product within an hour, to ask before shipping twice."""
+    return customers.double_orders(placements(read_valid(spark, archive)))
+
+
+def customer_growth_accounting(spark: SparkSession, archive: str) -> DataFrame:
+    """Each month's new, retained, won-back and lapsed customers, which explain the change in active ones."""
+    return customers.growth_accounting(placements(read_valid(spark, archive)))
+
+
 def customer_cohort_value(spark: SparkSession, archive: str) -> DataFrame:
     """Retention and growing lifetime value of customers, by the month of their first order."""
     return customers.cohort_value(live_orders(read_valid(spark, archive)))

@@ -43,18 +43,21 @@ class StreamSettings:
         files_per_trigger: Most landing files loaded by one micro-batch. ``None`` sets no limit.
         delay_minutes: How far an event may lag behind the newest one before it counts as late.
         window_minutes: Length of a KPI window.
+        lead_minutes: How far an event may be timed ahead of its own load. Rows beyond that stay in bronze.
+            ``None`` sets no limit, and then one event from a clock that is years fast makes all others late.
     """
 
     trigger_seconds: float | None = 5
     files_per_trigger: int | None = 8
     delay_minutes: int = 10
     window_minutes: int = 5
+    lead_minutes: int | None = None
 
     def __post_init__(self) -> None:
-        least = {"trigger_seconds": 0, "files_per_trigger": 1, "delay_minutes": 0, "window_minutes": 1}
         for name, value in asdict(self).items():
-            if value is not None and value < least[name]:
-                raise ValueError(f"{name} must be at least {least[name]}, not {value}")
+            least = 1 if name in ("files_per_trigger", "window_minutes") else 0
+            if value is not None and value < least:
+                raise ValueError(f"{name} must be at least {least}, not {value}")
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.session import runs_on_one_machine
+from orderlake.session import runs_on_one_machine, tuned
 from orderlake.sources.files import Folder
 
 
@@ -19,9 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not named:
         if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        named = tempfile.mkdtemp(prefix="orderlake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(named)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+        named = context.getCheckpointDir()
     return named.rstrip("/")
 
 
@@ -33,6 +32,12 @@ def new_work_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for results that several jobs go on to read."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where the loss of an executor cannot touch them.
+
+    Later jobs read only the columns that they need, and Spark chooses their joins by the table's true size.
+    """
+    spark = rows.sparkSession
+    folder = f"{new_work_folder(spark)}/rows"
+    with tuned(spark):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

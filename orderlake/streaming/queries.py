@@ -6,15 +6,18 @@ delivery the job is restarted from its checkpoint and runs until it has caught u
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.audits import lateness
 from orderlake.audits.reconciliation import kpi_shortfalls
-from orderlake.functions.dates import HOUR, is_before, period_start
+from orderlake.functions.dates import DAY, HOUR, calendar_date, is_before, period_start
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.history import order_history, unique_events
+from orderlake.plans.compaction import compact
 from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from orderlake.schemas import BY_EVENT_DATE, EVENT_KEY
 from orderlake.settings import Settings, StreamSettings
@@ -90,6 +93,37 @@ def silver_late_events(spark: SparkSession, archive: str) -> DataFrame:
     return silver.select(*EVENT_KEY, period_start("ingest_ts", HOUR).alias("delivery_hour"))
 
 
+def dropped_events(spark: SparkSession, archive: str) -> DataFrame:
+    """The valid events that streaming silver lost over hourly deliveries, because every copy came too late."""
+    bronze = read_bronze(spark, archive, "stream_events")
+    lost = lateness.dropped_events(bronze, _run_hourly(bronze, medallion.refine).stream_silver.read())
+    return lost.select(*EVENT_KEY, "customer_id", "gross_amount", "ingest_ts", "source_file")
+
+
+def clock_guard(spark: SparkSession, archive: str, delay_days: int = 3, lead_minutes: int = 60) -> DataFrame:
+    """Streaming silver over the batch feed's daily deliveries, guarded against clocks that are far ahead.
+
+    Unguarded, one event dated years ahead would make every later delivery late. Returns the events that are
+    kept, and the day that brought each.
+    """
+    pacing = replace(WHOLE_BACKLOG.streaming, delay_minutes=delay_days * 24 * 60, lead_minutes=lead_minutes)
+    lake = Lakehouse.scratch(spark, Settings(streaming=pacing))
+    _run_deliveries(lake, Replay(read_bronze(spark, archive, "order_updates"), DAY), medallion.refine)
+    return lake.stream_silver.read().select(*EVENT_KEY, calendar_date("ingest_ts").alias("delivery_date"))
+
+
+def online_compaction(spark: SparkSession, archive: str, every_hours: int = 3) -> DataFrame:
+    """Streaming bronze, compacted every few hours while its stream goes on from one checkpoint. No row changes."""
+    lake = Lakehouse.scratch(spark, WHOLE_BACKLOG)
+    replay = Replay(read_bronze(spark, archive, "stream_events"))
+    stage = append_to(lake, "bronze", replay.stream(), lake.stream_bronze, BY_EVENT_DATE)
+    for number, _ in enumerate(replay, start=1):
+        drain(stage)
+        if number % every_hours == 0:
+            compact(lake.stream_bronze)
+    return lake.stream_bronze.read()
+
+
 def gold_kpis(spark: SparkSession, archive: str) -> DataFrame:
     """Event counts and revenue of the closed five-minute windows, streamed from a stored silver table."""
     lake = _with_stored_silver(spark, archive)
@@ -194,8 +228,11 @@ def _with_stored_silver(spark: SparkSession, archive: str) -> Lakehouse:
 
 def _run_hourly(feed: DataFrame, define: Callable[[Lakehouse, DataFrame], Stage]) -> Lakehouse:
     lake = Lakehouse.scratch(feed.sparkSession, WHOLE_BACKLOG)
-    replay = Replay(feed)
+    _run_deliveries(lake, Replay(feed), define)
+    return lake
+
+
+def _run_deliveries(lake: Lakehouse, replay: Replay, define: Callable[[Lakehouse, DataFrame], Stage]) -> None:
     stage = define(lake, replay.stream())
     for _ in replay:
         drain(stage)
-    return lake

@@ -1,0 +1 @@
+-- include: plans/table_compaction

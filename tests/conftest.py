@@ -12,7 +12,8 @@ from tests.odd_feeds import write_odd_archive
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task gets a second attempt, as it does on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -30,6 +31,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from broadcasting the tiny inputs, or gathering them into one task."""
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for option, value in options.items():
+        spark.conf.set(option, value)
+    yield
+    for option in options:
+        spark.conf.unset(option)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     """An empty lakehouse whose streams work off their backlog in one micro-batch and then stop."""

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake import AllowedValues
 from orderlake.operators import marts
@@ -12,7 +13,7 @@ from orderlake.sources.landing import write_events
 from orderlake.sources.synthetic import generate_events
 from orderlake.sources.tables import Table
 from orderlake.streaming.scheduled import load_new_files, refresh_incrementally
-from tests.support import at, bag, bronze, data_files, event, land, values
+from tests.support import NAN, at, bag, bronze, data_files, event, land, values
 
 CLOCK_COLUMNS = ["ingest_ts", "load_ts"]
 
@@ -101,6 +102,38 @@ def test_a_merge_rewrites_only_the_dates_that_change(stocked):
     assert rewritten == {"event_date=2025-03-01", "event_date=2025-03-04"}
 
 
+def test_a_merge_reads_whole_rows_only_from_the_dates_of_the_arriving_orders(lake, monkeypatch):
+    refresh.store_silver(lake, bronze(lake.spark, [event(f"O{day}", time=f"2025-03-0{day}") for day in range(1, 9)]))
+    history_changes, read = merge.history_changes, []
+
+    def note_rivals(rivals, *arguments, **options):
+        read.extend(values(rivals, "order_id"))
+        return history_changes(rivals, *arguments, **options)
+
+    monkeypatch.setattr(merge, "history_changes", note_rivals)
+    merge.merge_into_silver(lake, bronze(lake.spark, [event("O2", "paid", "2025-03-07")]))
+    assert read == ["O2", "O7"]
+
+
+def test_the_check_of_the_layers_counts_each_kind_of_damage(lake):
+    land(lake.batch_landing, [event("A"), event("A", "paid", "13:00"), event("B", country=None, unit_price=NAN)])
+    refresh.refresh(lake)
+    assert values(refresh.verify(lake), "violations") == [0, 0, 0, 0]
+
+    silver = lake.silver.read()
+    doubled = silver.where("status = 'placed' AND order_id = 'A'").withColumn("is_current", F.lit(True))
+    lake.silver.overwrite(silver.union(doubled))
+    lake.customer_ltv.overwrite(lake.customer_ltv.read().where("country IS NOT NULL"))
+    land(lake.batch_landing, [event("C")])
+    refresh.rebuild_bronze(lake)
+    assert values(refresh.verify(lake), "check_name", "checked", "violations") == [
+        ("current_flags", 4, 1),
+        ("customer_ltv", 2, 2),
+        ("daily_sales", 2, 1),
+        ("silver_events", 4, 2),
+    ]
+
+
 def test_a_merge_that_stopped_halfway_can_be_run_again(stocked, monkeypatch):
     history = stocked.silver.read().select(*BRONZE_COLUMNS).toArrow()
     updates = bronze(stocked.spark, [event("A", "paid", "2025-03-04"), event("B", "returned", "2025-03-05")])

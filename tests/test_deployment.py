@@ -78,6 +78,17 @@ def test_the_command_line_runs_both_pipelines(spark, tmp_path, capsys, restored_
     assert "stopped: caught_up" in printed and "avg_order_value" in printed
 
 
+def test_the_command_line_fails_while_the_layers_disagree(spark, tmp_path, capsys, restored_options):
+    def run(*commands):
+        for command in commands:
+            main(["--settings", str(settings_file(tmp_path)), *command.split()])
+
+    run("seed --events 40", "refresh", "verify", "seed --events 40 --first-event 41", "refresh --layers bronze")
+    with pytest.raises(SystemExit, match="disagree"):
+        run("verify")
+    assert "silver_events: 36 of 72 wrong" in capsys.readouterr().out
+
+
 def test_the_command_line_runs_a_query_over_an_archive(spark, tmp_path, sample_archive, restored_options):
     main(["query", "audits.bronze_column_profile", sample_archive, "--output", str(tmp_path / "profile")])
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 8

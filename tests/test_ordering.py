@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.joins import join_groups
 from orderlake.operators.quantiles import exact_quantiles
 from orderlake.operators.ranking import top_rows
-from orderlake.operators.sequences import along_sequence, running_max, running_sum
+from orderlake.operators.sequences import along_sequence, crowded_groups, running_max, running_sum
 from tests.support import INFINITY, NAN, bag, records, values
 
 GROUPS = ["busy", "busy", "quiet", "", None]
@@ -22,16 +22,17 @@ def by_group(rows):
     return [(group, list(members)) for group, members in groupby(ordered, key=lambda row: row[0])]
 
 
-@pytest.mark.parametrize("segment_length", [1, 7, 1000])
-def test_sequences_look_across_their_segments(spark, segment_length):
-    chance = random.Random(segment_length)
-    rows = [(chance.choice(GROUPS), position, chance.choice([None, *range(9)])) for position in range(150)]
+@pytest.mark.parametrize("size", [8, 56, 150], ids=lambda size: f"{size} rows in 8 segments")
+@pytest.mark.parametrize("cut", ["none", "largest", "all"])
+def test_sequences_look_across_their_segments(spark, as_if_large, size, cut):
+    chance = random.Random(size)
+    rows = [(chance.choice(GROUPS), position, chance.choice([None, *range(9)])) for position in range(size)]
     frame = spark.createDataFrame(rows, "group string, position long, value long").repartition(4)
     result = along_sequence(
         frame,
         ["group"],
         ["position"],
-        F.floor(F.col("position") / segment_length),
+        crowded_groups(frame, ["group"], most_rows=size // 4) if cut == "largest" else cut == "all",
         following={"next": F.col("value")},
         preceding={"total": running_sum(F.col("value")), "peak": running_max(F.col("value"))},
     )
@@ -45,6 +46,12 @@ def test_sequences_look_across_their_segments(spark, segment_length):
     assert values(result, "position", "next", "total", "peak") == sorted(expected)
 
 
+def test_only_groups_above_the_limit_are_crowded(spark):
+    rows = spark.createDataFrame([(None,)] * 3 + [("a",)] * 2, "group string")
+    assert values(rows.where(crowded_groups(rows, ["group"], most_rows=2)), "group") == [None] * 3
+    assert crowded_groups(rows, ["group"], most_rows=3) is False
+
+
 def test_quantiles_are_the_values_at_their_exact_positions(spark):
     chance = random.Random(1)
     awkward = [None, 0.0, -3.5, 5e-324, 1e308, INFINITY, -INFINITY, NAN, *[19.99] * 6]

@@ -6,6 +6,7 @@ import pytest
 
 from orderlake.audits import queries as audits
 from orderlake.operators.history import live_orders, order_history
+from orderlake.reports import lifecycle
 from orderlake.reports import queries as reports
 from orderlake.sources.archive import read_valid
 from tests.support import physical_plan
@@ -22,16 +23,8 @@ def shuffles(plan):
     return re.findall(r"Exchange (?:hash|range)partitioning\((.*?)\)", plan)
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    """Plan joins as they would be planned for large tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.parametrize("query", LAZY_QUERIES, ids=lambda query: query.__name__)
-def test_no_query_pairs_all_rows_forces_a_broadcast_or_calls_python(spark, odd_archive, without_broadcasts, query):
+def test_no_query_pairs_all_rows_forces_a_broadcast_or_calls_python(spark, odd_archive, as_if_large, query):
     plan = physical_plan(query(spark, odd_archive))
     assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|EvalPython", plan)
 
@@ -39,15 +32,23 @@ def test_no_query_pairs_all_rows_forces_a_broadcast_or_calls_python(spark, odd_a
 def test_current_events_take_one_shuffle_to_which_each_task_sends_one_row_per_order(spark, odd_archive):
     plan = physical_plan(live_orders(read_valid(spark, odd_archive)))
     assert len(shuffles(plan)) == 1
-    assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"Exchange hashpartitioning\(_order_hash#\w+, order_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_silver_shuffles_whole_rows_once_and_never_gathers_an_order(spark, odd_archive, without_broadcasts):
+def test_silver_shuffles_whole_rows_once_and_never_gathers_an_order(spark, odd_archive, as_if_large):
     plan = physical_plan(order_history(read_valid(spark, odd_archive)))
     assert len(shuffles(plan)) == 3
     assert len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2
 
 
+def test_joining_two_views_of_the_orders_takes_no_further_shuffle(spark, odd_archive, as_if_large):
+    assert len(shuffles(physical_plan(lifecycle.milestones(read_valid(spark, odd_archive))))) == 2
+
+
+def test_orders_of_normal_size_are_put_in_sequence_by_one_shuffle_after_deduplication(spark, odd_archive):
+    assert len(shuffles(physical_plan(lifecycle.order_versions(read_valid(spark, odd_archive))))) == 2
+
+
 def test_quality_rules_and_column_choice_reach_the_scan(spark, odd_archive):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import StreamSettings
+from orderlake.audits.lateness import dropped_events
 from orderlake.operators.event_time import rolling_activity, thin_repeats, window_kpis
 from orderlake.plans.gold import DAILY_SALES
 from orderlake.schemas import BRONZE_COLUMNS, BY_EVENT_DATE, SILVER_COLUMNS
@@ -69,6 +70,17 @@ def test_an_invalid_row_moves_the_watermark_too(lake, feed):
     assert values(lake.stream_silver.read(), "order_id") == ["A"]
 
 
+@pytest.mark.parametrize(("lead_minutes", "dropped"), [(None, "NEXT"), (5, "FAST")])
+def test_a_limit_on_the_lead_keeps_a_fast_clock_from_making_other_events_late(lake, feed, lead_minutes, dropped):
+    lake = lake.with_settings(streaming=StreamSettings(trigger_seconds=None, lead_minutes=lead_minutes))
+    ahead = [event(order, time=time, ingest_ts=at("12:00")) for order, time in (("EDGE", "12:05"), ("FAST", "20:00"))]
+    for delivery in (ahead, [event("NEXT")]):
+        feed.deliver(*delivery)
+        drain(medallion.refine(lake, feed.stream))
+    received = bronze(lake.spark, [*ahead, event("NEXT"), event("INVALID", quantity=0)])
+    assert values(dropped_events(received, lake.stream_silver.read()), "order_id") == [dropped]
+
+
 def test_silver_forgets_events_that_can_no_longer_come_again(lake, feed):
     feed.deliver(*(event(f"OLD-{no}") for no in range(20)), event("NEW", time="13:00"))
     query = medallion.refine(lake, feed.stream).start()

@@ -2,7 +2,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderlake.plans import compaction
 from orderlake.plans.compaction import RowCountMismatch, compact
+from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources.tables import Table, TableNotFound, WriteRefused
 from orderlake.streaming.sinks import append_to
 from orderlake.streaming.supervisor import drain
@@ -123,3 +125,53 @@ def test_compaction_keeps_the_old_files_if_rows_were_appended_meanwhile(table, n
     with pytest.raises(RowCountMismatch):
         compact(table)
     assert table.read().count() == 12
+
+
+@pytest.fixture
+def stream_in(lake, tmp_path, table):
+    """A function that streams each of the given orders into the table, in a micro-batch of its own."""
+    feed = Feed(lake.spark, tmp_path)
+
+    def deliver(orders):
+        for order in orders:
+            feed.deliver(event(order))
+            drain(append_to(lake, "writer", feed.stream, table, BY_EVENT_DATE))
+
+    return deliver
+
+
+def test_streams_write_and_read_a_table_across_its_compactions(lake, table, stream_in):
+    for orders in ("ABC", "DE"):
+        stream_in(orders)
+        compact(table)
+        drain(append_to(lake, "reader", table.read_stream(), lake.stream_silver))
+    assert values(table.read(), "order_id") == values(lake.stream_silver.read(), "order_id") == list("ABCDE")
+    assert bag(table.read()) == bag(lake.stream_silver.read())
+
+
+def test_batch_readers_do_not_open_the_files_that_a_compaction_covers(table, stream_in):
+    stream_in("AB")
+    covered = data_files(table.path)
+    stream_in("C")
+    compact(table)
+    for file in covered:
+        file.write_bytes(b"spoilt on purpose for the test")
+    assert values(table.read(), "order_id") == list("ABC")
+
+    files = data_files(table.path)
+    compact(table)
+    assert data_files(table.path) == files and len(files) == 4
+
+
+def test_a_stopped_compaction_of_a_streamed_table_neither_loses_nor_doubles_rows(table, stream_in, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    stream_in("ABC")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(compaction, "_confirm_counts", stop)
+        compact(table)
+    assert values(table.read(), "order_id") == list("ABC")
+    stream_in("D")
+    compact(table)
+    assert values(table.read(), "order_id") == list("ABCD")
