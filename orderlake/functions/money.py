@@ -33,6 +33,11 @@ def mean(amount: str = "gross_amount") -> Column:
     return F.round(F.try_divide(F.sum(cents(amount)), F.count(amount))) / 100
 
 
-def is_finite(value: str) -> Column:
+def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
     return F.abs(value) < float("inf")
+
+
+def has_finite_amount() -> Column:
+    """Whether ``gross_amount`` is a finite number of cents, and so can be added without spoiling a total."""
+    return is_finite(cents())

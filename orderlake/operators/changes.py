@@ -74,10 +74,10 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def on_dates_of(rows: DataFrame, others: DataFrame, date_column: str) -> DataFrame:
     """The rows whose date occurs in ``others``. This runs a job to list the dates, so that scans can skip files.
 
-    The calendar bounds the list, whatever the number of rows.
+    The list has one entry per partition. It holds day numbers, as a wrong clock can give a year that Python lacks.
     """
-    dates = [row[0] for row in others.select(date_column).distinct().collect()]
-    return rows.where(F.col(date_column).isin(dates))
+    day = F.unix_date(date_column)
+    return rows.where(day.isin([row[0] for row in others.select(day).distinct().collect()]))
 
 
 def _contest(stored: DataFrame, arrivals: DataFrame, key: Sequence[str], ranking: Sequence[Column]) -> DataFrame:

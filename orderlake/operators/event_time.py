@@ -5,7 +5,7 @@ event from a clock that was reset would be late before any other had arrived. Th
 just after that instant, and report them at their own time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +41,17 @@ def thin_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Keep the first row of each key within every batch of a few thousand rows, without a shuffle.
 
     Spark's streaming deduplication has no step before its shuffle, so all the copies from a stuck producer
-    would queue up in one task. This leaves it about one copy in several thousand.
+    would queue up in one task. This leaves it about one copy in several thousand. Only the keys leave the JVM.
     """
 
-    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(np.sort(firsts["_row_min"]))
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        positions = np.arange(len(columns[0]))
+        numbered = pa.table([*columns, positions], [*keys, "position"])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("position", "min")])
+        return pa.array(np.isin(positions, firsts["position_min"].to_numpy()))
 
-    return rows.mapInArrow(keep_first, rows.schema)
+    return rows.where(is_first.asNondeterministic()(*keys))
 
 
 def aggregate_windows(

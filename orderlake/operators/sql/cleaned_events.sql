@@ -21,7 +21,7 @@ cleaned AS (
                CAST(round(TRY_CAST(CAST(quantity * unit_price AS VARCHAR) AS DECIMAL(38, 20)), 2) * 100 AS DOUBLE),
                quantity * unit_price * 100
            ) AS cents,
-           cents / 100 AS gross_amount,
+           CASE WHEN isfinite(cents) THEN cents / 100 ELSE quantity * unit_price END AS gross_amount,
            coalesce(trim(order_id, ' '), '') = '' OR customer_id IS NULL OR product_id IS NULL OR event_time IS NULL
                AS dq_missing_keys,
            coalesce(quantity < 1, true) OR coalesce(unit_price < 0, true) AS dq_invalid_measures

@@ -35,7 +35,7 @@ def converted_sales(live: DataFrame, rates: DataFrame) -> DataFrame:
     revenue and are counted as ``unconverted_orders``.
     """
     day = ["event_date", "country"]
-    is_priced = money.is_finite("gross_amount")
+    is_priced = money.has_finite_amount()
     totals = live.groupBy(*day, "currency").agg(
         F.count("*").alias("orders"),
         F.count_if(is_priced).alias("priced_orders"),

@@ -17,7 +17,7 @@ def revenue_ledger(events: DataFrame) -> DataFrame:
     """
     # One row per order and day, so the calendar bounds the window.
     day_ends = current_events(events, "event_date")
-    held = F.when(~is_lost() & money.is_finite("gross_amount"), F.struct("currency", money.cents().alias("cents")))
+    held = F.when(~is_lost() & money.has_finite_amount(), F.struct("currency", money.cents().alias("cents")))
     the_days_before = F.lag(held).over(Window.partitionBy(BY_ORDER).orderBy("event_date"))
     steps = day_ends.select(F.col("event_date").alias("posting_date"), held.alias("now"), the_days_before.alias("was"))
 

@@ -38,7 +38,7 @@ def abc_classes(live: DataFrame, top: Fraction = Fraction(80, 100), middle: Frac
     it takes to exceed the ``middle`` share on top of that, and class C the long tail. Equal revenues get equal
     classes. Two revenue-weighted quantiles give the limits, so products are never ranked in one task.
     """
-    products = live.where(money.is_finite("gross_amount")).groupBy("currency", "product_id").agg(
+    products = live.where(money.has_finite_amount()).groupBy("currency", "product_id").agg(
         F.count("*").alias("orders"), money.total().alias("revenue")
     )
     shares_below = {"least_for_a": 1 - top, "least_for_b": 1 - top - middle}

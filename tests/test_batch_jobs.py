@@ -115,6 +115,15 @@ def test_a_merge_reads_whole_rows_only_from_the_dates_of_the_arriving_orders(lak
     assert read == ["O2", "O7"]
 
 
+def test_a_clock_that_is_millennia_off_does_not_stop_the_scheduled_runs(lake):
+    # Epoch milliseconds, which are read as seconds, and the first instant of year 1.
+    wrong_clocks = [event("A", "paid", event_time=1741608000000), event("B", event_time=-62135596800)]
+    for delivery in ([event("A")], wrong_clocks, [event("B", "paid")]):
+        land(lake.batch_landing, delivery)
+        refresh_incrementally(lake)
+    assert values(refresh.verify(lake), "checked", "violations") == [(1, 0), (2, 0), (4, 0), (4, 0)]
+
+
 def test_the_check_of_the_layers_counts_each_kind_of_damage(lake):
     land(lake.batch_landing, [event("A"), event("A", "paid", "13:00"), event("B", country=None, unit_price=NAN)])
     refresh.refresh(lake)
