@@ -17,7 +17,7 @@ from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from orderlake.schemas import BY_EVENT_DATE, EVENT_KEY, QUALITY_COLUMNS
 from orderlake.settings import AllowedValues, Settings
 from orderlake.sources import landing
-from orderlake.sources.archive import read, read_bronze, read_valid
+from orderlake.sources.archive import read, read_bronze, read_valid, split_lines
 from orderlake.sources.replay import Replay
 from orderlake.sources.synthetic import generate_events
 from orderlake.streaming.scheduled import load_new_files, refresh_incrementally
@@ -80,12 +80,7 @@ def batch_rerun_after_stop(spark: SparkSession, archive: str, first_run: dt.date
 
     Returns the row count of each table, which equals that of a single run over all files.
     """
-    lake = Lakehouse.scratch(spark)
-    lines = read(spark, archive, "landing_lines")
-    landing.restore_lines(lines.where(is_before("landed_at", first_run)), lake.batch_landing)
-    refresh.refresh(lake)
-    landing.restore_lines(lines.where(~is_before("landed_at", first_run)), lake.batch_landing)
-    refresh.rebuild_bronze(lake)
+    lake = _stopped_after_bronze(spark, archive, first_run)
     refresh.refresh(lake)
     counts = [
         getattr(lake, name).read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
@@ -99,12 +94,7 @@ def layer_consistency_check(spark: SparkSession, archive: str, first_run: dt.dat
 
     Silver passes, and the gold groups that the newer files would change count as violations.
     """
-    lake = Lakehouse.scratch(spark)
-    lines = read(spark, archive, "landing_lines")
-    landing.restore_lines(lines.where(is_before("landed_at", first_run)), lake.batch_landing)
-    refresh.refresh(lake)
-    landing.restore_lines(lines.where(~is_before("landed_at", first_run)), lake.batch_landing)
-    refresh.rebuild_bronze(lake)
+    lake = _stopped_after_bronze(spark, archive, first_run)
     refresh.rebuild_silver(lake)
     return refresh.verify(lake)
 
@@ -172,9 +162,8 @@ def incremental_medallion_run(
     Returns daily sales, which equal those of a full refresh.
     """
     lake = Lakehouse.scratch(spark)
-    lines = read(spark, archive, "landing_lines")
-    for landed in (is_before("landed_at", first_run), ~is_before("landed_at", first_run)):
-        landing.restore_lines(lines.where(landed), lake.batch_landing)
+    for lines in split_lines(spark, archive, "landing_lines", first_run):
+        landing.restore_lines(lines, lake.batch_landing)
         refresh_incrementally(lake)
     return lake.daily_sales.read().drop("load_ts")
 
@@ -246,3 +235,14 @@ def table_compaction(spark: SparkSession, archive: str) -> DataFrame:
         bronze.append(delivery)
     compact(bronze)
     return bronze.read()
+
+
+def _stopped_after_bronze(spark: SparkSession, archive: str, first_run: dt.date) -> Lakehouse:
+    """A lakehouse that was refreshed on ``first_run``. Since then only bronze has taken the later files."""
+    lake = Lakehouse.scratch(spark)
+    early, late = split_lines(spark, archive, "landing_lines", first_run)
+    landing.restore_lines(early, lake.batch_landing)
+    refresh.refresh(lake)
+    landing.restore_lines(late, lake.batch_landing)
+    refresh.rebuild_bronze(lake)
+    return lake

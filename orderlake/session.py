@@ -41,10 +41,7 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 def open_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     """Get or create the session of an application that runs only these jobs, and fill in its options for good."""
     spark = (builder or SparkSession.builder.appName("orderlake")).getOrCreate()
-    options = _suitable_options(spark)
-    if runs_on_one_machine(spark):
-        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    _fill_in(spark, options)
+    _fill_in(spark, _suitable_options(spark))
     return spark
 
 
@@ -71,7 +68,9 @@ def run_side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]])
 
 
 def _suitable_options(spark: SparkSession) -> dict[str, str]:
-    return _EVERYWHERE | (_ON_ONE_MACHINE if runs_on_one_machine(spark) else _ON_A_CLUSTER)
+    if not runs_on_one_machine(spark):
+        return _EVERYWHERE | _ON_A_CLUSTER
+    return _EVERYWHERE | _ON_ONE_MACHINE | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
 def _fill_in(spark: SparkSession, options: dict[str, str]) -> list[str]:

@@ -10,8 +10,11 @@
 =================  ==================================================================
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.functions.dates import is_before
 from orderlake.operators.cleaning import valid_events, with_event_date
 from orderlake.sources.tables import ANY_FILE_AGE
 
@@ -31,6 +34,12 @@ def read_valid(spark: SparkSession, archive: str, name: str = "order_events", ti
     return valid_events(read_bronze(spark, archive, name, time_zone))
 
 
+def split_lines(spark: SparkSession, archive: str, name: str, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The raw lines that had landed when ``day`` began in UTC, and all the others."""
+    lines, is_early = read(spark, archive, name), is_before("landed_at", day)
+    return lines.where(is_early), lines.where(~is_early)
+
+
 def stream(spark: SparkSession, archive: str, *names: str) -> DataFrame:
     """Successive tables of one feed as a stream, with the columns of the last. What is new comes as one backlog."""
     # A file stream takes a folder or a pattern, and the braces match a single file as well as a folder.

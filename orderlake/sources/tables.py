@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from orderlake.session import tuned
+from orderlake.session import run_side_by_side, tuned
 from orderlake.sources.files import Folder
 
 # Spark's file stream ignores files a week older than the newest one unless it is told otherwise.
@@ -146,7 +146,9 @@ class Table:
         layout = self._admit(self._batch_layout(), rows.schema, widen=False)
         if not layout.partition_by:
             raise WriteRefused(f"{self.path} has no partitions")
-        self._write(_rebalanced(_conform(rows, layout.schema), layout), layout, "overwrite", partitions="dynamic")
+        arranged = _rebalanced(_conform(rows, layout.schema), layout)
+        # Stopping a stream interrupts its thread. In a thread of its own, a swap that has begun is finished.
+        run_side_by_side(rows.sparkSession, [lambda: self._write(arranged, layout, "overwrite", partitions="dynamic")])
 
     def stream_appender(self, stream: DataFrame, *, widen: bool = True) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once, through Spark's file sink."""

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from orderlake.audits import lateness
 from orderlake.audits.reconciliation import kpi_shortfalls
-from orderlake.functions.dates import DAY, HOUR, calendar_date, is_before, period_start
+from orderlake.functions.dates import DAY, HOUR, calendar_date, period_start
 from orderlake.lakehouse import Lakehouse
-from orderlake.operators.history import order_history, unique_events
+from orderlake.operators.history import unique_events
 from orderlake.plans.compaction import compact
 from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
-from orderlake.schemas import BY_EVENT_DATE, EVENT_KEY
+from orderlake.schemas import BY_EVENT_DATE, EVENT_KEY, SILVER_COLUMNS
 from orderlake.settings import Settings, StreamSettings
 from orderlake.sources import landing
-from orderlake.sources.archive import read, read_bronze, read_valid, stream, stream_bronze
+from orderlake.sources.archive import read, read_bronze, read_valid, split_lines, stream, stream_bronze
 from orderlake.sources.replay import Replay
 from orderlake.streaming import medallion, monitor, windows
 from orderlake.streaming.alerts import alert_unpaid_orders
@@ -47,9 +47,8 @@ def medallion_resume(spark: SparkSession, archive: str, stop: dt.date = dt.date(
     Windows that were open at the stop combine both runs, and events of the first run do not count again.
     """
     lake = Lakehouse.scratch(spark, WHOLE_BACKLOG)
-    lines = read(spark, archive, "stream_lines")
-    for landed in (is_before("landed_at", stop), ~is_before("landed_at", stop)):
-        landing.restore_lines(lines.where(landed), lake.stream_landing)
+    for lines in split_lines(spark, archive, "stream_lines", stop):
+        landing.restore_lines(lines, lake.stream_landing)
         medallion.run_stages(lake)
     return lake.stream_kpis.read().drop("load_ts")
 
@@ -216,13 +215,14 @@ def sink_new_columns(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _silver_events(spark: SparkSession, archive: str) -> DataFrame:
-    return unique_events(read_valid(spark, archive, "stream_events"))
+    """The live feed as streaming silver holds it, but with the best copy of each event and with none late."""
+    events = unique_events(read_valid(spark, archive, "stream_events"))
+    return events.withColumn("is_current", F.lit(True)).select(*SILVER_COLUMNS)
 
 
 def _with_stored_silver(spark: SparkSession, archive: str) -> Lakehouse:
     lake = Lakehouse.scratch(spark, WHOLE_BACKLOG)
-    history = order_history(read_valid(spark, archive, "stream_events"))
-    lake.stream_silver.overwrite(history, BY_EVENT_DATE)
+    lake.stream_silver.overwrite(_silver_events(spark, archive), BY_EVENT_DATE)
     return lake
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import ExitStack
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.streaming.sinks import Stage
 
+_log = logging.getLogger(__name__)
+
 
 class StageFailed(RuntimeError):
     """At least one stage failed, and all were stopped. ``failures`` holds the errors by stage."""
@@ -36,6 +39,9 @@ class Supervisor:
         # Read the failures first: stopping interrupts a stage's batch, which can look like one.
         failures = {stage: error for stage, query in self.queries.items() if (error := query.exception())}
         self._stops.close()
+        if _log.isEnabledFor(logging.INFO):
+            for stage, query in self.queries.items():
+                _log.info("%s stopped: %s", stage, _summary(query))
         if failures:
             raise StageFailed(failures) from next(iter(failures.values()))
 
@@ -75,6 +81,14 @@ def drain(*stages: Stage) -> None:
         supervisor.wait_for_all()
 
 
+def _summary(query: StreamingQuery) -> str:
+    """Spark remembers the figures of about the last hundred micro-batches."""
+    batches = [batch for batch in query.recentProgress if batch.numInputRows]
+    rows = sum(batch.numInputRows for batch in batches)
+    late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+    return f"its last {len(batches)} micro-batches read {rows} rows and dropped at least {late} as late"
+
+
 def _first_to_return(waits: list[Callable[[], object]], seconds: float | None) -> bool:
     """The other waits go on in their threads, and return when the stages are stopped."""
     pool = ThreadPoolExecutor(len(waits))

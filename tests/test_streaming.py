@@ -62,6 +62,14 @@ def test_silver_remembers_events_across_restarts_and_drops_late_ones(lake, feed)
     assert values(lake.stream_silver.read(), "order_id") == ["A", "B", "C", "JUST-IN"]
 
 
+def test_a_stage_that_stops_logs_the_rows_it_dropped_as_late(lake, feed, caplog):
+    caplog.set_level("INFO", "orderlake")
+    for delivery in ([event("A", time="13:00")], [event("LATE"), event("B", time="13:01")]):
+        feed.deliver(*delivery)
+        drain(medallion.refine(lake, feed.stream))
+    assert caplog.messages[-1].endswith("read 2 rows and dropped at least 1 as late")
+
+
 def test_an_invalid_row_moves_the_watermark_too(lake, feed):
     stage = medallion.refine(lake, feed.stream)
     for delivery in ([event("A"), event("", time="20:00")], [event("B", time="12:01")]):
@@ -153,6 +161,21 @@ def test_daily_sales_take_an_order_back_out(lake, feed):
     assert values(lake.daily_sales.read(), "country", "orders") == [("US", 1)]
 
 
+def test_daily_sales_end_the_same_wherever_the_stream_was_stopped(lake, feed):
+    stage = track_orders(lake, feed.stream, [DAILY_SALES])
+    feed.deliver(event("A"), event("B"), event("C", time="2025-03-20"))
+    drain(stage)
+    feed.deliver(event("A", "cancelled", "13:00"), event("C", "paid", "2025-03-21"))
+    for seconds in (0.2, 0.6, 1.0, 1.4, 1.8):
+        with Supervisor() as supervisor:
+            supervisor.start(stage)
+            supervisor.wait_for_any(seconds)
+    drain(stage)
+    assert values(lake.current_orders.read(), "status") == ["cancelled", "paid", "placed"]
+    assert values(lake.daily_sales.read(), "event_date") == [at("2025-03-10").date(), at("2025-03-21").date()]
+    assert values(lake.daily_sales.read(), "orders") == [1, 1]
+
+
 def test_the_monitor_keeps_rejects_and_alerts_above_a_tenth(lake, feed):
     feed.deliver(*(event(str(no), quantity=no) for no in range(10)))
     stages = monitor.quarantine_rejects(lake, feed.stream), monitor.count_rejects(lake, feed.stream)
