@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from orderlake.functions.binding import let
 from orderlake.functions.json_lines import parse_object
-from orderlake.functions.rules import any_of
+from orderlake.functions.rules import all_of, any_of
 from orderlake.schemas import ORDER_FIELDS, ORDER_SCHEMA
 from orderlake.sources.landing import has_content
 
@@ -44,6 +44,29 @@ def problem_lines(lines: DataFrame) -> DataFrame:
     return diagnosed.where(~F.col("bad_fields").eqNullSafe(""))
 
 
+def repaired_events(problems: DataFrame, time_format: str = "dd/MM/yyyy HH:mm", time_zone: str = "UTC") -> DataFrame:
+    """The order fields of those :func:`problem_lines` whose every mistyped value has one plain reading.
+
+    That is a whole quantity or a decimal price in quotes, a quantity such as 2.0, or a time in ``time_format``.
+    Nothing is rounded or guessed.
+    """
+    parsed = problems.where(F.col("problem") == "mistyped").select(
+        "line_id",
+        "bad_fields",
+        parse_object("raw_line", ORDER_SCHEMA, time_zone).alias("event"),
+        parse_object("raw_line", _TYPED_FIELDS_AS_TEXT).alias("sent"),
+    )
+    zoned_time = F.concat("sent.event_time", F.lit(f" {time_zone}"))
+    readings = {
+        "quantity": F.regexp_extract("sent.quantity", r"^(-?\d+)(\.0+)?\z", 1).try_cast("int"),
+        "unit_price": F.regexp_extract("sent.unit_price", r"^-?\d+(\.\d+)?\z", 0).try_cast("double"),
+        "event_time": F.try_to_timestamp(zoned_time, F.lit(f"{time_format} VV")),
+    }
+    events = parsed.select("line_id", "bad_fields", "event.*", "sent")
+    mended = events.withColumns({name: F.coalesce(name, reading) for name, reading in readings.items()})
+    return mended.where(all_of(F.isnotnull(name) | F.isnull(f"sent.{name}") for name in readings)).drop("sent")
+
+
 def sent_fields(lines: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that producers send, and whether the schema declares the field.
 

@@ -7,6 +7,7 @@ from orderlake.functions.text import FIELD_CASE
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.cleaning import judge_events
 from orderlake.operators.history import order_history
+from orderlake.plans.dead_letters import store_dead_letters
 from orderlake.schemas import QUALITY_COLUMNS
 from orderlake.sources.archive import read, read_bronze, read_valid
 
@@ -21,6 +22,11 @@ def source_file_quality_gate(spark: SparkSession, archive: str) -> DataFrame:
     return rejects.grade_files(read_bronze(spark, archive))
 
 
+def quality_gate_impact(spark: SparkSession, archive: str) -> DataFrame:
+    """The daily sales figures that would change if the files that fail the quality gate were held back whole."""
+    return rejects.gate_impact(read_bronze(spark, archive))
+
+
 def disallowed_values(spark: SparkSession, archive: str) -> DataFrame:
     """The statuses, channels and currencies that fail the lists, to decide what to fix and what to allow."""
     return rejects.unlisted_values(read_bronze(spark, archive))
@@ -38,9 +44,9 @@ def allow_list_comparison(spark: SparkSession, archive: str) -> DataFrame:
 
 def landing_parse_audit(spark: SparkSession, archive: str) -> DataFrame:
     """The dead-letter table: the landing lines that the loader turns, wholly or partly, into nulls."""
-    dead_letters = Lakehouse.scratch(spark).dead_letters
-    dead_letters.overwrite(landing.problem_lines(read(spark, archive, "landing_lines")), ["problem"])
-    return dead_letters.read()
+    lake = Lakehouse.scratch(spark)
+    store_dead_letters(lake, read(spark, archive, "landing_lines"))
+    return lake.dead_letters.read()
 
 
 def landing_schema_drift(spark: SparkSession, archive: str) -> DataFrame:

@@ -11,7 +11,7 @@ from orderlake.functions.dates import is_before
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.history import business_columns, current_events, unique_events
 from orderlake.operators.joins import join_groups
-from orderlake.plans import merge, quarantine, refresh
+from orderlake.plans import dead_letters, merge, quarantine, refresh
 from orderlake.plans.compaction import compact
 from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from orderlake.schemas import BY_EVENT_DATE, EVENT_KEY, QUALITY_COLUMNS
@@ -226,6 +226,13 @@ def quarantine_replay(spark: SparkSession, archive: str, wider: AllowedValues =
     return recovered.select(*EVENT_KEY, "customer_id", "channel", "currency", "gross_amount", "is_current")
 
 
+def dead_letter_repair(spark: SparkSession, archive: str) -> DataFrame:
+    """The mistyped landing lines that can be mended without guessing, as the events that are landed again."""
+    lake = Lakehouse.scratch(spark)
+    dead_letters.store_dead_letters(lake, read(spark, archive, "landing_lines"))
+    return dead_letters.land_repairs(lake)
+
+
 def table_compaction(spark: SparkSession, archive: str) -> DataFrame:
     """The live feed's bronze table, appended hour by hour and then compacted. No row changes."""
     bronze = Lakehouse.scratch(spark).stream_bronze

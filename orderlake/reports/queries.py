@@ -108,6 +108,12 @@ def order_history_intervals(spark: SparkSession, archive: str) -> DataFrame:
     return versions.read()
 
 
+def order_state_lookup(spark: SparkSession, archive: str) -> DataFrame:
+    """The state in which the history has each order at the instants that the next deliveries report for it."""
+    questions = read_valid(spark, archive, "order_updates").withColumnRenamed("event_time", "as_of")
+    return lifecycle.states_at(read_valid(spark, archive), questions)
+
+
 def order_funnel(spark: SparkSession, archive: str) -> DataFrame:
     """Each week's placed orders followed through payment, shipping, delivery, cancellation and return."""
     return lifecycle.funnel(read_valid(spark, archive))

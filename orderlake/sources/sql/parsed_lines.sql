@@ -21,6 +21,7 @@ bronze AS (
            body ->> 'country' AS country,
            CASE WHEN json_type(body, 'event_time') IN ('BIGINT', 'UBIGINT')
                 THEN to_timestamp(TRY_CAST(body ->> 'event_time' AS BIGINT))
+                WHEN NOT regexp_matches(body ->> 'event_time', '^\d{4}-\d\d-\d\d') THEN NULL
                 WHEN regexp_matches(body ->> 'event_time', 'T.*[Z+-]')
                 THEN TRY_CAST(body ->> 'event_time' AS TIMESTAMPTZ)
                 ELSE timezone('UTC', TRY_CAST(body ->> 'event_time' AS TIMESTAMP)) END AS event_time,

@@ -41,7 +41,7 @@ class Supervisor:
         self._stops.close()
         if _log.isEnabledFor(logging.INFO):
             for stage, query in self.queries.items():
-                _log.info("%s stopped: %s", stage, _summary(query))
+                _log.info("%s stopped; recently dropped as late: %d", stage, _late_drops(query))
         if failures:
             raise StageFailed(failures) from next(iter(failures.values()))
 
@@ -81,12 +81,9 @@ def drain(*stages: Stage) -> None:
         supervisor.wait_for_all()
 
 
-def _summary(query: StreamingQuery) -> str:
-    """Spark remembers the figures of about the last hundred micro-batches."""
-    batches = [batch for batch in query.recentProgress if batch.numInputRows]
-    rows = sum(batch.numInputRows for batch in batches)
-    late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-    return f"its last {len(batches)} micro-batches read {rows} rows and dropped at least {late} as late"
+def _late_drops(query: StreamingQuery) -> int:
+    """Over the hundred or so micro-batches that Spark remembers. An aggregation counts groups, not events."""
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
 
 def _first_to_return(waits: list[Callable[[], object]], seconds: float | None) -> bool:

@@ -42,6 +42,9 @@ ODD_LINES = [
     '{"order_id": 7, "customer_id": true, "quantity": "2", "unit_price": "3.5", "event_time": "nope"}',
     '{"order_id": "WIDE", "quantity": 3000000000, "unit_price": true, "event_time": 1750000000}',
     '{"order_id": "PART", "quantity": 2.5, "unit_price": 4, "event_time": "2025-06-01T23:30:00-02:00"}',
+    '{"order_id": "MENDABLE", "quantity": 2.0, "unit_price": "3.50", "event_time": "09/06/2025 21:15"}',
+    '{"order_id": "NO-SUCH-DAY", "quantity": "2", "event_time": "31/06/2025 21:15"}',
+    '{"order_id": "SHORT-DATE", "quantity": "2", "event_time": "9/6/25 21:15"}',
     '{"ORDER_ID": "CASE", "gift": {"note": "a \\"b\\": c", "tags": [1]}, "tags": [], "quantity": null}',
     '{"caf\\u00e9": 1, "again": 1, "again": "one", "event_time": "2025-06-02T08:00:00"}',
 ]

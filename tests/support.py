@@ -62,7 +62,7 @@ def valid(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
 def json_line(row: dict) -> str:
     """The order fields as a producer sends them, with non-finite prices in quotes."""
     sent = {field: row[field] for field in ORDER_FIELDS}
-    if sent["unit_price"] is not None and not abs(sent["unit_price"]) < INFINITY:
+    if isinstance(sent["unit_price"], float) and not abs(sent["unit_price"]) < INFINITY:
         sent["unit_price"] = json.dumps(sent["unit_price"])
     return json.dumps(sent, default=dt.datetime.isoformat)
 

@@ -5,7 +5,7 @@ from orderlake import AllowedValues
 from orderlake.operators import marts
 from orderlake.operators.cleaning import valid_events
 from orderlake.operators.history import order_history
-from orderlake.plans import merge, quarantine, refresh
+from orderlake.plans import dead_letters, merge, quarantine, refresh
 from orderlake.plans.gold import ALL_MARTS
 from orderlake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from orderlake.sources.archive import read_bronze
@@ -13,7 +13,7 @@ from orderlake.sources.landing import write_events
 from orderlake.sources.synthetic import generate_events
 from orderlake.sources.tables import Table
 from orderlake.streaming.scheduled import load_new_files, refresh_incrementally
-from tests.support import NAN, at, bag, bronze, data_files, event, land, values
+from tests.support import NAN, at, bag, bronze, data_files, event, json_line, land, values
 
 CLOCK_COLUMNS = ["ingest_ts", "load_ts"]
 
@@ -196,3 +196,16 @@ def test_a_replay_moves_rows_that_are_now_valid_from_the_quarantine_into_silver(
         ("placed", "USD", False),
     ]
     assert values(lake.quarantine.read(), "reject_reason") == ["invalid_measures"]
+
+
+def test_mended_dead_letters_reach_silver_once_and_nothing_is_guessed(lake):
+    lake = lake.with_settings(time_zone="Europe/Berlin")
+    # Mistyped on purpose for the test.
+    mendable = [event("A", quantity="2", unit_price="10.00"), event("B", quantity=2.0, event_time="10/03/2025 13:00")]
+    hopeless = [event("C", quantity=2.5), event("D", quantity="2", unit_price=True), event("E", event_time="pending")]
+    lines = [(number, "feed.json", json_line(row)) for number, row in enumerate(mendable + hopeless)]
+    dead_letters.store_dead_letters(lake, lake.spark.createDataFrame(lines, ["line_id", "file_name", "raw_line"]))
+    for _ in range(2):
+        assert values(dead_letters.land_repairs(lake), "order_id") == ["A", "B"]
+    refresh.refresh(lake)
+    assert values(lake.silver.read(), "event_time", "gross_amount") == [(at("12:00"), 20.0)] * 2

@@ -67,7 +67,7 @@ def test_a_stage_that_stops_logs_the_rows_it_dropped_as_late(lake, feed, caplog)
     for delivery in ([event("A", time="13:00")], [event("LATE"), event("B", time="13:01")]):
         feed.deliver(*delivery)
         drain(medallion.refine(lake, feed.stream))
-    assert caplog.messages[-1].endswith("read 2 rows and dropped at least 1 as late")
+    assert caplog.messages[-1] == "silver stopped; recently dropped as late: 1"
 
 
 def test_an_invalid_row_moves_the_watermark_too(lake, feed):
