@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps. They write nothing, and no single key ends up whole in one task."""
+"""DataFrame-to-DataFrame steps. They write nothing, and no crowded key ends up whole in one task."""
