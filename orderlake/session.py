@@ -46,9 +46,9 @@ def open_session(builder: SparkSession.Builder | None = None) -> SparkSession:
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
+def tuned(spark: SparkSession, further: dict[str, str] | None = None) -> Iterator[None]:
     """Fill in the options for one read, write or stream start, and hand the session back as it was."""
-    filled = _fill_in(spark, _suitable_options(spark))
+    filled = _fill_in(spark, _suitable_options(spark) | (further or {}))
     try:
         yield
     finally:

@@ -1,6 +1,8 @@
 """The few file operations that Spark has no reader or writer for, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,12 +18,21 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._resolve(""))
 
-    def create_until_exit(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.contains(""):
-            raise FileExistsError(self.path)
-        self.create()
-        self._fs.deleteOnExit(self._resolve(""))
+    def add_work_folder(self) -> str:
+        """Make a folder with a new name inside this one, and have it removed when the application ends."""
+        name = f"orderlake-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._resolve(name))
+        self._fs.deleteOnExit(self._resolve(name))
+        return f"{self.path}/{name}"
+
+    @contextmanager
+    def passing_work_folder(self) -> Iterator[str]:
+        """Make a work folder that is removed as soon as the block ends."""
+        made = self.add_work_folder()
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._hadoop_path(made), True)
 
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))

@@ -1,7 +1,7 @@
 """Working storage that outlives any single executor."""
 
 import tempfile
-import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,23 +12,22 @@ from orderlake.sources.files import Folder
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Where none is set, a single-machine session gets a temporary folder and a cluster gets an error.
+    Where none is set, a single-machine session gets the machine's temporary folder and a cluster gets an error.
     """
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not named:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
-        named = context.getCheckpointDir()
-    return named.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not named and not runs_on_one_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return (named or tempfile.gettempdir()).rstrip("/")
 
 
 def new_work_folder(spark: SparkSession) -> str:
     """Make an empty folder inside the shared folder. It is removed when the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/orderlake-{uuid.uuid4().hex}")
-    folder.create_until_exit()
-    return folder.path
+    return Folder(spark, shared_folder(spark)).add_work_folder()
+
+
+def passing_work_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Make an empty folder inside the shared folder, for the length of a ``with`` block."""
+    return Folder(spark, shared_folder(spark)).passing_work_folder()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
