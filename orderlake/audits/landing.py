@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from orderlake.functions.binding import let
-from orderlake.functions.json_lines import parse_object
+from orderlake.functions.json_lines import as_sent, parse_object, typed
 from orderlake.functions.rules import all_of, any_of
 from orderlake.schemas import ORDER_FIELDS, ORDER_SCHEMA
 from orderlake.sources.landing import has_content
@@ -26,45 +26,49 @@ _TYPE_BY_INITIAL = {"": "string", "t": "boolean", "f": "boolean", "n": "null", "
 def problem_lines(lines: DataFrame) -> DataFrame:
     """The lines that are ``malformed``, or ``mistyped`` in the listed ``bad_fields``, with their original text."""
 
-    def diagnose(typed: Column) -> Column:
-        def unreadable(sent: Column) -> Column:
-            names = sorted(_TYPED_FIELDS.names)
-            return F.concat_ws(",", *(F.when(typed[name].isNull() & sent[name].isNotNull(), name) for name in names))
+    def diagnose(sent: Column) -> Column:
+        fields = sorted(_TYPED_FIELDS, key=lambda field: field.name)
+        unread = {field.name: typed(sent[field.name], field.dataType).isNull() for field in fields}
+
+        def among_those_sent(texts: Column) -> Column:
+            return F.concat_ws(",", *(F.when(texts[name].isNotNull() & unread[name], name) for name in unread))
 
         # Only a line with a null in a typed field is parsed again, to see whether a value was sent.
-        suspect = any_of(typed[name].isNull() for name in _TYPED_FIELDS.names)
-        bad_fields = let(parse_object("raw_line", _TYPED_FIELDS_AS_TEXT), unreadable)
+        bad_fields = let(parse_object("raw_line", _TYPED_FIELDS_AS_TEXT), among_those_sent)
         return F.struct(
-            F.when(typed.isNull(), "malformed").otherwise("mistyped").alias("problem"),
-            F.when(typed.isNull(), None).when(suspect, bad_fields).otherwise("").alias("bad_fields"),
+            F.when(sent.isNull(), "malformed").otherwise("mistyped").alias("problem"),
+            F.when(sent.isNull(), None).when(any_of(unread.values()), bad_fields).otherwise("").alias("bad_fields"),
         )
 
-    findings = F.inline(F.transform(F.array(parse_object("raw_line", _TYPED_FIELDS)), diagnose))
-    diagnosed = lines.where(has_content("raw_line")).select("line_id", "file_name", findings, "raw_line")
+    findings = F.inline(F.transform(F.array(parse_object("raw_line", as_sent(_TYPED_FIELDS))), diagnose))
+    diagnosed = lines.where(has_content("raw_line")).select("line_id", "file_name", "landed_at", findings, "raw_line")
     return diagnosed.where(~F.col("bad_fields").eqNullSafe(""))
 
 
-def repaired_events(problems: DataFrame, time_format: str = "dd/MM/yyyy HH:mm", time_zone: str = "UTC") -> DataFrame:
+def repaired_events(problems: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """The order fields of those :func:`problem_lines` whose every mistyped value has one plain reading.
 
-    That is a whole quantity or a decimal price in quotes, a quantity such as 2.0, or a time in ``time_format``.
-    Nothing is rounded or guessed.
+    That is a whole quantity or a decimal price in quotes, a quantity such as 2.0, or a time such as 25/03/2025 13:00.
+    Nothing is rounded or guessed: a time is refused if day and month could be swapped, or if it is later than the
+    line's own landing.
     """
     parsed = problems.where(F.col("problem") == "mistyped").select(
-        "line_id",
-        "bad_fields",
-        parse_object("raw_line", ORDER_SCHEMA, time_zone).alias("event"),
+        "*",
+        parse_object("raw_line", as_sent(ORDER_SCHEMA)).alias("event"),
         parse_object("raw_line", _TYPED_FIELDS_AS_TEXT).alias("sent"),
     )
     zoned_time = F.concat("sent.event_time", F.lit(f" {time_zone}"))
+    times = [F.try_to_timestamp(zoned_time, F.lit(f"{order}/yyyy HH:mm VV")) for order in ("dd/MM", "MM/dd")]
+    time = F.least(*times)
     readings = {
         "quantity": F.regexp_extract("sent.quantity", r"^(-?\d+)(\.0+)?\z", 1).try_cast("int"),
         "unit_price": F.regexp_extract("sent.unit_price", r"^-?\d+(\.\d+)?\z", 0).try_cast("double"),
-        "event_time": F.try_to_timestamp(zoned_time, F.lit(f"{time_format} VV")),
+        "event_time": F.when((time == F.greatest(*times)) & (time <= F.col("landed_at")), time),
     }
-    events = parsed.select("line_id", "bad_fields", "event.*", "sent")
-    mended = events.withColumns({name: F.coalesce(name, reading) for name, reading in readings.items()})
-    return mended.where(all_of(F.isnotnull(name) | F.isnull(f"sent.{name}") for name in readings)).drop("sent")
+    fields = {field.name: typed(F.col("event")[field.name], field.dataType, time_zone) for field in ORDER_SCHEMA}
+    mended = parsed.withColumns(fields | {name: F.coalesce(fields[name], readings[name]) for name in readings})
+    whole = mended.where(all_of(F.isnotnull(name) | F.isnull(f"sent.{name}") for name in readings))
+    return whole.select("line_id", "bad_fields", *ORDER_FIELDS)
 
 
 def sent_fields(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Whether the daily loads are complete: how much each one brought, and how long a day's events keep coming."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -11,14 +12,18 @@ from orderlake.schemas import EVENT_KEY
 CANDIDATE_WAITS = (0, 1, 2, 3, 5, 7, 14)
 
 
-def load_volumes(bronze: DataFrame, weeks: int = 4, factor: float = 2, time_zone: str = "UTC") -> DataFrame:
-    """The rows loaded on every day from the first load to the last, and a ``verdict`` on that number.
+def load_volumes(
+    bronze: DataFrame, as_of: dt.date, weeks: int = 4, factor: float = 1.4, time_zone: str = "UTC"
+) -> DataFrame:
+    """The rows loaded on every day from the first load until ``as_of`` begins, and a ``verdict`` on that number.
 
     Demand has a weekly rhythm, so ``usual_rows`` is the median of the same weekday in the ``weeks`` before.
     A day is ``missing`` without rows, ``low`` or ``high`` beyond ``factor`` times the usual, and else ``normal``.
+    The default lies midway between a usual and a doubled or halved load. The first week's loads are ``unjudged``.
     """
     loads = bronze.groupBy(calendar_date("ingest_ts", time_zone).alias("load_date")).count()
-    calendar = loads.select(F.explode(F.sequence(F.min("load_date"), F.max("load_date"))).alias("load_date"))
+    last_day = F.greatest(F.max("load_date"), F.date_sub(F.lit(as_of), 1))
+    calendar = loads.select(F.explode(F.sequence(F.min("load_date"), last_day)).alias("load_date"))
     days = calendar.join(loads, "load_date", "left").select("load_date", F.zeroifnull("count").alias("row_count"))
 
     weeks_before = Window.partitionBy(F.dayofweek("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
@@ -26,7 +31,7 @@ def load_volumes(bronze: DataFrame, weeks: int = 4, factor: float = 2, time_zone
     rows, usual = F.col("row_count"), F.col("usual_rows")
     verdict = F.when(rows == 0, "missing").when(rows * factor < usual, "low").when(rows > usual * factor, "high")
     compared = days.withColumn("usual_rows", F.get(earlier, (F.size(earlier) / 2).cast("int")))
-    return compared.withColumn("verdict", verdict.otherwise("normal"))
+    return compared.withColumn("verdict", verdict.when(usual.isNull(), "unjudged").otherwise("normal"))
 
 
 def gaps_by_wait(events: DataFrame, waits: Sequence[int] = CANDIDATE_WAITS, time_zone: str = "UTC") -> DataFrame:

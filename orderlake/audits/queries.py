@@ -1,5 +1,7 @@
 """The audits, each run over an archive."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.audits import landing, lateness, loads, profile, reconciliation, rejects
@@ -46,7 +48,7 @@ def landing_parse_audit(spark: SparkSession, archive: str) -> DataFrame:
     """The dead-letter table: the landing lines that the loader turns, wholly or partly, into nulls."""
     lake = Lakehouse.scratch(spark)
     store_dead_letters(lake, read(spark, archive, "landing_lines"))
-    return lake.dead_letters.read()
+    return lake.dead_letters.read().drop("landed_at")
 
 
 def landing_schema_drift(spark: SparkSession, archive: str) -> DataFrame:
@@ -94,9 +96,9 @@ def order_attribute_changes(spark: SparkSession, archive: str) -> DataFrame:
     return reconciliation.changes_since_placement(read_valid(spark, archive))
 
 
-def load_volume_anomalies(spark: SparkSession, archive: str) -> DataFrame:
+def load_volume_anomalies(spark: SparkSession, archive: str, as_of: dt.date = dt.date(2025, 5, 1)) -> DataFrame:
     """Each day's loaded rows against the usual for its weekday, to catch missing, partial and doubled loads."""
-    return loads.load_volumes(read_bronze(spark, archive))
+    return loads.load_volumes(read_bronze(spark, archive), as_of)
 
 
 def day_close_sizing(spark: SparkSession, archive: str) -> DataFrame:
