@@ -17,7 +17,7 @@ from orderlake.models.demand import forecast_orders
 from orderlake.operators.history import placements
 from orderlake.schemas import LIFECYCLE, OPEN_STATUSES
 from orderlake.sources.archive import read_valid
-from tests.support import ARROW_FEED_SCHEMA, at, bag, event, records
+from tests.support import ARROW_FEED_SCHEMA, at, bag, event, records, valid, values
 
 WEEKLY_RHYTHM = (1.0, 0.9, 0.9, 1.0, 1.2, 1.6, 0.6)
 LOSS_BY_CATEGORY = {"Clothing": 0.4, "Books": 0.05, "Kitchen": 0.15}
@@ -105,6 +105,20 @@ def test_predicted_revenue_ranks_customers_by_their_next_month(spark, shop):
     assert forecast.predicted_revenue.sum() == pytest.approx(forecast.actual_revenue.sum(), rel=0.25)
 
 
+@pytest.mark.parametrize("first_month", [1, 3])
+def test_a_handful_of_customers_get_the_same_kind_of_model_as_many(spark, first_month):
+    days = {"KEEN": (5, 15, 25), "RARE": (1,)}
+    events = [
+        event(f"{customer}{month}-{day}", time=f"2025-0{month}-{day:02}", customer_id=customer)
+        for customer in days
+        for month in range(first_month, 4)
+        for day in days[customer]
+    ]
+    forecast = forecast_revenue(placements(valid(spark, events)), dt.date(2025, 4, 1))
+    predicted = dict(values(forecast, "customer_id", "predicted_revenue"))
+    assert 0 < predicted["RARE"] <= predicted["KEEN"] < math.inf
+
+
 def test_demand_follows_trend_and_rhythm_despite_a_sale_day(spark, shop):
     forecast = queries.daily_demand_forecast(spark, shop).toArrow().to_pandas()
     assert sorted(forecast.forecast_date) == list(pd.date_range("2025-04-17", "2025-04-30").date)
