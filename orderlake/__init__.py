@@ -1,7 +1,7 @@
 """Order events refined through bronze, silver and gold tables, in batch and as streams."""
 
 from orderlake.lakehouse import Lakehouse
-from orderlake.settings import AllowedValues, Paths, Settings, StreamSettings
+from orderlake.settings import AllowedValues, Paths, Settings, StorageSettings, StreamSettings
 from orderlake.sources.tables import Table
 
-__all__ = ["AllowedValues", "Lakehouse", "Paths", "Settings", "StreamSettings", "Table"]
+__all__ = ["AllowedValues", "Lakehouse", "Paths", "Settings", "StorageSettings", "StreamSettings", "Table"]

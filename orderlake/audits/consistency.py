@@ -6,13 +6,14 @@ Layers are published one by one, so a run that stopped, or a change of settings,
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions import money
 from orderlake.operators import marts
 from orderlake.operators.cleaning import valid_events
-from orderlake.operators.history import mark_current
-from orderlake.schemas import CUSTOMER_VALUE_KEY, DAILY_SALES_KEY, EVENT_KEY
+from orderlake.operators.history import business_columns, mark_current, unique_events
+from orderlake.schemas import CUSTOMER_VALUE_KEY, DAILY_SALES_KEY, EVENT_KEY, MATERIAL_FIELDS
 from orderlake.settings import AllowedValues
 
 
@@ -25,14 +26,15 @@ def check_layers(
 ) -> DataFrame:
     """One row per check, with the number of events, rows or groups ``checked`` and the ``violations`` among them.
 
-    ``silver_events``: silver has each valid event of bronze exactly once, and no other.
+    ``silver_events``: silver has each valid event of bronze exactly once, with its best copy's values, and no other.
     ``current_flags``: a silver row is current if and only if it is its order's latest.
     ``daily_sales`` and ``customer_ltv``: each group is stored once, with the figures that silver gives.
     """
     flags = mark_current(silver.select(*EVENT_KEY, F.col("is_current").alias("stored")), among=silver)
     current = silver.where("is_current")
+    best_copies = unique_events(business_columns(valid_events(bronze, allowed)))
     findings = {
-        "silver_events": _compare(valid_events(bronze, allowed).select(*EVENT_KEY), silver, EVENT_KEY),
+        "silver_events": _compare(best_copies.select(*EVENT_KEY, *MATERIAL_FIELDS), silver, EVENT_KEY),
         "current_flags": _tally(flags, F.col("stored").eqNullSafe(F.col("is_current"))),
         "daily_sales": _compare(marts.daily_sales(current), daily_sales, DAILY_SALES_KEY),
         "customer_ltv": _compare(marts.customer_value(current), customer_ltv, CUSTOMER_VALUE_KEY),
@@ -41,9 +43,25 @@ def check_layers(
     return reduce(DataFrame.union, named)
 
 
+def seen_from_outside(spark: SparkSession, root: str, table_format: str) -> DataFrame:
+    """The rows, dates and revenue of the four batch tables, as any reader finds them by path and format alone."""
+    dates, no_dates, no_revenue = F.count_distinct("event_date"), F.lit(None).cast("long"), F.lit(None).cast("double")
+    figures = {
+        "bronze/orders": (dates, no_revenue),
+        "silver/orders": (dates, money.total()),
+        "gold/daily_sales": (dates, money.total("revenue")),
+        "gold/customer_ltv": (no_dates, money.total("lifetime_revenue")),
+    }
+    found = (
+        spark.read.load(f"{root}/{path}", table_format).agg(F.lit(path), F.count("*"), *measures)
+        for path, measures in figures.items()
+    )
+    return reduce(DataFrame.union, found).toDF("table_path", "row_count", "event_dates", "revenue")
+
+
 def _compare(expected: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """A key is sound if it is expected, is stored once, and has the same fingerprint on both sides."""
-    content = F.xxhash64(*expected.columns).alias("content")
+    content = F.xxhash64(*expected.columns, *map(F.isnull, expected.columns)).alias("content")
     both = expected.select(*key, content, F.lit(False).alias("stored")).union(stored.select(*key, content, F.lit(True)))
     is_sound = ~F.bool_and("stored") & (F.count_if("stored") == 1) & (F.min("content") == F.max("content"))
     return _tally(both.groupBy(*key).agg(is_sound.alias("is_sound")), F.col("is_sound"))

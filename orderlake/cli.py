@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from orderlake.lakehouse import Lakehouse
 from orderlake.plans.compaction import TARGET_FILE_BYTES, compact
+from orderlake.plans.erasure import erase_customers
 from orderlake.plans.refresh import LAYERS, verify
+from orderlake.plans.rollback import roll_back_load
 from orderlake.session import open_session
 from orderlake.settings import read_settings
 from orderlake.sources.landing import write_events
@@ -54,6 +56,16 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit("the layers disagree")
 
 
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    feed = roll_back_load(_lakehouse(spark, options), options.load_date)
+    feed.where("change_type = 'retract'").groupBy("effect").count().show()
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    for table in erase_customers(_lakehouse(spark, options), spark.read.parquet(options.requests)):
+        print(f"not masked: {table.path}")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     reason = run_stages(_lakehouse(spark, options), options.seconds, until_idle=options.until_idle)
     print(f"stopped: {reason}")
@@ -103,6 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     command("update", _update, "bring the batch tables up to date with the files that are new")
     command("verify", _verify, "check the batch tables against one another, and fail if they disagree")
 
+    rollback = command("rollback", _rollback, "withdraw one day's load from the batch tables")
+    rollback.add_argument("load_date", type=dt.date.fromisoformat, help="the UTC date of the load, such as 2025-04-13")
+
+    erase = command("erase", _erase, "mask the customers who asked to be forgotten")
+    erase.add_argument("requests", help="a Parquet table with the column customer_id")
+
     stream = command("stream", _stream, "run the three streaming stages")
     stream.add_argument("--seconds", type=float, help="stop after this long (default: never)")
     stream.add_argument("--until-idle", action="store_true", help="stop once all stages have caught up")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from orderlake.settings import Paths, Settings
+from orderlake.sources.layout import Buckets
 from orderlake.sources.scratch import new_work_folder
 from orderlake.sources.tables import Table
 
@@ -26,6 +28,7 @@ class Lakehouse:
         self.dead_letters = self.table("bronze/dead_letters")
         self.silver = self.table("silver/orders")
         self.silver_changes = self.table("silver/orders_changes")
+        self.rolled_back = self.table("silver/rolled_back")
         self.current_orders = self.table("silver/current_orders")
         self.current_order_changes = self.table("silver/current_orders_changes")
         self.order_versions = self.table("silver/order_versions")
@@ -57,7 +60,19 @@ class Lakehouse:
         return Lakehouse(self.spark, self.paths, replace(self.settings, **changes))
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.paths.tables}/{name}")
+        return Table(self.spark, f"{self.paths.tables}/{name}", self.settings.storage.format)
+
+    def tables(self) -> list[Table]:
+        """All the tables above that exist."""
+        return [table for table in vars(self).values() if isinstance(table, Table) and table.exists()]
+
+    def order_buckets(self) -> Buckets:
+        cores = self.spark.sparkContext.defaultParallelism
+        return Buckets("order_id", self.settings.storage.order_buckets or math.ceil(cores / 8))
+
+    def customer_buckets(self) -> Buckets:
+        cores = self.spark.sparkContext.defaultParallelism
+        return Buckets("customer_id", self.settings.storage.customer_buckets or cores)
 
     def checkpoint(self, stage: str) -> str:
         return f"{self.paths.checkpoints}/{stage}"

@@ -1,7 +1,7 @@
 """What a delivery changes in a stored table, worked out without touching the table.
 
 The result is a change feed: the table's columns and a ``change_type``. Rows of type ``insert`` and
-``update`` are to be stored, and a ``retract`` row is a stored row that an update displaces. Events that
+``update`` are to be stored, and a ``retract`` row is a stored row that is displaced or deleted. Events that
 were applied before give an empty feed.
 """
 

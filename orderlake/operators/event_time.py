@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import money, sketches
 from orderlake.functions.dates import MICROS_PER_MINUTE, MINUTE, micros_between, period_number
-from orderlake.schemas import EVENT_KEY, SILVER_COLUMNS
+from orderlake.schemas import EVENT_KEY, SHARED_ACCOUNTS, SILVER_COLUMNS
 
 
-def without_fast_clocks(bronze: DataFrame, lead_minutes: int) -> DataFrame:
-    """The rows that are not timed over ``lead_minutes`` after their own load. Rows without a time stay."""
+def without_fast_clocks(bronze: DataFrame, lead_minutes: int | None) -> DataFrame:
+    """The rows not timed over ``lead_minutes`` after their own load. All stay without a limit, or without a time."""
+    if lead_minutes is None:
+        return bronze
     lead = micros_between("ingest_ts", "event_time")
     return bronze.where(lead.isNull() | (lead <= lead_minutes * MICROS_PER_MINUTE))
 
@@ -62,11 +64,13 @@ def aggregate_windows(
     *,
     slide_minutes: int | None = None,
     delay_minutes: int | None = None,
+    per_order: Sequence[Column] = (),
 ) -> DataFrame:
     """Aggregate events by ``window_start``, ``window_end`` and ``keys``, in a batch or a stream.
 
     With ``delay_minutes``, a stream closes a window once an event is that far past its end, then forgets
-    it and ignores its stragglers. Without, every window stays open.
+    it and ignores its stragglers. Without, every window stays open. With ``per_order``, each order's events in a window
+    are first reduced to these aggregates, so that the measures see an order once.
     """
     slide = slide_minutes or minutes
     if minutes % slide:
@@ -78,7 +82,10 @@ def aggregate_windows(
     timed = copies.withColumns({"_lag": before_1970, "_clock": _plus("_clock", -before_1970)})
     if delay_minutes is not None:
         timed = timed.withWatermark("_clock", f"{delay_minutes + minutes - slide} minutes")
-    windows = timed.groupBy(F.window("_clock", f"{slide} minutes"), "_lag", *keys)
+    window = F.window("_clock", f"{slide} minutes")
+    if per_order:
+        timed, window = timed.groupBy(window, "_lag", *keys, "order_id").agg(*per_order), F.col("window")
+    windows = timed.groupBy(window, "_lag", *keys)
     return windows.agg(*(measure.alias(name) for name, measure in measures.items())).select(
         _plus("window.end", F.col("_lag") - minutes).alias("window_start"),
         _plus("window.end", F.col("_lag")).alias("window_end"),
@@ -115,16 +122,21 @@ def rolling_activity(
 def order_bursts(
     events: DataFrame, least_orders: int, minutes: int = 15, slide_minutes: int = 5, delay_minutes: int | None = None
 ) -> DataFrame:
-    """The overlapping windows in which a customer has at least ``least_orders`` placements, and their amount.
+    """The overlapping windows in which a customer placed at least ``least_orders`` different orders, and their amount.
 
-    Only placements are tracked, so it is a later placement that closes a window.
+    An order that is placed again counts once, at its highest amount. Shared accounts stand for many people and raise
+    no alert. Only the placements of other customers are tracked, so it is a later one of those that closes a window.
     """
-    placed = events.where(F.col("status") == "placed")
-    measures = {"placements": F.count("*"), "placed_amount": money.total()}
     counts = aggregate_windows(
-        placed, ["customer_id"], measures, minutes, slide_minutes=slide_minutes, delay_minutes=delay_minutes
+        events.where((F.col("status") == "placed") & ~F.col("customer_id").isin(*SHARED_ACCOUNTS)),
+        ["customer_id"],
+        {"orders": F.count("*"), "placed_amount": money.total()},
+        minutes,
+        slide_minutes=slide_minutes,
+        delay_minutes=delay_minutes,
+        per_order=[F.max("gross_amount").alias("gross_amount")],
     )
-    return counts.where(F.col("placements") >= least_orders)
+    return counts.where(F.col("orders") >= least_orders)
 
 
 def window_reach(events: DataFrame, minutes: int = 5, delay_minutes: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import join_groups
 from orderlake.sources.scratch import checkpointed
-from orderlake.sources.tables import Table, file_time
+from orderlake.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -20,26 +20,13 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition into files of about the target size, and never into more files than it had.
 
     A large partition is rewritten by as many tasks as it gets files. The new files take over only once every
-    partition has as many rows as before, so neither a stop midway nor an append that slipped in loses rows.
-
-    A table that a stream appends to is compacted while the stream runs, and only where it has grown since the
-    last time. Any other table is rewritten whole, so pause its writer first.
+    partition has as many rows as before, and a stop midway loses no rows. Pause the table's writer first. A table that
+    a stream appends to is refused, because Spark's file log has to go on listing the original files.
     """
+    table.recover()
     partition_by = table.layout().partition_by
-    if not table.is_streamed():
-        rows = _arranged(table.read(), target_file_bytes)
-        table.overwrite(
-            rows, partition_by, rebalance=False, check=lambda new: _confirm_counts(table.read(), new, partition_by)
-        )
-        return
-
-    # The next micro-batch may write files as old as the newest one, but no older. That one waits for next time.
-    loose = table.read_uncompacted()
-    oldest, newest = loose.select(F.min(file_time()), F.max(file_time())).first()
-    if oldest != newest:
-        settled = loose.where(file_time() < newest)
-        rows = _arranged(settled, target_file_bytes)
-        table.add_compaction(rows, newest, check=lambda new: _confirm_counts(settled, new, partition_by))
+    rows = _arranged(table.read(), target_file_bytes)
+    table.rewrite(rows, check=lambda new: _confirm_counts(table.read(), new, partition_by))
 
 
 def _arranged(rows: DataFrame, target_file_bytes: int) -> DataFrame:
@@ -50,13 +37,12 @@ def _arranged(rows: DataFrame, target_file_bytes: int) -> DataFrame:
         F.left("_metadata.file_path", F.length("_metadata.file_path") - name_length).alias("_partition"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_size").alias("_bytes"),
-        F.col("_metadata.row_index").alias("_row"),
     )
     files = located.select("_partition", "_file", "_bytes").distinct()
     wanted = F.least(F.count("*"), F.ceil(F.sum("_bytes") / target_file_bytes))
     quotas = checkpointed(files.groupBy("_partition").agg(wanted.alias("_files")))
     total_files = quotas.agg(F.sum("_files")).first()[0] or 1
-    new_file = F.pmod(F.xxhash64("_file", "_row"), "_files")
+    new_file = F.pmod(F.xxhash64("_file", *rows.columns), "_files")
     shuffled = join_groups(located, quotas, ["_partition"]).repartition(total_files, "_partition", new_file)
     return shuffled.select(rows.columns)
 

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators import marts
 from orderlake.operators.changes import apply_changes, on_dates_of
 from orderlake.operators.cleaning import with_load_time
 from orderlake.operators.joins import join_groups
-from orderlake.schemas import CUSTOMER_VALUE_KEY, DAILY_SALES_KEY
+from orderlake.schemas import BY_EVENT_DATE, CUSTOMER_VALUE_KEY, DAILY_SALES_KEY
+from orderlake.sources.layout import Buckets
 from orderlake.sources.tables import Table
 
 
@@ -22,26 +24,41 @@ class Mart:
     table: Callable[[Lakehouse], Table]
     key: tuple[str, ...]
     compute: Callable[[DataFrame], DataFrame]
+    partition_by: tuple[str, ...] = ()
+    buckets: Callable[[Lakehouse], Buckets] | None = None
 
     def store(self, lake: Lakehouse, current: DataFrame) -> None:
-        self.table(lake).overwrite(with_load_time(self.compute(current)))
+        buckets = self.buckets and self.buckets(lake)
+        self.table(lake).overwrite(with_load_time(self.compute(current)), self.partition_by, buckets)
 
     def restate(self, lake: Lakehouse, events: DataFrame, changes: DataFrame) -> None:
         """Recompute the groups that a changed order entered or left, and delete those left without orders.
 
         ``events`` is the table of events as it was before ``changes``. A distinct count or a first order time
         cannot be adjusted by a difference, so these groups are computed anew. All other rows stay as they are,
-        ``load_ts`` included.
+        ``load_ts`` included, and partitions without such a group keep their files.
         """
-        if "event_date" in self.key:
-            events = on_dates_of(events, changes, "event_date")
         table = self.table(lake)
-        touched = changes.select(*self.key).distinct()
-        members = apply_changes(join_groups(events, touched, self.key, "left_semi"), changes)
-        fresh = with_load_time(self.compute(members.where("is_current")))
-        table.overwrite(join_groups(table.read(), touched, self.key, "left_anti").unionByName(fresh))
+        table.recover()
+        # An old event that merely joins an order's history changes no figure.
+        touched = changes.where(F.col("is_current") | (F.col("change_type") == "update")).select(*self.key).distinct()
+        partitions = table.partitions_of(touched)
+        if not partitions:
+            return
+        if "event_date" in self.key:
+            events = on_dates_of(events, touched, "event_date")
+        staying = join_groups(table.read(partitions), touched, self.key, "left_anti")
+        fresh = with_load_time(self.compute(self.members(events, changes, touched)))
+        table.replace_partitions(staying.unionByName(fresh), partitions)
+
+    def members(self, events: DataFrame, changes: DataFrame, groups: DataFrame) -> DataFrame:
+        """The current events of some groups once the changes are applied. Adaptive execution splits a hot group."""
+        before = join_groups(events.where("is_current"), groups, self.key, "left_semi")
+        return apply_changes(before, changes).where("is_current")
 
 
-DAILY_SALES = Mart(attrgetter("daily_sales"), DAILY_SALES_KEY, marts.daily_sales)
-CUSTOMER_LTV = Mart(attrgetter("customer_ltv"), CUSTOMER_VALUE_KEY, marts.customer_value)
+DAILY_SALES = Mart(attrgetter("daily_sales"), DAILY_SALES_KEY, marts.daily_sales, partition_by=BY_EVENT_DATE)
+CUSTOMER_LTV = Mart(
+    attrgetter("customer_ltv"), CUSTOMER_VALUE_KEY, marts.customer_value, buckets=Lakehouse.customer_buckets
+)
 ALL_MARTS = (DAILY_SALES, CUSTOMER_LTV)

@@ -6,19 +6,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.audits.consistency import seen_from_outside
 from orderlake.audits.reconciliation import gold_totals, restatements
+from orderlake.functions import money
 from orderlake.functions.dates import is_before
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.history import business_columns, current_events, unique_events
 from orderlake.operators.joins import join_groups
 from orderlake.plans import dead_letters, merge, quarantine, refresh
 from orderlake.plans.compaction import compact
+from orderlake.plans.erasure import erase_customers
 from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
+from orderlake.plans.rollback import roll_back_load
 from orderlake.schemas import BY_EVENT_DATE, EVENT_KEY, QUALITY_COLUMNS
-from orderlake.settings import AllowedValues, Settings
+from orderlake.settings import AllowedValues, Settings, StorageSettings
 from orderlake.sources import landing
 from orderlake.sources.archive import read, read_bronze, read_valid, split_lines
 from orderlake.sources.replay import Replay
+from orderlake.sources.scratch import checkpointed
 from orderlake.sources.synthetic import generate_events
 from orderlake.streaming.scheduled import load_new_files, refresh_incrementally
 
@@ -195,7 +200,7 @@ def daily_sales_restatement(spark: SparkSession, archive: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     merge.store_current_orders(lake, read_bronze(spark, archive))
     DAILY_SALES.store(lake, lake.current_orders.read())
-    before = lake.daily_sales.read()
+    before = checkpointed(lake.daily_sales.read())
     merge.merge_into_current_orders(lake, read_bronze(spark, archive, "order_updates"), [DAILY_SALES])
     return restatements(before, lake.daily_sales.read())
 
@@ -244,6 +249,66 @@ def table_compaction(spark: SparkSession, archive: str) -> DataFrame:
     return bronze.read()
 
 
+def batch_open_tables(
+    spark: SparkSession,
+    archive: str,
+    formats: tuple[str, ...] = ("parquet", "orc"),
+    first_run: dt.date = dt.date(2025, 6, 15),
+) -> DataFrame:
+    """Two refreshes in each storage format, and what a tool that knows only path and format finds after each."""
+    findings = []
+    for table_format in formats:
+        lake = Lakehouse.scratch(spark, Settings(storage=StorageSettings(format=table_format)))
+        for run_no, lines in enumerate(split_lines(spark, archive, "landing_lines", first_run), start=1):
+            landing.restore_lines(lines, lake.batch_landing)
+            refresh.refresh(lake)
+            seen = checkpointed(seen_from_outside(spark, lake.paths.tables, table_format))
+            findings.append(seen.select(F.lit(table_format).alias("table_format"), F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.union, findings)
+
+
+def bad_load_rollback(spark: SparkSession, archive: str, load_date: dt.date = dt.date(2025, 4, 13)) -> DataFrame:
+    """The silver events that are deleted, replaced or promoted when one day's load is withdrawn from all layers."""
+    feed = roll_back_load(_refreshed_from_bronze(spark, archive), load_date)
+    is_after = F.col("change_type") == "update"
+    afterwards = ("customer_id", "gross_amount", "source_file", "is_current")
+    events = feed.groupBy(*EVENT_KEY, "effect").agg(
+        F.max(F.when(~is_after, F.col("is_current"))).alias("was_current"),
+        *(F.max(F.when(is_after, F.col(name))).alias(name) for name in afterwards),
+    )
+    return events.withColumnRenamed("effect", "change_type")
+
+
+def customer_erasure(spark: SparkSession, archive: str) -> DataFrame:
+    """The rows and revenue under each stored customer id, once those who asked to be forgotten have been masked."""
+    lake = _refreshed_from_bronze(spark, archive)
+    quarantine.store_quarantine(lake, lake.bronze.read())
+    erase_customers(lake, read(spark, archive, "erasure_requests"))
+    no_revenue = F.lit(None).cast("double")
+    revenues = {
+        "bronze": no_revenue,
+        "silver": money.total(),
+        "quarantine": no_revenue,
+        "customer_ltv": money.total("lifetime_revenue"),
+    }
+    summaries = [
+        getattr(lake, name)
+        .read()
+        .groupBy(F.lit(name).alias("table_name"), "customer_id")
+        .agg(F.count("*").alias("row_count"), revenue.alias("revenue"))
+        for name, revenue in revenues.items()
+    ]
+    return reduce(DataFrame.union, summaries)
+
+
+def _refreshed_from_bronze(spark: SparkSession, archive: str) -> Lakehouse:
+    lake = Lakehouse.scratch(spark)
+    lake.bronze.overwrite(read_bronze(spark, archive), BY_EVENT_DATE)
+    refresh.rebuild_silver(lake)
+    refresh.rebuild_gold(lake)
+    return lake
+
+
 def _stopped_after_bronze(spark: SparkSession, archive: str, first_run: dt.date) -> Lakehouse:
     """A lakehouse that was refreshed on ``first_run``. Since then only bronze has taken the later files."""
     lake = Lakehouse.scratch(spark)

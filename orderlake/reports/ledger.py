@@ -1,25 +1,32 @@
-"""Revenue as an account book, in which a later event never changes an earlier day."""
+"""Revenue as an account book, in which a later delivery never changes an earlier day."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import money
-from orderlake.operators.history import BY_ORDER, current_events, is_lost
+from orderlake.functions.dates import calendar_date
+from orderlake.operators.history import BY_ORDER, best_copy_first, current_events, is_lost, latest_first
 
 
-def revenue_ledger(events: DataFrame) -> DataFrame:
+def revenue_ledger(events: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Per day and currency: the revenue that was booked, adjusted and reversed, and the balance at the day's end.
 
-    Daily sales move an order to the date of its latest event, so old days keep changing. Here an order is
-    booked on the day it becomes live, adjusted when its amount changes, and reversed on the day it is lost.
-    A change of currency is a reversal and a new booking, and an amount that is not finite is never booked.
-    The last balance is the revenue of all live orders.
+    Daily sales move an order to the date of its latest event, so old days keep changing. Here each change is posted on
+    the day on which it was loaded, however old the event: an order is booked when it is known to be live, adjusted
+    when its amount changes, and reversed when it is lost. A change of currency is a reversal and a new booking, and an
+    amount that is not finite is never booked. The last balance is the revenue of all live orders.
     """
-    # One row per order and day, so the calendar bounds the window.
-    day_ends = current_events(events, "event_date")
+    # One row per order and day, so the calendar bounds the windows.
+    dated = events.withColumn("posting_date", calendar_date("ingest_ts", time_zone))
+    deliveries = current_events(dated, "posting_date")
+    of_order = Window.partitionBy(BY_ORDER)
+    as_good = of_order.orderBy(*latest_first(), *best_copy_first(deliveries), "posting_date")
+    is_news = F.col("posting_date") == F.min("posting_date").over(as_good)
+    news = deliveries.withColumn("is_news", is_news).where("is_news")
+
     held = F.when(~is_lost() & money.has_finite_amount(), F.struct("currency", money.cents().alias("cents")))
-    the_days_before = F.lag(held).over(Window.partitionBy(BY_ORDER).orderBy("event_date"))
-    steps = day_ends.select(F.col("event_date").alias("posting_date"), held.alias("now"), the_days_before.alias("was"))
+    until_then = F.lag(held).over(of_order.orderBy("posting_date"))
+    steps = news.select("posting_date", held.alias("now"), until_then.alias("was"))
 
     now, was = F.col("now"), F.col("was")
     same_account = (now["currency"] == was["currency"]).eqNullSafe(True)

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from orderlake.functions import money
 from orderlake.operators.joins import join_groups
 from orderlake.operators.quantiles import exact_quantiles
+from orderlake.operators.ranking import top_rows
+from orderlake.schemas import SHARED_ACCOUNTS
+from orderlake.sources.scratch import checkpointed
+
+_PRODUCTS_PER_TILE = 256
 
 
 def catalogue(current: DataFrame) -> DataFrame:
@@ -50,3 +55,39 @@ def abc_classes(live: DataFrame, top: Fraction = Fraction(80, 100), middle: Frac
         F.try_divide(money.cents("revenue"), "row_count").alias("revenue_share"),
         abc_class.alias("abc_class"),
     )
+
+
+def also_bought(live: DataFrame, limit: int = 10, least_shared: int = 2) -> DataFrame:
+    """Each product's closest others by ``similarity``: the buyers of both over the buyers of either.
+
+    Shared accounts are no buyers and the empty id is no product. Ties go by product id. Every buyer counts, however
+    many products they bought.
+    """
+    known = live.where(~F.col("customer_id").isin(*SHARED_ACCOUNTS) & (F.col("product_id") != ""))
+    purchases = checkpointed(known.select("customer_id", "product_id").distinct())
+    reach = purchases.groupBy("product_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= least_shared)
+    items = join_groups(purchases, reach, ["product_id"]).select("customer_id", F.struct(*reach.columns).alias("item"))
+
+    shared = F.col("count")
+    pairs = _bought_together(checkpointed(items)).groupBy("one", "other").count().where(shared >= least_shared)
+    both_ways = F.stack(F.lit(2), "one.product_id", "other.product_id", "other.product_id", "one.product_id")
+    scored = pairs.select(
+        both_ways.alias("product_id", "other_product_id"),
+        shared.alias("shared_buyers"),
+        (shared / (F.col("one.buyers") + F.col("other.buyers") - shared)).alias("similarity"),
+    )
+    return top_rows(scored, ["product_id"], [F.desc("similarity"), F.asc("other_product_id")], limit, "similarity_rank")
+
+
+def _bought_together(items: DataFrame) -> DataFrame:
+    """Each pair of items that a customer bought, once. A large basket is cut into tiles that many tasks pair up."""
+    sizes = items.groupBy("customer_id").agg(F.ceil(F.count("*") / _PRODUCTS_PER_TILE).alias("tiles"))
+    tiled = join_groups(items, sizes, ["customer_id"]).withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
+    tiles = tiled.groupBy("customer_id", "tile", "tiles").agg(F.collect_list("item").alias("items"))
+
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    rows = tiles.select("customer_id", F.col("tile").alias("row"), every_tile.alias("column"), "items")
+    columns = tiles.select("customer_id", every_tile.alias("row"), F.col("tile").alias("column"), "items")
+    met = rows.join(columns.withColumnRenamed("items", "others"), ["customer_id", "row", "column"])
+    pairs = met.select(F.explode("items").alias("one"), "others").select("one", F.explode("others").alias("other"))
+    return pairs.where(F.col("one.product_id") < F.col("other.product_id"))

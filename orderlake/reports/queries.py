@@ -62,7 +62,7 @@ def price_outliers(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def revenue_ledger(spark: SparkSession, archive: str) -> DataFrame:
-    """Revenue booked, adjusted and reversed per day and currency, each on the day on which it happened."""
+    """Revenue booked, adjusted and reversed per day and currency, each on the day on which it became known."""
     return ledger.revenue_ledger(read_valid(spark, archive))
 
 
@@ -76,6 +76,11 @@ def product_abc_classes(spark: SparkSession, archive: str) -> DataFrame:
     return products.abc_classes(live_orders(read_valid(spark, archive)))
 
 
+def customers_also_bought(spark: SparkSession, archive: str) -> DataFrame:
+    """For every product, the ten others whose buyers overlap most with its own, for cross-selling."""
+    return products.also_bought(live_orders(read_valid(spark, archive)))
+
+
 def repeat_purchase_gaps(spark: SparkSession, archive: str) -> DataFrame:
     """How often and how soon a customer orders again after an order of each category, to time reminders."""
     return customers.repeat_gaps(placements(read_valid(spark, archive)))

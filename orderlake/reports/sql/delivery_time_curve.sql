@@ -26,7 +26,6 @@ weighted AS (
                PARTITION BY channel ORDER BY age_days ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ), 1) / open_orders AS weight
     FROM ages
-    WHERE age_days < 30
 )
 SELECT channel, CAST(age_days AS INTEGER) AS age_days, open_orders, delivered, cancelled,
        sum(weight * delivered) OVER by_age AS p_delivered,

@@ -1,7 +1,7 @@
 WITH bronze AS (SELECT * FROM order_events),
 -- include: operators/refined_events,
 gaps AS (
-    SELECT category, customer_id IN ('CU-GUEST', '') AS is_shared_account,
+    SELECT category, customer_id IN ('CU-GUEST', '', 'CU-ERASED') AS is_shared_account,
            (epoch_us(lead(event_time) OVER purchases) - epoch_us(event_time)) / 86400e6 AS gap
     FROM placements
     WINDOW purchases AS (PARTITION BY customer_id ORDER BY event_time, order_id)

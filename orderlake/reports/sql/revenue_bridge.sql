@@ -15,6 +15,13 @@ carried AS (
 paired AS (
     SELECT *, round((units - old_units) * old_cents / old_units) AS volume
     FROM sold FULL JOIN carried USING (month_start, currency, product_id)
+),
+calendar AS (
+    SELECT CAST(unnest(generate_series(min(month_start), (SELECT max(month_start) FROM sold), INTERVAL 1 MONTH))
+                AS DATE) AS month_start,
+           currency
+    FROM sold
+    GROUP BY currency
 )
 SELECT month_start, currency,
        coalesce(sum(old_cents), 0) / 100 AS revenue_before,
@@ -22,7 +29,6 @@ SELECT month_start, currency,
        coalesce(sum(cents - old_cents - volume), 0) / 100 AS price_effect,
        coalesce(sum(cents) FILTER (old_cents IS NULL), 0) / 100 AS gained_products,
        coalesce(-sum(old_cents) FILTER (cents IS NULL), 0) / 100 AS lost_products,
-       sum(cents) / 100 AS revenue
-FROM paired
+       coalesce(sum(cents), 0) / 100 AS revenue
+FROM calendar LEFT JOIN paired USING (month_start, currency)
 GROUP BY ALL
-HAVING count(cents) > 0

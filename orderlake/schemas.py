@@ -9,6 +9,11 @@ LOST_STATUSES = ("cancelled", "returned")
 # An order in one of these statuses still waits for its next step.
 OPEN_STATUSES = ("placed", "paid", "shipped")
 
+# What a customer's id becomes once they have asked to be forgotten.
+ERASED_CUSTOMER = "CU-ERASED"
+# Customer ids that stand for many people: the guest checkout, the empty id and all who were forgotten.
+SHARED_ACCOUNTS = ("CU-GUEST", "", ERASED_CUSTOMER)
+
 # The fields that producers send. Any of them may be null.
 ORDER_SCHEMA = (
     StructType()

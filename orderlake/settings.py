@@ -1,4 +1,4 @@
-"""What a deployment can change: folders, allowed values, the business time zone and stream pacing."""
+"""What a deployment can change: folders, table storage, allowed values, the business time zone and stream pacing."""
 
 from __future__ import annotations
 
@@ -41,6 +41,8 @@ class StreamSettings:
     Attributes:
         trigger_seconds: Time between micro-batches. ``None`` processes what is there and then stops.
         files_per_trigger: Most landing files loaded by one micro-batch. ``None`` sets no limit.
+        files_per_partition: Most files that one micro-batch of silver or gold adds to a partition, and so the
+            most tasks that write to it. It does not depend on the number of shuffle partitions.
         delay_minutes: How far an event may lag behind the newest one before it counts as late.
         window_minutes: Length of a KPI window.
         lead_minutes: How far an event may be timed ahead of its own load. Rows beyond that stay in bronze.
@@ -52,14 +54,35 @@ class StreamSettings:
     delay_minutes: int = 10
     window_minutes: int = 5
     lead_minutes: int | None = None
+    files_per_partition: int = 4
 
     def __post_init__(self) -> None:
         for name, value in asdict(self).items():
-            least = 1 if name in ("files_per_trigger", "window_minutes") else 0
+            least = 1 if name in ("files_per_trigger", "files_per_partition", "window_minutes") else 0
             if value is not None and value < least:
                 raise ValueError(f"{name} must be at least {least}, not {value}")
 
 
+@dataclass(frozen=True)
+class StorageSettings:
+    """How tables are written. A table keeps what it was made with until it is next rebuilt.
+
+    Attributes:
+        format: A file format that Spark writes with its schema. ``parquet`` and ``orc`` are tested.
+        order_buckets: Into how many slices each date of silver, and each week of the current orders, is hashed.
+            An update rewrites its slice, so aim at about 100 MB each. ``None`` gives one for every eight cores.
+        customer_buckets: The same for the lifetime value table. ``None`` gives one for every core.
+    """
+
+    format: str = "parquet"
+    order_buckets: int | None = None
+    customer_buckets: int | None = None
+
+    def __post_init__(self) -> None:
+        if any(count is not None and count < 1 for count in (self.order_buckets, self.customer_buckets)):
+            raise ValueError("a number of buckets must be at least 1")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Rules that batch and streaming jobs share.
@@ -71,6 +94,7 @@ class Settings:
     allowed: AllowedValues = AllowedValues()
     time_zone: str = "UTC"
     streaming: StreamSettings = StreamSettings()
+    storage: StorageSettings = StorageSettings()
 
     def __post_init__(self) -> None:
         try:
@@ -99,6 +123,7 @@ def read_settings(file: str | Path) -> tuple[Paths, Settings]:
         paths = Paths(**document.pop("paths", {}))
         allowed = AllowedValues(**document.pop("allowed", {}))
         streaming = StreamSettings(**document.pop("streaming", {}))
-        return paths, Settings(allowed=allowed, streaming=streaming, **document)
+        storage = StorageSettings(**document.pop("storage", {}))
+        return paths, Settings(allowed=allowed, streaming=streaming, storage=storage, **document)
     except TypeError as error:
         raise ValueError(f"{file}: {error}") from error

@@ -1,13 +1,14 @@
 """An archive is a folder with one Parquet table per feed. The ``queries`` modules run jobs over one.
 
-=================  ==================================================================
-``order_events``   bronze rows of the batch feed
-``order_updates``  the batch feed's next deliveries, which may have further columns
-``stream_events``  bronze rows of the live feed
-``landing_lines``  raw lines of the batch feed, with their file and landing time
-``stream_lines``   raw lines of the live feed
-``allow_lists``    alternative allowed values, by rule set and field
-=================  ==================================================================
+====================  ==================================================================
+``order_events``      bronze rows of the batch feed
+``order_updates``     the batch feed's next deliveries, which may have further columns
+``stream_events``     bronze rows of the live feed
+``landing_lines``     raw lines of the batch feed, with their file and landing time
+``stream_lines``      raw lines of the live feed
+``allow_lists``       alternative allowed values, by rule set and field
+``erasure_requests``  the ids of customers who asked to be forgotten, as they typed them
+====================  ==================================================================
 """
 
 import datetime as dt

@@ -34,6 +34,10 @@ class Folder:
         finally:
             self._fs.delete(self._hadoop_path(made), True)
 
+    def discard(self) -> None:
+        """Remove this folder. It must be a working copy that this very run has written."""
+        self._fs.delete(self._resolve(""), True)
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 

@@ -1,42 +1,43 @@
-"""Parquet tables addressed by path, with a declared schema and blue-green overwrites.
+"""Tables at fixed paths, in one of Spark's file formats, with a declared schema.
 
-A table has two plain Parquet folders, ``blue`` and ``green``. An overwrite fills the one that readers
-are not using and then publishes it by adding a numbered schema file, so a job that stops midway leaves
-the table as it was, and a job may read the table that it overwrites. Spark's own writers produce and
-replace all data files. A table takes one writer at a time.
+A table's folder holds nothing but what Spark's writers put there, so any tool can open it by path and format, and a
+stream can follow it through every change. The declared schema lies beside it, in ``<path>.meta``.
 
-A stream appends through Spark's file sink, whose log has to go on listing the original files. Their compacted
-copies are therefore kept beside them, and batch readers take those in place of the files that they cover.
+Spark's overwrite of plain files is not atomic. Rows that are to replace stored ones are therefore written to a staged
+copy first, and the table is overwritten from that copy. A job that stops before the copy is complete leaves the table
+as it was, and one that stops later leaves a copy from which the next writer finishes. A job may also read the table
+that it overwrites. A table takes one writer at a time, and a read that is under way fails if its files are replaced.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderlake.session import run_side_by_side, tuned
 from orderlake.sources.files import Folder
+from orderlake.sources.layout import BUCKET, Buckets, Layout, Partition, declared
 
 # Spark's file stream ignores files a week older than the newest one unless it is told otherwise.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-_STANDBY = {"blue": "green", "green": "blue"}
 _STREAM_LOG = "_spark_metadata"
-_COMPACTED = "_compacted"
+_DATA_FILES = "[!_.]*"
+_READY, _DONE = "_ready.json", "_done.json"
 
 _log = logging.getLogger(__name__)
 
 
 class TableNotFound(LookupError):
-    """Nothing has been published at the table's path."""
+    """No table has been made at this path."""
 
 
 class WriteRefused(ValueError):
@@ -44,28 +45,20 @@ class WriteRefused(ValueError):
 
 
 @dataclass(frozen=True)
-class Layout:
-    """What a schema file says: the live folder, its columns and its partitioning.
+class _Swap:
+    """What a complete staged copy is for: to replace the given partitions, or without any the whole table."""
 
-    Each of the ``compactions`` is a :func:`file_time`, and covers the files from the one before it until then.
-    """
-
-    number: int
-    colour: str
-    schema: StructType
-    partition_by: tuple[str, ...]
-    compactions: tuple[int, ...] = ()
-
-
-def file_time() -> Column:
-    """When the file that a row is read from was written, in milliseconds since 1970."""
-    return F.unix_millis("_metadata.file_modification_time")
+    layout: Layout
+    partitions: frozenset[Partition] | None
 
 
 @dataclass(frozen=True)
 class Table:
+    """``format`` is that in which the table is made or overwritten. An existing table is read in its own."""
+
     spark: SparkSession
     path: str
+    format: str = "parquet"
 
     def exists(self) -> bool:
         return self._published() is not None
@@ -76,186 +69,192 @@ class Table:
             raise TableNotFound(self.path)
         return layout
 
-    def location(self) -> str:
-        """The live Parquet folder, for tools that read the files themselves."""
-        return self._location(self.layout())
-
     def is_streamed(self) -> bool:
-        """Whether a stream appends to the table, or did so last."""
-        return Folder(self.spark, self.location()).contains(_STREAM_LOG)
-
-    def partition_count(self) -> int:
-        """The number of values that the first partition column has."""
-        return Folder(self.spark, self.location()).count("*=*")
-
-    def read(self) -> DataFrame:
-        """The table's rows, with its declared columns in their declared order."""
+        """Whether a stream appends to the table, or has done so."""
+        return Folder(self.spark, self.path).contains(_STREAM_LOG)
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of the table, or of some partitions, with the declared columns in their declared order."""
+        layout, rows = self._open()
+        return layout.conform(rows if partitions is None else rows.where(layout.is_among(partitions)))
+
+    def read_buckets_of(self, others: DataFrame) -> DataFrame:
+        """The rows of the buckets into which ``others`` fall. This runs a job to list those buckets."""
+        layout, rows = self._open()
+        if layout.buckets:
+            numbers = others.select(layout.buckets.number()).distinct().collect()
+            rows = rows.where(F.col(BUCKET).isin([number for (number,) in numbers]))
+        return layout.conform(rows)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which ``rows`` are or would be stored. This runs a job."""
         layout = self.layout()
-        rows = self._scan(layout)
-        return self._scan_compacted(layout, layout.compactions).union(rows) if layout.compactions else rows
-
-    def read_uncompacted(self) -> DataFrame:
-        """The rows of the files that no compaction covers."""
-        return self._scan(self.layout())
+        return {tuple(names) for (names,) in layout.with_bucket(rows).select(layout.partition()).distinct().collect()}
 
     def read_stream(self) -> DataFrame:
-        """The rows that are there, then the rows that get appended.
-
-        The rows of a replaced partition come again, and the files that it had before are not missed.
-        """
+        """The rows that are there, then all rows that get written. Those of an overwrite or compaction come again."""
         layout = self.layout()
-        # A file stream delivers partition columns last, also if it starts on an empty folder.
-        fields = sorted(layout.schema, key=lambda field: field.name in layout.partition_by)
-        reader = self.spark.readStream.schema(StructType(fields)).options(ignoreMissingFiles=True, **ANY_FILE_AGE)
-        return reader.parquet(self._location(layout)).select(layout.schema.names)
+        reader = self.spark.readStream.schema(layout.stored_schema()).options(ignoreMissingFiles=True, **ANY_FILE_AGE)
+        return layout.conform(reader.load(self.path, layout.format))
 
-    def create_if_absent(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def create_if_absent(
+        self, schema: StructType, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+    ) -> None:
         """Make an empty table that can be read at once. An existing table is left untouched."""
         if not self.exists():
-            self._publish(self._next_layout(schema, partition_by))
-
-    def overwrite(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        *,
-        rebalance: bool = True,
-        check: Callable[[DataFrame], None] | None = None,
+            self._publish(Layout(1, 1, self.format, declared(schema), tuple(partition_by), buckets))
+
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None) -> None:
+        """Replace the table's rows, schema, format and partitioning."""
+        number = self._batch_layout().number + 1 if self.exists() else 1
+        layout = Layout(number, number, self.format, declared(rows.schema), tuple(partition_by), buckets)
+        if number == 1:
+            self._write_whole(layout.arrange(rows), layout)
+        else:
+            self._replace(layout.arrange(rows), _Swap(layout, None))
+
+    def rewrite(
+        self, rows: DataFrame, *, check: Callable[[DataFrame], None] | None = None, staged: bool = True
     ) -> None:
-        """Replace the table's rows, schema and partitioning in one step.
+        """Replace all rows and nothing else. Each task writes its rows as it holds them.
 
-        ``check`` is given the rows as written, before readers see them, and can raise to keep the old table.
-        Turn ``rebalance`` off for rows that are already arranged as their files should be.
+        ``check`` is given the staged rows before readers see them, and can raise to keep the old ones. A working
+        table that every run writes anew need not be ``staged``.
         """
-        layout = self._next_layout(rows.schema, partition_by)
-        self._write(_rebalanced(rows, layout) if rebalance else rows, layout, "overwrite")
-        if check:
-            check(self._scan(layout))
-        self._publish(layout)
-
-    def append(self, rows: DataFrame, *, widen: bool = False) -> None:
-        """Add rows. Columns that they lack are null, and new columns are refused unless ``widen`` is set."""
-        layout = self._admit(self._batch_layout(), rows.schema, widen)
-        self._write(_rebalanced(_conform(rows, layout.schema), layout), layout, "append")
+        layout = self._admit(self._batch_layout(), rows.schema, widen=True)
+        rows = layout.with_bucket(layout.conform(rows))
+        if staged:
+            self._replace(rows, _Swap(layout, None), check)
+        else:
+            _write(rows, layout, self.path, "overwrite")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` has rows, and leave all others unwritten.
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+        """Replace the partitions in which ``rows`` has rows, and empty those of ``partitions`` in which it has none.
 
-        Spark writes every new file before it swaps the partitions in, so ``rows`` may come from this table.
+        All others stay unwritten. A table without partition columns is one partition.
         """
         layout = self._admit(self._batch_layout(), rows.schema, widen=False)
-        if not layout.partition_by:
-            raise WriteRefused(f"{self.path} has no partitions")
-        arranged = _rebalanced(_conform(rows, layout.schema), layout)
-        # Stopping a stream interrupts its thread. In a thread of its own, a swap that has begun is finished.
-        run_side_by_side(rows.sparkSession, [lambda: self._write(arranged, layout, "overwrite", partitions="dynamic")])
+        if layout.folders:
+            self._replace(layout.arrange(rows), _Swap(layout, frozenset(partitions)))
+        elif partitions or not rows.isEmpty():
+            self.rewrite(rows)
+
+    def append(self, rows: DataFrame, *, widen: bool = False) -> None:
+        """Add rows. Columns that they lack are null, and new columns are refused unless ``widen`` is set."""
+        layout = self._admit(self._batch_layout(), rows.schema, widen)
+        _write(layout.arrange(rows), layout, self.path, "append")
 
     def stream_appender(self, stream: DataFrame, *, widen: bool = True) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once, through Spark's file sink."""
-        layout = self.layout()
-        folder = Folder(self.spark, self._location(layout))
-        if not folder.contains(_STREAM_LOG) and folder.glob("[!_.]*"):
+        if not self.is_streamed() and Folder(self.spark, self.path).count(_DATA_FILES):
             raise WriteRefused(f"{self.path} was written by a batch job, and a stream's file log would hide its rows")
-        layout = self._admit(layout, stream.schema, widen)
-        writer = _conform(stream, layout.schema).writeStream.format("parquet").outputMode("append")
-        return writer.partitionBy(*layout.partition_by).option("path", folder.path)
+        layout = self._admit(self.layout(), stream.schema, widen)
+        writer = layout.with_bucket(layout.conform(stream)).writeStream.format(layout.format).outputMode("append")
+        return writer.partitionBy(*layout.folders).option("path", self.path)
+
+    def recover(self) -> None:
+        """Finish a replacement that was stopped. Every write does, and so must a job before it reads what it writes."""
+        if swap := self._unfinished():
+            self._swap_in(swap)
+
+    @property
+    def _staged(self) -> Folder:
+        return Folder(self.spark, f"{self.path}.meta/staged")
+
+    def _open(self) -> tuple[Layout, DataFrame]:
+        """The stored rows, in which a complete staged copy already stands in for what it replaces."""
+        swap = self._unfinished()
+        if swap is None:
+            layout = self.layout()
+            return layout, self._scan(layout, self.path)
+        rows = self._scan(swap.layout, self._staged.path)
+        if swap.partitions is not None:
+            rows = rows.unionByName(self._scan(swap.layout, self.path).where(~swap.layout.is_among(swap.partitions)))
+        return swap.layout, rows
+
+    def _replace(self, rows: DataFrame, swap: _Swap, check: Callable[[DataFrame], None] | None = None) -> None:
+        staged, layout = self._staged, swap.layout
+        _write(rows, layout, staged.path, "overwrite")
+        if check:
+            check(layout.conform(self._scan(layout, staged.path)))
+        partitions = None if swap.partitions is None else sorted({*swap.partitions, *layout.folders_in(staged)})
 
-    def add_compaction(self, rows: DataFrame, until: int, check: Callable[[DataFrame], None]) -> None:
-        """Have batch readers take ``rows`` in place of a stream's uncompacted files from before ``until``.
+        def finish() -> None:
+            staged.add_text(_READY, json.dumps({"layout": layout.to_json(), "partitions": partitions}))
+            self.recover()
+            staged.discard()
 
-        Streams that write or read the table go on undisturbed. ``check`` is as for :meth:`overwrite`.
-        """
-        layout = self.layout()
-        self._write(rows, layout, "overwrite", subfolder=f"/{_COMPACTED}/until={until}")
-        check(self._scan_compacted(layout, [until]))
-        live = self.layout()
-        self._publish(replace(live, number=live.number + 1, compactions=(*layout.compactions, until)))
+        # Stopping a stream interrupts its thread. In a thread of its own, a swap that has begun is finished.
+        run_side_by_side(self.spark, [finish])
+
+    def _unfinished(self) -> _Swap | None:
+        staged = self._staged
+        if not staged.contains(_READY):
+            return None
+        noted = json.loads(staged.read_text(_READY))
+        partitions = None if noted["partitions"] is None else frozenset(map(tuple, noted["partitions"]))
+        return _Swap(Layout.from_json(noted["layout"]), partitions)
+
+    def _swap_in(self, swap: _Swap) -> None:
+        staged, layout = self._staged, swap.layout
+        rows = self._scan(layout, staged.path)
+        if swap.partitions is None:
+            self._write_whole(rows, layout)
+        elif swap.partitions:
+            _write(rows, layout, self.path, "overwrite", "dynamic")
+            if emptied := swap.partitions - layout.folders_in(staged).keys():
+                folders = layout.folders_in(Folder(self.spark, self.path))
+                for partition in emptied & folders.keys():
+                    none = rows.drop(*layout.folders).limit(0)
+                    none.write.save(f"{self.path}/{folders[partition]}", layout.format, "overwrite")
+        staged.rename(_READY, _DONE)
+
+    def _write_whole(self, rows: DataFrame, layout: Layout) -> None:
+        _write(rows, layout, self.path, "overwrite")
+        if not Folder(self.spark, self.path).count(_DATA_FILES):
+            # Without rows there is no partition, and other tools need a file to learn the columns from.
+            self._scan(layout, self.path).write.save(self.path, layout.format, "append")
+        if layout != self._published():
+            self._publish(layout)
 
     def _batch_layout(self) -> Layout:
-        layout = self.layout()
-        if Folder(self.spark, self._location(layout)).contains(_STREAM_LOG):
+        if self.is_streamed():
             raise WriteRefused(f"{self.path} is written by a stream, and readers see only the files in its log")
-        return layout
+        self.recover()
+        return self.layout()
 
     def _admit(self, layout: Layout, incoming: StructType, widen: bool) -> Layout:
         """Check columns against the declared ones. Earlier files need no rewrite when the table widens."""
-        declared = {field.name.lower(): field.dataType.simpleString() for field in layout.schema}
+        types = {field.name.lower(): field.dataType.simpleString() for field in layout.schema}
         for field in incoming:
             sent = field.dataType.simpleString()
-            stored = declared.get(field.name.lower(), sent)
+            stored = types.get(field.name.lower(), sent)
             if sent != stored:
                 raise WriteRefused(f"{field.name} is {stored} in {self.path}, not {sent}")
-        added = [field for field in incoming if field.name.lower() not in declared]
+        added = [field for field in incoming if field.name.lower() not in types]
         if not added:
             return layout
         if not widen:
             raise WriteRefused(f"{self.path} has no column {', '.join(field.name for field in added)}")
-        wider = replace(layout, number=layout.number + 1, schema=_declared([*layout.schema, *added]))
+        wider = replace(layout, number=layout.number + 1, schema=declared([*layout.schema, *added]))
         self._publish(wider)
         return wider
 
-    def _next_layout(self, schema: StructType, partition_by: Sequence[str]) -> Layout:
-        live = self._published()
-        number, colour = (live.number + 1, _STANDBY[live.colour]) if live else (1, "blue")
-        return Layout(number, colour, _declared(schema.fields), tuple(partition_by))
-
     def _publish(self, layout: Layout) -> None:
-        stored = {
-            "schema": layout.schema.jsonValue(),
-            "partition_by": layout.partition_by,
-            "compactions": layout.compactions,
-        }
-        Folder(self.spark, self.path).add_text(f"{layout.colour}/_schema/{layout.number}.json", json.dumps(stored))
-        _log.info("published version %d of %s", layout.number, self.path)
+        Folder(self.spark, self.path).create()
+        Folder(self.spark, f"{self.path}.meta").add_text(f"schema/{layout.number}.json", json.dumps(layout.to_json()))
+        _log.info("declared schema %d of %s", layout.number, self.path)
 
     def _published(self) -> Layout | None:
-        folder = Folder(self.spark, self.path)
-        files = [PurePosixPath(name) for name in folder.glob("{blue,green}/_schema/*.json")]
-        if not files:
-            return None
-        newest = max(files, key=lambda file: int(file.stem))
-        stored = json.loads(folder.read_text(str(newest)))
-        schema = StructType.fromJson(stored["schema"])
-        partition_by, compactions = tuple(stored["partition_by"]), tuple(stored.get("compactions", ()))
-        return Layout(int(newest.stem), newest.parts[0], schema, partition_by, compactions)
-
-    def _location(self, layout: Layout) -> str:
-        return f"{self.path}/{layout.colour}"
+        folder = Folder(self.spark, f"{self.path}.meta")
+        newest = max(folder.glob("schema/*.json"), key=lambda name: int(PurePosixPath(name).stem), default=None)
+        return newest and Layout.from_json(json.loads(folder.read_text(newest)))
 
-    def _scan(self, layout: Layout) -> DataFrame:
+    def _scan(self, layout: Layout, path: str) -> DataFrame:
         with tuned(self.spark):
-            rows = self.spark.read.schema(layout.schema).parquet(self._location(layout))
-        if layout.compactions:
-            rows = rows.where(file_time() >= layout.compactions[-1])
-        return _conform(rows, layout.schema)
-
-    def _scan_compacted(self, layout: Layout, compactions: Sequence[int]) -> DataFrame:
-        base = f"{self._location(layout)}/{_COMPACTED}"
-        reader = self.spark.read.schema(layout.schema).option("basePath", base)
-        with tuned(self.spark):
-            return _conform(reader.parquet(*(f"{base}/until={until}" for until in compactions)), layout.schema)
-
-    def _write(
-        self, rows: DataFrame, layout: Layout, mode: str, *, partitions: str = "static", subfolder: str = ""
-    ) -> None:
-        writer = rows.write.partitionBy(*layout.partition_by).option("partitionOverwriteMode", partitions)
-        with tuned(rows.sparkSession):
-            writer.parquet(self._location(layout) + subfolder, mode=mode)
-
-
-def _declared(fields: Sequence[StructField]) -> StructType:
-    """Names and types only. Nullability and notes such as a watermark belong to one writer's plan."""
-    return StructType([StructField(field.name, field.dataType) for field in fields]).toNullable()
-
-
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    if rows.columns == schema.names:
-        return rows
-    present = {name.lower() for name in rows.columns}
-    missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name.lower() not in present}
-    return rows.withColumns(missing).select(schema.names)
+            return self.spark.read.load(path, layout.format, layout.stored_schema())
 
 
-def _rebalanced(rows: DataFrame, layout: Layout) -> DataFrame:
-    """A rebalance gathers each partition into few files, yet splits a large partition over many tasks."""
-    return rows.hint("rebalance", *layout.partition_by) if layout.partition_by else rows
+def _write(rows: DataFrame, layout: Layout, path: str, mode: str, partitions: str = "static") -> None:
+    with tuned(rows.sparkSession):
+        rows.write.save(path, layout.format, mode, list(layout.folders), partitionOverwriteMode=partitions)

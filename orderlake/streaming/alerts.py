@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from orderlake.functions.dates import MICROS_PER_MINUTE, MINUTE, period_number
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.cleaning import valid_events
+from orderlake.operators.event_time import without_fast_clocks
 from orderlake.operators.joins import join_groups
 from orderlake.schemas import EVENT_KEY
 from orderlake.streaming.sinks import Stage, for_each_batch
@@ -57,6 +58,7 @@ def alert_unpaid_orders(lake: Lakehouse, bronze: DataFrame, minutes: int = 30) -
 
     Events that can no longer bear on an open deadline are released, and ignored if they arrive later.
     """
+    bronze = without_fast_clocks(bronze, lake.settings.streaming.lead_minutes)
     events = valid_events(bronze, lake.settings.allowed).select(*EVENT_KEY)
     kept_for = (minutes + lake.settings.streaming.delay_minutes) * MICROS_PER_MINUTE
 

@@ -27,7 +27,7 @@ from orderlake.sources.replay import Replay
 from orderlake.streaming import medallion, monitor, windows
 from orderlake.streaming.alerts import alert_unpaid_orders
 from orderlake.streaming.order_state import track_orders
-from orderlake.streaming.sinks import Stage, append_to
+from orderlake.streaming.sinks import Stage, append_gathered, append_to
 from orderlake.streaming.supervisor import drain
 
 WHOLE_BACKLOG = Settings(streaming=StreamSettings(trigger_seconds=None, files_per_trigger=None))
@@ -111,16 +111,28 @@ def clock_guard(spark: SparkSession, archive: str, delay_days: int = 3, lead_min
     return lake.stream_silver.read().select(*EVENT_KEY, calendar_date("ingest_ts").alias("delivery_date"))
 
 
-def online_compaction(spark: SparkSession, archive: str, every_hours: int = 3) -> DataFrame:
-    """Streaming bronze, compacted every few hours while its stream goes on from one checkpoint. No row changes."""
+def across_table_overwrite(
+    spark: SparkSession, archive: str, first_change: dt.datetime = dt.datetime(2025, 4, 30, 23, tzinfo=dt.UTC)
+) -> DataFrame:
+    """A maintenance drill: one stream follows bronze while it is stored, overwritten, compacted and appended to.
+
+    The overwrite keeps the last hour before ``first_change`` and brings the two after it. Returns the events of silver,
+    each with the number of the change that brought it.
+    """
     lake = Lakehouse.scratch(spark, WHOLE_BACKLOG)
-    replay = Replay(read_bronze(spark, archive, "stream_events"))
-    stage = append_to(lake, "bronze", replay.stream(), lake.stream_bronze, BY_EVENT_DATE)
-    for number, _ in enumerate(replay, start=1):
-        drain(stage)
-        if number % every_hours == 0:
-            compact(lake.stream_bronze)
-    return lake.stream_bronze.read()
+    bronze, feed, loaded = lake.stream_bronze, read_bronze(spark, archive, "stream_events"), F.col("ingest_ts")
+    start, end = first_change - dt.timedelta(hours=1), first_change + dt.timedelta(hours=2)
+    changes = (
+        partial(bronze.overwrite, feed.where(loaded < first_change), BY_EVENT_DATE),
+        partial(bronze.overwrite, feed.where((loaded >= start) & (loaded < end)), BY_EVENT_DATE),
+        partial(compact, bronze),
+        partial(bronze.append, feed.where(loaded >= end)),
+    )
+    for change_no, change in enumerate(changes, start=1):
+        change()
+        events = medallion.refined_events(lake, bronze.read_stream()).withColumn("change_no", F.lit(change_no))
+        drain(append_gathered(lake, "silver", events, lake.stream_silver, BY_EVENT_DATE))
+    return lake.stream_silver.read().select(*EVENT_KEY, "change_no")
 
 
 def gold_kpis(spark: SparkSession, archive: str) -> DataFrame:

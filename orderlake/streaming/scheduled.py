@@ -1,9 +1,11 @@
 """Scheduled runs of the batch feed that take only what is new, for when a full refresh takes too long.
 
 They are streams that end once they have caught up. Their checkpoints remember what was taken, so a run that
-stopped halfway can simply be started again. A lakehouse is kept either by these runs or by full refreshes.
+stopped halfway can simply be started again. They may alternate with full refreshes in any order. A refresh takes files
+without telling those checkpoints, so the first run after it starts new ones and costs about as much as a refresh.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,17 +16,30 @@ from orderlake.plans import merge, refresh
 from orderlake.plans.gold import ALL_MARTS
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.streaming.medallion import landed_events
-from orderlake.streaming.sinks import append_to, for_each_batch
+from orderlake.streaming.sinks import for_each_batch
 from orderlake.streaming.supervisor import drain
 
 
 def load_new_files(lake: Lakehouse, load_no: int | None = None) -> None:
     """Append the landing files that no earlier load took to bronze, tagged with ``load_no`` if one is given."""
-    lake = _in_one_batch(lake)
-    rows = landed_events(lake, lake.batch_landing)
-    if load_no is not None:
-        rows = rows.withColumn("load_no", F.lit(load_no))
-    drain(append_to(lake, "scheduled_load", rows, lake.bronze, BY_EVENT_DATE))
+    tag = {} if load_no is None else {"load_no": F.lit(load_no)}
+
+    def load(rows: DataFrame, batch_id: int) -> None:
+        stamp = rows.select(F.unix_micros("ingest_ts")).first()
+        if stamp is None:
+            return
+        # A batch that comes again has the same time, and a first batch may hold what a refresh has loaded.
+        ingest_ts, stored = F.timestamp_micros(F.lit(stamp[0])), lake.bronze.read()
+        loaded = stored.where(F.col("ingest_ts") == ingest_ts) if batch_id else stored
+        new = rows.drop("ingest_ts", *tag)
+        if not loaded.isEmpty():
+            new = new.exceptAll(loaded.select(new.columns))
+        lake.bronze.append(new.withColumns({"ingest_ts": ingest_ts, **tag}), widen=True)
+
+    landed = landed_events(_in_one_batch(lake), lake.batch_landing).withColumns(tag)
+    lake.bronze.create_if_absent(landed.schema, BY_EVENT_DATE)
+    lake.bronze.recover()
+    _catch_up(lake, "scheduled_load", landed, load)
 
 
 def refresh_incrementally(lake: Lakehouse) -> None:
@@ -44,11 +59,15 @@ def refresh_incrementally(lake: Lakehouse) -> None:
             merge.merge_into_silver(lake, new_rows, ALL_MARTS)
 
     load_new_files(lake)
-    drain(for_each_batch(_in_one_batch(lake), "scheduled_merge", lake.bronze.read_stream(), apply))
+    _catch_up(lake, "scheduled_merge", lake.bronze.read_stream(), apply)
     if not lake.silver.exists():
         rebuild_from(lake.bronze.read())
 
 
+def _catch_up(lake: Lakehouse, stage: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    drain(for_each_batch(_in_one_batch(lake), f"{stage}_{lake.bronze.layout().generation}", stream, handle))
+
+
 def _in_one_batch(lake: Lakehouse) -> Lakehouse:
     pacing = replace(lake.settings.streaming, trigger_seconds=None, files_per_trigger=None)
     return lake.with_settings(streaming=pacing)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.lakehouse import Lakehouse
@@ -39,10 +40,26 @@ def append_to(lake: Lakehouse, name: str, stream: DataFrame, table: Table, parti
     return Stage(lake, name, table.stream_appender(stream))
 
 
+def append_gathered(
+    lake: Lakehouse, name: str, stream: DataFrame, table: Table, partition_by: Sequence[str] = ()
+) -> Stage:
+    """:func:`append_to` for a stream that has been shuffled, and would write a file for every shuffle partition."""
+    files = lake.settings.streaming.files_per_partition
+    row_hash = F.xxhash64(*stream.columns)
+    if partition_by:
+        gathered = stream.repartition(*partition_by, F.pmod(row_hash, F.lit(files)))
+    else:
+        gathered = stream.repartition(files, row_hash)
+    return append_to(lake, name, gathered, table, partition_by)
+
+
 def keep_complete(lake: Lakehouse, name: str, aggregate: DataFrame, table: Table) -> Stage:
-    """Replace the table with the whole result so far after each micro-batch. For aggregates with few groups."""
+    """Replace the table with the whole result so far after each micro-batch. For aggregates with few groups.
+
+    A read that is under way at that moment fails, so copy the table before working on it for longer than a trigger.
+    """
     table.create_if_absent(aggregate.schema)
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda result, _: table.overwrite(result))
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda result, _: table.rewrite(result))
     return Stage(lake, name, writer)
 
 

@@ -54,6 +54,8 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
 
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample archive sf0.001", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 

@@ -43,6 +43,10 @@ ODD_LINES = [
     '{"order_id": "WIDE", "quantity": 3000000000, "unit_price": true, "event_time": 1750000000}',
     '{"order_id": "PART", "quantity": 2.5, "unit_price": 4, "event_time": "2025-06-01T23:30:00-02:00"}',
     '{"order_id": "MENDABLE", "quantity": 2.0, "unit_price": "3.50", "event_time": "09/06/2025 21:15"}',
+    '{"order_id": "PLAIN-DAY", "quantity": "2", "event_time": "25/05/2025 21:15"}',
+    '{"order_id": "NOT-YET", "event_time": "06/30/2025 21:15"}',
+    '{"order_id": "SPLICED"},"x":1',
+    '{"order_id": "LOOSE", "unit_price": "+INF", "event_time": "12:30:00"}',
     '{"order_id": "NO-SUCH-DAY", "quantity": "2", "event_time": "31/06/2025 21:15"}',
     '{"order_id": "SHORT-DATE", "quantity": "2", "event_time": "9/6/25 21:15"}',
     '{"ORDER_ID": "CASE", "gift": {"note": "a \\"b\\": c", "tags": [1]}, "tags": [], "quantity": null}',
@@ -99,6 +103,8 @@ def write_odd_archive(folder: Path) -> None:
     day, hour = dt.timedelta(days=1), dt.timedelta(hours=1)
     history = odd_events(1, at("2025-01-20"), 75 * day, 150)
     history += [event("SO-1", "paid", "2035-01-01", ingest_ts=at("2025-02-01")), event(None, None, event_time=None)]
+    history += [row | {"ingest_batch": "1", "ingest_ts": at("2025-04-13 06:00")} for row in history[30:45]]
+    history += [event(f"SO-{no}", "paid", "2025-04-13") for no in (2, 3, 4, "BUSY", "NEW")]
     updates = odd_events(2, at("2025-05-01"), 6 * day, 30)
     updates += [row | {"quantity": 5, "ingest_batch": "0", "ingest_ts": at("2025-05-02")} for row in history[:20]]
     updates = [
@@ -113,6 +119,7 @@ def write_odd_archive(folder: Path) -> None:
         "stream_events": pa.Table.from_pylist(live, ARROW_FEED_SCHEMA),
         "landing_lines": _lines(odd_events(4, at("2025-06-08"), 16 * day, 60), "%m%d"),
         "stream_lines": _lines(odd_events(5, at("2025-06-30 22:00"), 4 * hour, 60, copies_agree=True), "%d%H"),
+        "erasure_requests": pa.table({"customer_id": ["\tc1 ", "C1", "C7\u00a0", "NOBODY", " ", "", None]}),
         "allow_lists": pa.Table.from_pylist(
             [
                 {"rule_set": rule_set, "field_name": field, "allowed_value": value}

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -88,6 +89,17 @@ class Feed:
         pq.write_table(table, self._folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
+
+    def relay(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake import AllowedValues
+from orderlake import AllowedValues, StorageSettings
 from orderlake.operators import marts
 from orderlake.operators.cleaning import valid_events
 from orderlake.operators.history import order_history
@@ -13,6 +13,7 @@ from orderlake.sources.landing import write_events
 from orderlake.sources.synthetic import generate_events
 from orderlake.sources.tables import Table
 from orderlake.streaming.scheduled import load_new_files, refresh_incrementally
+from orderlake.streaming.supervisor import StageFailed
 from tests.support import NAN, at, bag, bronze, data_files, event, json_line, land, values
 
 CLOCK_COLUMNS = ["ingest_ts", "load_ts"]
@@ -83,6 +84,43 @@ def test_scheduled_runs_end_like_a_full_refresh(lake):
     assert contents(lake) == rebuilt_from(lake.bronze.read())
 
 
+def test_refreshes_and_scheduled_runs_may_alternate(lake):
+    runs = (refresh.refresh, refresh_incrementally, refresh_incrementally, refresh.refresh, refresh_incrementally)
+    for number, run in enumerate(runs):
+        land(lake.batch_landing, [event(f"O{number}")] * 2 + [event("O0", "paid", f"2025-03-1{number + 1}")])
+        run(lake)
+        assert lake.bronze.read().count() == 3 * (number + 1)
+    alternated = contents(lake), bag(lake.bronze.read(), CLOCK_COLUMNS)
+    refresh.refresh(lake)
+    assert (contents(lake), bag(lake.bronze.read(), CLOCK_COLUMNS)) == alternated
+
+
+def test_a_scheduled_load_that_stopped_halfway_doubles_no_row(lake, monkeypatch):
+    append = Table.append
+
+    def stop_halfway(table, rows, **options):
+        append(table, rows.where("order_id = 'B'"), **options)
+        raise OSError("disk full")
+
+    land(lake.batch_landing, [event("A")])
+    load_new_files(lake)
+    land(lake.batch_landing, [event("A"), event("B"), event("B"), event("C")])
+    with monkeypatch.context() as patch, pytest.raises(StageFailed):
+        patch.setattr(Table, "append", stop_halfway)
+        load_new_files(lake)
+    load_new_files(lake)
+    assert values(lake.bronze.read(), "order_id") == list("AABBC")
+
+
+def test_a_refresh_and_a_merge_give_the_same_tables_in_orc(lake):
+    lake = lake.with_settings(storage=StorageSettings(format="orc"))
+    land(lake.batch_landing, [event("A"), event("B", country=None)])
+    refresh.refresh(lake)
+    update = bronze(lake.spark, [event("A", "paid", "2025-03-12")])
+    merge.merge_into_silver(lake, update, ALL_MARTS)
+    assert contents(lake) == rebuilt_from(lake.bronze.read().union(update)) and not data_files(lake.paths.tables)
+
+
 def test_a_merge_equals_a_rebuild_and_merging_again_changes_nothing(spark, lake, odd_archive):
     events, updates = read_bronze(spark, odd_archive), read_bronze(spark, odd_archive, "order_updates")
     refresh.store_silver(lake, events)
@@ -90,19 +128,40 @@ def test_a_merge_equals_a_rebuild_and_merging_again_changes_nothing(spark, lake,
     merge.merge_into_silver(lake, updates, ALL_MARTS)
     assert contents(lake) == rebuilt_from(events.union(updates.select(events.columns)))
 
-    before = data_files(lake.silver.location())
+    before = data_files(lake.silver.path)
     assert merge.merge_into_silver(lake, updates).isEmpty()
-    assert data_files(lake.silver.location()) == before
+    assert data_files(lake.silver.path) == before
 
 
 def test_a_merge_rewrites_only_the_dates_that_change(stocked):
-    before = data_files(stocked.silver.location())
+    before = data_files(stocked.silver.path)
     merge.merge_into_silver(stocked, bronze(stocked.spark, [event("A", "paid", "2025-03-04")]))
-    rewritten = {file.parent.name for file in before ^ data_files(stocked.silver.location())}
+    rewritten = {file.parents[1].name for file in before ^ data_files(stocked.silver.path)}
     assert rewritten == {"event_date=2025-03-01", "event_date=2025-03-04"}
 
 
+def test_a_date_that_only_gains_rows_keeps_its_files(stocked):
+    before = data_files(stocked.silver.path)
+    arrivals = [event("NEW", time="2025-03-01"), event("C", "paid", "2025-03-02")]
+    merge.merge_into_silver(stocked, bronze(stocked.spark, arrivals))
+    assert before < data_files(stocked.silver.path) and stocked.silver.read().count() == 5
+
+
+def test_an_update_rewrites_one_bucket_of_its_date_and_the_gold_partitions_of_its_groups(lake):
+    lake = lake.with_settings(storage=StorageSettings(order_buckets=4, customer_buckets=4))
+    history = [event(f"O{no}", time=f"2025-03-0{no % 3 + 1}", customer_id=f"C{no}") for no in range(90)]
+    update = [event("O0", "paid", "2025-03-01 13:00", customer_id="C0", quantity=3)]
+    refresh.store_silver(lake, bronze(lake.spark, history))
+    refresh.rebuild_gold(lake)
+    before = {table.path: data_files(table.path) for table in (lake.silver, lake.daily_sales, lake.customer_ltv)}
+
+    merge.merge_into_silver(lake, bronze(lake.spark, update), ALL_MARTS)
+    assert [(len(files - data_files(path)), len(files)) for path, files in before.items()] == [(1, 12), (1, 3), (1, 4)]
+    assert contents(lake) == rebuilt_from(bronze(lake.spark, history + update))
+
+
 def test_a_merge_reads_whole_rows_only_from_the_dates_of_the_arriving_orders(lake, monkeypatch):
+    lake = lake.with_settings(storage=StorageSettings(order_buckets=1))
     refresh.store_silver(lake, bronze(lake.spark, [event(f"O{day}", time=f"2025-03-0{day}") for day in range(1, 9)]))
     history_changes, read = merge.history_changes, []
 
@@ -143,13 +202,23 @@ def test_the_check_of_the_layers_counts_each_kind_of_damage(lake):
     ]
 
 
+def test_the_check_of_the_layers_finds_a_better_copy_that_silver_lacks(lake):
+    land(lake.batch_landing, [event("A")])
+    refresh.refresh(lake)
+    land(lake.batch_landing, [event("A", quantity=9, ingest_batch="0")])
+    refresh.rebuild_bronze(lake)
+    assert values(refresh.verify(lake).where("violations > 0"), "check_name", "violations") == [("silver_events", 1)]
+
+
 def test_a_merge_that_stopped_halfway_can_be_run_again(stocked, monkeypatch):
     history = stocked.silver.read().select(*BRONZE_COLUMNS).toArrow()
     updates = bronze(stocked.spark, [event("A", "paid", "2025-03-04"), event("B", "returned", "2025-03-05")])
     replace_partitions = Table.replace_partitions
 
-    def stop_halfway(table, rows):
-        replace_partitions(table, rows.where("event_date IN ('2025-03-02', '2025-03-04')"))
+    def stop_halfway(table, rows, partitions):
+        if table != stocked.silver:
+            return replace_partitions(table, rows, partitions)
+        replace_partitions(table, rows.where("event_date = '2025-03-02'"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -201,11 +270,13 @@ def test_a_replay_moves_rows_that_are_now_valid_from_the_quarantine_into_silver(
 def test_mended_dead_letters_reach_silver_once_and_nothing_is_guessed(lake):
     lake = lake.with_settings(time_zone="Europe/Berlin")
     # Mistyped on purpose for the test.
-    mendable = [event("A", quantity="2", unit_price="10.00"), event("B", quantity=2.0, event_time="10/03/2025 13:00")]
+    mendable = [event("A", quantity="2", unit_price="10.00"), event("B", quantity=2.0, event_time="25/03/2025 13:00")]
     hopeless = [event("C", quantity=2.5), event("D", quantity="2", unit_price=True), event("E", event_time="pending")]
-    lines = [(number, "feed.json", json_line(row)) for number, row in enumerate(mendable + hopeless)]
-    dead_letters.store_dead_letters(lake, lake.spark.createDataFrame(lines, ["line_id", "file_name", "raw_line"]))
+    hopeless += [event("EITHER-WAY", event_time="10/03/2025 13:00"), event("NOT-YET", event_time="30/03/2025 13:00")]
+    lines = [(no, "feed.json", at("2025-03-26"), json_line(row)) for no, row in enumerate(mendable + hopeless)]
+    columns = ["line_id", "file_name", "landed_at", "raw_line"]
+    dead_letters.store_dead_letters(lake, lake.spark.createDataFrame(lines, columns))
     for _ in range(2):
         assert values(dead_letters.land_repairs(lake), "order_id") == ["A", "B"]
     refresh.refresh(lake)
-    assert values(lake.silver.read(), "event_time", "gross_amount") == [(at("12:00"), 20.0)] * 2
+    assert values(lake.silver.read(), "event_time", "gross_amount") == [(at("12:00"), 20), (at("2025-03-25 12:00"), 20)]

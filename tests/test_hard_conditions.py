@@ -1,20 +1,20 @@
 """Results stay whole, and work stays spread out, when one key floods the feed or tasks are lost."""
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import valid_events
 from orderlake.operators.history import order_history
 from orderlake.operators.sequences import CROWDED_ROWS
 from orderlake.plans import merge, refresh
+from orderlake.plans.gold import CUSTOMER_LTV
 from orderlake.reports.lifecycle import order_versions
 from orderlake.schemas import BY_EVENT_DATE
-from orderlake.session import run_side_by_side
+from orderlake.session import run_side_by_side, tuned
 from orderlake.sources.archive import read_bronze
 from orderlake.streaming.sinks import append_to
 from orderlake.streaming.supervisor import drain
-from tests.support import Feed, bag, bronze, event, values
+from tests.support import Feed, bag, bronze, event, losing_first_attempts, physical_plan, values
 
 BURST_ROWS = CROWDED_ROWS + 10_000
 
@@ -31,17 +31,6 @@ def largest_task(rows):
     return max(values(rows.groupBy(F.spark_partition_id()).agg(F.count("is_current").alias("rows")), "rows"))
 
 
-def losing_first_attempts(rows):
-    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
-
-    def relay(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("lost on purpose")
-
-    return rows.mapInArrow(relay, rows.schema)
-
-
 def test_silver_spreads_a_runaway_order_over_the_tasks(as_if_large, burst):
     silver = order_history(burst).cache()
     assert largest_task(silver) < BURST_ROWS / 4
@@ -60,6 +49,30 @@ def test_the_versions_of_a_runaway_order_are_numbered_in_several_tasks(as_if_lar
     versions.unpersist()
 
 
+def test_restating_a_customer_who_floods_the_feed_is_spread_over_the_tasks(as_if_large, lake):
+    spark, size = lake.spark, 40_000
+    orders = spark.range(size, numPartitions=8).select(
+        *(F.lit(value).alias(name) for name, value in event().items() if name not in ("order_id", "customer_id")),
+        F.col("id").cast("string").alias("order_id"),
+        F.when(F.col("id") % 10 > 0, "CU-GUEST").otherwise(F.col("id").cast("string")).alias("customer_id"),
+        F.lit(20.0).alias("gross_amount"),
+        F.lit(True).alias("is_current"),
+    )
+    CUSTOMER_LTV.store(lake, orders)
+    changes = orders.where("order_id = '1'").withColumn("change_type", F.lit("retract"))
+    # What counts as a large partition, scaled down to this input.
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with tuned(spark, scaled_down):
+        members = CUSTOMER_LTV.members(orders, changes, changes.select(*CUSTOMER_LTV.key).distinct())
+        assert len(members.toArrow()) == 0.9 * size - 1
+        assert "SortMergeJoin(skew=true) [coalesce(customer_id" in physical_plan(members)
+        CUSTOMER_LTV.restate(lake, orders, changes)
+    assert values(lake.customer_ltv.read().where("orders > 1"), "customer_id", "orders") == [("CU-GUEST", 35_999)]
+
+
 def test_a_rebuild_and_a_merge_survive_lost_tasks(spark, lake, odd_archive):
     events, updates = read_bronze(spark, odd_archive), read_bronze(spark, odd_archive, "order_updates")
     refresh.store_silver(lake, losing_first_attempts(events))

@@ -1,11 +1,13 @@
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake import StreamSettings
+from orderlake import StreamSettings, session
 from orderlake.audits.lateness import dropped_events
 from orderlake.operators.event_time import rolling_activity, thin_repeats, window_kpis
+from orderlake.plans.compaction import compact
 from orderlake.plans.gold import DAILY_SALES
 from orderlake.schemas import BRONZE_COLUMNS, BY_EVENT_DATE, SILVER_COLUMNS
 from orderlake.streaming import medallion, monitor, windows
@@ -13,7 +15,7 @@ from orderlake.streaming.alerts import alert_unpaid_orders
 from orderlake.streaming.order_state import track_orders
 from orderlake.streaming.sinks import append_to, for_each_batch
 from orderlake.streaming.supervisor import StageFailed, Supervisor, drain
-from tests.support import Feed, at, bronze, event, land, valid, values
+from tests.support import Feed, at, bronze, data_files, event, land, valid, values
 
 
 @pytest.fixture
@@ -104,6 +106,61 @@ def test_silver_goes_on_after_bronze_was_rewritten(lake):
     assert values(lake.stream_silver.read(), "order_id") == ["A", "B"]
 
 
+def test_a_running_stream_follows_bronze_through_an_overwrite_and_a_compaction(timed_lake):
+    table, rows = timed_lake.stream_bronze, lambda orders: bronze(timed_lake.spark, map(event, orders))
+    table.overwrite(rows("A"), BY_EVENT_DATE)
+    with Supervisor() as supervisor:
+        supervisor.start(medallion.refine(timed_lake))
+        supervisor.wait_until_idle()
+        table.overwrite(rows("B"), BY_EVENT_DATE)
+        table.append(rows("C"))
+        compact(table)
+        table.append(rows("D"))
+        supervisor.wait_until_idle()
+    assert values(timed_lake.stream_silver.read(), "order_id") == list("ABCD")
+
+
+def test_a_backlog_of_many_files_out_of_order_loses_no_event_under_the_default_pacing(lake):
+    for hour in range(20, 0, -1):
+        land(lake.stream_landing, [event(f"O{hour}", time=f"{hour:02}:00")])
+    assert medallion.run_stages(lake.with_settings(streaming=StreamSettings()), until_idle=True) == "caught_up"
+    assert lake.stream_bronze.read().select("ingest_ts").distinct().count() == 3
+    assert lake.stream_silver.read().count() == 20
+
+
+def test_the_files_of_a_micro_batch_do_not_grow_with_the_shuffle_partitions(lake, feed):
+    feed.deliver(*(event(f"O{no}", time=f"2025-03-1{no % 2}") for no in range(400)))
+    lake.spark.conf.set("spark.sql.shuffle.partitions", 32)
+    try:
+        drain(medallion.refine(lake, feed.stream))
+    finally:
+        lake.spark.conf.set("spark.sql.shuffle.partitions", 8)
+    files = Counter(file.parent for file in data_files(lake.stream_silver.path))
+    assert len(files) == 2 and max(files.values()) <= lake.settings.streaming.files_per_partition
+
+
+def test_on_a_cluster_silver_keeps_its_memory_in_rocksdb_across_a_restart(lake, feed, monkeypatch):
+    monkeypatch.setattr(session, "runs_on_one_machine", lambda _: False)
+    for orders in ("AB", "BC"):
+        feed.deliver(*map(event, orders))
+        query = medallion.refine(lake, feed.stream).start()
+        query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert values(lake.stream_silver.read(), "order_id") == list("ABC")
+
+
+def test_a_fast_clock_changes_no_alert_and_no_order_when_the_lead_is_limited(lake, feed):
+    lake = lake.with_settings(streaming=StreamSettings(trigger_seconds=None, lead_minutes=5))
+    stages = [define(lake, feed.stream) for define in (alert_unpaid_orders, windows.publish_reach, track_orders)]
+    feed.deliver(event("PAID"), event("PAID", "returned", "2035-01-01", ingest_ts=at("12:00")))
+    drain(*stages)
+    feed.deliver(event("PAID", "paid", "12:20"), event("NEVER", time="12:21"), event("X", "shipped", "14:00"))
+    drain(*stages)
+    assert values(lake.unpaid_alerts.read(), "order_id") == ["NEVER"]
+    assert values(lake.window_reach.read(), "approx_orders") == [1, 2]
+    assert values(lake.current_orders.read(), "status") == ["paid", "placed", "shipped"]
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     rows = spark.range(30_000, numPartitions=1).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     thinned = thin_repeats(rows, ["key"])

@@ -2,9 +2,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderlake.plans import compaction
 from orderlake.plans.compaction import RowCountMismatch, compact
 from orderlake.schemas import BY_EVENT_DATE
+from orderlake.sources import tables
+from orderlake.sources.layout import Buckets
 from orderlake.sources.tables import Table, TableNotFound, WriteRefused
 from orderlake.streaming.sinks import append_to
 from orderlake.streaming.supervisor import drain
@@ -105,73 +106,78 @@ def test_compaction_leaves_one_file_per_small_partition(table, numbers):
     before = bag(table.read())
     compact(table)
     assert bag(table.read()) == before
-    assert len(data_files(table.location())) == 3
+    assert len(data_files(table.path)) == 3
 
 
 def test_compaction_never_makes_more_files_than_there_were(spark, table):
     table.overwrite(spark.range(2000, numPartitions=3))
     compact(table, target_file_bytes=1)
-    assert table.read().count() == 2000 and len(data_files(table.location())) <= 3
+    assert table.read().count() == 2000 and len(data_files(table.path)) <= 3
 
 
 def test_compaction_keeps_the_old_files_if_rows_were_appended_meanwhile(table, numbers, monkeypatch):
     table.overwrite(numbers, ["part"])
-    overwrite = Table.overwrite
+    rewrite = Table.rewrite
 
-    def append_after_the_rewrite(self, *arguments, check, **options):
-        overwrite(self, *arguments, check=lambda rewritten: (self.append(numbers), check(rewritten)), **options)
+    def append_after_the_rewrite(self, rows, check):
+        rewrite(self, rows, check=lambda rewritten: (self.append(numbers), check(rewritten)))
 
-    monkeypatch.setattr(Table, "overwrite", append_after_the_rewrite)
+    monkeypatch.setattr(Table, "rewrite", append_after_the_rewrite)
     with pytest.raises(RowCountMismatch):
         compact(table)
     assert table.read().count() == 12
 
 
-@pytest.fixture
-def stream_in(lake, tmp_path, table):
-    """A function that streams each of the given orders into the table, in a micro-batch of its own."""
+def test_a_table_that_a_stream_appends_to_is_neither_compacted_nor_overwritten(lake, tmp_path, table):
     feed = Feed(lake.spark, tmp_path)
+    feed.deliver(event())
+    drain(append_to(lake, "writer", feed.stream, table, BY_EVENT_DATE))
+    for change in (lambda: compact(table), lambda: table.overwrite(table.read())):
+        with pytest.raises(WriteRefused, match="written by a stream"):
+            change()
+    assert table.read().count() == 1
 
-    def deliver(orders):
-        for order in orders:
-            feed.deliver(event(order))
-            drain(append_to(lake, "writer", feed.stream, table, BY_EVENT_DATE))
 
-    return deliver
+def test_a_named_partition_without_new_rows_is_emptied(table, numbers):
+    table.overwrite(numbers, ["part"], Buckets("id", 2))
+    partitions = table.partitions_of(numbers.where("part IS NULL OR id = 4"))
+    table.replace_partitions(table.read(partitions).where("id = 1"), partitions)
+    assert values(table.read(), "id") == values(table.spark.read.parquet(table.path), "id") == [1, 2, 5]
 
 
-def test_streams_write_and_read_a_table_across_its_compactions(lake, table, stream_in):
-    for orders in ("ABC", "DE"):
-        stream_in(orders)
-        compact(table)
-        drain(append_to(lake, "reader", table.read_stream(), lake.stream_silver))
-    assert values(table.read(), "order_id") == values(lake.stream_silver.read(), "order_id") == list("ABCDE")
-    assert bag(table.read()) == bag(lake.stream_silver.read())
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, table):
+    table.overwrite(spark.range(400), buckets=Buckets("id", 8))
+    found = table.read_buckets_of(spark.range(7, 8))
+    assert 7 in values(found, "id") and found.select("_metadata.file_path").distinct().count() == 1
 
 
-def test_batch_readers_do_not_open_the_files_that_a_compaction_covers(table, stream_in):
-    stream_in("AB")
-    covered = data_files(table.path)
-    stream_in("C")
-    compact(table)
-    for file in covered:
-        file.write_bytes(b"spoilt on purpose for the test")
-    assert values(table.read(), "order_id") == list("ABC")
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_any_reader_finds_just_the_latest_rows_at_the_tables_path(spark, tmp_path, numbers, table_format):
+    table = Table(spark, str(tmp_path / "numbers"), table_format)
+    for rows in (numbers, numbers.where("id > 3"), numbers.where("id > 9"), numbers):
+        table.overwrite(rows, ["part"])
+        compact(table)
+        assert values(spark.read.load(table.path, table_format), "id", "part") == values(rows, "id", "part")
+    assert not list((tmp_path / "numbers.meta").rglob(f"*.{table_format}"))
 
-    files = data_files(table.path)
-    compact(table)
-    assert data_files(table.path) == files and len(files) == 4
 
+@pytest.mark.parametrize("whole", [True, False])
+def test_a_swap_that_stops_midway_loses_nothing(table, numbers, monkeypatch, whole):
+    table.overwrite(numbers, ["part"])
+    write = tables._write
 
-def test_a_stopped_compaction_of_a_streamed_table_neither_loses_nor_doubles_rows(table, stream_in, monkeypatch):
-    def stop(*_):
+    def lose_a_partition_and_stop(rows, layout, path, *arguments):
+        if path != table.path:
+            return write(rows, layout, path, *arguments)
+        numbers.select("id").limit(0).write.parquet(f"{path}/part=1", mode="overwrite")
         raise InterruptedError
 
-    stream_in("ABC")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(compaction, "_confirm_counts", stop)
-        compact(table)
-    assert values(table.read(), "order_id") == list("ABC")
-    stream_in("D")
-    compact(table)
-    assert values(table.read(), "order_id") == list("ABCD")
+        patch.setattr(tables, "_write", lose_a_partition_and_stop)
+        if whole:
+            table.overwrite(table.read().where("id <> 1"), ["part"])
+        table.replace_partitions(table.read().where("id = 4"))
+    assert values(table.read(), "id") == [0, 2, 3, 4, 5]
+
+    table.append(numbers.where("id = 0"))
+    assert values(table.spark.read.parquet(table.path), "id") == [0, 0, 2, 3, 4, 5]
