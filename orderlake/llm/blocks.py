@@ -10,7 +10,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 BLOCK_BYTES = 4 << 20
 
@@ -41,16 +40,29 @@ def text_blocks(
             yield batch.slice(start, end - start)
 
 
-def hash_words(texts: pa.Array) -> Hashes:
-    """Hash the runs between ASCII white space. The texts must not be null."""
-    pieces = pc.ascii_split_whitespace(texts)
-    coded = pieces.flatten().dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    codes = coded.indices.to_numpy()
-    is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
-    owners = np.repeat(np.arange(len(texts)), pieces.value_lengths().to_numpy())
-    return Hashes(hashes[codes[is_word]], np.bincount(owners[is_word], minlength=len(texts)))
+def hash_words(texts: pa.Array, *, ascii_lower: bool = False) -> Hashes:
+    """Hash the runs between ASCII white space, eight bytes at a time. The texts must not be null."""
+    # The added spaces part the texts, and let eight bytes be read from any place in a word.
+    spaced = pc.binary_join_element_wise(texts.cast(pa.string()), " " * 8, "")
+    bounds = np.frombuffer(spaced.buffers()[1], np.int32, len(spaced) + 1)
+    data = np.frombuffer(spaced.buffers()[2], np.uint8, bounds[-1])
+    if ascii_lower:
+        data = data + (data - np.uint8(ord("A")) < 26) * np.uint8(ord("a") - ord("A"))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def hash_pieces(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        beyond_the_word = 8 * np.maximum(8 - bytes_left, 0)
+        return combine(bytes_left.view(np.uint64), eight_bytes[places] << beyond_the_word.view(np.uint64))
+
+    hashes = hash_pieces(starts, lengths)
+    long_words = np.flatnonzero(lengths > 8)
+    further_pieces = (lengths[long_words] - 1) >> 3
+    owners, skipped = np.repeat(long_words, further_pieces), 8 * (_count_up(further_pieces) + 1)
+    np.add.at(hashes, owners, hash_pieces(starts[owners] + skipped, lengths[owners] - skipped))
+    return Hashes(hashes, np.diff(np.searchsorted(edges, bounds)) // 2)
 
 
 def hash_windows(words: Hashes, width: int) -> Hashes:
@@ -76,9 +88,12 @@ _GOLDEN_RATIO, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix in which every input bit affects every output bit."""
-    values = (values ^ (values >> 30)) * _FIRST_MIX
-    values = (values ^ (values >> 27)) * _SECOND_MIX
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= _FIRST_MIX
+    mixed ^= mixed >> 27
+    mixed *= _SECOND_MIX
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -102,6 +117,26 @@ def listed_by(key: str, keys: np.ndarray, /, **columns: np.ndarray) -> pa.Record
     return pa.record_batch({key: keys[order[starts]].astype(np.int64), **lists})
 
 
+def packed_by(key: str, keys: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """Like :func:`listed_by`, with each list as its bytes. Spark passes those on without looking at every value."""
+    rows = listed_by(key, keys, **columns)
+
+    def as_bytes(lists: pa.ListArray) -> pa.Array:
+        offsets = lists.offsets.to_numpy() * np.int32(lists.type.value_type.byte_width)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), lists.values.buffers()[1]])
+
+    return pa.record_batch({key: rows[key], **{name: as_bytes(rows[name]) for name in columns}})
+
+
+def unpacked(table: pa.Table, column: str, dtype: type) -> np.ndarray:
+    """All values of a packed column end to end."""
+    packs = table[column].combine_chunks().cast(pa.large_binary())
+    if not len(packs):
+        return np.empty(0, dtype)
+    offsets = np.frombuffer(packs.buffers()[1], np.int64)[packs.offset :]
+    return np.frombuffer(packs.buffers()[2][offsets[0] : offsets[len(packs)]], dtype)
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Deal hashes out by their upper half, in the narrowest type, which sorts fastest."""
     return (((hashes >> 32) * np.uint64(buckets)) >> 32).astype(np.min_scalar_type(buckets))

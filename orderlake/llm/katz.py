@@ -25,12 +25,18 @@ from orderlake.llm.blocks import bucket_of, listed_by
 from orderlake.llm.frames import group_count, stored
 from orderlake.llm.ngrams import count_ngrams
 from orderlake.llm.text import or_empty
+from orderlake.session import tuned
 from orderlake.sources.scratch import new_work_folder, passing_work_folder
 
-ENTRY_LISTS = "grams array<long>, counts array<long>, backoffs array<double>"
-
+_ENTRY_LISTS = "grams array<long>, counts array<long>, backoffs array<double>"
 _ENTRIES_PER_SHARD = 250_000
 _BATCHES_PER_ROW = 64
+_FOR_NARROW_ROWS = {
+    # The row limit bounds a batch of three numbers, so Spark need not measure it again after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Join without sorting where adaptive execution has measured every partition of one side to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 # Counts above this are reliable, and Good-Turing leaves them alone.
 _MOST_DISCOUNTED = 5
 # Even a reliable count gives up this much, so that no context rules out all the words that it has not seen.
@@ -92,8 +98,9 @@ class KatzModel:
             vocabulary_size = sum(row.n_grams for row in spectrum if row.order == 1)
             tables = _Tables(counts.where(F.isnotnull("gram")), discounts, train_tokens, texts.count())
             shards = group_count(spark, counts.count(), _ENTRIES_PER_SHARD)
-            for n in range(order + 1):
-                stored(_listed_by_shard(tables.entries(n), shards), f"{path}/entries/order={n}")
+            with tuned(spark, _FOR_NARROW_ROWS):
+                for n in range(order + 1):
+                    stored(_listed_by_shard(tables.entries(n), shards), f"{path}/entries/order={n}")
 
         summary = spark.range(1, numPartitions=1).select(
             F.lit(shards).alias("shards"),
@@ -106,7 +113,7 @@ class KatzModel:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
-        table = spark.read.schema(f"shard long, {ENTRY_LISTS}, order int").parquet(f"{path}/entries")
+        table = spark.read.schema(f"shard long, {_ENTRY_LISTS}, order int").parquet(f"{path}/entries")
         return cls(table, **spark.read.parquet(f"{path}/summary").first().asDict())
 
     def entries(self) -> DataFrame:
@@ -140,7 +147,7 @@ def _listed_by_shard(entries: DataFrame, shards: int) -> DataFrame:
             shard = bucket_of(grams.view(np.uint64), shards)
             yield listed_by("shard", shard, grams=grams, counts=counts, backoffs=backoffs)
 
-    return entries.mapInArrow(gather, f"shard long, {ENTRY_LISTS}")
+    return entries.mapInArrow(gather, f"shard long, {_ENTRY_LISTS}")
 
 
 @dataclass(frozen=True)

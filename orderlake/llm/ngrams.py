@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderlake.llm import blocks
@@ -20,7 +19,7 @@ from orderlake.llm.frames import group_count, stored, total_bytes
 EMPTY_CONTEXT = 0
 _END_TOKEN = 0xE0D0E0D0E0D0E0D0
 _TEXT_BYTES_PER_BUCKET = 4 << 20
-_DEALT_SCHEMA = "bucket long, contexts array<long>, suffixes array<long>, counts array<int>, order int"
+_DEALT_SCHEMA = "bucket long, contexts binary, suffixes binary, counts binary, order int"
 _COUNT_SCHEMA = "order int, gram long, context long, suffix long, count long, n_grams long"
 
 
@@ -33,7 +32,7 @@ class Ngrams(NamedTuple):
 
 
 def tokens_of(texts: pa.Array) -> blocks.Hashes:
-    return blocks.padded(blocks.hash_words(pc.ascii_lower(texts)), _END_TOKEN, 1)
+    return blocks.padded(blocks.hash_words(texts, ascii_lower=True), _END_TOKEN, 1)
 
 
 def ngrams_of(tokens: blocks.Hashes, max_order: int) -> list[Ngrams]:
@@ -61,9 +60,9 @@ def count_ngrams(texts: DataFrame, max_order: int, min_count: int, passes: int,
 
     def add_up(bucket: pa.Table) -> pa.Table:
         order = bucket["order"][0].as_py()
-        contexts, suffixes = (blocks.unlisted(bucket, name).view(np.uint64) for name in ("contexts", "suffixes"))
+        contexts, suffixes = (blocks.unpacked(bucket, name, np.uint64) for name in ("contexts", "suffixes"))
         grams = blocks.combine(contexts, suffixes)
-        places, counts = _totals(grams, blocks.unlisted(bucket, "counts").astype(np.int64))
+        places, counts = _totals(grams, blocks.unpacked(bucket, "counts", np.int32).astype(np.int64))
         is_listed = counts >= (min_count if order > 1 else 1)
         hashes = {"gram": grams, "context": contexts, "suffix": suffixes}
         listed = {name: blocks.signed(values[places[is_listed]]) for name, values in hashes.items()}
@@ -76,11 +75,11 @@ def count_ngrams(texts: DataFrame, max_order: int, min_count: int, passes: int,
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks.text_blocks(batches, "text"):
                 for order, (grams, contexts, suffixes) in enumerate(ngrams_of(tokens_of(block["text"]), max_order), 1):
-                    in_part = np.flatnonzero(grams.astype(np.uint32) % passes == part)
+                    in_part = np.flatnonzero(grams.astype(np.uint16) * np.uint32(passes) >> 16 == part)
                     places, counts = _totals(grams[in_part], np.ones(len(in_part), np.int32))
                     sent = in_part[places]
                     lists = {"contexts": contexts[sent], "suffixes": suffixes[sent], "counts": counts}
-                    rows = blocks.listed_by("bucket", blocks.bucket_of(grams[sent], buckets), **lists)
+                    rows = blocks.packed_by("bucket", blocks.bucket_of(grams[sent], buckets), **lists)
                     yield rows.append_column("order", pa.array(np.full(len(rows), order, np.int32)))
 
         dealt = texts.mapInArrow(deal, _DEALT_SCHEMA)

@@ -12,15 +12,18 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import blocks
 from orderlake.llm.frames import group_count, stored, total_bytes
-from orderlake.llm.katz import ENTRY_LISTS, KatzModel
-from orderlake.llm.ngrams import Ngrams, ngrams_of, tokens_of
+from orderlake.llm.katz import KatzModel
+from orderlake.llm.ngrams import EMPTY_CONTEXT, ngrams_of, tokens_of
 from orderlake.llm.text import indexes, or_empty
 
+_ENTRY_TYPES = {"grams": np.int64, "counts": np.int64, "backoffs": np.float64}
+
 
 def score_documents(documents: DataFrame, model: KatzModel, passes: int = 4) -> DataFrame:
     """One row for each document row, with the base-10 logarithm of its text's probability.
@@ -57,31 +60,33 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int) -> DataFrame:
         markers = np.arange(len(discounts), dtype=np.uint64)
         wanted = np.sort(np.concatenate([markers, *(level.grams for level in ngrams)]))
         wanted = wanted[blocks.run_starts(wanted)]
-        rows = blocks.listed_by("shard", blocks.bucket_of(wanted, shards), grams=wanted)
+        rows = blocks.packed_by("shard", blocks.bucket_of(wanted, shards), grams=wanted)
         return pa.table(rows.append_column("asker", pa.repeat(block["block"][0], len(rows))))
 
     def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, entries = tokens_of(block["text"].combine_chunks()), _Entries(answers)
-        ngrams, owners = ngrams_of(tokens, len(discounts)), tokens.owners()
-        word_counts = entries.counts[entries.find(ngrams[0].grams)]
+        entries = _Entries(*(blocks.unpacked(answers, name, dtype) for name, dtype in _ENTRY_TYPES.items()))
+        tokens = tokens_of(block["text"].combine_chunks())
+        firsts = np.cumsum(tokens.sizes) - tokens.sizes
+        places = [entries.find(level.grams) for level in ngrams_of(tokens, len(discounts))]
+        word_counts = entries.counts[places[0]]
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "copies": block["copies"],
                 "n_tokens": tokens.sizes,
-                "n_known": np.bincount(owners[word_counts > 0], minlength=len(block)),
-                "base_score": np.bincount(owners, np.log10((word_counts + 1) / smoothed_total)),
-                "score": np.bincount(owners, np.log10(_probabilities(ngrams, entries, discounts))),
+                "n_known": np.add.reduceat(word_counts > 0, firsts, dtype=np.int64),
+                "base_score": np.add.reduceat(np.log10((word_counts + 1) / smoothed_total), firsts),
+                "score": np.add.reduceat(np.log10(entries.probabilities(places, firsts, discounts)), firsts),
             }
         )
 
     # Both steps read the same shuffle. Repeated rows are counted first, so that they cannot swell a block.
     distinct = texts.repartition("block").groupBy("block", "doc_id", "text").agg(F.count("*").alias("copies"))
-    questions = distinct.groupBy("block").applyInArrow(ask, "shard long, grams array<long>, asker long")
+    questions = distinct.groupBy("block").applyInArrow(ask, "shard long, grams binary, asker long")
     asked = questions.withColumn("replica", F.pmod(F.hash("asker"), F.lit(replicas)))
     listed = model.table.drop("order").withColumn("replica", F.explode(indexes(F.lit(replicas))))
     shards = asked.groupBy("shard", "replica").cogroup(listed.groupBy("shard", "replica"))
-    answers = shards.applyInArrow(_answer, f"asker long, {ENTRY_LISTS}")
+    answers = shards.applyInArrow(_answer, "asker long, grams binary, counts binary, backoffs binary")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, copies long, n_tokens long, n_known long, base_score double, score double"
     return distinct.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(evaluate, schema)
@@ -90,30 +95,40 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int) -> DataFrame:
 class _Entries:
     """Some of a model's entries. A last one, at place -1, stands for all that are absent: count 0 and weight 1."""
 
-    def __init__(self, rows: pa.Table) -> None:
-        self._grams = pd.Index(blocks.unlisted(rows, "grams"))
-        self.counts = np.append(blocks.unlisted(rows, "counts"), 0)
-        self.backoffs = np.append(blocks.unlisted(rows, "backoffs"), 1.0)
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, backoffs: np.ndarray) -> None:
+        self._grams = pd.Index(grams)
+        self.counts = np.append(counts, 0)
+        self.backoffs = np.append(backoffs, 1.0)
 
     def find(self, grams: np.ndarray) -> np.ndarray:
         return self._grams.get_indexer(blocks.signed(grams))
 
+    def probabilities(
+        self, places: Sequence[np.ndarray], firsts: np.ndarray, discounts: Sequence[Sequence[float]]
+    ) -> np.ndarray:
+        """Each token's probability under the highest order given, which backs off to the orders before it.
+
+        ``places`` has for each order the entry of the n-gram that ends with each token. The context of a token is thus
+        the shorter n-gram of the token before, unless it is among the ``firsts`` of their texts.
+        """
+        *lower, own = places
+        if lower:
+            contexts, backed_off = np.roll(lower[-1], 1), self.probabilities(lower, firsts, discounts)
+            contexts[firsts] = self.find(np.array([len(lower)]))
+        else:
+            contexts, backed_off = self.find(np.array([EMPTY_CONTEXT])), np.ones(len(own))
+        backed_off *= self.backoffs[contexts]
+        counts = self.counts[own]
+        discounted = counts - np.take(discounts[len(lower)], counts - 1, mode="clip")
+        return np.where(counts > 0, discounted / np.maximum(self.counts[contexts], 1), backed_off)
+
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    entries, grams = _Entries(shard), blocks.unlisted(questions, "grams")
-    askers = np.repeat(questions["asker"].to_numpy(), questions["grams"].combine_chunks().value_lengths().to_numpy())
+    entries = _Entries(*(blocks.unlisted(shard, name) for name in _ENTRY_TYPES))
+    grams = blocks.unpacked(questions, "grams", np.int64)
+    askers = np.repeat(questions["asker"].to_numpy(), pc.binary_length(questions["grams"]).to_numpy() // grams.itemsize)
     places = entries.find(grams)
-    is_listed = places >= 0
-    places = places[is_listed]
-    found = {"grams": grams[is_listed], "counts": entries.counts[places], "backoffs": entries.backoffs[places]}
-    return pa.table(blocks.listed_by("asker", askers[is_listed], **found))
-
-
-def _probabilities(ngrams: Sequence[Ngrams], entries: _Entries, discounts: Sequence[Sequence[float]]) -> np.ndarray:
-    """Each token's probability under the highest order given, which backs off to the orders before it."""
-    if not ngrams:
-        return np.ones(1)
-    counts, contexts = entries.counts[entries.find(ngrams[-1].grams)], entries.find(ngrams[-1].contexts)
-    backed_off = entries.backoffs[contexts] * _probabilities(ngrams[:-1], entries, discounts[:-1])
-    discounted = counts - np.take(discounts[-1], counts - 1, mode="clip")
-    return np.divide(discounted, entries.counts[contexts], out=backed_off, where=counts > 0)
+    listed = np.flatnonzero(places >= 0)
+    places = places[listed]
+    found = {"grams": grams[listed], "counts": entries.counts[places], "backoffs": entries.backoffs[places]}
+    return pa.table(blocks.packed_by("asker", askers[listed], **found))
