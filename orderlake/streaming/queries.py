@@ -58,7 +58,7 @@ def supervised_stop(spark: SparkSession, archive: str, deadline_seconds: float |
 
     Returns one row per stage, with the reason for the stop and the rows that the stage had stored by then.
     """
-    lake = Lakehouse.scratch(spark, Settings(streaming=StreamSettings(trigger_seconds=0.1, files_per_trigger=None)))
+    lake = Lakehouse.scratch(spark, Settings(streaming=StreamSettings(trigger_seconds=0.1)))
     landing.restore_lines(read(spark, archive, "stream_lines"), lake.stream_landing)
     reason = medallion.run_stages(lake, deadline_seconds, until_idle=True)
     tables = {"bronze": lake.stream_bronze, "silver": lake.stream_silver, "gold": lake.stream_kpis}

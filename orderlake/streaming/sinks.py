@@ -59,7 +59,8 @@ def keep_complete(lake: Lakehouse, name: str, aggregate: DataFrame, table: Table
     A read that is under way at that moment fails, so copy the table before working on it for longer than a trigger.
     """
     table.create_if_absent(aggregate.schema)
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda result, _: table.rewrite(result))
+    gathered = aggregate.repartition(lake.settings.streaming.files_per_partition)
+    writer = gathered.writeStream.outputMode("complete").foreachBatch(lambda result, _: table.rewrite(result))
     return Stage(lake, name, writer)
 
 
