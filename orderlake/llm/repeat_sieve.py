@@ -9,10 +9,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderlake.llm.blocks import bucket_of, hash_windows, hash_words, listed_by, scramble, text_blocks, unlisted
-from orderlake.llm.frames import group_count, total_bytes
+from orderlake.llm import blocks
+from orderlake.llm.frames import group_count, stored, total_bytes
 
 # A bucket then holds about a million 32-bit fingerprints, and one unique window in 4,000 slips through.
 _TEXT_BYTES_PER_BUCKET = 6 << 20
@@ -20,23 +19,29 @@ _KNOWN_REPEAT = 0
 
 
 def possible_repeats(texts: DataFrame, width: int) -> DataFrame:
-    """For rows of a long ``key`` and a ``text``, both not null: each key with the sorted ``starts`` that may repeat.
+    """For rows of a long ``key`` and a ``text``, both not null: the runs of window starts that may repeat.
 
-    Texts that share a key share their starts. Keys without any are left out.
+    Each key that has any comes once, with the ``firsts`` and ``lasts`` of its runs. Texts that share a key share them.
     """
     buckets = group_count(texts.sparkSession, total_bytes(texts), _TEXT_BYTES_PER_BUCKET)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
+        for block in blocks.text_blocks(batches, "text"):
             yield from _fingerprints(block, width, buckets)
 
-    return (
+    def sift(bucket: pa.Table) -> pa.Table:
+        fingerprints = blocks.unpacked(bucket, "fingerprints", np.int32)
+        passes = _twins(fingerprints)[0] | (fingerprints == _KNOWN_REPEAT)
+        keys, starts = (values[passes] for values in _places(bucket))
+        return pa.table(blocks.packed_by("bucket", _bucket_of_key(keys, buckets), keys=keys, starts=starts))
+
+    return stored(
         texts.select("key", "text")
-        .mapInArrow(deal, "bucket long, fingerprints array<int>, keys array<long>, starts array<int>")
+        .mapInArrow(deal, "bucket long, fingerprints binary, keys binary, starts binary")
+        .groupBy("bucket")
+        .applyInArrow(sift, "bucket long, keys binary, starts binary")
         .groupBy("bucket")
-        .applyInArrow(_coinciding, "key long, starts array<int>")
-        .groupBy("key")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("starts")))).alias("starts"))
+        .applyInArrow(_runs, "key long, firsts array<int>, lasts array<int>")
     )
 
 
@@ -45,31 +50,33 @@ def _fingerprints(block: pa.RecordBatch, width: int, buckets: int) -> Iterator[p
 
     The windows that repeat within the block are settled already. They travel by their text's key instead.
     """
-    windows = hash_windows(hash_words(block["text"]), width)
+    windows = blocks.hash_windows(blocks.hash_words(block["text"]), width)
     keys, starts = block["key"].to_numpy()[windows.owners()], windows.positions().astype(np.int32)
     has_twin, is_spare = _twins(windows.values)
 
-    sent = windows.values[~is_spare]
-    yield listed_by(
-        "bucket",
-        bucket_of(sent, buckets),
-        fingerprints=sent.astype(np.int32),
-        keys=keys[~is_spare],
-        starts=starts[~is_spare],
-    )
-    yield listed_by(
-        "bucket",
-        bucket_of(scramble(keys[has_twin].view(np.uint64)), buckets),
-        fingerprints=np.full(has_twin.sum(), _KNOWN_REPEAT, np.int32),
-        keys=keys[has_twin],
-        starts=starts[has_twin],
-    )
+    def send(chosen: np.ndarray, to: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
+        return blocks.packed_by("bucket", to, fingerprints=fingerprints, keys=keys[chosen], starts=starts[chosen])
+
+    distinct = windows.values[~is_spare]
+    yield send(~is_spare, blocks.bucket_of(distinct, buckets), distinct.astype(np.int32))
+    yield send(has_twin, _bucket_of_key(keys[has_twin], buckets), np.full(has_twin.sum(), _KNOWN_REPEAT, np.int32))
+
+
+def _runs(bucket: pa.Table) -> pa.Table:
+    keys, starts = _places(bucket)
+    order = np.lexsort((starts, keys))
+    keys, starts = keys[order], starts[order]
+    breaks = np.flatnonzero((keys[1:] != keys[:-1]) | (np.diff(starts) > 1))
+    firsts, lasts = np.append(0, breaks + 1), np.append(breaks, len(keys) - 1)
+    return pa.table(blocks.listed_by("key", keys[firsts], firsts=starts[firsts], lasts=starts[lasts]))
+
+
+def _places(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return blocks.unpacked(bucket, "keys", np.int64), blocks.unpacked(bucket, "starts", np.int32)
 
 
-def _coinciding(bucket: pa.Table) -> pa.Table:
-    fingerprints = unlisted(bucket, "fingerprints")
-    passes = _twins(fingerprints)[0] | (fingerprints == _KNOWN_REPEAT)
-    return pa.table(listed_by("key", unlisted(bucket, "keys")[passes], starts=unlisted(bucket, "starts")[passes]))
+def _bucket_of_key(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return blocks.bucket_of(blocks.scramble(keys.view(np.uint64)), buckets)
 
 
 def _twins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -70,12 +70,9 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
 def _walks(texts: DataFrame, width: int) -> DataFrame:
     """The longest stretches of each text whose edges all may repeat. A unique edge is part of no repeated path."""
     keyed = texts.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), "text_hash"))
-    starts = F.col("starts")
-    firsts = F.filter(starts, lambda start, place: ~F.get(starts, place - 1).eqNullSafe(start - 1))
-    lasts = F.filter(starts, lambda start, place: ~F.get(starts, place + 1).eqNullSafe(start + 1))
 
     def stretches(tokens: Column) -> Column:
-        return F.zip_with(firsts, lasts, lambda first, last: _span(tokens, first, last + width))
+        return F.zip_with("firsts", "lasts", lambda first, last: _span(tokens, first, last + width))
 
     sieved = keyed.join(possible_repeats(keyed, width), "key")
     found = sieved.select(*DOCUMENT, F.inline(let(words("text"), stretches)))
