@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.blocks import signed, text_blocks
 from orderlake.llm.components import connected_components
 from orderlake.llm.frames import boxed, stored, unboxed
+from orderlake.llm.prefix_filter import across_classes, other_pairs, pairs_with_centre, rare_passages, with_centres
 from orderlake.llm.probminhash import band_hashes, probability_jaccard, signatures, weighted_shingles
 from orderlake.llm.text import digest, or_empty
 from orderlake.operators.joins import join_groups
@@ -143,75 +144,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return sides.mapInArrow(verify, "node long, other long")
 
 
-def _across_classes(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """Aggregate labelled rows by ``key``, and keep the groups that reach into more than one class."""
-    groups = rows.groupBy(key).agg((F.min("label") != F.max("label")).alias("is_mixed"), *measures)
-    return groups.where("is_mixed").drop("is_mixed")
-
-
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    return join_groups(members, _across_classes(members, "bucket"), ["bucket"], "left_semi").select("node")
+    return join_groups(members, across_classes(members, "bucket"), ["bucket"], "left_semi").select("node")
 
 
 def _with_hidden_links(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add every link that joins two classes among ``texts``.
 
-    If two texts have the shares a and b of their weight in common, their similarity is at most
-    1 / (1 + (1/a - 1) + (1/b - 1)). A linked pair therefore has a passage on which their gaps add up to little enough.
-    The holder with the least gap is tried first, as the others are most likely copies of it. Only texts that even it
-    leaves outside its class are then paired with the rest.
+    A passage's centre is tried first, as its other holders are most likely copies of that. Only those that even the
+    centre leaves outside its class need any further look.
     """
-    allowance = 1 / similarity.threshold - 1 + _ROUNDING
-    holders = _rarest_passages(texts, similarity.shingle_words).where(F.col("gap") <= allowance)
-
-    def still_open(rows: DataFrame) -> DataFrame:
-        centres = _across_classes(rows, "passage", F.min(F.struct("gap", "node", "label")).alias("centre"))
-        joined = join_groups(rows, centres, ["passage"])
-        return stored(joined.where(F.col("gap") + F.col("centre.gap") <= allowance))
+    threshold = similarity.threshold
 
     def merged(known: DataFrame, pairs: DataFrame) -> DataFrame:
         links = stored(_verified(pairs, texts, similarity))
         return known if links.isEmpty() else connected_components(known.union(links))
 
-    is_outsider = F.col("label") != F.col("centre.label")
-    holders = still_open(stored(holders))
-    if holders.where(is_outsider).isEmpty():
+    holders = with_centres(stored(rare_passages(texts, similarity.shingle_words, threshold)), threshold)
+    if holders.where("is_outsider").isEmpty():
         return classes
-    classes = merged(classes, holders.where(is_outsider).select("node", F.col("centre.node").alias("other")))
-
-    holders = still_open(_labelled(holders.drop("centre"), classes))
-    outsiders = holders.where(is_outsider).select("passage", F.struct("gap", "node", "label").alias("outsider"))
-    pairs = (
-        holders.where(F.col("node") != F.col("centre.node"))
-        .join(outsiders, "passage")
-        .where(F.col("gap") + F.col("outsider.gap") <= allowance)
-        .where(~is_outsider | (F.col("label") < F.col("outsider.label")))
-    )
-    return merged(classes, pairs.select("node", F.col("outsider.node").alias("other")))
-
-
-def _rarest_passages(texts: DataFrame, width: int) -> DataFrame:
-    """What each text shares with other classes, as rows of ``node``, ``label``, ``passage`` and ``gap``.
-
-    The shingles that exactly the same texts hold form a passage. Passages are ordered from rare to common. If a is the
-    share of a text's weight in one passage and all later ones, its gap there is 1/a - 1.
-    """
-
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", block_bytes=_BLOCK_BYTES):
-            shingles = weighted_shingles(block["text"], width)
-            owners = shingles.owners()
-            shares = shingles.weights / np.bincount(owners, shingles.weights)[owners]
-            holders = {name: block[name].take(owners) for name in ("node", "label")}
-            yield pa.record_batch({**holders, "shingle": signed(shingles.hashes), "share": shares})
-
-    held = texts.mapInArrow(spell_out, "node long, label long, shingle long, share double")
-    holders = (F.bit_xor(F.xxhash64("node")).alias("passage"), F.count("*").alias("n_holders"))
-    passages = (
-        held.join(stored(_across_classes(held, "shingle", *holders)), "shingle")
-        .groupBy("node", "label", "n_holders", "passage")
-        .agg(F.sum("share").alias("share"))
-    )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "passage")
-    from_here_on = F.sum("share").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return passages.select("node", "label", "passage", (1 / from_here_on - 1).alias("gap"))
+    classes = merged(classes, pairs_with_centre(holders, threshold))
+    return merged(classes, other_pairs(with_centres(_labelled(holders, classes), threshold), threshold))
