@@ -6,6 +6,7 @@ is an expression over one row, so texts are never shuffled.
 """
 
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -100,8 +101,7 @@ def judge_quality(documents: DataFrame, references: DataFrame, limits: QualityLi
     agree. Columns with the names above are replaced, and an empty table stays empty.
     """
     rows = join_groups(boxed(documents, lang=F.col("lang"), text=or_empty("text")), references, ["lang"], "left")
-    # As the output of a generator the measures are computed once, even below a filter on the verdict.
-    measured = rows.select("row", F.inline(F.array(let(words("text"), _measures))))
+    measured = _measured(rows)
 
     n_words = F.col("n_words")
     failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
@@ -133,73 +133,96 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(_sum(terms)))
 
 
-def _measures(tokens: Column) -> Column:
-    text, common = F.col("text"), F.col("common_words")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def _measured(rows: DataFrame) -> DataFrame:
+    """What several measures use is a column of its own: Spark computes that once, and compiles what is no lambda."""
+    text, tokens, lines, common = map(F.col, ("text", "tokens", "lines", "common_words"))
+    listed = rows.withColumn("common_list", F.explode(F.array(F.array_join(common, ","))))
+    prepared = listed.withColumn("tokens", words(text)).withColumns(
+        {
+            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+            "windows": _sorted_windows(tokens),
+            "ranks": F.array_remove(F.transform(tokens, lambda word: F.find_in_set(word, "common_list")), 0),
+        }
+    )
     counts = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.array_join(tokens, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _repeated_words(tokens),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeated_words(tokens, F.col("windows")),
         "n_characters": F.length(text),
         "n_common": F.size(common),
     }
-    character_shares, word_shares = _shares(_character_counts(text)), _shares(_word_counts(tokens, common))
-    return F.struct(
+    word_shares = _shares(_word_counts(F.col("ranks"), F.size(common), F.size(tokens)))
+    character_shares = _shares(_character_counts(text))
+    measures = F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
         jensen_shannon_distance(character_shares, F.col("character_shares")).alias("character_distance"),
         jensen_shannon_distance(word_shares, F.col("word_shares")).alias("word_distance"),
     )
+    # As the output of a generator the measures are not computed again by a filter on the verdict.
+    return prepared.select("row", F.inline(F.array(measures)))
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """Sorting brings equal windows side by side: first all of them as plain numbers, then the suspects as words."""
+def _sorted_windows(tokens: Column) -> Column:
+    """Each window as one number, its hash above its start. Sorting them brings equal windows side by side."""
 
-    def hash_and_start(start: Column) -> Column:
+    def number(start: Column) -> Column:
         window = (tokens[start + step] for step in range(_REPEAT_WINDOW))
-        return F.shiftleft(F.xxhash64(*window), 32).bitwiseOR(start)
+        return F.shiftleft(F.xxhash64(*window), 32).bitwiseOR(F.zeroifnull(start))
+
+    return F.sort_array(F.transform(indexes(F.size(tokens) - _REPEAT_WINDOW + 1), number))
+
+
+def _repeated_words(tokens: Column, windows: Column) -> Column:
+    """Only the few windows whose hash has a twin are spelled out, and compared as words."""
 
     def spelled_out(number: Column) -> Column:
         start = number.bitwiseAND(2**32 - 1).cast("int")
         window = F.array_join(between(tokens, start, start + _REPEAT_WINDOW), " ")
         return F.struct(window.alias("words"), start.alias("start"))
 
-    numbers = F.transform(indexes(F.size(tokens) - _REPEAT_WINDOW + 1), hash_and_start)
-    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
-    starts = _with_twins(F.transform(suspects, spelled_out), lambda window: window["words"])["start"]
+    suspects = F.sort_array(F.transform(_twins(windows, lambda number: F.shiftright(number, 32)), spelled_out))
+    starts = let(suspects, lambda ordered: _twins(ordered, lambda window: window["words"]))["start"]
     covered = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose ``key``, by which they sort, another item has too."""
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array that have the same ``key`` as a neighbour."""
 
-    def beside_a_twin(ordered: Column) -> Column:
-        def has_twin(item: Column, place: Column) -> Column:
-            return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
+    def place_if_second(item: Column, place: Column) -> Column:
+        return F.when(key(item) == key(F.get(ordered, place - 1)), place).otherwise(0)
 
-        return F.filter(ordered, has_twin)
+    seconds = F.array_remove(F.transform(ordered, place_if_second), 0)
+    both = let(seconds, lambda places: F.array_union(places, F.transform(places, lambda place: place - 1)))
+    return F.transform(both, lambda place: ordered[place])
 
-    return let(F.sort_array(items), beside_a_twin)
 
+def _character_counts(text: Column) -> Column:
+    """Small ASCII letters and plain spaces are stripped first and in long runs, so the slower passes see little."""
 
-def _character_counts(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
-    """Strip one class after the other. The commonest goes first, so that the later passes see little text."""
+    def counts(rest: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        stripped = let(spaces, lambda n_spaces: F.array(F.length(text) - F.length(rest) - n_spaces, n_spaces))
+        return F.zip_with(_class_sizes(rest, CHARACTER_CLASSES), stripped, lambda n, more: n + F.zeroifnull(more))
+
+    return let(F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", ""), counts)
+
+
+def _class_sizes(text: Column, classes: Sequence[str]) -> Column:
     if not classes:
         return F.array(F.length(text))
     return let(
         F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _character_counts(rest, classes[1:])),
+        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_sizes(rest, classes[1:])),
     )
 
 
-def _word_counts(tokens: Column, common: Column) -> Column:
-    def histogram(hits: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
-        return F.concat(each, F.array(F.size(tokens) - F.size(hits)))
-
-    return let(F.filter(tokens, lambda word: F.array_contains(common, word)), histogram)
+def _word_counts(ranks: Column, n_common: Column, n_words: Column) -> Column:
+    """How often each rank from 1 occurs, and last the number of words that have none."""
+    each = F.transform(indexes(n_common), lambda place: F.size(ranks) - F.size(F.array_remove(ranks, place + 1)))
+    return F.concat(each, F.array(n_words - F.size(ranks)))
 
 
 def _shares(counts: Column) -> Column:
