@@ -39,13 +39,16 @@ class QualityLimits:
 
     A short text's histogram is far from any reference by chance alone. A distance is therefore judged only from a
     minimum length on, and its limit is widened by ``chance_factor`` times the divergence that chance gives.
+
+    Each limit holds for one distance alone, and together their squared shares of the limits must not exceed 1. A menu,
+    which is somewhat odd in both ways, thus goes, while prose that quotes another language or a few numbers stays.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    character_distance: float = 0.3
+    character_distance: float = 0.32
     min_characters_to_judge: int = 200
-    word_distance: float = 0.16
+    word_distance: float = 0.25
     min_words_to_judge: int = 100
     chance_factor: float = 2.0
 
@@ -106,20 +109,20 @@ def judge_quality(documents: DataFrame, references: DataFrame, limits: QualityLi
     n_words = F.col("n_words")
     failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
 
-    def strays(distance: str, limit: float, length: Column, min_length: int, free_bins: Column) -> Column:
+    def strain(distance: str, limit: float, length: Column, min_length: int, free_bins: Column) -> Column:
         by_chance = F.try_divide(free_bins, 8 * math.log(2) * length)
-        too_far = F.col(distance) > F.sqrt(limit**2 + limits.chance_factor * by_chance)
-        return (length >= min_length) & F.coalesce(too_far, F.lit(False))
+        used = F.col(distance) ** 2 / (limit**2 + limits.chance_factor * by_chance)
+        return F.zeroifnull(F.when(length >= min_length, used))
 
-    odd_characters = strays(
+    of_characters = strain(
         "character_distance",
         limits.character_distance,
         F.col("n_characters"),
         limits.min_characters_to_judge,
         F.lit(len(CHARACTER_CLASSES)),
     )
-    odd_words = strays("word_distance", limits.word_distance, n_words, limits.min_words_to_judge, F.col("n_common"))
-    judged = measured.withColumns({"base_failed": failed, "kept": ~(failed | odd_characters | odd_words)})
+    of_words = strain("word_distance", limits.word_distance, n_words, limits.min_words_to_judge, F.col("n_common"))
+    judged = measured.withColumns({"base_failed": failed, "kept": ~failed & (of_characters + of_words <= 1)})
     return unboxed(judged, *BASE_MEASURES, "base_failed", "kept", "character_distance", "word_distance")
 
 

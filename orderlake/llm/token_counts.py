@@ -10,7 +10,6 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from orderlake.llm.blocks import text_blocks
 from orderlake.llm.frames import boxed, stored, unboxed
