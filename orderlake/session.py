@@ -25,6 +25,8 @@ _ON_A_CLUSTER = {
 _ON_ONE_MACHINE = {
     # Opening a local file costs little, so even a small input is worth splitting over the cores.
     "spark.sql.files.openCostInBytes": "512k",
+    # Even a small result can have a file to write for each of many dates, so its shuffle is spread too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Listing a local disk is faster than starting a job that lists it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # On a local disk the default manager starts several processes for each checkpoint file it renames.
