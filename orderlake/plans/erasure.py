@@ -18,7 +18,7 @@ def erase_customers(lake: Lakehouse, requests: DataFrame) -> list[Table]:
 
     Matching ignores case and outer spaces, tabs and no-break spaces. Null, blank, repeated and unknown requests change
     nothing. Only partitions with a match are rewritten, and no earlier copy of them is kept. An erasure that stopped
-    can be run again. The landing files are not touched, so repeat the erasure whenever they are loaded anew.
+    can be run again. The landing files are not touched, so repeat the erasure after every full refresh.
 
     Returns:
         The tables that may still name these customers: those that a stream appends to, and the raw dead letters.

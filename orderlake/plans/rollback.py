@@ -20,7 +20,7 @@ def roll_back_load(lake: Lakehouse, load_date: dt.date) -> DataFrame:
 
     Copies that had lost to a withdrawn one return, and an order may fall back to an earlier event or vanish. Bronze
     changes last, so a rollback that stopped can be run again. The landing files are not touched: take them away too,
-    or the next refresh loads them again.
+    or a later run may load them again.
 
     Returns:
         The change feed, in which ``effect`` says what happened to the event: ``delete``, ``replace`` or ``promote``.

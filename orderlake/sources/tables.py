@@ -116,7 +116,7 @@ class Table:
     def rewrite(
         self, rows: DataFrame, *, check: Callable[[DataFrame], None] | None = None, staged: bool = True
     ) -> None:
-        """Replace all rows and nothing else. Each task writes its rows as it holds them.
+        """Replace all rows but keep the layout, widened if need be. Each task writes its rows as it holds them.
 
         ``check`` is given the staged rows before readers see them, and can raise to keep the old ones. A working
         table that every run writes anew need not be ``staged``.

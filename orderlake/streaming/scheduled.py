@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.lakehouse import Lakehouse
+from orderlake.operators.joins import join_groups
 from orderlake.plans import merge, refresh
 from orderlake.plans.gold import ALL_MARTS
 from orderlake.schemas import BY_EVENT_DATE
+from orderlake.sources.scratch import checkpointed
 from orderlake.streaming.medallion import landed_events
 from orderlake.streaming.sinks import for_each_batch
 from orderlake.streaming.supervisor import drain
@@ -33,7 +35,7 @@ def load_new_files(lake: Lakehouse, load_no: int | None = None) -> None:
         loaded = stored.where(F.col("ingest_ts") == ingest_ts) if batch_id else stored
         new = rows.drop("ingest_ts", *tag)
         if not loaded.isEmpty():
-            new = new.exceptAll(loaded.select(new.columns))
+            new = _missing_from(loaded.select(new.columns), new)
         lake.bronze.append(new.withColumns({"ingest_ts": ingest_ts, **tag}), widen=True)
 
     landed = landed_events(_in_one_batch(lake), lake.batch_landing).withColumns(tag)
@@ -64,6 +66,16 @@ def refresh_incrementally(lake: Lakehouse) -> None:
         rebuild_from(lake.bronze.read())
 
 
+def _missing_from(loaded: DataFrame, landed: DataFrame) -> DataFrame:
+    """The landed rows that are not loaded yet. Rows are compared only in the files whose checksums differ."""
+    # An erasure may have masked customers since they were loaded.
+    checksum = F.sum(F.hash(*landed.drop("customer_id").columns)).alias("checksum")
+    have, want = (rows.groupBy("source_file").agg(F.count("*"), checksum) for rows in (loaded, landed))
+    unfinished = checkpointed(want.subtract(have).select("source_file"))
+    stored, sent = (join_groups(rows, unfinished, ["source_file"], "left_semi") for rows in (loaded, landed))
+    return sent.exceptAll(stored)
+
+
 def _catch_up(lake: Lakehouse, stage: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
     drain(for_each_batch(_in_one_batch(lake), f"{stage}_{lake.bronze.layout().generation}", stream, handle))
 

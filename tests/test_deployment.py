@@ -9,6 +9,7 @@ from orderlake.cli import main
 from orderlake.session import tuned
 from orderlake.settings import read_settings
 from orderlake.sources import scratch
+from tests.support import values
 
 PATHS = '[paths]\nlanding = "{0}/landing"\ntables = "{0}/tables"\ncheckpoints = "{0}/checkpoints"\n'
 
@@ -89,6 +90,19 @@ def test_the_command_line_fails_while_the_layers_disagree(spark, tmp_path, capsy
     assert "silver_events: 36 of 72 wrong" in capsys.readouterr().out
 
 
+def test_the_command_line_erases_customers_and_withdraws_a_load(spark, tmp_path, restored_options):
+    file, requests = str(settings_file(tmp_path)), str(tmp_path / "requests")
+    lake = Lakehouse(spark, *read_settings(file))
+    for command in ("seed", "refresh"):
+        main(["--settings", file, command])
+    lake.bronze.read().select("customer_id").write.parquet(requests)
+    main(["--settings", file, "erase", requests])
+    assert set(values(lake.customer_ltv.read(), "customer_id")) == {"CU-ERASED"}
+
+    main(["--settings", file, "rollback", str(values(lake.bronze.read(), "ingest_ts")[0].date())])
+    assert lake.bronze.read().isEmpty() and lake.daily_sales.read().isEmpty()
+
+
 def test_the_command_line_runs_a_query_over_an_archive(spark, tmp_path, sample_archive, restored_options):
     main(["query", "audits.bronze_column_profile", sample_archive, "--output", str(tmp_path / "profile")])
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 8
