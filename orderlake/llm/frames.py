@@ -12,6 +12,7 @@ from orderlake.sources.scratch import new_work_folder
 # The hash tells apart different texts that were given the same id, or none.
 DOCUMENT = ["doc_id", "text_hash"]
 
+_BITMAP_WORDS = 1 << 18
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     # A stored table is never computed again, so its shuffle files need not wait for a garbage collection.
@@ -53,6 +54,17 @@ def stored(rows: DataFrame, path: str | None = None, mode: str = "errorifexists"
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def probably_among(rows: DataFrame, others: DataFrame, hashed: str) -> DataFrame:
+    """Thin out rows ahead of a join: keep all whose 64-bit column ``hashed`` occurs in ``others``, and a few more.
+
+    Only a bitmap of at most 2 MB is broadcast. The more ``others`` there are, the less it thins.
+    """
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), F.col(hashed).bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+
+
 def total_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(byte_count("text"))).first()[0] or 0
 

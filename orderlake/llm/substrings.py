@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.binding import let
-from orderlake.llm.frames import DOCUMENT, boxed_documents, identified, stored, unboxed
+from orderlake.llm.frames import DOCUMENT, boxed_documents, identified, probably_among, stored, unboxed
 from orderlake.llm.repeat_sieve import possible_repeats
 from orderlake.llm.text import between, digest, indexes, words
 from orderlake.operators.joins import join_groups
@@ -82,9 +82,11 @@ def _walks(texts: DataFrame, width: int) -> DataFrame:
 def _paths(walks: DataFrame, width: int) -> DataFrame:
     """Cut the walks at every junction. Each piece is one occurrence of a path that does not branch."""
     visits = walks.select(*_PLACE, F.inline(let(F.split("passage", " "), lambda tokens: _visits(tokens, width))))
-    junctions = visits.groupBy("node").agg((F.min("turn") != F.max("turn")).alias("branches")).where("branches")
+    nodes = visits.groupBy("node").agg((F.min("turn") != F.max("turn")).alias("branches"))
+    junctions = stored(nodes.where("branches").select("node"))
     cuts = (
-        visits.join(stored(junctions.select("node")), "node", "left_semi")
+        probably_among(visits, junctions, "node")
+        .join(junctions, "node", "left_semi")
         .groupBy(*_PLACE)
         .agg(F.collect_list("step").alias("cuts"))
     )
