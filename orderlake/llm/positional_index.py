@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.frames import DOCUMENT, identified, stored
+from orderlake.llm.frames import DOCUMENT, identified, probably_among, stored
 from orderlake.llm.text import words
 from orderlake.operators.joins import join_groups
 
@@ -19,7 +19,6 @@ MATCH = ["phrase_id", *DOCUMENT, "start"]
 
 _SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 _BYTES_PER_BROADCAST_ROW = 64
-_DOCUMENT_SIEVE_SLOTS = 1 << 20
 
 
 def terms(text: Column | str) -> Column:
@@ -77,13 +76,7 @@ class PositionalIndex:
         rank = F.col("rank")
         starts = search.starts(steps.where(rank == 0))
         starts = stored(search.intersect(starts, steps.where(rank == 1), self.postings))
-        return search.intersect(starts, steps.where(rank > 1), self._near(starts))
-
-    def _near(self, starts: DataFrame) -> DataFrame:
-        """The postings of the documents that have a possible start, and of the few that share a slot with one."""
-        slot = F.pmod("text_hash", F.lit(_DOCUMENT_SIEVE_SLOTS))
-        taken = starts.select(slot.alias("slot")).distinct()
-        return self.postings.join(F.broadcast(taken), slot == F.col("slot"), "left_semi")
+        return search.intersect(starts, steps.where(rank > 1), probably_among(self.postings, starts, "text_hash"))
 
 
 @dataclass(frozen=True)
