@@ -18,6 +18,8 @@ from orderlake.llm.frames import group_count, stored, total_bytes
 # The context of all unigrams. Likewise, the number n stands for n start markers before a text's first token.
 EMPTY_CONTEXT = 0
 _END_TOKEN = 0xE0D0E0D0E0D0E0D0
+_ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+_BLOCK_BYTES = 2 << 20
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _DEALT_SCHEMA = "bucket long, contexts binary, suffixes binary, counts binary, order int"
 _COUNT_SCHEMA = "order int, gram long, context long, suffix long, count long, n_grams long"
@@ -38,11 +40,11 @@ def tokens_of(texts: pa.Array) -> blocks.Hashes:
 def ngrams_of(tokens: blocks.Hashes, max_order: int) -> list[Ngrams]:
     """The unigrams, bigrams and so on. None reaches from one text into the next."""
     first_tokens = np.cumsum(tokens.sizes) - tokens.sizes
-    contexts, suffixes, found = np.full_like(tokens.values, EMPTY_CONTEXT), tokens.values, []
-    for order in range(1, max_order + 1):
-        found.append(Ngrams(blocks.combine(contexts, suffixes), contexts, suffixes))
+    found = [Ngrams(tokens.values, np.broadcast_to(np.uint64(EMPTY_CONTEXT), tokens.values.shape), tokens.values)]
+    for order in range(1, max_order):
         suffixes, contexts = found[-1].grams, np.roll(found[-1].grams, 1)
         contexts[first_tokens] = order
+        found.append(Ngrams(_joined(contexts, suffixes), contexts, suffixes))
     return found
 
 
@@ -50,7 +52,7 @@ def count_ngrams(texts: DataFrame, max_order: int, min_count: int, passes: int,
     """Count all n-grams of a non-null ``text`` column into tables in ``folder``.
 
     Each block of texts sends an n-gram once, with its count, so the commonest n-gram floods no bucket. Each of the
-    ``passes`` reads the texts and shuffles its own part of the hashes.
+    ``passes`` reads the texts and shuffles the n-grams that end in its own part of the tokens.
 
     Returns:
         ``order``, ``gram``, ``context``, ``suffix``, ``count`` and ``n_grams``, which is 1. Above order 1, the n-grams
@@ -61,7 +63,7 @@ def count_ngrams(texts: DataFrame, max_order: int, min_count: int, passes: int,
     def add_up(bucket: pa.Table) -> pa.Table:
         order = bucket["order"][0].as_py()
         contexts, suffixes = (blocks.unpacked(bucket, name, np.uint64) for name in ("contexts", "suffixes"))
-        grams = blocks.combine(contexts, suffixes)
+        grams = _joined(contexts, suffixes)
         places, counts = _totals(grams, blocks.unpacked(bucket, "counts", np.int32).astype(np.int64))
         is_listed = counts >= (min_count if order > 1 else 1)
         hashes = {"gram": grams, "context": contexts, "suffix": suffixes}
@@ -73,9 +75,10 @@ def count_ngrams(texts: DataFrame, max_order: int, min_count: int, passes: int,
 
     def count_part(part: int) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks.text_blocks(batches, "text"):
-                for order, (grams, contexts, suffixes) in enumerate(ngrams_of(tokens_of(block["text"]), max_order), 1):
-                    in_part = np.flatnonzero(grams.astype(np.uint16) * np.uint32(passes) >> 16 == part)
+            for block in blocks.text_blocks(batches, "text", block_bytes=_BLOCK_BYTES):
+                tokens = tokens_of(block["text"])
+                in_part = np.flatnonzero(tokens.values.astype(np.uint16) * np.uint32(passes) >> 16 == part)
+                for order, (grams, contexts, suffixes) in enumerate(ngrams_of(tokens, max_order), start=1):
                     places, counts = _totals(grams[in_part], np.ones(len(in_part), np.int32))
                     sent = in_part[places]
                     lists = {"contexts": contexts[sent], "suffixes": suffixes[sent], "counts": counts}
@@ -88,6 +91,15 @@ def count_ngrams(texts: DataFrame, max_order: int, min_count: int, passes: int,
     return reduce(DataFrame.union, map(count_part, range(passes)))
 
 
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The hash of an n-gram. Its parts are random already, so a light mix will do. The empty context adds nothing."""
+    grams = contexts >> 32
+    grams ^= contexts
+    grams *= _ODD_MULTIPLIER
+    grams += suffixes
+    return grams
+
+
 def _totals(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct gram, and the sum of its counts."""
     order = np.argsort(grams)

@@ -85,8 +85,8 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int) -> DataFrame:
     questions = distinct.groupBy("block").applyInArrow(ask, "shard long, grams binary, asker long")
     asked = questions.withColumn("replica", F.pmod(F.hash("asker"), F.lit(replicas)))
     listed = model.table.drop("order").withColumn("replica", F.explode(indexes(F.lit(replicas))))
-    shards = asked.groupBy("shard", "replica").cogroup(listed.groupBy("shard", "replica"))
-    answers = shards.applyInArrow(_answer, "asker long, grams binary, counts binary, backoffs binary")
+    by_shard = asked.groupBy("shard", "replica").cogroup(listed.groupBy("shard", "replica"))
+    answers = by_shard.applyInArrow(_answer, "asker long, grams binary, counts binary, backoffs binary")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, copies long, n_tokens long, n_known long, base_score double, score double"
     return distinct.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(evaluate, schema)
