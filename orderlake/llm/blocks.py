@@ -4,6 +4,7 @@ A row per word costs more to shuffle than the word is worth. These tasks therefo
 a time, and send each destination one row whose columns are lists.
 """
 
+import gc
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
+# The libraries have more objects than this, and a new interpreter far fewer frozen ones.
+_LIBRARY_OBJECTS = 10_000
 
 
 class Hashes(NamedTuple):
@@ -29,6 +32,12 @@ class Hashes(NamedTuple):
         return _count_up(self.sizes)
 
 
+def settle_worker() -> None:
+    """Hide the loaded libraries, once, from the full garbage collection that a worker runs after every task."""
+    if gc.get_freeze_count() < _LIBRARY_OBJECTS:
+        gc.freeze()
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], *columns: str, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -142,11 +151,6 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (((hashes >> 32) * np.uint64(buckets)) >> 32).astype(np.min_scalar_type(buckets))
 
 
-def unlisted(table: pa.Table, column: str) -> np.ndarray:
-    """All lists of a column end to end."""
-    return pc.list_flatten(table[column]).to_numpy()
-
-
 def signed(values: np.ndarray) -> np.ndarray:
     """Hashes as the signed integers that Spark has. Other values stay as they are."""
     return values.view(np.int64) if values.dtype == np.uint64 else values

@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.blocks import bucket_of, listed_by
+from orderlake.llm.blocks import bucket_of, packed_by, unpacked
 from orderlake.llm.frames import group_count, stored
 from orderlake.llm.ngrams import count_ngrams
 from orderlake.llm.text import or_empty
 from orderlake.session import tuned
 from orderlake.sources.scratch import new_work_folder, passing_work_folder
 
-_ENTRY_LISTS = "grams array<long>, counts array<long>, backoffs array<double>"
+PACKED_ENTRIES = "grams binary, counts binary, backoffs binary"
+
 _ENTRIES_PER_SHARD = 250_000
 _BATCHES_PER_ROW = 64
 _FOR_NARROW_ROWS = {
@@ -49,7 +50,7 @@ class KatzModel:
     """A stored model.
 
     Attributes:
-        table: The entries, partitioned by ``order``. A row lists some of those that hash to one ``shard``.
+        table: The entries, partitioned by ``order``. A row packs some of those that hash to one ``shard``.
         shards: How many shards there are.
         discounts: For each order from 1, what is taken off the counts 1, 2 and so on. The last holds for all above.
         train_tokens: The number of tokens that it learned from, end tokens included.
@@ -100,7 +101,7 @@ class KatzModel:
             shards = group_count(spark, counts.count(), _ENTRIES_PER_SHARD)
             with tuned(spark, _FOR_NARROW_ROWS):
                 for n in range(order + 1):
-                    stored(_listed_by_shard(tables.entries(n), shards), f"{path}/entries/order={n}")
+                    stored(_packed_by_shard(tables.entries(n), shards), f"{path}/entries/order={n}")
 
         summary = spark.range(1, numPartitions=1).select(
             F.lit(shards).alias("shards"),
@@ -113,13 +114,23 @@ class KatzModel:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
-        table = spark.read.schema(f"shard long, {_ENTRY_LISTS}, order int").parquet(f"{path}/entries")
+        table = spark.read.schema(f"shard long, {PACKED_ENTRIES}, order int").parquet(f"{path}/entries")
         return cls(table, **spark.read.parquet(f"{path}/summary").first().asDict())
 
     def entries(self) -> DataFrame:
         """One row for each n-gram: ``order``, ``gram``, ``count`` and its ``backoff`` weight as a context."""
-        listed = self.table.select("order", F.inline(F.arrays_zip("grams", "counts", "backoffs")))
-        return listed.toDF("order", "gram", "count", "backoff")
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (pa.table(batch.slice(place, 1)) for batch in batches for place in range(len(batch))):
+                found = pa.record_batch(list(unpack_entries(row)), names=["gram", "count", "backoff"])
+                yield found.add_column(0, "order", pa.repeat(row["order"][0], len(found)))
+
+        return self.table.mapInArrow(spell_out, "order int, gram long, count long, backoff double")
+
+
+def unpack_entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes, counts and backoff weights in rows of :data:`PACKED_ENTRIES`."""
+    return unpacked(rows, "grams", np.int64), unpacked(rows, "counts", np.int64), unpacked(rows, "backoffs", np.float64)
 
 
 def good_turing_discounts(n_grams: Mapping[int, int]) -> list[float]:
@@ -140,14 +151,14 @@ def good_turing_discounts(n_grams: Mapping[int, int]) -> list[float]:
     return [*map(discount, range(1, _MOST_DISCOUNTED + 1)), _LEAST_DISCOUNT]
 
 
-def _listed_by_shard(entries: DataFrame, shards: int) -> DataFrame:
+def _packed_by_shard(entries: DataFrame, shards: int) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_PER_ROW)):
             grams, counts, backoffs = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
             shard = bucket_of(grams.view(np.uint64), shards)
-            yield listed_by("shard", shard, grams=grams, counts=counts, backoffs=backoffs)
+            yield packed_by("shard", shard, grams=grams, counts=counts, backoffs=backoffs)
 
-    return entries.mapInArrow(gather, f"shard long, {_ENTRY_LISTS}")
+    return entries.mapInArrow(gather, f"shard long, {PACKED_ENTRIES}")
 
 
 @dataclass(frozen=True)

@@ -61,6 +61,7 @@ def count_ngrams(texts: DataFrame, max_order: int, min_count: int, passes: int,
     buckets = group_count(texts.sparkSession, total_bytes(texts), passes * _TEXT_BYTES_PER_BUCKET)
 
     def add_up(bucket: pa.Table) -> pa.Table:
+        blocks.settle_worker()
         order = bucket["order"][0].as_py()
         contexts, suffixes = (blocks.unpacked(bucket, name, np.uint64) for name in ("contexts", "suffixes"))
         grams = _joined(contexts, suffixes)

@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import blocks
 from orderlake.llm.frames import group_count, stored, total_bytes
-from orderlake.llm.katz import KatzModel
+from orderlake.llm.katz import PACKED_ENTRIES, KatzModel, unpack_entries
 from orderlake.llm.ngrams import EMPTY_CONTEXT, ngrams_of, tokens_of
 from orderlake.llm.text import indexes, or_empty
 
-_ENTRY_TYPES = {"grams": np.int64, "counts": np.int64, "backoffs": np.float64}
-
 
 def score_documents(documents: DataFrame, model: KatzModel, passes: int = 4) -> DataFrame:
     """One row for each document row, with the base-10 logarithm of its text's probability.
@@ -56,6 +54,7 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int) -> DataFrame:
     shards, discounts, smoothed_total = model.shards, model.discounts, model.train_tokens + model.vocabulary_size + 1
 
     def ask(block: pa.Table) -> pa.Table:
+        blocks.settle_worker()
         ngrams = ngrams_of(tokens_of(block["text"].combine_chunks()), len(discounts))
         markers = np.arange(len(discounts), dtype=np.uint64)
         wanted = np.sort(np.concatenate([markers, *(level.grams for level in ngrams)]))
@@ -64,7 +63,7 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int) -> DataFrame:
         return pa.table(rows.append_column("asker", pa.repeat(block["block"][0], len(rows))))
 
     def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        entries = _Entries(*(blocks.unpacked(answers, name, dtype) for name, dtype in _ENTRY_TYPES.items()))
+        entries = _Entries(*unpack_entries(answers))
         tokens = tokens_of(block["text"].combine_chunks())
         firsts = np.cumsum(tokens.sizes) - tokens.sizes
         places = [entries.find(level.grams) for level in ngrams_of(tokens, len(discounts))]
@@ -86,7 +85,7 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int) -> DataFrame:
     asked = questions.withColumn("replica", F.pmod(F.hash("asker"), F.lit(replicas)))
     listed = model.table.drop("order").withColumn("replica", F.explode(indexes(F.lit(replicas))))
     by_shard = asked.groupBy("shard", "replica").cogroup(listed.groupBy("shard", "replica"))
-    answers = by_shard.applyInArrow(_answer, "asker long, grams binary, counts binary, backoffs binary")
+    answers = by_shard.applyInArrow(_answer, f"asker long, {PACKED_ENTRIES}")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, copies long, n_tokens long, n_known long, base_score double, score double"
     return distinct.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(evaluate, schema)
@@ -124,7 +123,7 @@ class _Entries:
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    entries = _Entries(*(blocks.unlisted(shard, name) for name in _ENTRY_TYPES))
+    entries = _Entries(*unpack_entries(shard))
     grams = blocks.unpacked(questions, "grams", np.int64)
     askers = np.repeat(questions["asker"].to_numpy(), pc.binary_length(questions["grams"]).to_numpy() // grams.itemsize)
     places = entries.find(grams)
