@@ -15,6 +15,8 @@ DOCUMENT = ["doc_id", "text_hash"]
 _BITMAP_WORDS = 1 << 18
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Python workers keep the memory of their largest batch, also while they are idle.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
     # A stored table is never computed again, so its shuffle files need not wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
