@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from orderlake.llm.text import byte_count, or_empty
 from orderlake.session import tuned
@@ -40,6 +41,12 @@ def identified(documents: DataFrame, **working: Column) -> DataFrame:
     return documents.select("doc_id", text_hash, or_empty("text").alias("text"), *further)
 
 
+def plain_fields(rows: DataFrame) -> list[Column]:
+    """Those columns of ``rows`` that any Spark function can hash or compare, as they are reached once boxed."""
+    plain = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return [F.col("row")[field.name] for field in plain if not isinstance(field.dataType, VariantType)]
+
+
 def unboxed(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """The columns that were boxed, then the results. A result takes the place of a column with its name."""
     results = {name: F.col(name) for name in names} | {name: value.alias(name) for name, value in computed.items()}

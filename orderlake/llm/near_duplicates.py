@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.blocks import signed, text_blocks
 from orderlake.llm.components import connected_components
-from orderlake.llm.frames import boxed, stored, unboxed
+from orderlake.llm.frames import boxed, plain_fields, stored, unboxed
 from orderlake.llm.prefix_filter import across_classes, other_pairs, pairs_with_centre, rare_passages, with_centres
 from orderlake.llm.probminhash import band_hashes, probability_jaccard, signatures, weighted_shingles
 from orderlake.llm.text import digest, or_empty
@@ -63,12 +63,12 @@ def mark_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each class of :func:`mark_near_duplicates`, with all its columns as they are.
 
-    It is the row with the least id, null last. Among rows with that id, the digest of the text decides.
+    It is the row with the least id, null last. Ties go by the digest of the text, and then by the other columns.
     """
     leaders = _classes(documents, similarity).where("leads").select("doc_id", "digest")
-    rows = boxed(documents, doc_id=F.col("doc_id"), digest=digest("text"))
+    rows = boxed(documents, identity=F.struct("doc_id", digest("text").alias("digest")))
     # Only repeated rows are left to choose among, and they are thinned before the shuffle.
-    once = first_row(rows.withColumn("identity", F.struct("doc_id", "digest")), ["identity"], ["digest"])
+    once = first_row(rows, ["identity"], plain_fields(documents))
     return unboxed(once.join(leaders.select(F.struct("doc_id", "digest").alias("identity")), "identity", "left_semi"))
 
 

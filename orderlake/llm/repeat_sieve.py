@@ -36,7 +36,9 @@ def possible_repeats(texts: DataFrame, width: int) -> DataFrame:
         return pa.table(blocks.packed_by("bucket", _bucket_of_key(keys, buckets), keys=keys, starts=starts))
 
     return stored(
+        # Sorted rows fall into the same blocks when a lost task is run again, and so are sent the same way.
         texts.select("key", "text")
+        .sortWithinPartitions("key", "text")
         .mapInArrow(deal, "bucket long, fingerprints binary, keys binary, starts binary")
         .groupBy("bucket")
         .applyInArrow(sift, "bucket long, keys binary, starts binary")

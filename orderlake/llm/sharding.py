@@ -9,9 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
-from orderlake.llm.frames import boxed, unboxed
+from orderlake.llm.frames import boxed, plain_fields, unboxed
 from orderlake.llm.text import uniform_hash
 
 _LANES_PER_PARTITION = 16
@@ -42,14 +41,9 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = math.ceil(_LANES_PER_PARTITION * partitions / len(weights))
-    plain = [
-        F.col("row")[field.name]
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
     placed = (
         boxed(rows, shard=rendezvous_shard(key, weights, seed))
-        .withColumn("place", uniform_hash(F.lit(seed), *plain))
+        .withColumn("place", uniform_hash(F.lit(seed), *plain_fields(rows)))
         .withColumn("lane", F.floor(F.col("place") * lanes))
     )
 

@@ -13,6 +13,7 @@ from orderlake.llm.near_duplicates import Similarity, drop_near_duplicates, mark
 from orderlake.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from tests.llm.support import (
     awkward_documents,
+    document,
     documents,
     edited,
     keeps_clashing_columns,
@@ -131,5 +132,10 @@ def test_exactly_one_row_of_each_class_stays_even_if_it_is_repeated(spark):
     assert kept.columns == rows.columns and keeps_clashing_columns(kept)
 
 
+def test_rows_that_tie_on_id_and_text_are_told_apart_by_their_other_columns(spark):
+    rows = documents(spark, [document(1, "the same words", source=source) for source in "bac"])
+    assert values(drop_near_duplicates(rows), "source") == ["a"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert classes(spark, []) == {}
