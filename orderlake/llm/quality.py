@@ -31,6 +31,10 @@ SYMBOL = "[#*$%&|<>]"
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REPEAT_WINDOW = 3
 _LEAST_COMMON_SHARE = 1e-4
+# What ends a line, a sentence or a menu entry.
+_PIECE_END = r"[\n.!?|]"
+# A family of copies has at most one part in this many of its language's votes, and a document has this many votes.
+_PARTS = 1000
 
 
 @dataclass(frozen=True)
@@ -58,16 +62,27 @@ def language_references(documents: DataFrame, common_words: int = 20) -> DataFra
 
     Character shares are medians over documents, so that junk does not shift them. Word shares are those of the
     commonest words made of letters, ties by code point, and end with the share of all other words. Documents with a
-    null language may be in any, so their reference has character shares only. Repeated rows count each time.
+    null language may be in any, so their reference has character shares only.
+
+    Every document counts, but a family of repeated rows, copies and near copies weighs as much as a thousandth of its
+    language's documents at most, and as one document at least. A page that floods the corpus would otherwise become
+    the norm, and all prose would stray from it.
     """
-    texts = documents.select("lang", "text").where(F.col("text") != "")
+    texts = documents.where(F.col("text") != "").select("lang", "text", _family(F.col("text")).alias("family"))
     # Rounding leaves the exact median a thousand distinct values to remember, however many documents there are.
-    shares = texts.select("lang", F.explode(F.array(_shares(_character_counts(F.col("text"))))).alias("shares"))
-    medians = [F.median(F.round(F.col("shares")[place], 3)) for place in range(len(CHARACTER_CLASSES) + 1)]
-    characters = shares.groupBy("lang").agg(F.array(*medians).alias("medians"))
+    rounded = F.transform(_shares(_character_counts(F.col("text"))), lambda share: F.round(share, 3))
+    shares = stored(texts.select("lang", "family", rounded.alias("shares")))
+    floods = stored(_floods(shares))
+
+    def with_votes(rows: DataFrame) -> DataFrame:
+        return join_groups(rows, floods, ["lang", "family"], "left").fillna({"votes": _PARTS})
 
-    spoken = texts.where(F.isnotnull("lang")).select("lang", F.explode(words("text")).alias("word"))
-    counts = stored(spoken.groupBy("lang", "word").count())
+    medians = [F.percentile(F.col("shares")[place], 0.5, F.col("votes")) for place in range(len(CHARACTER_CLASSES) + 1)]
+    characters = with_votes(shares).groupBy("lang").agg(F.array(*medians).alias("medians"))
+
+    voters = with_votes(texts.where(F.isnotnull("lang")))
+    spoken = voters.select("lang", "votes", F.explode(words("text")).alias("word"))
+    counts = stored(spoken.groupBy("lang", "word").agg(F.sum("votes").alias("count")))
     totals = stored(counts.groupBy("lang").agg(F.sum("count").alias("total")))
     frequent = counts.join(totals, "lang").where(F.col("count") >= F.col("total") * _LEAST_COMMON_SHARE)
     candidates = frequent.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
@@ -136,6 +151,20 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(_sum(terms)))
 
 
+def _family(text: Column) -> Column:
+    """The least hash of a text's lines and sentences. Two texts agree on it with their overlap as the chance."""
+    pieces = F.array_remove(F.split(text, _PIECE_END), "")
+    return F.array_min(F.transform(pieces, lambda piece: F.xxhash64(piece)))
+
+
+def _floods(members: DataFrame) -> DataFrame:
+    """The families that would weigh too much, fewer than a thousand a language, with the ``votes`` of each member."""
+    sizes = members.groupBy("lang", "family").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    quotas = members.groupBy("lang").agg(F.greatest(F.count("*"), F.lit(_PARTS)).alias("quota"))
+    votes = F.ceil(F.col("quota") / F.col("size"))
+    return join_groups(sizes, quotas, ["lang"]).where(votes < _PARTS).select("lang", "family", votes.alias("votes"))
+
+
 def _measured(rows: DataFrame) -> DataFrame:
     """What several measures use is a column of its own: Spark computes that once, and compiles what is no lambda."""
     text, tokens, lines, common = map(F.col, ("text", "tokens", "lines", "common_words"))
