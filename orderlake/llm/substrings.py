@@ -69,7 +69,7 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _walks(texts: DataFrame, width: int) -> DataFrame:
     """The longest stretches of each text whose edges all may repeat. A unique edge is part of no repeated path."""
-    keyed = texts.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), "text_hash"))
+    keyed = texts.withColumn("key", F.coalesce(F.col("doc_id").try_cast("long"), "text_hash"))
 
     def stretches(tokens: Column) -> Column:
         return F.zip_with("firsts", "lasts", lambda first, last: _span(tokens, first, last + width))
