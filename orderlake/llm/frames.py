@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType, VariantType
 
 from orderlake.llm.text import byte_count, or_empty
 from orderlake.session import tuned
@@ -42,9 +42,16 @@ def identified(documents: DataFrame, **working: Column) -> DataFrame:
 
 
 def plain_fields(rows: DataFrame) -> list[Column]:
-    """Those columns of ``rows`` that any Spark function can hash or compare, as they are reached once boxed."""
-    plain = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return [F.col("row")[field.name] for field in plain if not isinstance(field.dataType, VariantType)]
+    """The columns of ``rows`` without a map or variant, which Spark can hash and sort, as reached once boxed."""
+
+    def is_plain(kind: DataType) -> bool:
+        if isinstance(kind, ArrayType):
+            return is_plain(kind.elementType)
+        if isinstance(kind, StructType):
+            return all(is_plain(field.dataType) for field in kind)
+        return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
+
+    return [F.col("row")[field.name] for field in rows.schema if is_plain(field.dataType)]
 
 
 def unboxed(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
