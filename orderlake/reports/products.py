@@ -62,13 +62,20 @@ def also_bought(live: DataFrame, limit: int = 10, least_shared: int = 2) -> Data
 
     Shared accounts are no buyers and the empty id is no product. Ties go by product id. Every buyer counts, however
     many products they bought.
+
+    The ``least_shared - 1`` largest baskets are never paired up, so a reseller who bought the whole catalogue costs no
+    more than their rows. Any pair with enough buyers is also in another basket, and their part is added to it there.
     """
     known = live.where(~F.col("customer_id").isin(*SHARED_ACCOUNTS) & (F.col("product_id") != ""))
     purchases = checkpointed(known.select("customer_id", "product_id").distinct())
-    reach = purchases.groupBy("product_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= least_shared)
-    items = join_groups(purchases, reach, ["product_id"]).select("customer_id", F.struct(*reach.columns).alias("item"))
-
-    shared = F.col("count")
+    baskets = purchases.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id")
+    is_bulk = F.col("customer_id").isin([basket.customer_id for basket in baskets.take(max(least_shared - 1, 0))])
+    bulk_buyers = F.sort_array(F.collect_list(F.when(is_bulk, F.col("customer_id")))).alias("bulk_buyers")
+    reach = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), bulk_buyers)
+    paired = join_groups(purchases.where(~is_bulk), reach.where(F.col("buyers") >= least_shared), ["product_id"])
+    items = paired.select("customer_id", F.struct(*reach.columns).alias("item"))
+
+    shared = F.col("count") + F.size(F.array_intersect("one.bulk_buyers", "other.bulk_buyers"))
     pairs = _bought_together(checkpointed(items)).groupBy("one", "other").count().where(shared >= least_shared)
     both_ways = F.stack(F.lit(2), "one.product_id", "other.product_id", "other.product_id", "one.product_id")
     scored = pairs.select(
