@@ -61,12 +61,14 @@ def unboxed(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     return rows.select(*given, *results.values())
 
 
-def stored(rows: DataFrame, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+def stored(
+    rows: DataFrame, path: str | None = None, mode: str = "errorifexists", partition_by: str | None = None
+) -> DataFrame:
     """Write a table and read it back, by default in the shared folder. A lost executor takes none of it along."""
     spark = rows.sparkSession
     path = path or f"{new_work_folder(spark)}/rows"
     with tuned(spark, _WHILE_STORING):
-        rows.write.mode(mode).parquet(path)
+        rows.write.mode(mode).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

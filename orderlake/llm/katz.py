@@ -11,33 +11,33 @@ bottom, the weight of the empty context is the probability of an unknown word.
 See Katz, "Estimation of Probabilities from Sparse Data" (1987).
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import reduce
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.blocks import bucket_of, packed_by, unpacked
-from orderlake.llm.frames import group_count, stored
-from orderlake.llm.ngrams import count_ngrams
+from orderlake.llm.blocks import run_starts, settle_worker, signed
+from orderlake.llm.frames import group_count, stored, total_bytes
+from orderlake.llm.gram_rows import FOR_GRAM_ROWS, by_shard, expanded_column, shard_ranges
+from orderlake.llm.ngrams import EMPTY_CONTEXT, NgramCounter, discounted
 from orderlake.llm.text import or_empty
 from orderlake.session import tuned
+from orderlake.sources.files import Folder
 from orderlake.sources.scratch import new_work_folder, passing_work_folder
 
 PACKED_ENTRIES = "grams binary, counts binary, backoffs binary"
 
-_ENTRIES_PER_SHARD = 250_000
-_BATCHES_PER_ROW = 64
-_FOR_NARROW_ROWS = {
-    # The row limit bounds a batch of three numbers, so Spark need not measure it again after every row.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    # Join without sorting where adaptive execution has measured every partition of one side to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
+_TEXT_BYTES_PER_GROUP = 4 << 20
+# About a tenth of the tokens in a group. It decides where an n-gram is counted, and has no effect on the model.
+_COMMON_COUNT = 50_000
 # Counts above this are reliable, and Good-Turing leaves them alone.
 _MOST_DISCOUNTED = 5
 # Even a reliable count gives up this much, so that no context rules out all the words that it has not seen.
@@ -65,7 +65,7 @@ class KatzModel:
 
     @classmethod
     def train(
-        cls, documents: DataFrame, path: str | None = None, order: int = 3, min_count: int = 2, passes: int = 4
+        cls, documents: DataFrame, path: str | None = None, order: int = 3, min_count: int = 1, passes: int = 4
     ) -> Self:
         """Learn from every ``text``, and store the model at a new ``path`` or else in a work folder.
 
@@ -73,7 +73,7 @@ class KatzModel:
         no word, and gives the unknown word the probability 1.
 
         Args:
-            min_count: Above order 1, rarer n-grams get no entry, which Katz recommends for those seen once. They still
+            min_count: Above order 1, rarer n-grams get no entry, so 1 keeps the whole model. Those left out still
                 count in their contexts and in the discounts, and their share goes to the backoff weights.
             passes: Into how many parts the counting is cut. More parts need less disk and read the texts more often.
         """
@@ -82,26 +82,52 @@ class KatzModel:
         spark = documents.sparkSession
         path = path or new_work_folder(spark)
         texts = documents.select(or_empty("text").alias("text"))
-
-        with passing_work_folder(spark) as folder:
-            counts = count_ngrams(texts, order, min_count, passes, folder)
-            # At most seven rows per order.
-            spectrum = (
-                counts.groupBy("order", F.least("count", F.lit(_MOST_DISCOUNTED + 2)).alias("times"))
-                .agg(F.sum("n_grams").alias("n_grams"), F.sum(F.col("n_grams") * F.col("count")).alias("n_tokens"))
-                .collect()
-            )
-            discounts = [
-                good_turing_discounts({row.times: row.n_grams for row in spectrum if row.order == n})
-                for n in range(1, order + 1)
-            ]
-            train_tokens = sum(row.n_tokens for row in spectrum if row.order == 1)
-            vocabulary_size = sum(row.n_grams for row in spectrum if row.order == 1)
-            tables = _Tables(counts.where(F.isnotnull("gram")), discounts, train_tokens, texts.count())
-            shards = group_count(spark, counts.count(), _ENTRIES_PER_SHARD)
-            with tuned(spark, _FOR_NARROW_ROWS):
-                for n in range(order + 1):
-                    stored(_packed_by_shard(tables.entries(n), shards), f"{path}/entries/order={n}")
+        size, n_texts = total_bytes(texts), texts.count()
+        shards = group_count(spark, size, _TEXT_BYTES_PER_GROUP)
+        common, discounts, counted = dict.fromkeys(range(1, order), n_texts), [], {}
+
+        def parts_of(n: int) -> int:
+            # The disk is still empty while unigrams and bigrams are counted, so their parts can be larger.
+            return passes if n > 2 else math.ceil(passes / 4)
+
+        with passing_work_folder(spark) as folder, tuned(spark, FOR_GRAM_ROWS):
+
+            def store_entries(n: int) -> None:
+                sources = {f"{k}-{part}": rows for (k, part), rows in counted.items() if k in (n, n + 1)}
+                shares = reduce(DataFrame.union, sources.values()).where(F.col("entry_order") == n)
+                for part, in_part in enumerate(shard_ranges(shards, parts_of(n + 1))):
+                    entries = _entries(shares.where(in_part), shards, min_count if n > 1 else 1, discounts[n:])
+                    stored(entries, f"{path}/entries/order={n}", "append" if part else "errorifexists")
+                for name in sources:
+                    Folder(spark, f"{folder}/{name}/entry_order={n}").discard()
+
+            for n in range(1, order + 1):
+                counter = NgramCounter(
+                    order=n,
+                    is_highest=n == order,
+                    min_count=min_count if n > 1 else 1,
+                    common_count=_COMMON_COUNT,
+                    common=pd.Series(common, dtype=np.int64),
+                    lower_discounts=discounts[-1] if discounts else (),
+                    shards=shards,
+                )
+                parts = parts_of(n)
+                buckets = group_count(spark, size, parts * _TEXT_BYTES_PER_GROUP)
+                for part in range(parts):
+                    rows = counter.count(texts, buckets, part, parts)
+                    counted[n, part] = stored(rows, f"{folder}/{n}-{part}", partition_by="entry_order")
+                tally = _tally(reduce(DataFrame.union, (counted[n, part] for part in range(parts))))
+                n_grams = Counter()
+                for row in tally:
+                    n_grams[row.times] += row.n_grams
+                discounts.append(good_turing_discounts(n_grams))
+                common |= {row.gram: row.n_tokens for row in tally if row.gram is not None}
+                if n == 1:
+                    common[EMPTY_CONTEXT] = train_tokens = sum(row.n_tokens for row in tally)
+                    vocabulary_size = n_grams.total()
+                if n == order:
+                    store_entries(n)
+                store_entries(n - 1)
 
         summary = spark.range(1, numPartitions=1).select(
             F.lit(shards).alias("shards"),
@@ -122,7 +148,7 @@ class KatzModel:
 
         def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (pa.table(batch.slice(place, 1)) for batch in batches for place in range(len(batch))):
-                found = pa.record_batch(list(unpack_entries(row)), names=["gram", "count", "backoff"])
+                found = pa.record_batch(list(map(signed, unpack_entries(row))), names=["gram", "count", "backoff"])
                 yield found.add_column(0, "order", pa.repeat(row["order"][0], len(found)))
 
         return self.table.mapInArrow(spell_out, "order int, gram long, count long, backoff double")
@@ -130,7 +156,8 @@ class KatzModel:
 
 def unpack_entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes, counts and backoff weights in rows of :data:`PACKED_ENTRIES`."""
-    return unpacked(rows, "grams", np.int64), unpacked(rows, "counts", np.int64), unpacked(rows, "backoffs", np.float64)
+    grams, counts = expanded_column(rows, "grams", np.uint64), expanded_column(rows, "counts", np.int64)
+    return grams, counts, expanded_column(rows, "backoffs", np.float64)
 
 
 def good_turing_discounts(n_grams: Mapping[int, int]) -> list[float]:
@@ -151,55 +178,31 @@ def good_turing_discounts(n_grams: Mapping[int, int]) -> list[float]:
     return [*map(discount, range(1, _MOST_DISCOUNTED + 1)), _LEAST_DISCOUNT]
 
 
-def _packed_by_shard(entries: DataFrame, shards: int) -> DataFrame:
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _BATCHES_PER_ROW)):
-            grams, counts, backoffs = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
-            shard = bucket_of(grams.view(np.uint64), shards)
-            yield packed_by("shard", shard, grams=grams, counts=counts, backoffs=backoffs)
-
-    return entries.mapInArrow(gather, f"shard long, {PACKED_ENTRIES}")
-
-
-@dataclass(frozen=True)
-class _Tables:
-    counts: DataFrame
-    discounts: Sequence[Sequence[float]]
-    n_tokens: int
-    n_texts: int
-
-    def entries(self, order: int) -> DataFrame:
-        """The n-grams of one order, each with its weight as the context of the next order."""
-        if order == len(self.discounts):
-            return self._grams(order).select("gram", "count", F.lit(1.0).alias("backoff"))
-        followers = self._grams(order + 1)
-        if order:
-            followers = followers.join(self._probabilities(order).withColumnRenamed("gram", "suffix"), "suffix")
-        listed = followers.groupBy(F.col("context").alias("gram")).agg(
-            F.sum(self._discounted(order + 1)).alias("spent"),
-            (F.sum("probability") if order else F.lit(0.0)).alias("covered_below"),
-        )
-        backoff = (1 - F.try_divide("spent", "count")) / (1 - F.col("covered_below"))
-        weighted = self._contexts(order).join(listed, "gram", "left")
-        return weighted.select("gram", "count", F.coalesce(backoff, F.lit(1.0)).alias("backoff"))
-
-    def _probabilities(self, order: int) -> DataFrame:
-        grams = self._grams(order)
-        if order == 1:
-            grams = grams.withColumn("total", F.lit(self.n_tokens))
-        else:
-            grams = grams.join(self._contexts(order - 1).toDF("context", "total"), "context")
-        return grams.select("gram", (self._discounted(order) / F.col("total")).alias("probability"))
-
-    def _contexts(self, order: int) -> DataFrame:
-        """A context is followed by a token as often as it occurs. Start markers occur once per text."""
-        count = F.lit(self.n_texts if order else self.n_tokens).cast("long")
-        start = self.counts.sparkSession.range(order, order + 1, numPartitions=1).select("id", count)
-        return self._grams(order).select("gram", "count").union(start)
-
-    def _grams(self, order: int) -> DataFrame:
-        return self.counts.where(F.col("order") == order)
-
-    def _discounted(self, order: int) -> Column:
-        taken = self.discounts[order - 1]
-        return F.col("count") - F.element_at(F.lit(taken), F.least("count", F.lit(len(taken))).cast("int"))
+def _tally(counted: DataFrame) -> list[Row]:
+    """One row for each common n-gram, and at most seven for all others."""
+    return (
+        counted.where(F.isnull("entry_order"))
+        .groupBy("gram", F.least("count", F.lit(_MOST_DISCOUNTED + 2)).alias("times"))
+        .agg(F.sum("n_grams").alias("n_grams"), F.sum(F.col("n_grams") * F.col("count")).alias("n_tokens"))
+        .collect()
+    )
+
+
+def _entries(shares: DataFrame, shards: int, min_count: int, higher_discounts: Sequence[Sequence[float]]) -> DataFrame:
+    """The n-grams of one order, each with its weight as the context of the next order."""
+    taken = higher_discounts[0] if higher_discounts else [0.0]
+
+    def weigh(shard: pa.Table) -> pa.Table:
+        settle_worker()
+        grams = expanded_column(shard, "grams", np.uint64)
+        counts, listed = (expanded_column(shard, name, np.int64) for name in ("counts", "listed"))
+        spent = listed * discounted(counts // np.maximum(listed, 1), taken)
+        below = expanded_column(shard, "below", np.float64)
+        order = np.argsort(grams)
+        starts = run_starts(grams[order])
+        counts, spent, below = (np.add.reduceat(each[order], starts) for each in (counts, spent, below))
+        backoffs, kept = (1 - spent / counts) / (1 - below), counts >= min_count
+        return by_shard(grams[order[starts[kept]]], shards, counts=counts[kept], backoffs=backoffs[kept])
+
+    packs = shares.select("shard", "grams", "counts", "listed", "below")
+    return packs.groupBy("shard").applyInArrow(weigh, f"shard long, {PACKED_ENTRIES}")

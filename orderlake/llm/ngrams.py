@@ -2,27 +2,31 @@
 
 A text's tokens are its runs between ASCII white space, with A to Z in lower case, and then one end token. Every
 n-gram has a *context*, which lacks its last token, and a *suffix*, which lacks its first. Both are (n - 1)-grams.
+Its *middle* lacks both tokens, and is the context of the suffix.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderlake.llm import blocks
-from orderlake.llm.frames import group_count, stored, total_bytes
+from orderlake.llm.gram_rows import by_shard
 
 # The context of all unigrams. Likewise, the number n stands for n start markers before a text's first token.
 EMPTY_CONTEXT = 0
 _END_TOKEN = 0xE0D0E0D0E0D0E0D0
 _ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK_BYTES = 2 << 20
-_TEXT_BYTES_PER_BUCKET = 4 << 20
-_DEALT_SCHEMA = "bucket long, contexts binary, suffixes binary, counts binary, order int"
-_COUNT_SCHEMA = "order int, gram long, context long, suffix long, count long, n_grams long"
+_DEALT_SCHEMA = "bucket long, contexts binary, suffixes binary, middles binary, ends binary, counts binary"
+_COUNT_SCHEMA = (
+    "gram long, count long, n_grams long, "
+    "shard long, grams binary, counts binary, listed binary, below binary, entry_order int"
+)
 
 
 class Ngrams(NamedTuple):
@@ -48,48 +52,112 @@ def ngrams_of(tokens: blocks.Hashes, max_order: int) -> list[Ngrams]:
     return found
 
 
-def count_ngrams(texts: DataFrame, max_order: int, min_count: int, passes: int, folder: str) -> DataFrame:
-    """Count all n-grams of a non-null ``text`` column into tables in ``folder``.
+def discounted(counts: np.ndarray, taken: Sequence[float]) -> np.ndarray:
+    """The counts less what is ``taken`` off 1, 2 and so on. The last amount holds for all above."""
+    return counts - np.take(taken, counts - 1, mode="clip")
 
-    Each block of texts sends an n-gram once, with its count, so the commonest n-gram floods no bucket. Each of the
-    ``passes`` reads the texts and shuffles the n-grams that end in its own part of the tokens.
 
-    Returns:
-        ``order``, ``gram``, ``context``, ``suffix``, ``count`` and ``n_grams``, which is 1. Above order 1, the n-grams
-        with a count under ``min_count`` are summed up in rows without hashes, where ``n_grams`` says how many they are.
+@dataclass(frozen=True)
+class NgramCounter:
+    """Counts all n-grams of one order, and finds the probability of each one's suffix without a join.
+
+    N-grams with the same middle meet in one bucket, whose sums are thus the counts of that middle and of their
+    suffixes. A common middle would flood its bucket, so its n-grams are dealt by their suffix, or by their own hash if
+    that is common too. Each block of texts sends an n-gram once, with its count.
+
+    Attributes:
+        is_highest: Whether these n-grams are the contexts of no further order.
+        min_count: Rarer n-grams are not ``listed``.
+        common_count: From which count on an n-gram is common.
+        common: The counts of the markers and of the common n-grams of all lower orders, by their hashes.
+        lower_discounts: What is taken off the counts of the order below.
     """
-    buckets = group_count(texts.sparkSession, total_bytes(texts), passes * _TEXT_BYTES_PER_BUCKET)
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        blocks.settle_worker()
-        order = bucket["order"][0].as_py()
-        contexts, suffixes = (blocks.unpacked(bucket, name, np.uint64) for name in ("contexts", "suffixes"))
-        grams = _joined(contexts, suffixes)
-        places, counts = _totals(grams, blocks.unpacked(bucket, "counts", np.int32).astype(np.int64))
-        is_listed = counts >= (min_count if order > 1 else 1)
-        hashes = {"gram": grams, "context": contexts, "suffix": suffixes}
-        listed = {name: blocks.signed(values[places[is_listed]]) for name, values in hashes.items()}
-        listed |= {"count": counts[is_listed], "n_grams": np.ones(is_listed.sum(), np.int64)}
-        summed = dict(zip(("count", "n_grams"), np.unique(counts[~is_listed], return_counts=True)))
-        rows = pa.concat_tables([pa.table(listed), pa.table(summed)], promote_options="default")
-        return rows.add_column(0, "order", pa.array(np.full(len(rows), order, np.int32)))
-
-    def count_part(part: int) -> DataFrame:
+
+    order: int
+    is_highest: bool
+    min_count: int
+    common_count: int
+    common: pd.Series
+    lower_discounts: Sequence[float]
+    shards: int
+
+    def count(self, texts: DataFrame, buckets: int, part: int, parts: int) -> DataFrame:
+        """Count one of several ``parts`` of the n-grams in a non-null ``text`` column, in so many ``buckets``.
+
+        Returns:
+            Rows with an ``entry_order`` hold shares of that order's entries. A share adds ``counts`` to one of the
+            ``grams``, for so many ``listed`` followers with equal counts, whose suffixes have the probability ``below``
+            together. The other rows say how many ``n_grams`` have a ``count``, and name each common ``gram``.
+        """
+
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks.text_blocks(batches, "text", block_bytes=_BLOCK_BYTES):
                 tokens = tokens_of(block["text"])
-                in_part = np.flatnonzero(tokens.values.astype(np.uint16) * np.uint32(passes) >> 16 == part)
-                for order, (grams, contexts, suffixes) in enumerate(ngrams_of(tokens, max_order), start=1):
-                    places, counts = _totals(grams[in_part], np.ones(len(in_part), np.int32))
-                    sent = in_part[places]
-                    lists = {"contexts": contexts[sent], "suffixes": suffixes[sent], "counts": counts}
-                    rows = blocks.packed_by("bucket", blocks.bucket_of(grams[sent], buckets), **lists)
-                    yield rows.append_column("order", pa.array(np.full(len(rows), order, np.int32)))
-
-        dealt = texts.mapInArrow(deal, _DEALT_SCHEMA)
-        return stored(dealt.groupBy("order", "bucket").applyInArrow(add_up, _COUNT_SCHEMA), f"{folder}/part-{part}")
-
-    return reduce(DataFrame.union, map(count_part, range(passes)))
+                *lower, (grams, contexts, suffixes) = ngrams_of(tokens, self.order)
+                middles, keys = contexts, grams
+                if lower:
+                    middles = lower[-1].contexts
+                    keys = np.where(self._is_common(suffixes), grams, suffixes)
+                    keys = np.where(self._is_common(middles), keys, middles)
+                bucket = blocks.bucket_of(keys, parts * buckets)
+                in_part = np.flatnonzero(bucket % parts == part)
+                places, counts = _totals(grams[in_part], np.ones(len(in_part), np.int32))
+                sent = in_part[places]
+                lists = {"contexts": contexts[sent], "suffixes": suffixes[sent], "middles": middles[sent]}
+                ends = (tokens.values[sent] == _END_TOKEN).view(np.uint8)
+                yield blocks.packed_by("bucket", bucket[sent], **lists, ends=ends, counts=counts)
+
+        def add_up(bucket: pa.Table) -> pa.Table:
+            blocks.settle_worker()
+            contexts, suffixes = (blocks.unpacked(bucket, name, np.uint64) for name in ("contexts", "suffixes"))
+            grams = _joined(contexts, suffixes)
+            places, counts = _totals(grams, blocks.unpacked(bucket, "counts", np.int32).astype(np.int64))
+            grams, middles = grams[places], blocks.unpacked(bucket, "middles", np.uint64)[places]
+            # Any other n-gram gets its count from its followers, as it is followed as often as it occurs.
+            is_last = blocks.unpacked(bucket, "ends", np.bool_)[places] | self.is_highest
+            nothing = np.zeros(is_last.sum())
+            tables = [
+                self._tally(grams, counts),
+                self._shares(self.order, grams[is_last], counts[is_last], nothing.astype(np.int64), nothing),
+                self._context_shares(contexts[places], counts, self._below(suffixes[places], middles, counts)),
+            ]
+            return pa.concat_tables(tables, promote_options="default")
+
+        return texts.mapInArrow(deal, _DEALT_SCHEMA).groupBy("bucket").applyInArrow(add_up, _COUNT_SCHEMA)
+
+    def _is_common(self, hashes: np.ndarray) -> np.ndarray:
+        return self.common.index.get_indexer(blocks.signed(hashes)) >= 0
+
+    def _below(self, suffixes: np.ndarray, middles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        def corpus_counts(hashes: np.ndarray) -> np.ndarray:
+            codes, distinct = pd.factorize(blocks.signed(hashes))
+            known = self.common.reindex(distinct, fill_value=0).to_numpy()
+            return np.where(known > 0, known, np.bincount(codes, counts).astype(np.int64))[codes]
+
+        if self.order == 1:
+            return np.zeros(len(counts))
+        return discounted(corpus_counts(suffixes), self.lower_discounts) / corpus_counts(middles)
+
+    def _tally(self, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        is_common = counts >= self.common_count
+        named = {"gram": blocks.signed(grams[is_common]), "count": counts[is_common]}
+        named["n_grams"] = np.ones(is_common.sum(), np.int64)
+        summed = dict(zip(("count", "n_grams"), np.unique(counts[~is_common], return_counts=True)))
+        return pa.concat_tables([pa.table(named), pa.table(summed)], promote_options="default")
+
+    def _context_shares(self, contexts: np.ndarray, counts: np.ndarray, below: np.ndarray) -> pa.Table:
+        # Hashes lie far apart, so this sorts by context and then by count.
+        order = np.argsort(contexts + counts.view(np.uint64))
+        contexts, counts = contexts[order], counts[order]
+        starts, is_listed = blocks.run_starts(contexts, counts), counts >= self.min_count
+        addends = counts, is_listed.astype(np.int64), below[order] * is_listed
+        return self._shares(self.order - 1, contexts[starts], *(np.add.reduceat(each, starts) for each in addends))
+
+    def _shares(
+        self, order: int, grams: np.ndarray, counts: np.ndarray, listed: np.ndarray, below: np.ndarray
+    ) -> pa.Table:
+        rows = by_shard(grams, self.shards, counts=counts, listed=listed, below=below)
+        return rows.append_column("entry_order", pa.array(np.full(len(rows), order, np.int32)))
 
 
 def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:

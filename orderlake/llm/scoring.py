@@ -12,15 +12,19 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import blocks
 from orderlake.llm.frames import group_count, stored, total_bytes
-from orderlake.llm.katz import PACKED_ENTRIES, KatzModel, unpack_entries
-from orderlake.llm.ngrams import EMPTY_CONTEXT, ngrams_of, tokens_of
+from orderlake.llm.gram_rows import FOR_GRAM_ROWS, by_shard, expanded, expanded_column, shard_ranges, squeezed
+from orderlake.llm.katz import KatzModel, unpack_entries
+from orderlake.llm.ngrams import EMPTY_CONTEXT, Ngrams, discounted, ngrams_of, tokens_of
 from orderlake.llm.text import indexes, or_empty
+from orderlake.session import tuned
+from orderlake.sources.scratch import passing_work_folder
+
+_ANSWER_SCHEMA = "asker long, place long, counts binary, backoffs binary"
 
 
 def score_documents(documents: DataFrame, model: KatzModel, passes: int = 4) -> DataFrame:
@@ -30,7 +34,7 @@ def score_documents(documents: DataFrame, model: KatzModel, passes: int = 4) ->
     are ignored, and an empty table stays empty.
 
     Args:
-        passes: Into how many parts the documents are cut. More parts need less disk and read the model more often.
+        passes: Into how many parts the documents and the model are cut. More parts need less disk and more reading.
 
     Returns:
         ``doc_id``, ``n_tokens``, ``n_known`` (the tokens seen in training), ``score``, ``perplexity`` and, as a
@@ -45,28 +49,32 @@ def score_documents(documents: DataFrame, model: KatzModel, passes: int = 4) ->
     texts = documents.select("doc_id", or_empty("text").alias("text"))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(passes * blocks_per_pass)))
 
-    parts = (stored(_scored(texts.where(F.col("block") % passes == part), model, replicas)) for part in range(passes))
+    with tuned(spark, FOR_GRAM_ROWS):
+        in_parts = (texts.where(F.col("block") % passes == part) for part in range(passes))
+        parts = [_scored(in_part, model, replicas, passes) for in_part in in_parts]
     scores = reduce(DataFrame.union, parts).withColumn("copy", F.explode(indexes(F.col("copies").cast("int"))))
     return scores.drop("copies", "copy").withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _scored(texts: DataFrame, model: KatzModel, replicas: int) -> DataFrame:
+def _scored(texts: DataFrame, model: KatzModel, replicas: int, passes: int) -> DataFrame:
     shards, discounts, smoothed_total = model.shards, model.discounts, model.train_tokens + model.vocabulary_size + 1
 
     def ask(block: pa.Table) -> pa.Table:
         blocks.settle_worker()
         ngrams = ngrams_of(tokens_of(block["text"].combine_chunks()), len(discounts))
-        markers = np.arange(len(discounts), dtype=np.uint64)
-        wanted = np.sort(np.concatenate([markers, *(level.grams for level in ngrams)]))
-        wanted = wanted[blocks.run_starts(wanted)]
-        rows = blocks.packed_by("shard", blocks.bucket_of(wanted, shards), grams=wanted)
-        return pa.table(rows.append_column("asker", pa.repeat(block["block"][0], len(rows))))
+        rows = by_shard(_wanted(ngrams), shards)
+        rows = rows.append_column("place", pa.array(np.arange(len(rows))))
+        return rows.append_column("asker", pa.repeat(block["block"][0], len(rows)))
 
     def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        entries = _Entries(*unpack_entries(answers))
         tokens = tokens_of(block["text"].combine_chunks())
+        ngrams, answers = ngrams_of(tokens, len(discounts)), answers.sort_by("place")
+        wanted, counts = _wanted(ngrams), expanded_column(answers, "counts", np.int64)
+        if len(wanted) != len(counts):
+            raise RuntimeError("the documents changed while they were being scored")
+        entries = _Entries(blocks.signed(wanted), counts, expanded_column(answers, "backoffs", np.float64))
         firsts = np.cumsum(tokens.sizes) - tokens.sizes
-        places = [entries.find(level.grams) for level in ngrams_of(tokens, len(discounts))]
+        places = [entries.find(level.grams) for level in ngrams]
         word_counts = entries.counts[places[0]]
         return pa.table(
             {
@@ -79,16 +87,34 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int) -> DataFrame:
             }
         )
 
-    # Both steps read the same shuffle. Repeated rows are counted first, so that they cannot swell a block.
+    # Repeated rows are counted first, so that they cannot swell a block.
     distinct = texts.repartition("block").groupBy("block", "doc_id", "text").agg(F.count("*").alias("copies"))
-    questions = distinct.groupBy("block").applyInArrow(ask, "shard long, grams binary, asker long")
-    asked = questions.withColumn("replica", F.pmod(F.hash("asker"), F.lit(replicas)))
-    listed = model.table.drop("order").withColumn("replica", F.explode(indexes(F.lit(replicas))))
-    by_shard = asked.groupBy("shard", "replica").cogroup(listed.groupBy("shard", "replica"))
-    answers = by_shard.applyInArrow(_answer, f"asker long, {PACKED_ENTRIES}")
+    questions = distinct.groupBy("block").applyInArrow(ask, "shard long, grams binary, place long, asker long")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, copies long, n_tokens long, n_known long, base_score double, score double"
-    return distinct.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(evaluate, schema)
+    with passing_work_folder(texts.sparkSession) as folder:
+        answers = _answers(questions, model, replicas, passes, folder)
+        return stored(distinct.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(evaluate, schema))
+
+
+def _wanted(ngrams: Sequence[Ngrams]) -> np.ndarray:
+    """A block's distinct hashes, ascending. The answers come in the same order, and so need not repeat them."""
+    markers = np.arange(len(ngrams), dtype=np.uint64)
+    wanted = np.sort(np.concatenate([markers, *(level.grams for level in ngrams)]))
+    return wanted[blocks.run_starts(wanted)]
+
+
+def _answers(questions: DataFrame, model: KatzModel, replicas: int, passes: int, folder: str) -> DataFrame:
+    """Store an answer to each question in ``folder``, with only one part of the model in a shuffle at a time."""
+    listed = model.table.drop("order").withColumn("replica", F.explode(indexes(F.lit(replicas))))
+    parts = []
+    with passing_work_folder(questions.sparkSession) as passing:
+        asked = stored(questions, f"{passing}/rows").withColumn("replica", F.pmod(F.hash("asker"), F.lit(replicas)))
+        for part, in_part in enumerate(shard_ranges(model.shards, passes)):
+            some_asked, some_listed = (rows.where(in_part).groupBy("shard", "replica") for rows in (asked, listed))
+            answers = some_asked.cogroup(some_listed).applyInArrow(_answer, _ANSWER_SCHEMA)
+            parts.append(stored(answers, f"{folder}/part-{part}"))
+    return reduce(DataFrame.union, parts)
 
 
 class _Entries:
@@ -118,16 +144,23 @@ class _Entries:
             contexts, backed_off = self.find(np.array([EMPTY_CONTEXT])), np.ones(len(own))
         backed_off *= self.backoffs[contexts]
         counts = self.counts[own]
-        discounted = counts - np.take(discounts[len(lower)], counts - 1, mode="clip")
-        return np.where(counts > 0, discounted / np.maximum(self.counts[contexts], 1), backed_off)
+        kept = discounted(counts, discounts[len(lower)])
+        return np.where(counts > 0, kept / np.maximum(self.counts[contexts], 1), backed_off)
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    entries = _Entries(*unpack_entries(shard))
-    grams = blocks.unpacked(questions, "grams", np.int64)
-    askers = np.repeat(questions["asker"].to_numpy(), pc.binary_length(questions["grams"]).to_numpy() // grams.itemsize)
-    places = entries.find(grams)
-    listed = np.flatnonzero(places >= 0)
-    places = places[listed]
-    found = {"grams": grams[listed], "counts": entries.counts[places], "backoffs": entries.backoffs[places]}
-    return pa.table(blocks.packed_by("asker", askers[listed], **found))
+    blocks.settle_worker()
+    grams, counts, backoffs = unpack_entries(shard)
+    # A last entry, above all hashes, stands for those that are absent.
+    grams, counts, backoffs = np.append(grams, ~np.uint64(0)), np.append(counts, 0), np.append(backoffs, 1.0)
+    # Each order is sorted already, and a stable sort only has to merge them.
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        nearest = np.searchsorted(grams, wanted)
+        return np.where(grams[nearest] == wanted, order[nearest], -1)
+
+    found = [find(expanded(pack, np.uint64)) for pack in questions["grams"]]
+    rows = questions.select(["asker", "place"]).append_column("counts", squeezed(counts[places] for places in found))
+    return rows.append_column("backoffs", squeezed(backoffs[places] for places in found))

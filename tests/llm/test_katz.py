@@ -93,6 +93,22 @@ def test_scores_follow_the_formulas_whose_probabilities_add_up_to_one(spark, ord
         assert sum(plain.probability(history, word) for word in words) == pytest.approx(1, abs=1e-9)
 
 
+def test_grams_seen_once_are_listed_and_decide_the_score(spark):
+    model = KatzModel.train(documents(spark, ["a b c", "d b e"]), passes=1)
+    assert Counter(values(model.entries().where("count = 1"), "order")) == {1: 4, 2: 8, 3: 8}
+    seen, crossed = scores(spark, ["a b c", "a b e"], model)
+    assert seen == pytest.approx(math.log10(0.25 * 0.5**3))
+    assert crossed < seen
+
+
+@pytest.mark.parametrize(("order", "common_count"), [(3, 1), (4, 12)])
+def test_common_grams_are_spread_without_changing_the_scores(spark, monkeypatch, order, common_count):
+    training, unseen = chained_texts(1, 150), chained_texts(2, 20)
+    monkeypatch.setattr("orderlake.llm.katz._COMMON_COUNT", common_count)
+    model = KatzModel.train(documents(spark, training).repartition(3), order=order, passes=1)
+    assert scores(spark, unseen, model) == pytest.approx(list(map(PlainKatz(training, order, 1).score, unseen)))
+
+
 def test_a_stored_model_predicts_held_out_texts_better_than_word_counts(spark, tmp_path):
     KatzModel.train(documents(spark, chained_texts(1, 400)), str(tmp_path), passes=1)
     model = KatzModel.open(spark, str(tmp_path))
@@ -107,12 +123,12 @@ def test_a_corpus_far_larger_than_the_model_gets_the_same_scores(spark, monkeypa
     texts = chained_texts(1, 80)
     model = KatzModel.train(documents(spark, texts), passes=1)
     monkeypatch.setattr("orderlake.llm.scoring.group_count", lambda *_: 3 * model.shards)
-    assert scores(spark, texts, model) == pytest.approx(list(map(PlainKatz(texts, 3, 2).score, texts)))
+    assert scores(spark, texts, model) == pytest.approx(list(map(PlainKatz(texts, 3, 1).score, texts)))
 
 
 def test_awkward_rows_are_each_scored(spark):
     rows, given = with_clashing_columns(documents(spark, awkward_documents()), "score", "block"), awkward_documents()
-    plain = PlainKatz([row["text"] for row in given], 3, 2)
+    plain = PlainKatz([row["text"] for row in given], 3, 1)
     scored = records(score_documents(rows, KatzModel.train(rows, passes=1), passes=1))
     found = Counter((row["doc_id"], row["n_tokens"], round(row["score"], 3)) for row in scored)
     assert found == Counter((r["doc_id"], len(tokens(r["text"])), round(plain.score(r["text"]), 3)) for r in given)
@@ -127,7 +143,7 @@ def test_a_model_of_nothing_knows_no_word_and_an_empty_table_stays_empty(spark):
 def test_the_query_learns_only_from_the_documents_that_are_not_held_out(spark, sample_archive):
     texts = dict(values(read(spark, sample_archive, "documents"), "doc_id", "text"))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    plain = PlainKatz([texts[doc_id] for doc_id in texts.keys() - held_out], 3, 2)
+    plain = PlainKatz([texts[doc_id] for doc_id in texts.keys() - held_out], 3, 1)
     counts, total = plain.followers[()], plain.followers[()].total()
     scored = records(queries.katz_scores(spark, sample_archive))
     assert sorted(row["doc_id"] for row in scored) == sorted(texts)
