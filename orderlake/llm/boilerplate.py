@@ -18,33 +18,52 @@ _OUTER_SPACE = " \t\x0b\x0c\r"
 _DOUBTFUL_STANDARD_ERRORS = 8
 
 
-def widespread_lines(documents: DataFrame, min_sites: int, site: str = "source", register_bits: int = 10) -> DataFrame:
+def widespread_lines(
+    documents: DataFrame,
+    min_sites: int,
+    site: str = "source",
+    register_bits: int = 10,
+    min_original_sites: int | None = None,
+) -> DataFrame:
     """The lines found on at least ``min_sites`` sites, as ``line_hash``, ``n_sites`` and whether that ``is_exact``.
 
     Lines are compared without their outer white space, and blank lines are never listed. All documents with a null
     site count as one site. A count is exact if the estimate is within eight standard errors of the threshold.
+
+    Args:
+        min_original_sites: A lower threshold, for which only originals count: documents in which at most half of the
+            lines are on that many sites. It finds rarer notices, and spares a page that a few sites have copied.
     """
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2")
-    sightings = _lines(identified(documents, site=F.col(site))).select("line_hash", F.xxhash64("site").alias("site"))
+    least = min_sites if min_original_sites is None else min_original_sites
+    if not 2 <= least <= min_sites:
+        raise ValueError("min_original_sites must be between 2 and min_sites")
+    sightings = _lines(identified(documents, site=F.col(site))).withColumn("site", F.xxhash64("site"))
     sketch = F.hll_sketch_agg("site", register_bits)
     estimates = stored(
         sightings.groupBy("line_hash")
         .agg(F.count("*").alias("n_sightings"), F.hll_sketch_estimate(sketch).alias("n_sites"))
-        .where(F.col("n_sightings") >= min_sites)
+        .where(F.col("n_sightings") >= least)
         .drop("n_sightings")
     )
 
     margin = math.ceil(min_sites * _DOUBTFUL_STANDARD_ERRORS * 1.04 / math.sqrt(2**register_bits))
-    doubtful = estimates.where(F.abs(F.col("n_sites") - min_sites) <= margin)
+    doubtful = estimates.where(F.col("n_sites").between(least - margin, min_sites + margin))
     counted = (
         sightings.join(doubtful, "line_hash", "left_semi")
         .groupBy("line_hash")
         .agg(F.count_distinct("site").alias("n_sites"))
-        .where(F.col("n_sites") >= min_sites)
+        .where(F.col("n_sites") >= least)
     )
     certain = estimates.where(F.col("n_sites") > min_sites + margin)
-    return stored(counted.withColumn("is_exact", F.lit(True)).union(certain.withColumn("is_exact", F.lit(False))))
+    shared = stored(counted.withColumn("is_exact", F.lit(True)).union(certain.withColumn("is_exact", F.lit(False))))
+    if least == min_sites:
+        return shared
+
+    in_originals = _spread_in_originals(sightings, shared).where(F.col("n_sites") >= least)
+    rarer = shared.where(F.col("n_sites") < min_sites).join(in_originals, "line_hash", "left_semi")
+    return stored(shared.where(F.col("n_sites") >= min_sites).union(rarer))
 
 
 def remove_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -70,6 +89,16 @@ def remove_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _spread_in_originals(sightings: DataFrame, shared: DataFrame) -> DataFrame:
+    """On how many sites each shared line is found, leaving out the documents that consist mostly of shared lines."""
+    marked = sightings.join(shared.select("line_hash", F.col("line_hash").alias("shared_hash")), "line_hash", "left")
+    pages = marked.groupBy(*DOCUMENT, "site").agg(
+        (2 * F.count("shared_hash") <= F.count("*")).alias("is_original"), F.collect_set("shared_hash").alias("hashes")
+    )
+    found = pages.where("is_original").select("site", F.explode("hashes").alias("line_hash"))
+    return found.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     split = texts.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     line = F.btrim("line", F.lit(_OUTER_SPACE))

@@ -28,6 +28,7 @@ from orderlake.sources.scratch import new_work_folder
 SHARD_WEIGHTS = (1.0,) * 16
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 BOILERPLATE_SITES = 10
+BOILERPLATE_ORIGINAL_SITES = 4
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -108,9 +109,13 @@ def cached_token_counts(
 
 
 def boilerplate_removal(spark: SparkSession, corpus: str) -> DataFrame:
-    """Remove the lines that ten or more sources share, and report what is left of each document."""
+    """Remove the lines that four or more sources share, and report what is left of each document.
+
+    A document that consists mostly of such lines is taken for a copy. With copies counted, a line needs ten sources.
+    """
     documents = read(spark, corpus, "documents").select("doc_id", "text", "source")
-    cleaned = boilerplate.remove_lines(documents, boilerplate.widespread_lines(documents, BOILERPLATE_SITES))
+    lines = boilerplate.widespread_lines(documents, BOILERPLATE_SITES, min_original_sites=BOILERPLATE_ORIGINAL_SITES)
+    cleaned = boilerplate.remove_lines(documents, lines)
     kept = or_empty("text")
     return cleaned.select(
         "doc_id", "n_lines", "n_removed", byte_count(kept).alias("kept_bytes"), F.sha2(kept, 256).alias("kept_sha256")

@@ -1,7 +1,16 @@
 from pyspark.sql import functions as F
 
+from orderlake.llm import queries
 from orderlake.llm.boilerplate import remove_lines, widespread_lines
-from tests.llm.support import awkward_documents, document, documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm.support import (
+    awkward_documents,
+    document,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import bag, values
 
 
@@ -23,6 +32,23 @@ def test_a_line_goes_for_its_spread_and_not_for_its_frequency(spark):
     ]
 
 
+def test_the_query_removes_a_notice_on_four_sources_and_leaves_copies_whole(spark, tmp_path):
+    # The notices and the pages are made up for the test.
+    article = "\n".join(prose(line, 9) for line in range(3))
+    groups = [
+        ([f"{prose(('four', site), 9)}\nAll rights reserved." for site in range(4)], 1),
+        ([f"{prose(('three', site), 9)}\nRead on." for site in range(3)], 0),
+        ([prose("exact copy", 9)] * 9, 0),
+        ([f"{article}\n{prose(('near copy', site), 9)}" for site in range(9)], 0),
+        ([f"{article}\nAll rights reserved."], 1),
+        (["We use cookies."] * 10, 1),
+    ]
+    pages = [(text, f"s{site}", n_removed) for texts, n_removed in groups for site, text in enumerate(texts)]
+    rows = [document(doc_id, text, source=source) for doc_id, (text, source, _) in enumerate(pages)]
+    cleaned = queries.boilerplate_removal(spark, write_corpus(tmp_path, rows, {}))
+    assert values(cleaned, "doc_id", "n_removed") == list(enumerate(n_removed for *_, n_removed in pages))
+
+
 def test_estimates_decide_the_clear_lines_and_exact_counts_those_near_the_threshold(spark):
     spreads = [100, *range(990, 1010), 3000]
     lines = spark.createDataFrame([(f"on {sites} sites", sites) for sites in spreads], "text string, sites int")
