@@ -9,7 +9,7 @@ from orderlake.functions.dates import is_before
 from orderlake.lakehouse import Lakehouse
 from orderlake.operators.cleaning import valid_events
 from orderlake.operators.history import order_history
-from orderlake.operators.joins import join_groups
+from orderlake.operators.joins import rows_of_groups
 from orderlake.plans.gold import ALL_MARTS
 from orderlake.plans.merge import apply_feed
 from orderlake.schemas import EVENT_KEY
@@ -28,9 +28,9 @@ def roll_back_load(lake: Lakehouse, load_date: dt.date) -> DataFrame:
     lake.bronze.recover()
     lake.silver.recover()
     bronze, allowed, is_withdrawn = lake.bronze.read(), lake.settings.allowed, _loaded_on("ingest_ts", load_date)
-    orders = valid_events(bronze.where(is_withdrawn), allowed).select("order_id").distinct()
-    before = join_groups(lake.silver.read_buckets_of(orders), orders, ["order_id"], "left_semi")
-    remaining = join_groups(valid_events(bronze.where(~is_withdrawn), allowed), orders, ["order_id"], "left_semi")
+    orders = valid_events(bronze.where(is_withdrawn), allowed).select("order_id")
+    before = rows_of_groups(lake.silver.read_buckets_of(orders), orders, ["order_id"])
+    remaining = rows_of_groups(valid_events(bronze.where(~is_withdrawn), allowed), orders, ["order_id"])
     lake.rolled_back.overwrite(_repairs(before, order_history(remaining), load_date))
     apply_feed(lake, lake.silver, lake.rolled_back.read(), ALL_MARTS)
 
