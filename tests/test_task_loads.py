@@ -1,10 +1,12 @@
 """What the jobs shuffle, sort and leave to a single task. All rows here are made up for the tests."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 from orderlake import session
 from orderlake.plans import refresh, rollback
+from orderlake.plans.compaction import compact
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import tables
 from tests.support import at, bronze, event, values
@@ -55,3 +57,12 @@ def test_a_rollback_shuffles_only_the_orders_of_the_load(lake, as_if_large, monk
     feed = rollback.roll_back_load(lake, dt.date(2025, 3, 12))
     assert values(feed, "effect") == ["delete", "promote", "promote"]
     assert 0 < sum(shuffled[lake.rolled_back.path]) < 20
+
+
+def test_compaction_writes_its_files_without_sorting_their_rows(lake):
+    lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
+    compact(lake.bronze)
+    lake.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    last_write = lake.spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in last_write and not re.search(r"\bSort\b", last_write)
+    assert lake.bronze.read().count() == len(ORDERS)
