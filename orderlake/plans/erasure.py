@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import money
 from orderlake.lakehouse import Lakehouse
-from orderlake.operators.joins import join_groups
+from orderlake.operators.joins import join_groups, sift
 from orderlake.schemas import CUSTOMER_VALUE_KEY, ERASED_CUSTOMER
 from orderlake.session import run_side_by_side
 from orderlake.sources.tables import Table
@@ -31,19 +31,26 @@ def erase_customers(lake: Lakehouse, requests: DataFrame) -> list[Table]:
 
 
 def _mask(lake: Lakehouse, table: Table, wanted: DataFrame) -> None:
-    def marked(rows: DataFrame) -> DataFrame:
-        requested = wanted.withColumn("_requested", F.lit(True))
-        return join_groups(rows.withColumn("_spelling", _spelling()), requested, ["_spelling"], "left")
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may be requested, marked if they are, and all others, which take no shuffle."""
+        likely, others = sift(rows.withColumn("_spelling", _spelling()), wanted, ["_spelling"])
+        marked = join_groups(likely, wanted.withColumn("_requested", F.lit(True)), ["_spelling"], "left")
+        return marked.drop("_spelling"), others.drop("_spelling")
 
     table.recover()
-    matches = marked(table.read()).where(F.col("_requested") & (F.col("customer_id") != ERASED_CUSTOMER))
+    candidates, _ = split(table.read())
+    matches = candidates.where(F.col("_requested") & (F.col("customer_id") != ERASED_CUSTOMER))
     # In a table that is bucketed by customer, masked rows move to another partition.
     old_and_new = F.explode(F.array("customer_id", F.lit(ERASED_CUSTOMER)))
     partitions = table.partitions_of(matches.withColumn("customer_id", old_and_new))
 
     masked_id = F.when(F.col("_requested"), ERASED_CUSTOMER).otherwise(F.col("customer_id"))
-    masked = marked(table.read(partitions)).withColumn("customer_id", masked_id).drop("_spelling", "_requested")
-    table.replace_partitions(_merged_values(masked) if table == lake.customer_ltv else masked, partitions)
+    candidates, staying = split(table.read(partitions))
+    masked = candidates.withColumn("customer_id", masked_id).drop("_requested")
+    if table == lake.customer_ltv:
+        table.replace_partitions(table.gathered(_merged_values(staying.unionByName(masked))), partitions)
+    else:
+        table.replace_partitions(staying.unionByName(table.gathered(masked)), partitions)
 
 
 def _merged_values(values: DataFrame) -> DataFrame:

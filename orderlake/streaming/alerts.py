@@ -78,7 +78,8 @@ def alert_unpaid_orders(lake: Lakehouse, bronze: DataFrame, minutes: int = 30) -
             known = pending.unionByName(arrived.where(~is_late.eqNullSafe(True)))
         open_from = oldest_open_time(known)
         due = unsettled_placements(known, minutes).where(F.col("placed_ts") < open_from)
-        lake.unpaid_alerts.replace_partitions(due.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        numbered = due.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        lake.unpaid_alerts.replace_partitions(lake.unpaid_alerts.gathered(numbered))
         still_open = known.where(F.col("event_time") >= open_from).distinct()
         still_open.write.parquet(pending_folder(batch_id), mode="overwrite")
 

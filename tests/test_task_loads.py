@@ -4,12 +4,15 @@ import datetime as dt
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
+
 from orderlake import session
 from orderlake.plans import refresh, rollback
 from orderlake.plans.compaction import compact
+from orderlake.plans.erasure import erase_customers
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import tables
-from tests.support import at, bronze, event, values
+from tests.support import at, bronze, data_files, event, values
 
 ORDERS = [event(f"O{number}", customer_id=f"C{number}") for number in range(300)]
 
@@ -66,3 +69,18 @@ def test_compaction_writes_its_files_without_sorting_their_rows(lake):
     last_write = lake.spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in last_write and not re.search(r"\bSort\b", last_write)
     assert lake.bronze.read().count() == len(ORDERS)
+
+
+def test_an_erasure_shuffles_only_the_rows_that_it_masks(lake, as_if_large, monkeypatch):
+    stock(lake, ORDERS)
+    shuffled = note_writes(monkeypatch, whole_rows_shuffled)
+    erase_customers(lake, lake.spark.createDataFrame([["c7"]], ["customer_id"]))
+    for table in (lake.bronze, lake.silver):
+        assert values(table.read().where("customer_id = 'CU-ERASED'"), "order_id") == ["O7"]
+        assert table.read().count() == len(ORDERS) and 0 < sum(shuffled[table.path]) < 20
+
+
+def test_tables_are_compressed_with_zstd(lake):
+    lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)}
+    assert codecs == {"ZSTD"}
