@@ -7,7 +7,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 
 from orderlake import session
-from orderlake.plans import refresh, rollback
+from orderlake.plans import merge, refresh, rollback
 from orderlake.plans.compaction import compact
 from orderlake.plans.erasure import erase_customers
 from orderlake.schemas import BY_EVENT_DATE
@@ -80,6 +80,14 @@ def test_an_erasure_shuffles_only_the_rows_that_it_masks(lake, as_if_large, monk
         assert table.read().count() == len(ORDERS) and 0 < sum(shuffled[table.path]) < 20
 
 
+def test_a_merge_shuffles_only_the_rows_that_change(lake, as_if_large, monkeypatch):
+    stock(lake, ORDERS)
+    shuffled = note_writes(monkeypatch, whole_rows_shuffled)
+    merge.merge_into_silver(lake, bronze(lake.spark, [event("O7", "paid", "13:00")]))
+    assert values(lake.silver.read().where("NOT is_current"), "order_id", "status") == [("O7", "placed")]
+    assert lake.silver.read().count() == len(ORDERS) + 1 and 0 < sum(map(sum, shuffled.values())) < 30
+
+
 def test_tables_are_compressed_with_zstd(lake):
     lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)}
