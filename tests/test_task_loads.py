@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from orderlake import session
 from orderlake.plans import merge, refresh, rollback
@@ -14,6 +15,7 @@ from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import tables
 from tests.support import at, bronze, data_files, event, values
 
+PIECE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 ORDERS = [event(f"O{number}", customer_id=f"C{number}") for number in range(300)]
 
 
@@ -48,6 +50,11 @@ def note_writes(monkeypatch, measure):
     return noted
 
 
+def piece_megabytes(rows):
+    spark = rows.sparkSession
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(PIECE_SIZE)) >> 20
+
+
 def stock(lake, rows):
     lake.bronze.overwrite(bronze(lake.spark, rows), BY_EVENT_DATE)
     refresh.rebuild_silver(lake)
@@ -88,6 +95,14 @@ def test_a_merge_shuffles_only_the_rows_that_change(lake, as_if_large, monkeypat
     assert lake.silver.read().count() == len(ORDERS) + 1 and 0 < sum(map(sum, shuffled.values())) < 30
 
 
+def test_on_a_cluster_a_large_date_is_written_in_pieces_of_moderate_size(lake, monkeypatch):
+    monkeypatch.setattr(session, "runs_on_one_machine", lambda _: False)
+    sizes = note_writes(monkeypatch, piece_megabytes)
+    lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
+    lake.bronze.append(bronze(lake.spark, ORDERS).withColumn("coupon_code", F.lit("NEW")), widen=True)
+    assert sizes[lake.bronze.path] == [64, 64]
+
+
 def test_tables_are_compressed_with_zstd(lake):
     lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)}
