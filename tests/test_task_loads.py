@@ -103,6 +103,13 @@ def test_on_a_cluster_a_large_date_is_written_in_pieces_of_moderate_size(lake, m
     assert sizes[lake.bronze.path] == [64, 64]
 
 
+def test_rewriting_a_date_with_its_own_rows_shuffles_none_of_them(lake, monkeypatch):
+    lake.stream_bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
+    shuffled = note_writes(monkeypatch, whole_rows_shuffled)
+    lake.stream_bronze.replace_partitions(lake.stream_bronze.read())
+    assert sum(shuffled[lake.stream_bronze.path]) == 0 and lake.stream_bronze.read().count() == len(ORDERS)
+
+
 def test_tables_are_compressed_with_zstd(lake):
     lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)}
