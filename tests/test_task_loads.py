@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake import session
@@ -13,6 +14,7 @@ from orderlake.plans.compaction import compact
 from orderlake.plans.erasure import erase_customers
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import tables
+from orderlake.streaming import queries
 from tests.support import at, bronze, data_files, event, values
 
 PIECE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -110,6 +112,14 @@ def test_rewriting_a_date_with_its_own_rows_shuffles_none_of_them(lake, monkeypa
     assert sum(shuffled[lake.stream_bronze.path]) == 0 and lake.stream_bronze.read().count() == len(ORDERS)
 
 
+@pytest.mark.parametrize("query", [queries.sliding_kpis])
+def test_on_a_cluster_window_jobs_store_their_silver_in_pieces_of_moderate_size(spark, odd_archive, monkeypatch, query):
+    monkeypatch.setattr(session, "runs_on_one_machine", lambda _: False)
+    sizes = note_writes(monkeypatch, piece_megabytes)
+    query(spark, odd_archive)
+    assert list(sizes.values()) == [[64]]
+
+
 def test_tables_are_compressed_with_zstd(lake):
     lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)}
