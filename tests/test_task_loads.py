@@ -112,7 +112,7 @@ def test_rewriting_a_date_with_its_own_rows_shuffles_none_of_them(lake, monkeypa
     assert sum(shuffled[lake.stream_bronze.path]) == 0 and lake.stream_bronze.read().count() == len(ORDERS)
 
 
-@pytest.mark.parametrize("query", [queries.sliding_kpis, queries.gold_kpis])
+@pytest.mark.parametrize("query", [queries.sliding_kpis, queries.gold_kpis, queries.order_burst_alerts])
 def test_on_a_cluster_window_jobs_store_their_silver_in_pieces_of_moderate_size(spark, odd_archive, monkeypatch, query):
     monkeypatch.setattr(session, "runs_on_one_machine", lambda _: False)
     sizes = note_writes(monkeypatch, piece_megabytes)
