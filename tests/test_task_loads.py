@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import session
-from orderlake.plans import merge, refresh, rollback
+from orderlake.plans import merge, quarantine, refresh, rollback
 from orderlake.plans.compaction import compact
 from orderlake.plans.erasure import erase_customers
 from orderlake.schemas import BY_EVENT_DATE
@@ -97,6 +97,15 @@ def test_a_merge_shuffles_only_the_rows_that_change(lake, as_if_large, monkeypat
     assert lake.silver.read().count() == len(ORDERS) + 1 and 0 < sum(map(sum, shuffled.values())) < 30
 
 
+def test_a_replay_shuffles_only_the_recovered_orders(lake, as_if_large, monkeypatch):
+    stock(lake, [*ORDERS, event("O7", "on_hold", "13:00")])
+    quarantine.store_quarantine(lake, lake.bronze.read())
+    shuffled = note_writes(monkeypatch, whole_rows_shuffled)
+    wider = lake.with_settings(allowed=lake.settings.allowed.widened(status=["on_hold"]))
+    assert values(quarantine.replay_quarantine(wider), "order_id", "is_current") == [("O7", True)]
+    assert 0 < sum(map(sum, shuffled.values())) < 30
+
+
 def test_on_a_cluster_a_large_date_is_written_in_pieces_of_moderate_size(lake, monkeypatch):
     monkeypatch.setattr(session, "runs_on_one_machine", lambda _: False)
     sizes = note_writes(monkeypatch, piece_megabytes)
