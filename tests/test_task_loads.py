@@ -12,9 +12,13 @@ from orderlake import session
 from orderlake.plans import merge, quarantine, refresh, rollback
 from orderlake.plans.compaction import compact
 from orderlake.plans.erasure import erase_customers
+from orderlake.plans.gold import CUSTOMER_LTV
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import tables
+from orderlake.sources.replay import Replay
 from orderlake.streaming import queries
+from orderlake.streaming.order_state import track_orders
+from orderlake.streaming.supervisor import drain
 from tests.support import at, bronze, data_files, event, values
 
 PIECE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -129,6 +133,23 @@ def test_on_a_cluster_window_jobs_store_their_silver_in_pieces_of_moderate_size(
     assert list(sizes.values()) == [[64]]
 
 
+def test_a_large_delivery_is_replayed_as_several_files(spark, monkeypatch):
+    monkeypatch.setitem(session.IN_SMALL_PIECES, PIECE_SIZE, "16k")
+    (delivery,) = Replay(spark.range(40_000, numPartitions=4).withColumn("ingest_ts", F.lit(at("12:00"))))
+    assert len(delivery.inputFiles()) == 4 and delivery.count() == 40_000
+
+
+@pytest.mark.parametrize("mart", [CUSTOMER_LTV], ids=["customer_ltv"])
+def test_a_micro_batch_is_merged_in_small_pieces(lake, monkeypatch, mart):
+    replay = Replay(bronze(lake.spark, ORDERS))
+    stage = track_orders(lake, replay.stream(), [mart])
+    sizes = note_writes(monkeypatch, piece_megabytes)
+    for _ in replay:
+        drain(stage)
+    assert sizes[lake.current_orders.path] == [8]
+    assert sum(values(mart.table(lake).read(), "orders")) == len(ORDERS)
+
+
 def test_tables_are_compressed_with_zstd(lake):
     lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)}
