@@ -12,7 +12,7 @@ from orderlake import session
 from orderlake.plans import merge, quarantine, refresh, rollback
 from orderlake.plans.compaction import compact
 from orderlake.plans.erasure import erase_customers
-from orderlake.plans.gold import CUSTOMER_LTV
+from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import tables
 from orderlake.sources.replay import Replay
@@ -139,7 +139,7 @@ def test_a_large_delivery_is_replayed_as_several_files(spark, monkeypatch):
     assert len(delivery.inputFiles()) == 4 and delivery.count() == 40_000
 
 
-@pytest.mark.parametrize("mart", [CUSTOMER_LTV], ids=["customer_ltv"])
+@pytest.mark.parametrize("mart", [CUSTOMER_LTV, DAILY_SALES], ids=["customer_ltv", "daily_sales"])
 def test_a_micro_batch_is_merged_in_small_pieces(lake, monkeypatch, mart):
     replay = Replay(bronze(lake.spark, ORDERS))
     stage = track_orders(lake, replay.stream(), [mart])
