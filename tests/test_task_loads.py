@@ -13,13 +13,14 @@ from orderlake.plans import merge, quarantine, refresh, rollback
 from orderlake.plans.compaction import compact
 from orderlake.plans.erasure import erase_customers
 from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
+from orderlake.reports.sales import sales_as_known
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import tables
 from orderlake.sources.replay import Replay
 from orderlake.streaming import queries
 from orderlake.streaming.order_state import track_orders
 from orderlake.streaming.supervisor import drain
-from tests.support import at, bronze, data_files, event, values
+from tests.support import at, bronze, data_files, event, physical_plan, valid, values
 
 PIECE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 ORDERS = [event(f"O{number}", customer_id=f"C{number}") for number in range(300)]
@@ -150,6 +151,11 @@ def test_a_micro_batch_is_merged_in_small_pieces(lake, monkeypatch, mart):
     assert sum(values(mart.table(lake).read(), "orders")) == len(ORDERS)
 
 
+def test_sales_as_known_sort_nothing_in_the_tasks_that_scan(spark):
+    plan = physical_plan(sales_as_known(valid(spark, ORDERS), [dt.date(2025, 4, 1)]))
+    assert "Exchange" in plan and "Sort" not in plan.rpartition("Exchange")[2]
+
+
 def test_tables_are_compressed_with_zstd(lake):
     lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)}
