@@ -156,6 +156,15 @@ def test_sales_as_known_sort_nothing_in_the_tasks_that_scan(spark):
     assert "Exchange" in plan and "Sort" not in plan.rpartition("Exchange")[2]
 
 
+def test_rebuilding_silver_and_gold_shuffles_each_event_once(lake, as_if_large, monkeypatch):
+    rows = [event(f"O{number % 3}", time=f"12:{number:02}") for number in range(60)]
+    shuffled = note_writes(monkeypatch, whole_rows_shuffled)
+    refresh.store_silver(lake, bronze(lake.spark, rows))
+    refresh.rebuild_gold(lake)
+    assert sum(map(sum, shuffled.values())) == len(rows) + 3
+    assert values(lake.daily_sales.read(), "orders") == [3]
+
+
 def test_tables_are_compressed_with_zstd(lake):
     lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)}
