@@ -15,12 +15,12 @@ from orderlake.plans.erasure import erase_customers
 from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from orderlake.reports.sales import sales_as_known
 from orderlake.schemas import BY_EVENT_DATE
-from orderlake.sources import tables
+from orderlake.sources import landing, tables
 from orderlake.sources.replay import Replay
 from orderlake.streaming import queries
 from orderlake.streaming.order_state import track_orders
 from orderlake.streaming.supervisor import drain
-from tests.support import at, bronze, data_files, event, physical_plan, valid, values
+from tests.support import at, bronze, data_files, event, json_line, physical_plan, valid, values
 
 PIECE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 ORDERS = [event(f"O{number}", customer_id=f"C{number}") for number in range(300)]
@@ -169,3 +169,11 @@ def test_tables_are_compressed_with_zstd(lake):
     lake.bronze.overwrite(bronze(lake.spark, ORDERS), BY_EVENT_DATE)
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.bronze.path)}
     assert codecs == {"ZSTD"}
+
+
+def test_restored_lines_take_a_fraction_of_their_plain_size(spark, tmp_path):
+    lines = [("day.json", json_line(row)) for row in ORDERS]
+    landing.restore_lines(spark.createDataFrame(lines, ["file_name", "raw_line"]), str(tmp_path))
+    stored = sum(part.stat().st_size for part in tmp_path.rglob("part-*"))
+    assert stored < sum(len(line) for _, line in lines) / 4
+    assert values(landing.read_events(spark, str(tmp_path)), "order_id") == sorted(row["order_id"] for row in ORDERS)
