@@ -17,10 +17,10 @@ from orderlake.reports.sales import sales_as_known
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import landing, tables
 from orderlake.sources.replay import Replay
-from orderlake.streaming import queries
+from orderlake.streaming import medallion, queries
 from orderlake.streaming.order_state import track_orders
 from orderlake.streaming.supervisor import drain
-from tests.support import at, bronze, data_files, event, json_line, physical_plan, valid, values
+from tests.support import Feed, at, bronze, data_files, event, json_line, physical_plan, valid, values
 
 PIECE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 ORDERS = [event(f"O{number}", customer_id=f"C{number}") for number in range(300)]
@@ -62,6 +62,15 @@ def piece_megabytes(rows):
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(PIECE_SIZE)) >> 20
 
 
+def stages_of(spark, job):
+    """Spark's figures for the stages that ``job`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    return list(map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId())))
+
+
 def stock(lake, rows):
     lake.bronze.overwrite(bronze(lake.spark, rows), BY_EVENT_DATE)
     refresh.rebuild_silver(lake)
@@ -177,3 +186,12 @@ def test_restored_lines_take_a_fraction_of_their_plain_size(spark, tmp_path):
     stored = sum(part.stat().st_size for part in tmp_path.rglob("part-*"))
     assert stored < sum(len(line) for _, line in lines) / 4
     assert values(landing.read_events(spark, str(tmp_path)), "order_id") == sorted(row["order_id"] for row in ORDERS)
+
+
+def test_a_stream_appends_to_its_dates_without_sorting_their_rows(lake, tmp_path):
+    feed, options = Feed(lake.spark, tmp_path), lake.spark.conf.getAll
+    feed.deliver(*ORDERS)
+    stages = stages_of(lake.spark, lambda: drain(medallion.refine(lake, feed.stream)))
+    writes = [(stage.outputRecords(), stage.peakExecutionMemory()) for stage in stages if stage.outputRecords()]
+    assert writes == [(len(ORDERS), 0)]
+    assert lake.spark.conf.getAll == options
