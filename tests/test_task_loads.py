@@ -195,3 +195,10 @@ def test_a_stream_appends_to_its_dates_without_sorting_their_rows(lake, tmp_path
     writes = [(stage.outputRecords(), stage.peakExecutionMemory()) for stage in stages if stage.outputRecords()]
     assert writes == [(len(ORDERS), 0)]
     assert lake.spark.conf.getAll == options
+
+
+def test_sliding_kpis_sort_nothing_in_the_tasks_that_scan(spark, odd_archive, monkeypatch):
+    plans = note_writes(monkeypatch, physical_plan)
+    queries.sliding_kpis(spark, odd_archive)
+    ((plan,),) = plans.values()
+    assert "Exchange" in plan and not re.search(r"\bSort\b", re.split(r"\bExchange\b", plan)[-1])
