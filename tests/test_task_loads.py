@@ -16,6 +16,7 @@ from orderlake.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from orderlake.reports.sales import sales_as_known
 from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import landing, tables
+from orderlake.sources.archive import read_valid
 from orderlake.sources.replay import Replay
 from orderlake.streaming import medallion, queries
 from orderlake.streaming.order_state import track_orders
@@ -202,3 +203,9 @@ def test_sliding_kpis_sort_nothing_in_the_tasks_that_scan(spark, odd_archive, mo
     queries.sliding_kpis(spark, odd_archive)
     ((plan,),) = plans.values()
     assert "Exchange" in plan and not re.search(r"\bSort\b", re.split(r"\bExchange\b", plan)[-1])
+
+
+def test_gold_kpis_shuffle_each_event_once_to_store_their_silver(spark, odd_archive, monkeypatch):
+    shuffled = note_writes(monkeypatch, whole_rows_shuffled)
+    queries.gold_kpis(spark, odd_archive)
+    assert list(shuffled.values()) == [[read_valid(spark, odd_archive, "stream_events").count()]]
