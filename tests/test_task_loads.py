@@ -18,7 +18,7 @@ from orderlake.schemas import BY_EVENT_DATE
 from orderlake.sources import landing, tables
 from orderlake.sources.archive import read_valid
 from orderlake.sources.replay import Replay
-from orderlake.streaming import medallion, queries
+from orderlake.streaming import medallion, queries, windows
 from orderlake.streaming.order_state import track_orders
 from orderlake.streaming.supervisor import drain
 from tests.support import Feed, at, bronze, data_files, event, json_line, physical_plan, valid, values
@@ -209,3 +209,13 @@ def test_gold_kpis_shuffle_each_event_once_to_store_their_silver(spark, odd_arch
     shuffled = note_writes(monkeypatch, whole_rows_shuffled)
     queries.gold_kpis(spark, odd_archive)
     assert list(shuffled.values()) == [[read_valid(spark, odd_archive, "stream_events").count()]]
+
+
+def test_order_bursts_read_a_large_backlog_in_more_tasks_than_there_are_cores(lake, monkeypatch):
+    lake.stream_silver.overwrite(valid(lake.spark, ORDERS), BY_EVENT_DATE)
+    splits = 3 * lake.spark.sparkContext.defaultParallelism
+    size = sum(file.stat().st_size for file in data_files(lake.stream_silver.path))
+    monkeypatch.setitem(session.IN_SMALL_SPLITS, "spark.sql.files.maxPartitionBytes", str(size // splits))
+    stages = stages_of(lake.spark, lambda: drain(windows.publish_order_bursts(lake, lake.stream_silver.read_stream())))
+    (scan,) = (stage for stage in stages if stage.inputRecords())
+    assert scan.inputRecords() == len(ORDERS) and scan.numTasks() >= splits
