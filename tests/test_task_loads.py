@@ -219,3 +219,13 @@ def test_order_bursts_read_a_large_backlog_in_more_tasks_than_there_are_cores(la
     stages = stages_of(lake.spark, lambda: drain(windows.publish_order_bursts(lake, lake.stream_silver.read_stream())))
     (scan,) = (stage for stage in stages if stage.inputRecords())
     assert scan.inputRecords() == len(ORDERS) and scan.numTasks() >= splits
+
+
+def test_a_replay_shuffles_none_of_the_rows_that_stay_in_quarantine(lake, as_if_large, monkeypatch):
+    stock(lake, [*(row | {"quantity": 0} for row in ORDERS), event("A"), event("A", "on_hold", "13:00")])
+    quarantine.store_quarantine(lake, lake.bronze.read())
+    shuffled = note_writes(monkeypatch, whole_rows_shuffled)
+    quarantine.replay_quarantine(lake.with_settings(allowed=lake.settings.allowed.widened(status=["on_hold"])))
+    assert sum(shuffled[lake.quarantine.path]) == 0
+    assert values(lake.quarantine.read(), "reject_reason") == ["invalid_measures"] * len(ORDERS)
+    assert values(lake.silver.read(), "status", "is_current") == [("on_hold", True), ("placed", False)]
