@@ -229,3 +229,8 @@ def test_a_replay_shuffles_none_of_the_rows_that_stay_in_quarantine(lake, as_if_
     assert sum(shuffled[lake.quarantine.path]) == 0
     assert values(lake.quarantine.read(), "reject_reason") == ["invalid_measures"] * len(ORDERS)
     assert values(lake.silver.read(), "status", "is_current") == [("on_hold", True), ("placed", False)]
+
+
+def test_a_large_delivery_from_a_single_split_is_replayed_as_several_files(spark):
+    (delivery,) = Replay(spark.range(200_000, numPartitions=1).withColumn("ingest_ts", F.lit(at("12:00"))))
+    assert len(delivery.inputFiles()) == 4 and delivery.distinct().count() == 200_000
