@@ -117,6 +117,36 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the place that each came from. Equal hashes keep their order."""
+    # Sorting plain numbers is several times faster than an argsort, so each place rides in the low bits of its hash.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low
+    order = keys.view(np.int64)
+    ascending = hashes[order]
+    # The few hashes that differ in those bits alone are sorted again.
+    tied = np.unique(ascending[:-1][ascending[1:] < ascending[:-1]] & ~low)
+    starts = np.searchsorted(ascending, tied)
+    sizes = np.searchsorted(ascending, tied | low, "right") - starts
+    places = np.repeat(starts, sizes) + _count_up(sizes)
+    mended = places[np.argsort(ascending[places], kind="stable")]
+    ascending[places], order[places] = ascending[mended], order[mended]
+    return ascending, order
+
+
+def ranked_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each given hash among them."""
+    ascending, order = sorted_hashes(hashes)
+    is_new = np.ones(len(hashes), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_new[1:])
+    ranks = np.empty(len(hashes), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32)
+    return ascending[is_new], np.subtract(ranks, 1, dtype=np.int64)
+
+
 def listed_by(key: str, keys: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per distinct key, with the values of each column as a list in their present order."""
     order = np.argsort(keys, kind="stable")

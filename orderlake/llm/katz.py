@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.blocks import run_starts, settle_worker, signed
+from orderlake.llm.blocks import run_starts, settle_worker, signed, sorted_hashes
 from orderlake.llm.frames import group_count, stored, total_bytes
 from orderlake.llm.gram_rows import FOR_GRAM_ROWS, by_shard, expanded_column, shard_ranges
 from orderlake.llm.ngrams import EMPTY_CONTEXT, NgramCounter, discounted
@@ -194,15 +194,14 @@ def _entries(shares: DataFrame, shards: int, min_count: int, higher_discounts: S
 
     def weigh(shard: pa.Table) -> pa.Table:
         settle_worker()
-        grams = expanded_column(shard, "grams", np.uint64)
+        grams, order = sorted_hashes(expanded_column(shard, "grams", np.uint64))
         counts, listed = (expanded_column(shard, name, np.int64) for name in ("counts", "listed"))
         spent = listed * discounted(counts // np.maximum(listed, 1), taken)
         below = expanded_column(shard, "below", np.float64)
-        order = np.argsort(grams)
-        starts = run_starts(grams[order])
+        starts = run_starts(grams)
         counts, spent, below = (np.add.reduceat(each[order], starts) for each in (counts, spent, below))
         backoffs, kept = (1 - spent / counts) / (1 - below), counts >= min_count
-        return by_shard(grams[order[starts[kept]]], shards, counts=counts[kept], backoffs=backoffs[kept])
+        return by_shard(grams[starts[kept]], shards, counts=counts[kept], backoffs=backoffs[kept])
 
     packs = shares.select("shard", "grams", "counts", "listed", "below")
     return packs.groupBy("shard").applyInArrow(weigh, f"shard long, {PACKED_ENTRIES}")

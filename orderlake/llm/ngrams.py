@@ -130,8 +130,8 @@ class NgramCounter:
 
     def _below(self, suffixes: np.ndarray, middles: np.ndarray, counts: np.ndarray) -> np.ndarray:
         def corpus_counts(hashes: np.ndarray) -> np.ndarray:
-            codes, distinct = pd.factorize(blocks.signed(hashes))
-            known = self.common.reindex(distinct, fill_value=0).to_numpy()
+            distinct, codes = blocks.ranked_hashes(hashes)
+            known = self.common.reindex(blocks.signed(distinct), fill_value=0).to_numpy()
             return np.where(known > 0, known, np.bincount(codes, counts).astype(np.int64))[codes]
 
         if self.order == 1:
@@ -147,7 +147,7 @@ class NgramCounter:
 
     def _context_shares(self, contexts: np.ndarray, counts: np.ndarray, below: np.ndarray) -> pa.Table:
         # Hashes lie far apart, so this sorts by context and then by count.
-        order = np.argsort(contexts + counts.view(np.uint64))
+        _, order = blocks.sorted_hashes(contexts + (counts.view(np.uint64) << 24))
         contexts, counts = contexts[order], counts[order]
         starts, is_listed = blocks.run_starts(contexts, counts), counts >= self.min_count
         addends = counts, is_listed.astype(np.int64), below[order] * is_listed
@@ -171,6 +171,6 @@ def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 
 def _totals(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct gram, and the sum of its counts."""
-    order = np.argsort(grams)
-    starts = blocks.run_starts(grams[order])
+    ascending, order = blocks.sorted_hashes(grams)
+    starts = blocks.run_starts(ascending)
     return order[starts], np.add.reduceat(counts[order], starts, dtype=counts.dtype)

@@ -8,9 +8,10 @@ needs, and it evaluates the backoff recursion for each of its tokens.
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,21 +62,21 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int, passes: int) -> D
 
     def ask(block: pa.Table) -> pa.Table:
         blocks.settle_worker()
-        ngrams = ngrams_of(tokens_of(block["text"].combine_chunks()), len(discounts))
-        rows = by_shard(_wanted(ngrams), shards)
+        wanted = np.sort(_needed(ngrams_of(tokens_of(block["text"].combine_chunks()), len(discounts))))
+        rows = by_shard(wanted[blocks.run_starts(wanted)], shards)
         rows = rows.append_column("place", pa.array(np.arange(len(rows))))
         return rows.append_column("asker", pa.repeat(block["block"][0], len(rows)))
 
     def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = tokens_of(block["text"].combine_chunks())
         ngrams, answers = ngrams_of(tokens, len(discounts)), answers.sort_by("place")
-        wanted, counts = _wanted(ngrams), expanded_column(answers, "counts", np.int64)
+        (wanted, ranks), counts = blocks.ranked_hashes(_needed(ngrams)), expanded_column(answers, "counts", np.int64)
         if len(wanted) != len(counts):
             raise RuntimeError("the documents changed while they were being scored")
-        entries = _Entries(blocks.signed(wanted), counts, expanded_column(answers, "backoffs", np.float64))
+        markers, places = ranks[: len(ngrams)], ranks[len(ngrams) :].reshape(len(ngrams), -1)
+        entries = _Entries(counts, expanded_column(answers, "backoffs", np.float64), markers)
         firsts = np.cumsum(tokens.sizes) - tokens.sizes
-        places = [entries.find(level.grams) for level in ngrams]
-        word_counts = entries.counts[places[0]]
+        word_counts = counts[places[0]]
         return pa.table(
             {
                 "doc_id": block["doc_id"],
@@ -97,11 +98,12 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int, passes: int) -> D
         return stored(distinct.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(evaluate, schema))
 
 
-def _wanted(ngrams: Sequence[Ngrams]) -> np.ndarray:
-    """A block's distinct hashes, ascending. The answers come in the same order, and so need not repeat them."""
-    markers = np.arange(len(ngrams), dtype=np.uint64)
-    wanted = np.sort(np.concatenate([markers, *(level.grams for level in ngrams)]))
-    return wanted[blocks.run_starts(wanted)]
+def _needed(ngrams: Sequence[Ngrams]) -> np.ndarray:
+    """The first context of each order, then the n-grams order by order.
+
+    A block asks for the distinct ones, ascending. The answers come in the same order, and so need not repeat them.
+    """
+    return np.concatenate([np.arange(len(ngrams), dtype=np.uint64), *(level.grams for level in ngrams)])
 
 
 def _answers(questions: DataFrame, model: KatzModel, replicas: int, passes: int, folder: str) -> DataFrame:
@@ -117,50 +119,45 @@ def _answers(questions: DataFrame, model: KatzModel, replicas: int, passes: int,
     return reduce(DataFrame.union, parts)
 
 
-class _Entries:
-    """Some of a model's entries. A last one, at place -1, stands for all that are absent: count 0 and weight 1."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, backoffs: np.ndarray) -> None:
-        self._grams = pd.Index(grams)
-        self.counts = np.append(counts, 0)
-        self.backoffs = np.append(backoffs, 1.0)
+class _Entries(NamedTuple):
+    """The entries that a block asked for. ``markers`` has for each order the place of a text's first context."""
 
-    def find(self, grams: np.ndarray) -> np.ndarray:
-        return self._grams.get_indexer(blocks.signed(grams))
+    counts: np.ndarray
+    backoffs: np.ndarray
+    markers: np.ndarray
 
-    def probabilities(
-        self, places: Sequence[np.ndarray], firsts: np.ndarray, discounts: Sequence[Sequence[float]]
-    ) -> np.ndarray:
+    def probabilities(self, places: np.ndarray, firsts: np.ndarray, discounts: Sequence[Sequence[float]]) -> np.ndarray:
         """Each token's probability under the highest order given, which backs off to the orders before it.
 
         ``places`` has for each order the entry of the n-gram that ends with each token. The context of a token is thus
         the shorter n-gram of the token before, unless it is among the ``firsts`` of their texts.
         """
-        *lower, own = places
-        if lower:
-            contexts, backed_off = np.roll(lower[-1], 1), self.probabilities(lower, firsts, discounts)
-            contexts[firsts] = self.find(np.array([len(lower)]))
-        else:
-            contexts, backed_off = self.find(np.array([EMPTY_CONTEXT])), np.ones(len(own))
-        backed_off *= self.backoffs[contexts]
-        counts = self.counts[own]
-        kept = discounted(counts, discounts[len(lower)])
-        return np.where(counts > 0, kept / np.maximum(self.counts[contexts], 1), backed_off)
+        empty = self.markers[EMPTY_CONTEXT]
+        found, totals, weights = 1.0, self.counts[empty], self.backoffs[empty]
+        for order, (own, taken) in enumerate(zip(places, discounts), start=1):
+            counts = self.counts[own]
+            found = np.where(counts > 0, discounted(counts, taken) / np.maximum(totals, 1), found * weights)
+            if order < len(places):
+                totals, weights, start = np.roll(counts, 1), np.roll(self.backoffs[own], 1), self.markers[order]
+                totals[firsts], weights[firsts] = self.counts[start], self.backoffs[start]
+        return found
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    """An n-gram that the model lacks gets the count 0 and the weight 1."""
     blocks.settle_worker()
     grams, counts, backoffs = unpack_entries(shard)
-    # A last entry, above all hashes, stands for those that are absent.
-    grams, counts, backoffs = np.append(grams, ~np.uint64(0)), np.append(counts, 0), np.append(backoffs, 1.0)
-    # Each order is sorted already, and a stable sort only has to merge them.
-    order = np.argsort(grams, kind="stable")
-    grams = grams[order]
-
-    def find(wanted: np.ndarray) -> np.ndarray:
-        nearest = np.searchsorted(grams, wanted)
-        return np.where(grams[nearest] == wanted, order[nearest], -1)
-
-    found = [find(expanded(pack, np.uint64)) for pack in questions["grams"]]
-    rows = questions.select(["asker", "place"]).append_column("counts", squeezed(counts[places] for places in found))
-    return rows.append_column("backoffs", squeezed(backoffs[places] for places in found))
+    asked = [expanded(pack, np.uint64) for pack in questions["grams"]]
+    ascending, order = blocks.sorted_hashes(np.concatenate([grams, *asked]))
+    # An entry sorts just ahead of the questions for it. A last one, at place -1, stands for those that are absent.
+    places = np.flatnonzero(order >= len(grams))
+    starts = blocks.run_starts(ascending[places])
+    firsts = places[starts]
+    entries = np.where((firsts > 0) & (ascending[firsts - 1] == ascending[firsts]), order[firsts - 1], -1)
+    found = np.empty(len(places), np.int64)
+    found[order[places] - len(grams)] = np.repeat(entries, np.diff(starts, append=len(places)))
+
+    rows, ends = questions.select(["asker", "place"]), list(accumulate(map(len, asked)))
+    for name, values in {"counts": np.append(counts, 0), "backoffs": np.append(backoffs, 1.0)}.items():
+        rows = rows.append_column(name, squeezed(np.split(values[found], ends)[:-1]))
+    return rows
