@@ -15,6 +15,10 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 4 << 20
 # The libraries have more objects than this, and a new interpreter far fewer frozen ones.
 _LIBRARY_OBJECTS = 10_000
+# Just under the largest size to which glibc adapts.
+_REUSED_BYTES = 31 << 20
+# Among so many slots, a few known hashes leave nearly every other hash an empty one.
+_LEAST_SLOT_BITS = 16
 
 
 class Hashes(NamedTuple):
@@ -38,6 +42,11 @@ def settle_worker() -> None:
         gc.freeze()
 
 
+def reuse_memory() -> None:
+    """Free one large array, after which glibc keeps the pages of smaller ones and need not map them anew each time."""
+    np.empty(_REUSED_BYTES, np.uint8)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], *columns: str, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -147,6 +156,37 @@ def ranked_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ascending[is_new], np.subtract(ranks, 1, dtype=np.int64)
 
 
+def representatives(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the place of the one that stands for all its equals. This groups hashes without a sort."""
+    bits = len(hashes).bit_length() + 1
+    slots, table = _slots(hashes, bits), np.empty(1 << bits, np.int32)
+    table[slots] = np.arange(len(hashes), dtype=np.int32)
+    found = table.take(slots).astype(np.int64)
+    # The few whose slot went to a different hash try again among themselves, mixed anew.
+    ousted = np.flatnonzero(hashes.take(found) != hashes)
+    if len(ousted):
+        found[ousted] = ousted.take(representatives(scramble(hashes.take(ousted))))
+    return found
+
+
+def places_among(hashes: np.ndarray, known: np.ndarray, buckets: int = 1) -> np.ndarray:
+    """For each hash, its place among the ``known`` ones, or -1 if they lack it.
+
+    If all lie in the same one of several ``buckets``, giving their number makes this faster.
+    """
+    if not len(hashes) or not len(known):
+        return np.full(len(hashes), -1)
+    bits = max(len(known).bit_length() + 1, _LEAST_SLOT_BITS)
+    slots, table = _slots(known, bits, buckets), np.full(1 << bits, -1, np.int32)
+    table[slots] = places = np.arange(len(known), dtype=np.int32)
+    found = table.take(_slots(hashes, bits, buckets)).astype(np.int64)
+    # A hash whose slot holds a different one can still be among the few that were ousted from theirs.
+    unsure = np.flatnonzero((known.take(found, mode="clip") != hashes) & (found >= 0))
+    ousted = np.flatnonzero(table.take(slots) != places)
+    found[unsure] = np.append(ousted, -1)[places_among(scramble(hashes.take(unsure)), scramble(known.take(ousted)))]
+    return found
+
+
 def listed_by(key: str, keys: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per distinct key, with the values of each column as a list in their present order."""
     order = np.argsort(keys, kind="stable")
@@ -186,5 +226,10 @@ def signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64) if values.dtype == np.uint64 else values
 
 
+def _slots(hashes: np.ndarray, bits: int, buckets: int = 1) -> np.ndarray:
+    """The leading bits of each hash's position within its bucket."""
+    return ((hashes * np.uint64(buckets) if buckets > 1 else hashes) >> (64 - bits)).view(np.int64)
+
+
 def _count_up(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)

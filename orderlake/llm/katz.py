@@ -19,15 +19,21 @@ from functools import reduce
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.blocks import run_starts, settle_worker, signed, sorted_hashes
+from orderlake.llm.blocks import ranked_hashes, signed
 from orderlake.llm.frames import group_count, stored, total_bytes
-from orderlake.llm.gram_rows import FOR_GRAM_ROWS, by_shard, expanded_column, shard_ranges
-from orderlake.llm.ngrams import EMPTY_CONTEXT, NgramCounter, discounted
+from orderlake.llm.gram_rows import (
+    FOR_GRAM_ROWS,
+    IN_LARGER_PIECES,
+    PACKING_VERSION,
+    by_shard,
+    expanded_column,
+    shard_ranges,
+)
+from orderlake.llm.ngrams import EMPTY_CONTEXT, NgramCounter, discounted, ready_worker
 from orderlake.llm.text import or_empty
 from orderlake.session import tuned
 from orderlake.sources.files import Folder
@@ -97,7 +103,8 @@ class KatzModel:
                 shares = reduce(DataFrame.union, sources.values()).where(F.col("entry_order") == n)
                 for part, in_part in enumerate(shard_ranges(shards, parts_of(n + 1))):
                     entries = _entries(shares.where(in_part), shards, min_count if n > 1 else 1, discounts[n:])
-                    stored(entries, f"{path}/entries/order={n}", "append" if part else "errorifexists")
+                    with tuned(spark, IN_LARGER_PIECES):
+                        stored(entries, f"{path}/entries/order={n}", "append" if part else "errorifexists")
                 for name in sources:
                     Folder(spark, f"{folder}/{name}/entry_order={n}").discard()
 
@@ -107,7 +114,8 @@ class KatzModel:
                     is_highest=n == order,
                     min_count=min_count if n > 1 else 1,
                     common_count=_COMMON_COUNT,
-                    common=pd.Series(common, dtype=np.int64),
+                    common=np.fromiter(common, np.int64).view(np.uint64),
+                    common_counts=np.fromiter(common.values(), np.int64),
                     lower_discounts=discounts[-1] if discounts else (),
                     shards=shards,
                 )
@@ -130,6 +138,7 @@ class KatzModel:
                 store_entries(n - 1)
 
         summary = spark.range(1, numPartitions=1).select(
+            F.lit(PACKING_VERSION).alias("packing"),
             F.lit(shards).alias("shards"),
             F.array(*map(F.lit, discounts)).alias("discounts"),
             F.lit(train_tokens).cast("long").alias("train_tokens"),
@@ -140,8 +149,11 @@ class KatzModel:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
+        summary = spark.read.parquet(f"{path}/summary").first().asDict()
+        if summary.pop("packing", None) != PACKING_VERSION:
+            raise ValueError(f"the model at {path} was packed by another version, and must be trained again")
         table = spark.read.schema(f"shard long, {PACKED_ENTRIES}, order int").parquet(f"{path}/entries")
-        return cls(table, **spark.read.parquet(f"{path}/summary").first().asDict())
+        return cls(table, **summary)
 
     def entries(self) -> DataFrame:
         """One row for each n-gram: ``order``, ``gram``, ``count`` and its ``backoff`` weight as a context."""
@@ -193,15 +205,14 @@ def _entries(shares: DataFrame, shards: int, min_count: int, higher_discounts: S
     taken = higher_discounts[0] if higher_discounts else [0.0]
 
     def weigh(shard: pa.Table) -> pa.Table:
-        settle_worker()
-        grams, order = sorted_hashes(expanded_column(shard, "grams", np.uint64))
+        ready_worker()
+        grams, ranks = ranked_hashes(expanded_column(shard, "grams", np.uint64))
         counts, listed = (expanded_column(shard, name, np.int64) for name in ("counts", "listed"))
         spent = listed * discounted(counts // np.maximum(listed, 1), taken)
         below = expanded_column(shard, "below", np.float64)
-        starts = run_starts(grams)
-        counts, spent, below = (np.add.reduceat(each[order], starts) for each in (counts, spent, below))
+        counts, spent, below = (np.bincount(ranks, each) for each in (counts, spent, below))
         backoffs, kept = (1 - spent / counts) / (1 - below), counts >= min_count
-        return by_shard(grams[starts[kept]], shards, counts=counts[kept], backoffs=backoffs[kept])
+        return by_shard(grams[kept], shards, counts=counts[kept].astype(np.int64), backoffs=backoffs[kept])
 
     packs = shares.select("shard", "grams", "counts", "listed", "below")
     return packs.groupBy("shard").applyInArrow(weigh, f"shard long, {PACKED_ENTRIES}")

@@ -7,22 +7,23 @@ Its *middle* lacks both tokens, and is the context of the suffix.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderlake.llm import blocks
-from orderlake.llm.gram_rows import by_shard
+from orderlake.llm.gram_rows import by_shard, expanded_column, squeezed
 
 # The context of all unigrams. Likewise, the number n stands for n start markers before a text's first token.
 EMPTY_CONTEXT = 0
 _END_TOKEN = 0xE0D0E0D0E0D0E0D0
 _ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK_BYTES = 2 << 20
-_DEALT_SCHEMA = "bucket long, contexts binary, suffixes binary, middles binary, ends binary, counts binary"
+# Order n sends the first n of these. All its others are the empty context.
+_DEALT_HASHES = ("suffixes", "contexts", "middles")
 _COUNT_SCHEMA = (
     "gram long, count long, n_grams long, "
     "shard long, grams binary, counts binary, listed binary, below binary, entry_order int"
@@ -37,6 +38,13 @@ class Ngrams(NamedTuple):
     suffixes: np.ndarray
 
 
+@cache
+def ready_worker() -> None:
+    """Prepare a Python worker, once, for many short tasks, each of which makes and drops large arrays."""
+    blocks.settle_worker()
+    blocks.reuse_memory()
+
+
 def tokens_of(texts: pa.Array) -> blocks.Hashes:
     return blocks.padded(blocks.hash_words(texts, ascii_lower=True), _END_TOKEN, 1)
 
@@ -69,7 +77,8 @@ class NgramCounter:
         is_highest: Whether these n-grams are the contexts of no further order.
         min_count: Rarer n-grams are not ``listed``.
         common_count: From which count on an n-gram is common.
-        common: The counts of the markers and of the common n-grams of all lower orders, by their hashes.
+        common: The hashes of the markers and of the common n-grams of all lower orders.
+        common_counts: The count of each of those.
         lower_discounts: What is taken off the counts of the order below.
     """
 
@@ -77,7 +86,8 @@ class NgramCounter:
     is_highest: bool
     min_count: int
     common_count: int
-    common: pd.Series
+    common: np.ndarray
+    common_counts: np.ndarray
     lower_discounts: Sequence[float]
     shards: int
 
@@ -89,8 +99,10 @@ class NgramCounter:
             ``grams``, for so many ``listed`` followers with equal counts, whose suffixes have the probability ``below``
             together. The other rows say how many ``n_grams`` have a ``count``, and name each common ``gram``.
         """
+        names = _DEALT_HASHES[: self.order]
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ready_worker()
             for block in blocks.text_blocks(batches, "text", block_bytes=_BLOCK_BYTES):
                 tokens = tokens_of(block["text"])
                 *lower, (grams, contexts, suffixes) = ngrams_of(tokens, self.order)
@@ -101,38 +113,50 @@ class NgramCounter:
                     keys = np.where(self._is_common(middles), keys, middles)
                 bucket = blocks.bucket_of(keys, parts * buckets)
                 in_part = np.flatnonzero(bucket % parts == part)
-                places, counts = _totals(grams[in_part], np.ones(len(in_part), np.int32))
+                counts = np.bincount(blocks.representatives(grams[in_part]))
+                places = np.flatnonzero(counts > 0)
+                places = places[np.argsort(bucket[in_part[places]], kind="stable")]
                 sent = in_part[places]
-                lists = {"contexts": contexts[sent], "suffixes": suffixes[sent], "middles": middles[sent]}
-                ends = (tokens.values[sent] == _END_TOKEN).view(np.uint8)
-                yield blocks.packed_by("bucket", bucket[sent], **lists, ends=ends, counts=counts)
+                lists = {name: hashes[sent] for name, hashes in zip(names, (suffixes, contexts, middles))}
+                # The lowest bit beside a count tells whether the n-gram ends its text.
+                marked = 2 * counts[places] + (tokens.values[sent] == _END_TOKEN)
+                rows = blocks.packed_by("bucket", bucket[sent], **lists)
+                yield rows.append_column("counts", squeezed(marked, blocks.run_starts(bucket[sent])))
 
         def add_up(bucket: pa.Table) -> pa.Table:
-            blocks.settle_worker()
-            contexts, suffixes = (blocks.unpacked(bucket, name, np.uint64) for name in ("contexts", "suffixes"))
+            ready_worker()
+            marked = expanded_column(bucket, "counts", np.int64)
+            empty = np.broadcast_to(np.uint64(EMPTY_CONTEXT), marked.shape)
+            suffixes, contexts, middles = (
+                blocks.unpacked(bucket, name, np.uint64) if name in names else empty for name in _DEALT_HASHES
+            )
             grams = _joined(contexts, suffixes)
-            places, counts = _totals(grams, blocks.unpacked(bucket, "counts", np.int32).astype(np.int64))
-            grams, middles = grams[places], blocks.unpacked(bucket, "middles", np.uint64)[places]
+            places, counts = _totals(blocks.representatives(grams), marked >> 1)
+            grams = grams[places]
             # Any other n-gram gets its count from its followers, as it is followed as often as it occurs.
-            is_last = blocks.unpacked(bucket, "ends", np.bool_)[places] | self.is_highest
-            nothing = np.zeros(is_last.sum())
+            is_last = (marked[places] & 1 == 1) | self.is_highest
+            last, order = blocks.sorted_hashes(grams[is_last])
+            nothing = np.zeros(len(last))
             tables = [
                 self._tally(grams, counts),
-                self._shares(self.order, grams[is_last], counts[is_last], nothing.astype(np.int64), nothing),
-                self._context_shares(contexts[places], counts, self._below(suffixes[places], middles, counts)),
+                self._shares(self.order, last, counts[is_last][order], nothing.astype(np.int64), nothing),
+                self._context_shares(contexts[places], counts, self._below(suffixes[places], middles[places], counts)),
             ]
             return pa.concat_tables(tables, promote_options="default")
 
-        return texts.mapInArrow(deal, _DEALT_SCHEMA).groupBy("bucket").applyInArrow(add_up, _COUNT_SCHEMA)
+        dealt = texts.mapInArrow(deal, ", ".join(["bucket long", *(f"{name} binary" for name in (*names, "counts"))]))
+        return dealt.groupBy("bucket").applyInArrow(add_up, _COUNT_SCHEMA)
 
     def _is_common(self, hashes: np.ndarray) -> np.ndarray:
-        return self.common.index.get_indexer(blocks.signed(hashes)) >= 0
+        return blocks.places_among(hashes, self.common) >= 0
 
     def _below(self, suffixes: np.ndarray, middles: np.ndarray, counts: np.ndarray) -> np.ndarray:
         def corpus_counts(hashes: np.ndarray) -> np.ndarray:
-            distinct, codes = blocks.ranked_hashes(hashes)
-            known = self.common.reindex(blocks.signed(distinct), fill_value=0).to_numpy()
-            return np.where(known > 0, known, np.bincount(codes, counts).astype(np.int64))[codes]
+            groups = blocks.representatives(hashes)
+            distinct, sums = _totals(groups, counts)
+            known, found = blocks.places_among(hashes[distinct], self.common), np.empty_like(counts)
+            found[distinct] = np.where(known >= 0, self.common_counts[known], sums)
+            return found.take(groups)
 
         if self.order == 1:
             return np.zeros(len(counts))
@@ -169,8 +193,8 @@ def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _totals(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct gram, and the sum of its counts."""
-    ascending, order = blocks.sorted_hashes(grams)
-    starts = blocks.run_starts(ascending)
-    return order[starts], np.add.reduceat(counts[order], starts, dtype=counts.dtype)
+def _totals(groups: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each group that occurs, and the sum of its counts."""
+    sums = np.bincount(groups, counts)
+    distinct = np.flatnonzero(sums > 0)
+    return distinct, sums[distinct].astype(np.int64)

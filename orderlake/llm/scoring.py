@@ -8,7 +8,6 @@ needs, and it evaluates the backoff recursion for each of its tokens.
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +17,17 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import blocks
 from orderlake.llm.frames import group_count, stored, total_bytes
-from orderlake.llm.gram_rows import FOR_GRAM_ROWS, by_shard, expanded, expanded_column, shard_ranges, squeezed
+from orderlake.llm.gram_rows import (
+    FOR_GRAM_ROWS,
+    IN_LARGER_PIECES,
+    by_shard,
+    expanded_column,
+    expanded_lists,
+    shard_ranges,
+    squeezed,
+)
 from orderlake.llm.katz import KatzModel, unpack_entries
-from orderlake.llm.ngrams import EMPTY_CONTEXT, Ngrams, discounted, ngrams_of, tokens_of
+from orderlake.llm.ngrams import EMPTY_CONTEXT, Ngrams, discounted, ngrams_of, ready_worker, tokens_of
 from orderlake.llm.text import indexes, or_empty
 from orderlake.session import tuned
 from orderlake.sources.scratch import passing_work_folder
@@ -61,13 +68,14 @@ def _scored(texts: DataFrame, model: KatzModel, replicas: int, passes: int) -> D
     shards, discounts, smoothed_total = model.shards, model.discounts, model.train_tokens + model.vocabulary_size + 1
 
     def ask(block: pa.Table) -> pa.Table:
-        blocks.settle_worker()
+        ready_worker()
         wanted = np.sort(_needed(ngrams_of(tokens_of(block["text"].combine_chunks()), len(discounts))))
         rows = by_shard(wanted[blocks.run_starts(wanted)], shards)
         rows = rows.append_column("place", pa.array(np.arange(len(rows))))
         return rows.append_column("asker", pa.repeat(block["block"][0], len(rows)))
 
     def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
+        ready_worker()
         tokens = tokens_of(block["text"].combine_chunks())
         ngrams, answers = ngrams_of(tokens, len(discounts)), answers.sort_by("place")
         (wanted, ranks), counts = blocks.ranked_hashes(_needed(ngrams)), expanded_column(answers, "counts", np.int64)
@@ -109,13 +117,18 @@ def _needed(ngrams: Sequence[Ngrams]) -> np.ndarray:
 def _answers(questions: DataFrame, model: KatzModel, replicas: int, passes: int, folder: str) -> DataFrame:
     """Store an answer to each question in ``folder``, with only one part of the model in a shuffle at a time."""
     listed = model.table.drop("order").withColumn("replica", F.explode(indexes(F.lit(replicas))))
-    parts = []
+    parts, shards = [], model.shards
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        return _answer(asked, shard, shards)
+
     with passing_work_folder(questions.sparkSession) as passing:
         asked = stored(questions, f"{passing}/rows").withColumn("replica", F.pmod(F.hash("asker"), F.lit(replicas)))
         for part, in_part in enumerate(shard_ranges(model.shards, passes)):
             some_asked, some_listed = (rows.where(in_part).groupBy("shard", "replica") for rows in (asked, listed))
-            answers = some_asked.cogroup(some_listed).applyInArrow(_answer, _ANSWER_SCHEMA)
-            parts.append(stored(answers, f"{folder}/part-{part}"))
+            answers = some_asked.cogroup(some_listed).applyInArrow(answer, _ANSWER_SCHEMA)
+            with tuned(questions.sparkSession, IN_LARGER_PIECES):
+                parts.append(stored(answers, f"{folder}/part-{part}"))
     return reduce(DataFrame.union, parts)
 
 
@@ -143,21 +156,13 @@ class _Entries(NamedTuple):
         return found
 
 
-def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+def _answer(questions: pa.Table, shard: pa.Table, shards: int) -> pa.Table:
     """An n-gram that the model lacks gets the count 0 and the weight 1."""
-    blocks.settle_worker()
+    ready_worker()
     grams, counts, backoffs = unpack_entries(shard)
-    asked = [expanded(pack, np.uint64) for pack in questions["grams"]]
-    ascending, order = blocks.sorted_hashes(np.concatenate([grams, *asked]))
-    # An entry sorts just ahead of the questions for it. A last one, at place -1, stands for those that are absent.
-    places = np.flatnonzero(order >= len(grams))
-    starts = blocks.run_starts(ascending[places])
-    firsts = places[starts]
-    entries = np.where((firsts > 0) & (ascending[firsts - 1] == ascending[firsts]), order[firsts - 1], -1)
-    found = np.empty(len(places), np.int64)
-    found[order[places] - len(grams)] = np.repeat(entries, np.diff(starts, append=len(places)))
-
-    rows, ends = questions.select(["asker", "place"]), list(accumulate(map(len, asked)))
+    asked, starts = expanded_lists(questions, "grams", np.uint64)
+    found, rows = blocks.places_among(asked, grams, shards), questions.select(["asker", "place"])
+    # A last entry, at place -1, stands for those that are absent.
     for name, values in {"counts": np.append(counts, 0), "backoffs": np.append(backoffs, 1.0)}.items():
-        rows = rows.append_column(name, squeezed(np.split(values[found], ends)[:-1]))
+        rows = rows.append_column(name, squeezed(values[found], starts))
     return rows

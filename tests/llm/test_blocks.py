@@ -10,3 +10,17 @@ def test_hashes_are_sorted_and_ranked_exactly_however_alike_they_are(size, varyi
     hashes = ~(np.random.default_rng(size).integers(1 << 64, size=size, dtype=np.uint64) & np.uint64(varying_bits))
     np.testing.assert_equal(blocks.sorted_hashes(hashes), (np.sort(hashes), np.argsort(hashes, kind="stable")))
     np.testing.assert_equal(blocks.ranked_hashes(hashes), np.unique(hashes, return_inverse=True))
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 100_000])
+@pytest.mark.parametrize("varying_bits", [0xFFFFFFFFFFFFFFFF, 0xF00000000000000F, 0xFFFF, 0])
+def test_hashes_are_grouped_and_looked_up_exactly_however_alike_they_are(size, varying_bits):
+    hashes = np.random.default_rng(size).integers(1 << 64, size=size, dtype=np.uint64) & np.uint64(varying_bits)
+    standing = blocks.representatives(hashes)
+    np.testing.assert_equal(hashes[standing], hashes)
+    assert len(np.unique(standing)) == len(np.unique(hashes))
+
+    known = np.unique(hashes[: size // 2])[::-1]
+    places = {value: place for place, value in enumerate(known.tolist())}
+    for buckets in (1, 7, 256):
+        assert blocks.places_among(hashes, known, buckets).tolist() == [places.get(h, -1) for h in hashes.tolist()]

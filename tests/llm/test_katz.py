@@ -4,6 +4,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from orderlake.llm import queries
@@ -119,6 +121,13 @@ def test_a_stored_model_predicts_held_out_texts_better_than_word_counts(spark, t
     assert sum(row["score"] for row in scored) > 0.6 * sum(row["base_score"] for row in scored)
 
 
+def test_a_model_in_an_earlier_packing_is_refused(spark, tmp_path):
+    summary = {"shards": 4, "discounts": [[0.5]], "train_tokens": 3, "vocabulary_size": 2}
+    pq.write_to_dataset(pa.Table.from_pylist([summary]), tmp_path / "summary")
+    with pytest.raises(ValueError, match="trained again"):
+        KatzModel.open(spark, str(tmp_path))
+
+
 def test_a_corpus_far_larger_than_the_model_gets_the_same_scores(spark, monkeypatch):
     texts = chained_texts(1, 80)
     model = KatzModel.train(documents(spark, texts), passes=1)
