@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import session
+from orderlake.operators import spreading
 from orderlake.plans import merge, quarantine, refresh, rollback
 from orderlake.plans.compaction import compact
 from orderlake.plans.erasure import erase_customers
@@ -77,6 +78,17 @@ def stock(lake, rows):
     refresh.rebuild_silver(lake)
 
 
+@pytest.mark.parametrize("copies", [0, 200])
+def test_every_shuffle_of_a_silver_rebuild_gets_more_tasks_for_more_events(lake, monkeypatch, copies):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(spreading, "FLOOD_ROWS", 100)
+    rows = bronze(lake.spark, [event(f"O{number}") for number in range(4000)] + [event("O1")] * copies).coalesce(2)
+    with session.tuned(lake.spark, {PIECE_SIZE: "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        stages = stages_of(lake.spark, lambda: refresh.store_silver(lake, rows))
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 250
+    assert lake.silver.read().count() == 4000
+
+
 def test_a_rollback_shuffles_only_the_orders_of_the_load(lake, as_if_large, monkeypatch):
     stock(lake, [*ORDERS, event("O1", "paid", "13:00", ingest_ts=at("2025-03-12"))])
     refresh.rebuild_gold(lake)
