@@ -2,11 +2,13 @@
 
 import hashlib
 import os
+import re
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
 from pathlib import Path
-from typing import Self
+from typing import TYPE_CHECKING, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,10 +19,19 @@ from orderlake.llm.text import digest, or_empty
 from orderlake.operators.joins import join_groups
 from orderlake.sources.files import Folder
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 CACHE_SCHEMA = "digest binary, n_tokens long"
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # An encoding takes far more memory than its text.
 _BYTES_PER_CALL = 256 << 10
+_REMEMBERED_BYTES = 32 << 20
+# Unicode's white space, as tokenizers sees it. Python's own class has four control characters more.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORD_ENDS = f"{_SPACES}.,"
+# A word takes the white space before it. It ends at the next, or at a full stop or comma if it has only A to Z.
+_WORD = re.compile(f"[{_SPACES}]*+(?:[A-Za-z]++(?=[{_WORD_ENDS}])|[^{_SPACES}]+)|[{_SPACES}]+")
 
 
 @dataclass(frozen=True)
@@ -56,7 +67,11 @@ class Vocabulary:
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [len(ids) for ids in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        def count(texts: list[str]) -> list[int]:
+            return [len(ids) for ids in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        return _word_by_word(count) if _keeps_words_apart(tokenizer) else count
 
 
 def count_tokens(
@@ -90,3 +105,40 @@ def count_tokens(
     misses = rows.select("digest", "text").dropDuplicates(["digest"]).join(known, "digest", "left_anti")
     entries = stored(misses.mapInArrow(encode, CACHE_SCHEMA), folder.path, mode="append")
     return unboxed(join_groups(rows, entries.dropDuplicates(["digest"]), ["digest"], "left"), "n_tokens")
+
+
+def _keeps_words_apart(tokenizer: "Tokenizer") -> bool:
+    """Whether every text is sure to have just the tokens that its words have on their own.
+
+    The byte-level pattern cuts a text wherever a word ends, and never looks back. No token reaches across such a cut,
+    unless it is an added one that holds the character after the cut, or swallows the white space on its right.
+    """
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not getattr(tokenizer.model, "dropout", None)
+        and not any(token.rstrip or re.search(f"[{_WORD_ENDS}]", token.content) for token in added)
+    )
+
+
+def _word_by_word(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+    """Count texts as the sum of their words, and ask ``count`` only for new words. A full memory starts afresh."""
+    known: dict[str, int] = {}
+    known_bytes = 0
+
+    def count_texts(texts: list[str]) -> list[int]:
+        nonlocal known, known_bytes
+        if known_bytes > _REMEMBERED_BYTES:
+            known, known_bytes = {}, 0
+        split_texts = [_WORD.findall(text) for text in texts]
+        new = list(set().union(*split_texts).difference(known))
+        known.update(zip(new, count(new)))
+        known_bytes += sum(map(sys.getsizeof, new))
+        return [sum(map(known.get, words)) for words in split_texts]
+
+    return count_texts

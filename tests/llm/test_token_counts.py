@@ -1,12 +1,15 @@
 import os
 from collections import Counter
+from itertools import product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, models, normalizers
+from tokenizers.pre_tokenizers import ByteLevel
 
-from orderlake.llm import queries
+from orderlake.llm import queries, token_counts
 from orderlake.llm.token_counts import Vocabulary, count_tokens
 from tests.llm.support import (
     awkward_documents,
@@ -36,6 +39,23 @@ def vocabulary():
     return Vocabulary.from_file(tokenizer_file())
 
 
+@pytest.fixture
+def encoded(monkeypatch):
+    """All strings that the tokenizer is given."""
+    strings, tokenizer = [], Tokenizer.from_file(tokenizer_file())
+
+    class Recorder:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            strings.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Mock(from_buffer=lambda content: Recorder()))
+    return strings
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "piece_bpe_32k.model"])
 def test_awkward_rows_get_the_counts_that_the_library_gives(spark, tmp_path, name):
     rows, count = with_clashing_columns(documents(spark, awkward_documents()), "n_tokens"), library_count(name)
@@ -44,6 +64,52 @@ def test_awkward_rows_get_the_counts_that_the_library_gives(spark, tmp_path, nam
     assert Counter(values(counted, "doc_id", "n_tokens")) == expected and keeps_clashing_columns(counted)
 
 
+def test_a_word_is_encoded_once_however_many_texts_have_it(vocabulary, encoded):
+    count = vocabulary.counter()
+    assert count(["one two two, two.", "one two three", ""]) == [6, 3, 0]
+    assert count(["one three four."]) == [4] and count(["one four"]) == [2]
+    assert sorted(encoded) == [" four", " three", " two", ",", ".", "one"]
+
+
+def test_words_are_forgotten_when_they_fill_their_memory(vocabulary, encoded, monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_BYTES", 1_000)
+    count, expected = vocabulary.counter(), library_count(queries.TOKENIZER_FILE)
+    for text in ("one two", f"one {'x' * 1_000}", "one two", "one three"):
+        assert count([text]) == [expected(text)]
+    assert encoded.count("one") == 2
+
+
+def test_words_add_up_to_the_whole_text_whatever_stands_between_them(vocabulary):
+    # Scraps made up for the test, in every order.
+    scraps = ["it", "'", "s", "7", "é", "語", ".", ",", '"', " ", "\n", "\n\n", "\xa0", "\x1c", "<|endoftext|>"]
+    texts = ["".join(parts) for parts in product(scraps, repeat=4)]
+    texts += [f"a\n\n{chr(code)}\n\n{chr(code)}{chr(code)} b.{chr(code)}" for code in range(0x3100)]
+    assert vocabulary.counter()(texts) == list(map(library_count(queries.TOKENIZER_FILE), texts))
+
+
+@pytest.mark.parametrize(
+    ("parts", "added"),
+    [
+        ({"normalizer": normalizers.Strip()}, []),
+        ({"pre_tokenizer": ByteLevel(add_prefix_space=True)}, []),
+        ({"pre_tokenizer": ByteLevel(add_prefix_space=False, use_regex=False)}, []),
+        ({"pre_tokenizer": None}, []),
+        ({}, ["a b"]),
+        ({}, ["b."]),
+        ({}, [AddedToken("<x>", rstrip=True)]),
+        ({}, [AddedToken("<x>", lstrip=True), AddedToken("b", single_word=True)]),
+    ],
+)
+def test_tokenizers_that_look_beyond_a_word_get_the_counts_of_whole_texts(parts, added):
+    tokens = [*sorted(ByteLevel.alphabet()), "aĠ", "b."]
+    tokenizer = Tokenizer(models.BPE({token: place for place, token in enumerate(tokens)}, [("a", "Ġ"), ("b", ".")]))
+    for name, part in {"pre_tokenizer": ByteLevel(add_prefix_space=False), **parts}.items():
+        setattr(tokenizer, name, part)
+    tokenizer.add_tokens(added)
+    text = "a b.\nc  <x>  d"
+    assert Vocabulary("tokenizers", tokenizer.to_str().encode()).counter()([text]) == [len(tokenizer.encode(text))]
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, vocabulary):
     for texts, entries in ((["one", "one", None, ""], 2), (["one", "two words"], 3), (["two words"], 3)):
         counted = count_tokens(documents(spark, texts), vocabulary, str(tmp_path))
